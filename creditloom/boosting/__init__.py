@@ -1,12 +1,12 @@
 """Distributed gradient-boosted trees with early stopping on the exact validation AUC.
 
 MLlib's ``GBTClassifier`` cannot stop on AUC or with patience, cannot continue a fit, rejects
-missing and infinite values, and reads the data once per tree level and model. Here one Spark
-pass over the rows adds a tree to every model of a cross-validation at once.
+missing and infinite values, and reads the data once per level of every tree of every model.
+Here four Spark passes over the rows add twenty trees to all models of a cross-validation.
 """
 
+from creditloom.boosting.growing import Settings
 from creditloom.boosting.model import Model, with_scores
 from creditloom.boosting.training import Fit, Fitted, train
-from creditloom.boosting.trees import Settings
 
 __all__ = ["Fit", "Fitted", "Model", "Settings", "train", "with_scores"]

@@ -1,4 +1,8 @@
-"""What a task computes from one block of binned training rows."""
+"""What a task computes from one block of binned training rows.
+
+A gradient and its Hessian always travel together, as the real and the imaginary part of one
+complex number, so that a single scan sums both.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,9 @@ ship_with_tasks(__name__)
 # exact, so a model depends neither on the partitioning nor on the order in which tasks finish.
 _GRADIENT_STEP = 2.0**-20
 
+# Enough cells to hide the cost of a numpy call, and few enough to stay in the processor's cache.
+_CELLS_PER_CALL = 16_384
+
 
 class Block(NamedTuple):
     """Some training rows. All arrays end in the row axis; the last two have a line per fit."""
@@ -26,18 +33,6 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
-class Request(NamedTuple):
-    """What one fit needs from a pass: histograms of ``features`` for its ``growing`` trees.
-
-    ``pending`` are its finished trees that the blocks' margins do not include yet.
-    """
-
-    fit: int
-    pending: Sequence[Tree]
-    growing: Sequence[Tree]
-    features: np.ndarray
-
-
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
@@ -47,33 +42,29 @@ def with_trees(block: Block, trees: Mapping[int, Sequence[Tree]]) -> Block:
     """The block with further trees of each fit added to its margins."""
     margins = block.margins.copy()
     for fit, added in trees.items():
-        margins[fit] = _margins_after(block, fit, added)
+        for tree in added:
+            margins[fit] += tree.margin(block.bins)
     return block._replace(margins=margins)
 
 
-def histograms(block: Block, request: Request, n_bins: int) -> np.ndarray:
-    """Gradient sums of the fitting rows by leaf (of all growing trees), feature and bin.
-
-    Rows that share their leaf in every growing tree form a cell. The features are scanned once,
-    by cell, and each leaf is then the sum of its cells.
-    """
-    probability = sigmoid(_margins_after(block, request.fit, request.pending))
-    gradients = (probability - block.labels) + 1j * probability * (1 - probability)
-    gradients = np.rint(gradients / _GRADIENT_STEP) * _GRADIENT_STEP * ~block.held_out[request.fit]
-
-    widths = [len(tree.leaves) for tree in request.growing]
-    paths = np.ravel_multi_index([tree.leaf_of(block.bins) for tree in request.growing], widths)
-    cells = np.flatnonzero(np.bincount(paths))
-    first_slot = np.searchsorted(cells, paths) * n_bins
+def histograms(
+    block: Block, fit: int, trees: Sequence[Tree], features: np.ndarray, n_bins: int
+) -> np.ndarray:
+    """Gradient sums by tree, leaf, feature and bin; ``features`` has a line for each tree."""
+    gradients = _gradients(block, fit)
+    return np.stack(
+        [
+            _sum_by(gradients, tree.leaf_of(block.bins), len(tree.leaves), block.bins[own], n_bins)
+            for tree, own in zip(trees, features)
+        ]
+    )
 
-    sums = np.zeros((len(request.features), len(cells) * n_bins), dtype=complex)
-    for slots, feature in zip(sums, request.features):
-        np.add.at(slots, first_slot + block.bins[feature], gradients)
 
-    leaves_of_cells = zip(widths, np.unravel_index(cells, widths))
-    membership = np.vstack([np.eye(width)[:, leaves] for width, leaves in leaves_of_cells])
-    by_cell = sums.view(float).reshape(len(request.features), len(cells), 2 * n_bins)
-    return (membership @ by_cell).view(complex).transpose(1, 0, 2)
+def leaf_overlaps(block: Block, fit: int, trees: Sequence[Tree]) -> np.ndarray:
+    """Gradient sums of the rows that two leaves share, by tree, leaf, other tree and its leaf."""
+    gradients, n_leaves = _gradients(block, fit), len(trees[0].leaves)
+    leaves = np.stack([tree.leaf_of(block.bins) for tree in trees])
+    return np.stack([_sum_by(gradients, own, n_leaves, leaves, n_leaves) for own in leaves])
 
 
 def margin_counts(
@@ -89,5 +80,23 @@ def margin_counts(
         yield distinct, positives, counts - positives
 
 
-def _margins_after(block: Block, fit: int, trees: Sequence[Tree]) -> np.ndarray:
-    return sum((tree.margin(block.bins) for tree in trees), block.margins[fit])
+def _gradients(block: Block, fit: int) -> np.ndarray:
+    """The first and second derivative of the log loss for the fitting rows; 0 for the others."""
+    probability = sigmoid(block.margins[fit])
+    exact = (probability - block.labels) + 1j * probability * (1 - probability)
+    return np.rint(exact / _GRADIENT_STEP) * _GRADIENT_STEP * ~block.held_out[fit]
+
+
+def _sum_by(
+    gradients: np.ndarray, leaf: np.ndarray, n_leaves: int, columns: np.ndarray, n_values: int
+) -> np.ndarray:
+    """Gradient sums by leaf, column and the column's value."""
+    sums = np.zeros((len(columns), n_leaves, n_values), dtype=complex)
+    step = max(1, min(len(columns), _CELLS_PER_CALL // len(leaf)))
+    first_slots = (np.arange(step)[:, None] * n_leaves + leaf) * n_values
+    repeated = np.tile(gradients, step)
+    for start in range(0, len(columns), step):
+        chunk = columns[start : start + step]
+        slots = (first_slots[: len(chunk)] + chunk).ravel()
+        np.add.at(sums[start : start + step].ravel(), slots, repeated[: len(slots)])
+    return sums.transpose(1, 0, 2)

@@ -1,6 +1,6 @@
 """The training rows, spread over the cluster, and the Spark jobs that boosting runs on them.
 
-The rows are cached as an RDD of numpy blocks, as MLlib caches its own: a fit makes hundreds
+The rows are cached as an RDD of numpy blocks, as MLlib caches its own: a fit makes dozens
 of passes, and an RDD pass needs no query planning and can sum its results in a tree.
 """
 
@@ -9,15 +9,16 @@ from __future__ import annotations
 import math
 import pickle
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
 from creditloom.boosting.binning import to_bins
-from creditloom.boosting.blocks import Block, Request, histograms, margin_counts, with_trees
+from creditloom.boosting.blocks import Block, margin_counts, with_trees
 from creditloom.boosting.trees import Tree
 from creditloom.functions.vectors import as_matrix
 from creditloom.operators.feature_table import VECTOR, FeatureTable
@@ -26,23 +27,21 @@ from creditloom.runtime import shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BlockTask = Callable[[Block, int], np.ndarray]
+
 # A task returns histograms of a fixed size, which pays only if it has scanned enough cells.
 MIN_SCANNED_PER_TASK = 6_000_000
 MAX_CELLS_PER_PARTITION = 256_000_000
 
-# Cached margins are brought up to date when a fit has this many trees pending, and every so
-# many updates they are checkpointed, which bounds the work that a lost executor causes.
-TREES_PER_UPDATE = 16
+# Bounds the lineage, and so the work that a lost executor causes.
 UPDATES_PER_CHECKPOINT = 16
 
-_REDUCE_FAN_IN = 32
+# How many task results are summed in one place.
+REDUCE_FAN_IN = 32
 
 
 class TrainingRows:
-    """Binned rows with their ``label``, their side in each fit (``held_out``) and margins.
-
-    Methods take each fit's whole list of trees, and work out which of them are news.
-    """
+    """Binned rows with their ``label``, their side in each fit (``held_out``) and margins."""
 
     def __init__(
         self, table: FeatureTable, n_rows: int, edges: Sequence[np.ndarray], priors: Sequence[float]
@@ -54,7 +53,8 @@ class TrainingRows:
         packed = spread.mapInArrow(partial(_pack_blocks, edges, priors), "block binary")
         blocks = packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
         self._current = self._evaluated = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_applied = self._n_evaluated = [0] * len(priors)
+        self._cached = [blocks]
+        self._unevaluated: list[list[Tree]] = [[] for _ in priors]
         self._n_updates = 0
 
     def _partition_count(self, n_features: int, n_fits: int) -> int:
@@ -63,60 +63,44 @@ class TrainingRows:
         busy = min(cores, math.ceil(cells * n_fits / MIN_SCANNED_PER_TASK))
         return max(1, busy, math.ceil(cells / MAX_CELLS_PER_PARTITION))
 
-    def close(self) -> None:
-        """Release the cached blocks."""
-        self._current.unpersist()
-        self._evaluated.unpersist()
-
-    def histograms(
-        self,
-        trees: Sequence[Sequence[Tree]],
-        wanted: Mapping[int, tuple[Sequence[Tree], np.ndarray]],
-        n_bins: int,
-    ) -> dict[int, np.ndarray]:
-        """One pass: for each wanted fit, the histograms of its growing trees and features."""
-        if max(map(len, _after(trees, self._n_applied).values())) >= TREES_PER_UPDATE:
-            self._update(trees)
-        pending = _after(trees, self._n_applied)
-        requests = [Request(fit, pending[fit], *wish) for fit, wish in wanted.items()]
-        depth = max(1, math.ceil(math.log(self._current.getNumPartitions(), _REDUCE_FAN_IN)))
-        parts = self._current.map(lambda block: [histograms(block, r, n_bins) for r in requests])
+    def sum_blocks(self, tasks: Mapping[int, BlockTask]) -> dict[int, np.ndarray]:
+        """One pass: call each fit's task with every block and the fit, and sum the results."""
+        depth = max(1, math.ceil(math.log(self._current.getNumPartitions(), REDUCE_FAN_IN)))
+        parts = self._current.map(lambda block: [task(block, fit) for fit, task in tasks.items()])
         sums = parts.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
-        return dict(zip(wanted, sums))
-
-    def new_aucs(
-        self, trees: Sequence[Sequence[Tree]], sides: Sequence[bool]
-    ) -> dict[tuple[int, int, bool], float | None]:
-        """The exact AUC by (fit, number of trees, held out), for trees not evaluated before."""
-        done = self._n_evaluated
-        replayed = self._evaluated.flatMap(partial(_replay, _after(trees, done), done, sides))
-        schema = """fit int, n_trees int, held_out boolean,
+        self._release(keep=(self._current, self._evaluated))
+        return dict(zip(tasks, sums))
+
+    def add_trees(self, trees: Mapping[int, Sequence[Tree]]) -> None:
+        """Add finished trees to the margins of their fits, as part of the next pass."""
+        self._current = self._current.map(lambda block: with_trees(block, trees))
+        self._cached.append(self._current.persist(StorageLevel.MEMORY_AND_DISK))
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._current.checkpoint()
+        for fit, added in trees.items():
+            self._unevaluated[fit] += added
+
+    def new_aucs(self, sides: Sequence[bool]) -> dict[tuple[int, int, bool], float | None]:
+        """The exact AUC after each tree added since the last call, by (fit, tree, held out)."""
+        replayed = self._evaluated.flatMap(partial(_replay, self._unevaluated, sides))
+        schema = """fit int, tree int, held_out boolean,
                     score array<double>, n_positive array<int>, n_negative array<int>"""
-        groups = ["fit", "n_trees", "held_out"]
+        groups = ["fit", "tree", "held_out"]
         counts = self._spark.createDataFrame(replayed, schema, verifySchema=False).selectExpr(
             *groups, "inline(arrays_zip(score, n_positive, n_negative))"
         )
         areas = auc_of_counts(counts, groups, max_group_rows=self._n_rows).collect()
-        self._update(trees)
-        self._evaluated.unpersist()
-        self._evaluated, self._n_evaluated = self._current, self._n_applied
-        return {(row.fit, row.n_trees, row.held_out): row.auc for row in areas}
-
-    def _update(self, trees: Sequence[Sequence[Tree]]) -> None:
-        pending = _after(trees, self._n_applied)
-        updated: RDD = self._current.map(lambda block: with_trees(block, pending))
-        updated.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            updated.checkpoint()
-        updated.count()
-        if self._current is not self._evaluated:
-            self._current.unpersist()
-        self._current, self._n_applied = updated, [len(of_fit) for of_fit in trees]
+        self._evaluated, self._unevaluated = self._current, [[] for _ in self._unevaluated]
+        return {(row.fit, row.tree, row.held_out): row.auc for row in areas}
 
+    def close(self) -> None:
+        """Release all cached blocks."""
+        self._release(keep=())
 
-def _after(trees: Sequence[Sequence[Tree]], counts: Sequence[int]) -> dict[int, Sequence[Tree]]:
-    return {fit: of_fit[counts[fit] :] for fit, of_fit in enumerate(trees)}
+    def _release(self, keep: Sequence[RDD]) -> None:
+        for outdated in [blocks for blocks in self._cached if blocks not in keep]:
+            self._cached.remove(outdated.unpersist())
 
 
 def _pack_blocks(
@@ -132,13 +116,9 @@ def _pack_blocks(
         yield pa.record_batch({"block": pa.array([pickle.dumps(tuple(block))], pa.binary())})
 
 
-def _replay(
-    trees: Mapping[int, Sequence[Tree]], n_before: Sequence[int], sides: Sequence[bool], block: Block
-) -> Iterator[tuple]:
+def _replay(trees: Sequence[Sequence[Tree]], sides: Sequence[bool], block: Block) -> Iterator[tuple]:
     """Rows of typed arrays, which reach the JVM as bytes instead of one object per number."""
-    for fit, added in trees.items():
-        for held_out in sides:
-            steps = enumerate(margin_counts(block, fit, added, held_out), n_before[fit] + 1)
-            for n_trees, (margins, *by_class) in steps:
-                counts = [array("i", part.astype(np.int32).tobytes()) for part in by_class]
-                yield fit, n_trees, held_out, array("d", margins.tobytes()), *counts
+    for (fit, added), held_out in product(enumerate(trees), sides):
+        for tree, (margins, *by_class) in enumerate(margin_counts(block, fit, added, held_out)):
+            counts = [array("i", part.astype(np.int32).tobytes()) for part in by_class]
+            yield fit, tree, held_out, array("d", margins.tobytes()), *counts

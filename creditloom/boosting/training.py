@@ -1,14 +1,9 @@
-"""The boosting loop, which fits several models over the same rows at once.
-
-Growing one tree level by level would take a pass over the rows per level. Instead each fit has
-a tree of every depth under way, and one pass deepens them all. So each pass finishes a tree,
-whose last splits and leaf values come from gradients that include all earlier trees.
-"""
+"""The boosting loop, which fits several models over the same rows at once."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,14 +11,12 @@ from typing import NamedTuple
 import numpy as np
 
 from creditloom.boosting.binning import learn_edges
+from creditloom.boosting.growing import Batch, Settings
 from creditloom.boosting.model import Model
 from creditloom.boosting.rows import TrainingRows
-from creditloom.boosting.trees import Settings, Tree, deepen
+from creditloom.boosting.trees import Tree
 from creditloom.operators.feature_table import VECTOR, FeatureTable
 
-# Fewer features than this are cheap to scan, so a level always gets to see this many.
-MIN_DRAWN_FEATURES = 16
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -72,14 +65,14 @@ def train(
         raise ValueError("there are no labelled rows to train on")
 
     with closing(TrainingRows(table, n_rows, edges, [run.prior for run in runs])) as rows:
-        while any(run.needs_trees() for run in runs):
-            _grow(rows, runs, settings)
-            evaluated = (True, False) if with_train_auc else (True,)
-            aucs = rows.new_aucs([run.trees for run in runs], evaluated)
-            for index, run in enumerate(runs):
-                for n in range(len(run.curve) + 1, len(run.trees) + 1):
-                    train_auc, valid_auc = aucs.get((index, n, False)), aucs.get((index, n, True))
-                    run.record(CurvePoint(n, train_auc, valid_auc))
+        while not all(run.has_stopped() for run in runs):
+            # No AUC can stop a fit before its deadline, so evaluation waits until then.
+            while behind := {fit: run for fit, run in enumerate(runs) if run.needs_trees()}:
+                _add_batch(rows, behind, settings)
+            aucs = rows.new_aucs(sides=(True, False) if with_train_auc else (True,))
+            for fit, run in enumerate(runs):
+                for tree in range(len(run.trees) - len(run.curve)):
+                    run.record(aucs.get((fit, tree, False)), aucs.get((fit, tree, True)))
     return [run.finish(table.names, edges) for run in runs]
 
 
@@ -98,50 +91,46 @@ class _Run:
         negatives, positives = class_counts[0]
         self.prior = math.log((positives + 0.5) / (negatives + 0.5))
         self.trees: list[Tree] = []
-        self.growing: list[Tree] = [Tree.of()]
         self.curve: list[CurvePoint] = []
         self.best: CurvePoint | None = None
 
+    def _deadline(self) -> int:
+        """The round at which the fit stops unless it improves before."""
+        return min((self.best.n_rounds if self.best else 1) + self._settings.patience, self._limit)
+
     def needs_trees(self) -> bool:
-        """Whether more trees are due whatever the AUC of those not yet evaluated will be."""
-        best_round = self.best.n_rounds if self.best else 1
-        return len(self.trees) < min(best_round + self._settings.patience, self._limit)
-
-    def draw_features(self) -> np.ndarray:
-        size = max(MIN_DRAWN_FEATURES, math.ceil(len(self._features) * self._settings.feature_share))
-        return np.sort(self._random.permutation(self._features)[:size])
-
-    def deepen(self, histograms: np.ndarray, features: np.ndarray) -> None:
-        """Add a level to each growing tree, start a new one, and finish the deepest if due."""
-        by_tree = np.split(histograms, np.cumsum([len(tree.leaves) for tree in self.growing]))
-        deeper = [deepen(*pair, features, self._settings) for pair in zip(self.growing, by_tree)]
-        if deeper[-1].depth == self._settings.max_depth:
-            self.trees.append(deeper.pop())
-        self.growing = [Tree.of(), *deeper]
-
-    def record(self, point: CurvePoint) -> None:
-        self.curve.append(point)
-        if self.best is None or point.valid_auc > self.best.valid_auc:
-            self.best = point
+        return len(self.trees) < self._deadline()
+
+    def has_stopped(self) -> bool:
+        return len(self.curve) >= self._deadline()
+
+    def new_batch(self) -> Batch:
+        return Batch(self._features, self._settings, self._random)
+
+    def record(self, train_auc: float | None, valid_auc: float | None) -> None:
+        """Note the next round's AUC, unless it lies past the round at which the fit stopped."""
+        if not self.has_stopped():
+            self.curve.append(CurvePoint(len(self.curve) + 1, train_auc, valid_auc))
+            if self.best is None or valid_auc > self.best.valid_auc:
+                self.best = self.curve[-1]
 
     def finish(self, names: Sequence[str], edges: Sequence[np.ndarray]) -> Fitted:
         kept = self.trees[: self.best.n_rounds]
         return Fitted(Model.of_used_features(names, edges, self.prior, kept), self.curve, self.best)
 
 
-def _grow(rows: TrainingRows, runs: Sequence[_Run], settings: Settings) -> None:
-    """Add trees until every fit is as far past its best round as its patience allows.
-
-    No AUC can end a fit before then, so all these rounds are evaluated in one job afterwards.
-    """
-    while wanted := {
-        index: (run.growing, run.draw_features())
-        for index, run in enumerate(runs)
-        if run.needs_trees()
-    }:
-        sums = rows.histograms([run.trees for run in runs], wanted, settings.n_bins)
-        for index, (_, features) in wanted.items():
-            runs[index].deepen(sums[index], features)
+def _add_batch(rows: TrainingRows, runs: Mapping[int, _Run], settings: Settings) -> None:
+    """Give each fit a batch of trees, in one shared pass per level and one for the leaves."""
+    batches = {fit: run.new_batch() for fit, run in runs.items()}
+    for _ in range(settings.max_depth):
+        sums = rows.sum_blocks({fit: batch.histogram_task() for fit, batch in batches.items()})
+        for fit, batch in batches.items():
+            batch.deepen(sums[fit])
+    sums = rows.sum_blocks({fit: batch.overlap_task() for fit, batch in batches.items()})
+    finished = {fit: batch.with_leaf_values(sums[fit]) for fit, batch in batches.items()}
+    rows.add_trees(finished)
+    for fit, trees in finished.items():
+        runs[fit].trees += trees
 
 
 def _class_counts(table: FeatureTable, n_fits: int) -> np.ndarray:

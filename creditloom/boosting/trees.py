@@ -1,13 +1,8 @@
-"""Trees over binned features, and how a level of splits is chosen from summed gradients.
-
-Gains and leaf values are the second-order ones of Chen and Guestrin (2016). A gradient and its
-Hessian always travel together, as the real and imaginary part of one complex number, so that
-one pass of numpy sums both.
-"""
+"""Decision trees over binned features."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,34 +15,6 @@ ship_with_tasks(__name__)
 NO_SPLIT = -1
 
 
-@dataclass(frozen=True)
-class Settings:
-    """How trees are grown and when boosting stops.
-
-    Boosting ends after ``max_rounds``, or ``patience`` rounds after the best validation AUC.
-    Each level of a tree chooses among a ``feature_share`` of the features, drawn with ``seed``.
-    ``min_leaf_weight`` is the least Hessian sum of a leaf and ``l2`` shrinks leaf values.
-    """
-
-    max_rounds: int = 10_000
-    patience: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    n_bins: int = 32
-    feature_share: float = 0.3
-    min_leaf_weight: float = 2.0
-    l2: float = 10.0
-    seed: int = 55
-
-    def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience) < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
-        if not (1 <= self.max_depth <= 5 and 3 <= self.n_bins <= 256):
-            raise ValueError("max_depth must be from 1 to 5 and n_bins from 3 to 256")
-        if not (0 < self.feature_share <= 1 and self.l2 > 0 and self.min_leaf_weight > 0):
-            raise ValueError("l2 and min_leaf_weight must be positive, feature_share in (0, 1]")
-
-
 class Tree(NamedTuple):
     """A complete binary tree whose splits are listed level by level.
 
@@ -74,6 +41,17 @@ class Tree(NamedTuple):
     def depth(self) -> int:
         return len(self.feature).bit_length()
 
+    def with_level(
+        self, feature: Sequence[int], cut: Sequence[int], missing_right: Sequence[bool]
+    ) -> Tree:
+        """The tree with every leaf split as given. The new leaves have no values yet."""
+        return Tree.of(
+            [*self.feature, *feature],
+            [*self.cut, *cut],
+            [*self.missing_right, *missing_right],
+            np.zeros(2 * len(self.leaves)),
+        )
+
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches; ``bins`` is laid out as features by rows."""
         leaf = np.zeros(bins.shape[1], dtype=np.uint8)
@@ -92,41 +70,3 @@ class Tree(NamedTuple):
     def margin(self, bins: np.ndarray) -> np.ndarray:
         """What the tree adds to each row's log-odds."""
         return self.leaves.take(self.leaf_of(bins))
-
-
-def deepen(tree: Tree, histograms: np.ndarray, features: np.ndarray, settings: Settings) -> Tree:
-    """Split every leaf once, given gradient sums by leaf, by each of ``features`` and by bin."""
-    splits = [_best_split(histogram, features, settings) for histogram in histograms]
-    feature, cut, missing_right, sides = zip(*splits)
-    sums = np.ravel(sides)
-    return Tree.of(
-        [*tree.feature, *feature],
-        [*tree.cut, *cut],
-        [*tree.missing_right, *missing_right],
-        -settings.learning_rate * sums.real / (sums.imag + settings.l2),
-    )
-
-
-def _best_split(
-    histogram: np.ndarray, features: np.ndarray, settings: Settings
-) -> tuple[int, int, bool, tuple[complex, complex]]:
-    """The feature, cut and side for missing values that gain most, with both sides' sums."""
-    if len(features) == 0:
-        return NO_SPLIT, 0, False, (0j, 0j)
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return np.square(sums.real) / (sums.imag + settings.l2)
-
-    up_to_cut = histogram.cumsum(axis=1)
-    total = up_to_cut[0, -1]
-    left = np.stack([up_to_cut, up_to_cut - histogram[:, [MISSING_BIN]]])
-    right = total - left
-    allowed = np.minimum(left.imag, right.imag) >= settings.min_leaf_weight
-    gains = np.where(allowed, merit(left) + merit(right) - merit(total), 0.0)
-    best = missing_right, index, cut = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[best] <= 0:
-        return NO_SPLIT, 0, False, (total, 0j)
-    if histogram[index, MISSING_BIN] == 0:
-        # Training says nothing about missing values here, so they follow the majority.
-        missing_right = right[best].imag > left[best].imag
-    return features[index], cut, missing_right, (left[best], right[best])

@@ -7,12 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.quoting import quote
 from creditloom.operators import profiling, screening
 from creditloom.operators.boxplot import box_figures, box_outliers
 from creditloom.operators.cleaning import drop_rows, stack
 from creditloom.operators.encoding import Vocabulary, text_cells, text_columns
-from creditloom.operators.feature_table import FeatureTable
 from creditloom.plans import applications, bureau, credit_card, previous
 from creditloom.plans.matrix import HISTORY_BLOCKS, build_block
 from creditloom.runtime import in_parallel
@@ -73,9 +71,8 @@ def bureau_missing_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns of outside credits and of their report summaries by missing values."""
     sources = Sources.in_folder(spark, data_dir)
     credits, reports = sources["bureau"], sources["bureau_balance"]
-    presence = {name: f"nvl2({quote(name)}, 1, NULL)" for name in credits.drop(CREDIT).columns}
     summaries = bureau.report_summaries(reports, Vocabulary.learn(reports))
-    joined = FeatureTable.pack(credits, [CREDIT], presence).attach([summaries], [CREDIT])
+    joined = profiling.as_numbers(credits, ids=[CREDIT]).attach([summaries], [CREDIT])
     return screening.missing_counts(joined).selectExpr(
         "feature AS column_name",
         "n_missing",

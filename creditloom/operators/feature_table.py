@@ -77,7 +77,10 @@ class FeatureTable:
         names = tuple(names)
         if names == self.names:
             return self
-        return FeatureTable.pack(self.frame, self.ids, self.expressions(names))
+        index_of = {name: str(index) for index, name in enumerate(self.names)}
+        indexes = f"CAST(array({', '.join(index_of[name] for name in names)}) AS ARRAY<INT>)"
+        picked = F.expr(f"transform({indexes}, i -> {VECTOR}[i])")
+        return FeatureTable(self.frame.withColumn(VECTOR, picked), names)
 
     def drop(self, names: Iterable[str]) -> FeatureTable:
         """All features but the named ones."""

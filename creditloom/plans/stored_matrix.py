@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.names import safe_names
 from creditloom.operators.encoding import Vocabulary
-from creditloom.operators.feature_table import FeatureTable
+from creditloom.operators.feature_table import VECTOR, FeatureTable
 from creditloom.operators.keys import Lookup
-from creditloom.plans.matrix import BLOCKS, Matrix, Vocabularies, build_block, join_blocks
+from creditloom.plans.matrix import Matrix, Vocabularies, build_block, join_blocks
 from creditloom.runtime import in_parallel
 from creditloom.sources.keyed_table import Delivery, KeyedTable
 from creditloom.sources.output import Output
@@ -63,15 +63,23 @@ class StoredMatrix:
 
         recomputed = in_parallel(sources.spark, recompute, new_rows)
         named = reduce(DataFrame.union, (applicants.frame for applicants, _ in recomputed.values()))
-        stored = self.read()
-        before = stored.with_frame(Lookup.of_keys(named, [APPLICANT]).keep(stored.frame)).materialize()
-
-        blocks = {name: before.select(self._table.properties["blocks"][name]) for name in BLOCKS}
+        blocks = self._stored_blocks(Lookup.of_keys(named, [APPLICANT]))
         for table, (applicants, fresh) in recomputed.items():
             name = MONTHLY_TABLES[table]
             blocks[name] = _overlay(blocks[name], applicants, fresh)
         self._upsert(blocks, vocabularies, delivery)
 
+    def _stored_blocks(self, applicants: Lookup) -> dict[str, FeatureTable]:
+        """The stored rows of some applicants, taken apart into the blocks they were joined from."""
+        stored = self.read()
+        rows = stored.with_frame(applicants.keep(stored.frame)).materialize()
+        # An id that is in both application tables has two rows, but only one history.
+        histories = rows.with_frame(rows.frame.select(APPLICANT, VECTOR).dropDuplicates([APPLICANT]))
+        return {
+            block: (rows if block == "application" else histories).select(names)
+            for block, names in self._table.properties["blocks"].items()
+        }
+
     def _encoding_changed(self, table: str, vocabularies: Vocabularies) -> bool:
         """A new category changes the block's features for every applicant that has the block."""
         stored = self._table.properties["vocabularies"]
@@ -115,8 +123,7 @@ def _overlay(stored: FeatureTable, applicants: Lookup, fresh: FeatureTable) -> F
     """
     if stored.names != fresh.names:
         return fresh
-    others = applicants.remove(stored.frame.select(fresh.frame.columns))
-    return fresh.with_frame(fresh.frame.unionByName(others.dropDuplicates([APPLICANT])))
+    return fresh.with_frame(fresh.frame.unionByName(applicants.remove(stored.frame)))
 
 
 def _as_json(vocabulary: Vocabulary) -> dict[str, Any]:

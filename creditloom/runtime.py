@@ -26,6 +26,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _shared_folder_lock = threading.Lock()
 
 
+def start_session(name: str) -> SparkSession:
+    """A session for batch runs. Master, memory and shared folder come from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return a scratch folder that every executor can reach and that outlives any of them.
 
