@@ -61,10 +61,17 @@ def histograms(
 
 
 def leaf_overlaps(block: Block, fit: int, trees: Sequence[Tree]) -> np.ndarray:
-    """Gradient sums of the rows that two leaves share, by tree, leaf, other tree and its leaf."""
+    """Gradient sums of the rows that two leaves share, by leaf, pair of trees and other leaf.
+
+    The pairs are each tree with itself and with all later trees.
+    """
     gradients, n_leaves = _gradients(block, fit), len(trees[0].leaves)
     leaves = np.stack([tree.leaf_of(block.bins) for tree in trees])
-    return np.stack([_sum_by(gradients, own, n_leaves, leaves, n_leaves) for own in leaves])
+    by_tree = [
+        _sum_by(gradients, own, n_leaves, leaves[index:], n_leaves)
+        for index, own in enumerate(leaves)
+    ]
+    return np.concatenate(by_tree, axis=1)
 
 
 def margin_counts(

@@ -63,7 +63,9 @@ class Settings:
 class Batch:
     """The next trees of one fit, while they grow level by level."""
 
-    def __init__(self, features: np.ndarray, settings: Settings, random: np.random.Generator) -> None:
+    def __init__(
+        self, features: np.ndarray, settings: Settings, random: np.random.Generator
+    ) -> None:
         self._settings = settings
         self._random = random
         # All roots hold the same rows, so one histogram of all features serves them all.
@@ -92,12 +94,13 @@ class Batch:
 
     def with_leaf_values(self, overlaps: np.ndarray) -> list[Tree]:
         """Finish the trees in turn, each with a Newton step on what is left of the gradients."""
-        own = np.einsum("tltl->tl", overlaps)
-        gradients, rate = own.real.copy(), self._settings.learning_rate
+        by_tree = np.split(overlaps, np.cumsum(range(len(self._trees), 1, -1), dtype=int), axis=1)
+        own = np.array([shared[:, 0].diagonal() for shared in by_tree])
+        gradients, weights = own.real.copy(), own.imag + self._settings.l2
         finished = []
-        for index, tree in enumerate(self._trees):
-            step = -rate * np.clip(gradients[index] / (own.imag[index] + self._settings.l2), -1, 1)
-            gradients += (overlaps.imag[:, :, index] * step).sum(axis=-1)
+        for index, (tree, shared) in enumerate(zip(self._trees, by_tree)):
+            step = -self._settings.learning_rate * np.clip(gradients[index] / weights[index], -1, 1)
+            gradients[index:] += np.einsum("l,ltm->tm", step, shared.imag)
             finished.append(tree._replace(leaves=step))
         return finished
 
@@ -128,7 +131,8 @@ class Batch:
         left = np.concatenate([up_to_cut, up_to_cut - missing], axis=-1)
         right = total - left
         heavy = np.minimum(left.imag, right.imag) >= self._settings.min_leaf_weight
-        gains = np.where(heavy & np.tile(sums != 0, 2), merit(left) + merit(right) - merit(total), 0)
+        allowed = heavy & np.tile(sums != 0, 2)
+        gains = np.where(allowed, merit(left) + merit(right) - merit(total), 0)
         # Where training has no missing values, those that come later follow the majority.
         as_listed = np.repeat([False, True], sums.shape[-1])
         return gains, np.where(missing == 0, right.imag > left.imag, as_listed)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from creditloom.boosting.binning import to_bins
 from creditloom.boosting.blocks import sigmoid
@@ -58,7 +58,8 @@ class Model(NamedTuple):
             "edges": [edges.tolist() for edges in self.edges],
             "prior": self.prior,
             "trees": [
-                {name: part.tolist() for name, part in tree._asdict().items()} for tree in self.trees
+                {name: part.tolist() for name, part in tree._asdict().items()}
+                for tree in self.trees
             ],
         }
 
@@ -80,15 +81,15 @@ def with_scores(table: FeatureTable, models: Mapping[str, Model]) -> DataFrame:
     Features are matched by name, so the table may hold others and in any order.
     """
     needed = table.select(dict.fromkeys(name for one in models.values() for name in one.features))
-    scores = [_probability(model, needed.names).alias(name) for name, model in models.items()]
-    return needed.frame.select(*needed.ids, *scores)
-
-
-def _probability(model: Model, names: Sequence[str]) -> Column:
-    columns = [names.index(name) for name in model.features]
-
-    @F.arrow_udf("double")
-    def probability(vectors: pa.Array) -> pa.Array:
-        return pa.array(model.probability(as_matrix(vectors, len(names))[:, columns]))
-
-    return probability(VECTOR)
+    columns = {name: list(map(needed.names.index, one.features)) for name, one in models.items()}
+    width = len(needed.names)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, scored = as_matrix(batch[VECTOR], width), batch.drop_columns(VECTOR)
+            for name, model in models.items():
+                scored = scored.append_column(name, model.probability(values[:, columns[name]]))
+            yield scored
+
+    scores = [StructField(name, DoubleType()) for name in models]
+    return needed.frame.mapInArrow(score, StructType([*needed.frame.drop(VECTOR).schema, *scores]))

@@ -16,6 +16,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 
 from creditloom.boosting.binning import to_bins
 from creditloom.boosting.blocks import Block, margin_counts, with_trees
@@ -29,9 +30,12 @@ ship_with_tasks(__name__)
 
 BlockTask = Callable[[Block, int], np.ndarray]
 
-# A task returns histograms of a fixed size, which pays only if it has scanned enough cells.
-MIN_SCANNED_PER_TASK = 6_000_000
-MAX_CELLS_PER_PARTITION = 256_000_000
+# A task returns histograms of a fixed size, which pays only for this many rows over all fits.
+MIN_ROWS_PER_TASK = 12_000
+MAX_PARTITION_BYTES = 256 * 2**20
+
+# A row's margin and side in one fit.
+_BYTES_PER_FIT = 9
 
 # Bounds the lineage, and so the work that a lost executor causes.
 UPDATES_PER_CHECKPOINT = 16
@@ -49,7 +53,7 @@ class TrainingRows:
         self._spark = table.frame.sparkSession
         self._n_rows = n_rows
         shared_folder(self._spark)
-        spread = table.frame.repartition(self._partition_count(len(edges), len(priors)))
+        spread = _in_partitions(table.frame, n_rows, len(edges), len(priors))
         packed = spread.mapInArrow(partial(_pack_blocks, edges, priors), "block binary")
         blocks = packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
         self._current = self._evaluated = blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,12 +61,6 @@ class TrainingRows:
         self._unevaluated: list[list[Tree]] = [[] for _ in priors]
         self._n_updates = 0
 
-    def _partition_count(self, n_features: int, n_fits: int) -> int:
-        cells = self._n_rows * n_features
-        cores = self._spark.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(cells * n_fits / MIN_SCANNED_PER_TASK))
-        return max(1, busy, math.ceil(cells / MAX_CELLS_PER_PARTITION))
-
     def sum_blocks(self, tasks: Mapping[int, BlockTask]) -> dict[int, np.ndarray]:
         """One pass: call each fit's task with every block and the fit, and sum the results."""
         depth = max(1, math.ceil(math.log(self._current.getNumPartitions(), REDUCE_FAN_IN)))
@@ -103,6 +101,16 @@ class TrainingRows:
             self._cached.remove(outdated.unpersist())
 
 
+def _in_partitions(frame: DataFrame, n_rows: int, n_features: int, n_fits: int) -> DataFrame:
+    """Few partitions, as each returns its own histograms, but enough to keep the cores busy."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, math.ceil(n_rows * n_fits / MIN_ROWS_PER_TASK))
+    n_bytes = n_rows * (n_features + _BYTES_PER_FIT * n_fits)
+    wanted = max(1, busy, math.ceil(n_bytes / MAX_PARTITION_BYTES))
+    has_enough = frame.rdd.getNumPartitions() >= wanted
+    return frame.coalesce(wanted) if has_enough else frame.repartition(wanted)
+
+
 def _pack_blocks(
     edges: Sequence[np.ndarray], priors: Sequence[float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -116,7 +124,9 @@ def _pack_blocks(
         yield pa.record_batch({"block": pa.array([pickle.dumps(tuple(block))], pa.binary())})
 
 
-def _replay(trees: Sequence[Sequence[Tree]], sides: Sequence[bool], block: Block) -> Iterator[tuple]:
+def _replay(
+    trees: Sequence[Sequence[Tree]], sides: Sequence[bool], block: Block
+) -> Iterator[tuple]:
     """Rows of typed arrays, which reach the JVM as bytes instead of one object per number."""
     for (fit, added), held_out in product(enumerate(trees), sides):
         for tree, (margins, *by_class) in enumerate(margin_counts(block, fit, added, held_out)):

@@ -29,6 +29,7 @@ from creditloom.jobs import (
 from creditloom.runtime import start_session
 
 JOBS = (
+    ingest.infer_source_schemas,
     ingest.load_source_files,
     ingest.application_csv_ingest,
     ingest.application_csv_rejects,
@@ -63,6 +64,7 @@ JOBS = (
     audits.source_key_audit,
     audits.bureau_missing_ranked,
     audits.bureau_features_most_missing,
+    audits.loan_features_missing,
     audits.infinite_row_audit,
     audits.boxplot_by_label,
     audits.boxplot_outliers,
@@ -121,7 +123,6 @@ _OPTIONS = {
         "help": "JSON file of DDL schemas by table; the types of other tables are inferred",
     },
     "debug": {**_SWITCH, "help": "use only the first 30,000 rows of each table"},
-    "line_breaks": {**_SWITCH, "help": "values may hold line breaks, so files cannot be split"},
     "single_file": {**_SWITCH, "help": "write the predictions as one file"},
 }
 

@@ -11,7 +11,7 @@ from creditloom.operators import profiling, screening
 from creditloom.operators.boxplot import box_figures, box_outliers
 from creditloom.operators.cleaning import drop_rows, stack
 from creditloom.operators.encoding import Vocabulary, text_cells, text_columns
-from creditloom.plans import applications, bureau, credit_card, previous
+from creditloom.plans import applications, bureau, credit_card, pos_cash, previous
 from creditloom.plans.matrix import HISTORY_BLOCKS, build_block
 from creditloom.runtime import in_parallel
 from creditloom.sources.schemas import APPLICANT, CREDIT, DATASET, LOAN, SOURCE_TABLES, TARGET
@@ -87,11 +87,26 @@ def bureau_features_most_missing(spark: SparkSession, data_dir: str, top: int =
     sources = Sources.in_folder(spark, data_dir)
     credits, reports = sources["bureau"], sources["bureau_balance"]
     summaries = bureau.report_summaries(reports, Vocabulary.learn(reports))
-    overall = bureau.overall_features(credits, Vocabulary.learn(credits), summaries)
+    overall = bureau.features(credits, Vocabulary.learn(credits), summaries, segments={})
     ranked = screening.missing_counts(overall).selectExpr("feature", "n_missing", _MISSING_RANK)
     return ranked.where(f"missing_rank <= {top}")
 
 
+def loan_features_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for whom each store-loan and payment feature is null, before anyone is dropped.
+
+    One null costs an applicant the whole store-loan block, so this shows what causes that loss.
+    """
+    sources = Sources.in_folder(spark, data_dir)
+    balances = sources["pos_cash_balance"]
+    rolled_up = {
+        "pos_cash": pos_cash.loan_means(balances, Vocabulary.learn(balances)),
+        "installment": build_block("installment", sources),
+    }
+    counts = {block: screening.missing_counts(table) for block, table in rolled_up.items()}
+    return stack(counts, "block").select("block", "feature", "n_rows", "n_missing")
+
+
 def infinite_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where derived ratios turn infinite, and how much data the affected rows carry."""
     sources = Sources.in_folder(spark, data_dir)
@@ -122,8 +137,9 @@ def _boxplot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     train = Sources.in_folder(spark, data_dir)["application_train"]
     people = drop_rows(train, applications.UNKNOWN_PERSON)
     earners = drop_rows(people, [applications.IMPLAUSIBLE_INCOME])
-    incomes = profiling.numeric_cells(people, ["amt_income_total"], [APPLICANT, TARGET])
-    others = profiling.numeric_cells(earners, ["days_employed", "cnt_children"], [APPLICANT, TARGET])
+    ids = [APPLICANT, TARGET]
+    incomes = profiling.numeric_cells(people, ["amt_income_total"], ids)
+    others = profiling.numeric_cells(earners, ["days_employed", "cnt_children"], ids)
     return incomes.union(others)
 
 
@@ -162,9 +178,9 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "installment": sources["installments_payments"],
         "credit_card": sources["credit_card_balance"],
     }
-    flags = {f"has_{block}": f"max(block = '{block}')" for block in HISTORY_BLOCKS}
+    flags = {f"has_{block}": F.max(F.col("block") == block) for block in HISTORY_BLOCKS}
     listed = stack({block: rows.select(APPLICANT) for block, rows in members.items()}, "block")
-    known = listed.groupBy(APPLICANT).agg(*(F.expr(f"{sql} AS {name}") for name, sql in flags.items()))
+    known = listed.groupBy(APPLICANT).agg(*(flag.alias(name) for name, flag in flags.items()))
     covered = applications.clean(sources).join(known, APPLICANT, "left").fillna(False, list(flags))
     figures = [
         "count(1) AS n_applicants",
@@ -181,7 +197,7 @@ def approx_applicant_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     more memory than any other. The result is within 0.1% of the median in rank.
     """
     cleaned = previous.clean(Sources.in_folder(spark, data_dir))
-    decided = cleaned.where(F.col(previous.STATUS).isin(list(previous.SEGMENTS)))
+    decided = previous.decided(cleaned)
     columns = profiling.numeric_columns(cleaned, exclude=[LOAN, APPLICANT])
     cells = profiling.numeric_cells(decided, columns, keep=[APPLICANT, previous.STATUS])
     median = f"approx_percentile(value, 0.5D, {screening.SKETCH_ACCURACY}) AS approx_median"

@@ -22,7 +22,8 @@ def _outside_scores(train: DataFrame, segment: str = "NULL") -> DataFrame:
 def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact ROC AUC of each outside score against the label."""
     train = Sources.in_folder(spark, data_dir)["application_train"]
-    gaps = completeness(train.select(*OUTSIDE_SCORES)).withColumnRenamed("column_name", "score_name")
+    profile = completeness(train.select(*OUTSIDE_SCORES))
+    gaps = profile.selectExpr("column_name AS score_name", "n_missing")
     areas = gaps.join(roc.auc(_outside_scores(train), ["score_name"]), "score_name", "left")
     return areas.fillna(0, roc.CLASS_COUNTS).selectExpr("score_name", "n_missing", *_AUC_FIGURES)
 

@@ -1,7 +1,8 @@
 SELECT feature, block,
        row_number() OVER (
            ORDER BY list_position(
-               ['application', 'bureau', 'previous', 'pos_cash', 'installment', 'credit_card'], block
+               ['application', 'bureau', 'previous', 'pos_cash', 'installment', 'credit_card'],
+               block
            ), place
        )::INT AS position
 FROM (

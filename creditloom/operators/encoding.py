@@ -112,7 +112,8 @@ class Vocabulary:
 
 
 def _label_code(source: str, categories: Categories) -> str:
-    cases = [f"WHEN {text_literal(text)} THEN {code}D" for code, text in enumerate(categories.values)]
+    coded = enumerate(categories.values)
+    cases = [f"WHEN {text_literal(value)} THEN {code}D" for code, value in coded]
     return f"CASE {source} {' '.join(cases)} END" if cases else "double(NULL)"
 
 

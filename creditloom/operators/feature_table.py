@@ -34,7 +34,9 @@ class FeatureTable:
             raise ValueError(f"feature names occur more than once: {repeated}")
 
     @classmethod
-    def pack(cls, frame: DataFrame, ids: Sequence[str], features: Mapping[str, str]) -> FeatureTable:
+    def pack(
+        cls, frame: DataFrame, ids: Sequence[str], features: Mapping[str, str]
+    ) -> FeatureTable:
         """Build a table from id columns and one SQL expression per feature name."""
         vector = f"{double_array(features.values())} AS {VECTOR}"
         return cls(frame.selectExpr(*map(quote, ids), vector), tuple(features))
@@ -79,8 +81,10 @@ class FeatureTable:
             return self
         index_of = {name: str(index) for index, name in enumerate(self.names)}
         indexes = f"CAST(array({', '.join(index_of[name] for name in names)}) AS ARRAY<INT>)"
-        picked = F.expr(f"transform({indexes}, i -> {VECTOR}[i])")
-        return FeatureTable(self.frame.withColumn(VECTOR, picked), names)
+        # The vector is bound to ``whole`` first. Named inside the inner function, the expression
+        # behind it would be inlined there and computed again for every element.
+        picked = f"transform(array({VECTOR}), whole -> transform({indexes}, i -> whole[i]))[0]"
+        return FeatureTable(self.frame.withColumn(VECTOR, F.expr(picked)), names)
 
     def drop(self, names: Iterable[str]) -> FeatureTable:
         """All features but the named ones."""

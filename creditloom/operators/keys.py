@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.quoting import quote
 from creditloom.runtime import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -41,6 +42,11 @@ class Lookup:
         return self._join(rows, "inner")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join without moving the key columns to the front."""
+        joined = self._join_by_size(rows, how)
+        return joined.selectExpr(*map(quote, dict.fromkeys(rows.columns + joined.columns)))
+
+    def _join_by_size(self, rows: DataFrame, how: str) -> DataFrame:
         """Broadcast a small lookup. For a large one, shuffle all rows but the hottest keys'."""
         keys = self.keys
         if self.size <= MAX_BROADCAST_KEYS:

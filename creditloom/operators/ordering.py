@@ -18,7 +18,9 @@ from creditloom.runtime import materialize
 SLICE = "order_slice"
 
 
-def in_ordered_slices(frame: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def in_ordered_slices(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
     """Add a slice number that never decreases along the order within a group.
 
     The slice borders are sampled when the plan runs. Materialize the result before reading

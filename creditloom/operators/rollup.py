@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.arithmetic import defined
 from creditloom.functions.quoting import double_array, quote, text_literal
-from creditloom.operators.feature_table import VECTOR, FeatureTable, vector_or_nulls
+from creditloom.operators.feature_table import (
+    VECTOR,
+    FeatureTable,
+    never_broadcast,
+    vector_or_nulls,
+)
 from creditloom.operators.keys import split_hot_groups
 from creditloom.operators.ordering import exact_quantiles
 
@@ -27,10 +32,11 @@ MAX_GROUP_ROWS = 100_000
 
 SIX_STATS = ("min", "max", "mean", "median", "sum", "size")
 
+# The mean is spelt out so that it shares its aggregation buffer with the sum.
 _MERGEABLE_STATS = {
     "min": "min({0})",
     "max": "max({0})",
-    "mean": defined("avg({0})"),
+    "mean": defined("try_divide(sum({0}), count({0}))"),
     "sum": defined("coalesce(sum({0}), 0D)"),
     "size": "count(1)",
 }
@@ -43,11 +49,11 @@ class Aggregates:
     expressions: Mapping[str, str]
 
     @classmethod
-    def of(cls, columns: Mapping[str, str], stats: Sequence[str]) -> Aggregates:
-        """``<column>_<stat>`` for each column and each of min, max, mean, sum or size."""
+    def of(cls, columns: Mapping[str, str], stats: Sequence[str], prefix: str = "") -> Aggregates:
+        """``<prefix><column>_<stat>`` for each column and any of ``SIX_STATS`` but the median."""
         return cls(
             {
-                f"{name}_{stat}": _MERGEABLE_STATS[stat].format(sql)
+                f"{prefix}{name}_{stat}": _MERGEABLE_STATS[stat].format(sql)
                 for name, sql in columns.items()
                 for stat in stats
             }
@@ -60,13 +66,26 @@ class Aggregates:
 
 @dataclass(frozen=True)
 class SixStats:
-    """``<column>_<stat>`` for each column of doubles and all of ``SIX_STATS``."""
+    """``<prefix><column>_<stat>`` for each column of doubles and all of ``SIX_STATS``.
+
+    ``where`` restricts them to a segment of the rows. For a group without rows in the segment
+    they are all null, sums and sizes too.
+    """
 
     columns: Mapping[str, str]
+    prefix: str = ""
+    where: str = "true"
 
     @property
     def names(self) -> list[str]:
-        return [f"{name}_{stat}" for name in self.columns for stat in SIX_STATS]
+        return [f"{self.prefix}{name}_{stat}" for name in self.columns for stat in SIX_STATS]
+
+    def by_segment(self, column: str, prefixes: Mapping[str, str]) -> list[SixStats]:
+        """These statistics once per value of a text column, each under that value's prefix."""
+        return [
+            SixStats(self.columns, prefix, f"{quote(column)} = {text_literal(value)}")
+            for value, prefix in prefixes.items()
+        ]
 
 
 Spec = Sequence[Aggregates | SixStats]
@@ -97,26 +116,6 @@ def summarize_through(rows: DataFrame, child: str, parent: str, spec: Spec) -> F
     return result if hot is None else _union(result, mean_by(summarize(hot, keys, spec), parent))
 
 
-def summarize_segments(
-    rows: DataFrame, key: str, column: str, prefixes: Mapping[str, str], spec: Spec
-) -> FeatureTable:
-    """Summarize once per value of a text column, side by side under each value's prefix.
-
-    All features of a segment, sums and sizes too, are null for a key without rows in it.
-    """
-    segments = summarize(rows.where(F.col(column).isin(list(prefixes))), [key, column], spec)
-    parts = [
-        vector_or_nulls(
-            f"first(IF({quote(column)} = {text_literal(value)}, {VECTOR}, NULL), true)",
-            len(segments.names),
-        )
-        for value in prefixes
-    ]
-    frame = segments.frame.groupBy(key).agg(F.expr(f"concat({', '.join(parts)}) AS {VECTOR}"))
-    names = [f"{prefix}{name}" for prefix in prefixes.values() for name in segments.names]
-    return FeatureTable(frame, tuple(names))
-
-
 def mean_by(table: FeatureTable, key: str) -> FeatureTable:
     """The mean of each feature's non-null values per key, under the same names."""
     means = {name: defined(f"avg({sql})") for name, sql in table.expressions().items()}
@@ -162,7 +161,7 @@ def _summarize_in_tasks(rows: DataFrame, keys: Sequence[str], spec: Spec) -> Fea
         else:
             fields = {f"c{number}": sql for number, sql in enumerate(part.columns.values())}
             member = ", ".join(f"{sql} AS {field}" for field, sql in fields.items())
-            aggregates.append(f"collect_list(struct({member})) AS {alias}")
+            aggregates.append(f"collect_list(IF({part.where}, struct({member}), NULL)) AS {alias}")
             parts.append(_six_stats_of_members(alias, list(fields)))
     return _as_table(rows.groupBy(*keys).agg(*map(F.expr, aggregates)), keys, parts, spec)
 
@@ -177,35 +176,45 @@ def _six_stats_of_members(members: str, fields: Sequence[str]) -> str:
                       {defined(f"({middle}) / 2")},
                       {defined("total")},
                       size({members}))"""
-    return f"""flatten(transform(
+    per_column = f"""transform(
         transform({columns}, cells -> sort_array(array_compact(cells))),
-        known -> aggregate(known, 0D, (so_far, cell) -> so_far + cell, total -> {stats})))"""
+        known -> aggregate(known, 0D, (so_far, cell) -> so_far + cell, total -> {stats}))"""
+    width = len(fields) * len(SIX_STATS)
+    return vector_or_nulls(f"IF(size({members}) > 0, flatten({per_column}), NULL)", width)
 
 
 def _summarize_across_tasks(rows: DataFrame, keys: Sequence[str], spec: Spec) -> FeatureTable:
     """Merge partial aggregates, and join medians that were ranked across many tasks."""
-    aggregates, ranked, values = [], [], []
-    for part in spec:
+    aggregates, parts, ranked = [], [], []
+    for index, part in enumerate(spec):
+        alias = f"part_{index}"
         if isinstance(part, Aggregates):
-            values += [f"merged[{len(aggregates) + offset}]" for offset in range(len(part.names))]
-            aggregates += part.expressions.values()
-            continue
-        for sql in part.columns.values():
-            for stat in SIX_STATS:
-                if stat == "median":
-                    values.append(f"try_element_at(medians, {len(ranked)})")
-                    ranked.append(sql)
-                else:
-                    values.append(f"merged[{len(aggregates)}]")
-                    aggregates.append(_MERGEABLE_STATS[stat].format(sql))
-    merged = rows.groupBy(*keys).agg(F.expr(f"{double_array(aggregates)} AS merged"))
-    joined = merged.join(_ranked_medians(rows, keys, ranked), list(keys), "left")
-    return _as_table(joined, keys, [double_array(values)], spec)
+            aggregates.append(f"{double_array(part.expressions.values())} AS {alias}")
+            parts.append(alias)
+        else:
+            columns = [f"IF({part.where}, {sql}, NULL)" for sql in part.columns.values()]
+            aggregates.append(f"{_all_but_medians(columns, part.where)} AS {alias}")
+            median = f"try_element_at(medians, {len(ranked)} + i)"
+            six = f"transform({alias}, (s, i) -> array(s[0], s[1], s[2], {median}, s[3], s[4]))"
+            parts.append(vector_or_nulls(f"flatten({six})", len(part.names)))
+            ranked += columns
+    merged = rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+    joined = merged.join(never_broadcast(_ranked_medians(rows, keys, ranked)), list(keys), "left")
+    return _as_table(joined, keys, parts, spec)
+
+
+def _all_but_medians(columns: Sequence[str], where: str) -> str:
+    """Per column an array of min, max, mean, sum and size; null if no row meets ``where``."""
+    size = f"count_if({where})"
+    stats = [_MERGEABLE_STATS[stat] for stat in ("min", "max", "mean", "sum")]
+    arrays = (double_array([*(stat.format(sql) for stat in stats), size]) for sql in columns)
+    return f"IF({size} > 0, array({', '.join(arrays)}), NULL)"
 
 
 def _ranked_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, ``medians`` maps the index of each column that has values to its median."""
-    cells = rows.selectExpr(*map(quote, keys), f"posexplode({double_array(columns)}) AS (at, value)")
+    exploded = f"posexplode({double_array(columns)}) AS (at, value)"
+    cells = rows.selectExpr(*map(quote, keys), exploded)
     medians = exact_quantiles(cells, [*keys, "at"], {"median": 0.5})
     by_index = F.expr("map_from_entries(collect_list(struct(at, median))) AS medians")
     return medians.groupBy(*keys).agg(by_index)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from creditloom.operators.cleaning import derive, drop_rows
 from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.feature_table import FeatureTable, never_broadcast
 from creditloom.operators.partials import MergeableRollup, Partial
-from creditloom.operators.rollup import Aggregates, SixStats, summarize, summarize_segments
+from creditloom.operators.rollup import Aggregates, SixStats, summarize
+from creditloom.runtime import materialize
 from creditloom.sources.schemas import APPLICANT, CREDIT
 
+PREFIX = "bur_"
+
 # Durations and debt ratios per credit. Saved models know "debt_precentage" by this spelling.
 FORMULAS = {
     "days_inadvance": "days_enddate_fact - days_credit_enddate",
@@ -56,39 +61,37 @@ def report_summaries(reports: DataFrame, vocabulary: Vocabulary) -> FeatureTable
 def report_features(credits: DataFrame, summaries: FeatureTable) -> FeatureTable:
     """Per applicant: statistics of the report summaries, each credit weighing the same."""
     reported = _with_summaries(clean(credits), summaries)
-    return summarize(reported, [APPLICANT], _summary_statistics(summaries)).renamed("bur_")
+    return summarize(reported, [APPLICANT], _summary_statistics(summaries))
 
 
-def overall_features(
-    credits: DataFrame, vocabulary: Vocabulary, summaries: FeatureTable
+def features(
+    credits: DataFrame,
+    vocabulary: Vocabulary,
+    summaries: FeatureTable,
+    segments: Mapping[str, str] = SEGMENTS,
 ) -> FeatureTable:
-    """Per applicant: the ``bur_`` features, which cover credits in any state."""
+    """Per applicant: the features of all credits, then those of each segment of them."""
     kept = clean(credits)
     encoding = vocabulary.encode(kept, exclude=[CREDIT, APPLICANT])
+    columns = SixStats(encoding.columns, PREFIX)
     spec = [
-        SixStats(encoding.columns),
+        columns,
         *_summary_statistics(summaries),
-        Aggregates.of(encoding.indicators, ["mean", "sum"]),
+        Aggregates.of(encoding.indicators, ["mean", "sum"], PREFIX),
+        *columns.by_segment("credit_active", segments),
     ]
-    return summarize(_with_summaries(kept, summaries), [APPLICANT], spec).renamed("bur_")
-
-
-def features(credits: DataFrame, vocabulary: Vocabulary, summaries: FeatureTable) -> FeatureTable:
-    """Per applicant: the overall features, then those of active and of closed credits."""
-    kept = clean(credits)
-    spec = [SixStats(vocabulary.encode(kept, exclude=[CREDIT, APPLICANT]).columns)]
-    by_state = summarize_segments(kept, APPLICANT, "credit_active", SEGMENTS, spec)
-    return overall_features(credits, vocabulary, summaries).attach([by_state], [APPLICANT])
+    return summarize(_with_summaries(kept, summaries), [APPLICANT], spec)
 
 
 def with_owners(reports: DataFrame, credits: DataFrame) -> DataFrame:
     """Count reports per credit and status as ``n_reports``, and add the credit's applicant.
 
     Counting comes first, so that the join sees a few rows per credit however many reports it
-    has. The applicant is null for a credit that is not known.
+    has, and only the reported credits are shuffled. An unknown credit has a null applicant.
     """
-    counted = reports.groupBy(CREDIT, "status").agg(F.expr("count(1) AS n_reports"))
-    return counted.join(credits.select(CREDIT, APPLICANT), CREDIT, "left")
+    counted = materialize(reports.groupBy(CREDIT, "status").agg(F.expr("count(1) AS n_reports")))
+    owners = Lookup.of_keys(counted, [CREDIT]).keep(credits.select(CREDIT, APPLICANT))
+    return counted.join(owners, CREDIT, "left")
 
 
 def _status_shares(counts: DataFrame) -> DataFrame:
@@ -102,7 +105,11 @@ def _status_shares(counts: DataFrame) -> DataFrame:
     known = counts.where("status IS NOT NULL").join(totals, [APPLICANT, CREDIT])
     by_status = known.groupBy(APPLICANT, "status").agg(*map(F.expr, figures))
     return by_status.join(reported, APPLICANT).selectExpr(
-        APPLICANT, "status", "n_reports", "n_credits", "share_sum / n_reported_credits AS mean_share"
+        APPLICANT,
+        "status",
+        "n_reports",
+        "n_credits",
+        "share_sum / n_reported_credits AS mean_share",
     )
 
 
@@ -126,7 +133,7 @@ def _summary_statistics(summaries: FeatureTable) -> list[Aggregates]:
     shares = summaries.expressions(name for name in statuses if name.endswith("_mean"))
     counts = summaries.expressions(name for name in statuses if name.endswith("_sum"))
     return [
-        Aggregates.of(shares, ["mean"]),
-        Aggregates.of(counts, ["mean", "sum", "max", "min"]),
-        Aggregates.of(summaries.expressions(months), ["mean"]),
+        Aggregates.of(shares, ["mean"], PREFIX),
+        Aggregates.of(counts, ["mean", "sum", "max", "min"], PREFIX),
+        Aggregates.of(summaries.expressions(months), ["mean"], PREFIX),
     ]

@@ -34,10 +34,12 @@ def latest_terms(balances: DataFrame) -> DataFrame:
 
 
 def features(balances: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
-    """Per applicant: the mean over loans of each loan's status shares, statistics and term.
+    """``loan_means`` without the applicants for whom any feature is null."""
+    return loan_means(balances, vocabulary).complete_rows()
 
-    An applicant with any null feature is left out whole.
-    """
+
+def loan_means(balances: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
+    """Per applicant: the mean over loans of each loan's status shares, statistics and term."""
     derived = derive(balances, FORMULAS)
     encoding = vocabulary.encode(derived, exclude=[LOAN, APPLICANT])
     spec = [
@@ -45,7 +47,7 @@ def features(balances: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
         SixStats(encoding.columns),
         Aggregates({"cnt_instalment_last": f"{_LATEST_TERM}.value"}),
     ]
-    return summarize_through(derived, LOAN, APPLICANT, spec).renamed("pos_").complete_rows()
+    return summarize_through(derived, LOAN, APPLICANT, spec).renamed("pos_")
 
 
 def _mean_term(loans: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from creditloom.functions.arithmetic import ratio, replace_infinite
 from creditloom.operators.cleaning import clear_placeholder, derive, drop_rows
 from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.feature_table import FeatureTable
-from creditloom.operators.rollup import Aggregates, SixStats, summarize_segments, summarize_through
+from creditloom.operators.rollup import Aggregates, SixStats, summarize, summarize_through
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE, OUTLIERS
 from creditloom.sources.tables import Sources
 
@@ -63,11 +63,16 @@ def clean(sources: Sources) -> DataFrame:
     return derive(clear_placeholder(kept.fillna(DEFAULTS), LOAN_DATES, NO_DATE), FORMULAS)
 
 
+def decided(cleaned: DataFrame) -> DataFrame:
+    """The applications that were approved or refused."""
+    return cleaned.where(cleaned[STATUS].isin(list(SEGMENTS)))
+
+
 def features(cleaned: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
     """Per applicant: means over all applications, then approved and refused ones apart."""
     encoding = vocabulary.encode(cleaned, exclude=[LOAN, APPLICANT])
     columns = SixStats(encoding.columns)
     indicators = Aggregates.of(encoding.indicators, ["mean", "sum"])
     overall = summarize_through(cleaned, LOAN, APPLICANT, [indicators, columns]).renamed("prev_")
-    by_decision = summarize_segments(cleaned, APPLICANT, STATUS, SEGMENTS, [columns])
+    by_decision = summarize(decided(cleaned), [APPLICANT], columns.by_segment(STATUS, SEGMENTS))
     return overall.attach([by_decision], [APPLICANT])

@@ -47,7 +47,9 @@ class StoredMatrix:
             matrix = Matrix.build(sources)
             self._upsert(matrix.blocks, matrix.vocabularies)
 
-    def refresh(self, sources: Sources, new_rows: Mapping[str, DataFrame], delivery: Delivery) -> None:
+    def refresh(
+        self, sources: Sources, new_rows: Mapping[str, DataFrame], delivery: Delivery
+    ) -> None:
         """Merge in ``new_rows`` of some ``MONTHLY_TABLES``, which ``sources`` must already hold."""
         if self._table.has_applied(delivery) or not new_rows:
             return
@@ -74,7 +76,8 @@ class StoredMatrix:
         stored = self.read()
         rows = stored.with_frame(applicants.keep(stored.frame)).materialize()
         # An id that is in both application tables has two rows, but only one history.
-        histories = rows.with_frame(rows.frame.select(APPLICANT, VECTOR).dropDuplicates([APPLICANT]))
+        people = rows.frame.select(APPLICANT, VECTOR).dropDuplicates([APPLICANT])
+        histories = rows.with_frame(people)
         return {
             block: (rows if block == "application" else histories).select(names)
             for block, names in self._table.properties["blocks"].items()

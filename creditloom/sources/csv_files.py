@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from creditloom.functions.csv_fields import field_class, present
 from creditloom.functions.quoting import quote, text_literal
 from creditloom.runtime import small_frame
+from creditloom.sources.storage import Storage
 
 # RFC 4180: inner quotes are doubled and white space is data.
 _DIALECT = {
@@ -20,35 +21,65 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file up to this size is one task's work anyway.
+LARGE_FILE_BYTES = 32 * 2**20
+
 _FIELD_CLASSES = ("missing", "integer", "decimal", "text")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or a folder of files under lower-case column names.
 
     Without a schema the types are inferred from all rows. Reading fails on a header that does
-    not match, a wrong field count, or a field that is not of its column's type. If no value
-    holds a line break, ``line_breaks=False`` lets Spark split large files between tasks.
+    not match, a wrong field count, or a field that is not of its column's type.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
-    raw = reader.csv(path)
-    text = {name.lower(): present(quote(name)) for name in raw.columns}
+    text = _read_fields(spark, path)
     if schema is None:
-        fields = raw.selectExpr(f"array({', '.join(text.values())}) AS fields")
-        found = type_evidence(fields, list(text)).select("column_name", "inferred_type")
-        types = dict(found.collect())
+        types = dict(_column_evidence(text).select("column_name", "inferred_type").collect())
     else:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-        if list(types) != list(text):
-            raise ValueError(f"the header of {path} is {list(text)}, but should be {list(types)}")
-    return raw.selectExpr(*(_strict_cast(sql, name, types[name]) for name, sql in text.items()))
+        if list(types) != text.columns:
+            raise ValueError(f"the header of {path} is {text.columns}, but should be {list(types)}")
+    return text.selectExpr(*(_strict_cast(name, types[name]) for name in text.columns))
+
+
+def infer_types(spark: SparkSession, path: str) -> DataFrame:
+    """The ``type_evidence`` by which ``read_csv`` types a file that has no declared schema."""
+    return _column_evidence(_read_fields(spark, path))
+
+
+def _column_evidence(text: DataFrame) -> DataFrame:
+    """A spelt-out infinity, which ``write_csv`` can produce, counts as a decimal."""
+    fields = "transform(array(*), f -> IF(f RLIKE '(?i)^[+-]?inf(inity)?$', '0.0', f)) AS fields"
+    return type_evidence(text.selectExpr(fields), text.columns)
 
 
-def _strict_cast(field: str, name: str, data_type: str) -> str:
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text under lower-case names, with missing values as null."""
+    raw = _read_as_text(spark, path)
+    return raw.selectExpr(*(f"{present(quote(c))} AS {quote(c.lower())}" for c in raw.columns))
+
+
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. Large files are split between tasks wherever that is safe.
+
+    Spark allows line breaks inside values only if one task reads the whole file. So the large
+    files are first searched for a line with an odd number of quotes, which betrays such a value.
+    """
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+    unsplit = spark.read.csv(path, multiLine=True, **options)
+    if Storage(spark).size(path) <= LARGE_FILE_BYTES:
+        return unsplit
+    is_large = f"_metadata.file_size > {LARGE_FILE_BYTES}"
+    is_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    if not spark.read.text(path).where(f"{is_large} AND {is_open}").isEmpty():
+        return unsplit
+    split = spark.read.csv(path, unsplit.schema, **options)
+    return split.where(is_large).union(unsplit.where(f"NOT {is_large}"))
+
+
+def _strict_cast(name: str, data_type: str) -> str:
+    field = quote(name)
     complaint = f"raise_error(concat({text_literal(f'{name} is no {data_type}: ')}, {field}))"
     value = f"coalesce(try_cast({field} AS {data_type}), {complaint})"
     return f"IF({field} IS NULL, NULL, {value}) AS {quote(name)}"
@@ -64,11 +95,13 @@ def type_evidence(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     classes = cells.selectExpr("at + 1 AS position", f"{field_class('field')} AS class")
     counts = {f"n_{name}": F.expr(f"count_if(class = '{name}')") for name in _FIELD_CLASSES}
     counted = classes.groupBy("position").agg(*(sql.alias(name) for name, sql in counts.items()))
-    columns = small_frame(rows.sparkSession, enumerate(names, 1), "position int, column_name string")
+    schema = "position int, column_name string"
+    columns = small_frame(rows.sparkSession, enumerate(names, 1), schema)
     verdict = """CASE WHEN n_text > 0 THEN 'string'
                       WHEN n_integer > 0 AND n_missing + n_decimal = 0 THEN 'bigint'
                       ELSE 'double' END AS inferred_type"""
-    return columns.join(counted, "position", "left").fillna(0, list(counts)).selectExpr("*", verdict)
+    evidence = columns.join(counted, "position", "left").fillna(0, list(counts))
+    return evidence.selectExpr("*", verdict)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:

@@ -21,6 +21,16 @@ log = logging.getLogger("creditloom")
 FEATURES_FILE = "_features.json"
 
 
+def wide_options(ids: Sequence[str]) -> dict[str, bool]:
+    """Parquet options for a table of many features, which is only ever filtered by its ids.
+
+    Dictionaries and statistics for a thousand columns of doubles cost much and gain little.
+    """
+    unwanted = ("enable.dictionary", "size.statistics.enabled", "column.statistics.enabled")
+    options = {f"parquet.{name}": False for name in unwanted}
+    return options | {f"parquet.column.statistics.enabled#{name}": True for name in ids}
+
+
 class Output:
     """A job's output folder; without one, a new folder in the session's shared scratch space.
 
@@ -47,7 +57,7 @@ class Output:
         """Write one safely named Parquet column per feature, and the features' real names."""
         columns = safe_names(table.names)
         wide = table.wide(columns, last)
-        wide.write.mode("overwrite").parquet(self.path(name))
+        wide.write.options(**wide_options(table.ids)).mode("overwrite").parquet(self.path(name))
         description = {"columns": columns, "schema": wide.schema.jsonValue()}
         self.storage.write_json(self.path(f"{name}/{FEATURES_FILE}"), description)
 

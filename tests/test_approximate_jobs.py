@@ -33,8 +33,9 @@ def test_applicant_medians_are_within_one_percent_in_rank(spark, odd_dir):
 
 def test_distinct_counts_are_within_five_percent(spark, large_dir):
     keys = ["table_name", "column_name"]
-    statement = """SELECT table_name, column_name, count(text) AS n, count(DISTINCT text) AS different
-                   FROM ${source_cells} GROUP BY ALL"""
+    statement = """
+        SELECT table_name, column_name, count(text) AS n, count(DISTINCT text) AS different
+        FROM ${source_cells} GROUP BY ALL"""
     expected = exact(statement, large_dir, keys)
     found = by_key(audits.approx_distinct_profile(spark, large_dir), keys)
     assert found.keys() == expected.keys()

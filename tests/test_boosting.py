@@ -156,5 +156,7 @@ def test_histograms_equal_a_plain_loop():
     for row in np.flatnonzero(~block.held_out[0]):
         bins, p = block.bins[:, row], sigmoid(block.margins[0, row])
         leaf = 2 + (bins[0] > 1) if bins[2] in (0, 3) else 0
-        expected[leaf, range(len(features)), bins[features]] += p - block.labels[row] + 1j * p * (1 - p)
-    np.testing.assert_allclose(histograms(block, 0, [tree], features[None], 4)[0], expected, atol=1e-3)
+        gradient = complex(p - block.labels[row], p * (1 - p))
+        expected[leaf, range(len(features)), bins[features]] += gradient
+    (found,) = histograms(block, 0, [tree], features[None], n_bins=4)
+    np.testing.assert_allclose(found, expected, atol=1e-3)

@@ -85,6 +85,16 @@ def test_attach_gives_nulls_without_a_match_and_never_broadcasts_vectors(spark):
     assert "Broadcast" not in physical_plan(joined.frame)
 
 
+def test_chained_selections_compute_each_vector_once(spark):
+    """Recomputed per element, these five steps would take 10^14 operations."""
+    names = tuple(f"f{index}" for index in range(1000))
+    frame = spark.range(1).selectExpr("id", "CAST(sequence(id, 999) AS ARRAY<DOUBLE>) AS vector")
+    table = FeatureTable(frame, names)
+    for _ in range(5):
+        table = table.select(table.names[100:])
+    assert list(features_by_key(table)[0].values()) == list(range(500, 1000))
+
+
 def test_two_tables_with_the_same_feature_cannot_be_joined(spark):
     table = feature_table(spark, {"a": [1]})
     with pytest.raises(ValueError, match="more than once"):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from creditloom.sources import raw_lines
+from creditloom.sources import csv_files, raw_lines
 from creditloom.sources.csv_files import read_csv, write_csv
 from creditloom.sources.schemas import RAW_LINES_SCHEMA
 from tests.support import INF, rows
@@ -52,7 +52,12 @@ def test_every_line_is_skipped_accepted_or_rejected(spark):
     assert {row.line_text: (row.reason, row.column_name) for row in rejected} == REJECTED
 
 
-def test_written_values_come_back_unchanged(spark, tmp_path):
+@pytest.fixture(params=[2**30, 0], ids=["small files", "large files"])
+def any_size(request, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", request.param)
+
+
+def test_written_values_come_back_unchanged(spark, tmp_path, any_size):
     texts = [' a, "b" ', "one\ntwo", "one\r\ntwo\r", "back\\", '\\"', "#창고", "XNA", "\t", '"', None]
     numbers = [0.1 + 0.2, 1e-300, INF, -INF, None]
     values = [(2**62 + index, text, numbers[index % 5]) for index, text in enumerate(texts)]
@@ -72,21 +77,32 @@ def csv_file(folder: Path, content: str) -> str:
     return str(folder / "input.csv")
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_types_are_inferred_and_missing_words_are_null(spark, tmp_path, line_end, line_breaks):
+def test_types_are_inferred_and_missing_words_are_null(spark, tmp_path, line_end, any_size):
     path = csv_file(tmp_path, line_end.join(["ID,GAPS,X,TEXT", "1,NA,1,XNA", '2,7,2.5,"n/a"', ""]))
-    frame = read_csv(spark, path, line_breaks=line_breaks)
+    frame = read_csv(spark, path)
     assert frame.schema.simpleString() == "struct<id:bigint,gaps:double,x:double,text:string>"
     assert rows(frame) == [(1, None, 1, "XNA"), (2, 7, 2.5, None)]
 
 
+def test_a_large_file_is_split_while_a_small_one_may_hold_line_breaks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    (tmp_path / "large.csv").write_text("ID,TEXT,X\n" + f'1,"a,{"b" * 1000}",1\n' * 20_000)
+    (tmp_path / "small.csv").write_text('ID,TEXT,X\n2,"a\nb",1\n')
+    frame = read_csv(spark, str(tmp_path), SCHEMA)
+    counts = rows(frame.groupBy("id", "text").count())
+    assert counts == [(1, "a," + "b" * 1000, 20_000), (2, "a\nb", 1)]
+    assert frame.rdd.getNumPartitions() > 2
+
+
 def test_a_wrong_header_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="header"):
         read_csv(spark, csv_file(tmp_path, "ID,X,TEXT\n"), SCHEMA)
 
 
-@pytest.mark.parametrize(("line", "complaint"), [("1,a,b", "x is no double: b"), ("1,a", "(?i)malformed")])
+@pytest.mark.parametrize(
+    ("line", "complaint"), [("1,a,b", "x is no double: b"), ("1,a", "(?i)malformed")]
+)
 def test_a_broken_row_fails_the_load_instead_of_turning_null(spark, tmp_path, line, complaint):
     frame = read_csv(spark, csv_file(tmp_path, f"ID,TEXT,X\n{line}\n"), SCHEMA)
     with pytest.raises(Exception, match=complaint):

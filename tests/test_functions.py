@@ -30,7 +30,8 @@ def test_ratio_gives_signed_infinity_for_zero_and_null_where_undefined(spark):
 
 def test_replace_infinite_leaves_null_alone(spark):
     inputs = [(INF,), (-INF,), (None,), (2.0,)]
-    assert evaluate(spark, arithmetic.replace_infinite("a", 0), inputs, "a double") == [0, 0, None, 2]
+    found = evaluate(spark, arithmetic.replace_infinite("a", 0), inputs, "a double")
+    assert found == [0, 0, None, 2]
 
 
 def test_rounding_goes_away_from_zero_and_spares_huge_values(spark):
@@ -74,9 +75,9 @@ def test_safe_names_are_plain_and_distinct_in_lower_case(names):
 def test_holdouts_take_a_quarter_and_are_independent(spark):
     n = 40_000
     first, second = (splits.in_holdout("id", seed) for seed in (0, 1))
-    conditions = {first: 1 / 4, f"{first} AND {second}": 1 / 16, f"{second} AND id < {n / 2}": 1 / 8}
-    counts = spark.range(n).selectExpr(*(f"count_if({sql})" for sql in conditions)).first()
-    assert list(counts) == pytest.approx([n * share for share in conditions.values()], abs=2 * n**0.5)
+    sizes = {first: n / 4, f"{first} AND {second}": n / 16, f"{second} AND id < {n / 2}": n / 8}
+    counts = spark.range(n).selectExpr(*(f"count_if({sql})" for sql in sizes)).first()
+    assert list(counts) == pytest.approx(list(sizes.values()), abs=2 * n**0.5)
 
 
 def test_folds_are_even_and_ignore_partitioning(spark):

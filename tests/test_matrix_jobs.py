@@ -91,7 +91,8 @@ def test_payments_are_folded_in_once_and_their_effect_is_named(spark, output):
         schema = "sk_id_curr long, sk_id_prev long, amt_payment double"
         others = ("num_instalment_version", "num_instalment_number", "amt_instalment")
         days = ("days_instalment", "days_entry_payment")
-        return spark.createDataFrame(paid, schema).selectExpr("*", *(f"1 {c}" for c in others + days))
+        ones = [f"1 AS {name}" for name in others + days]
+        return spark.createDataFrame(paid, schema).selectExpr("*", *ones)
 
     refresh.add_payments(output, payments((1, 1, 10.0), (2, 2, 10.0), (2, 3, 40.0)), "old")
     for _ in range(2):

@@ -49,7 +49,8 @@ def test_quantiles_interpolate_like_numpy(spark, scored):
 
 def test_a_value_on_the_fence_is_a_whisker_and_not_an_outlier(spark):
     values = [-9.0, -9.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 30.0, INF, None]
-    cells = spark.createDataFrame([(0, *row) for row in enumerate(values)], "g int, id int, value double")
+    numbered = [(0, *row) for row in enumerate(values)]
+    cells = spark.createDataFrame(numbered, "g int, id int, value double")
     assert rows(box_figures(cells, ["g"])) == [(0, 9, 2, 4, 6, 2, 12, 3)]
     assert rows(box_outliers(cells, ["g"], "id").drop("g", "value")) == [
         (0, "low", 5, 2),
@@ -68,7 +69,11 @@ def test_auc_of_ties_one_class_and_no_scores(spark):
     cases = [("tie", 0, 0.1), ("tie", 0, 0.5), ("tie", 1, 0.5), ("tie", 1, INF), ("tie", 1, None)]
     cases += [("one class", 1, 0.3), ("unscored", 0, None)]
     found = roc.auc(spark.createDataFrame(cases, "g string, label int, score double"), ["g"])
-    assert rows(found) == [("one class", 1, 0, None), ("tie", 2, 2, 0.875), ("unscored", 0, 0, None)]
+    assert rows(found) == [
+        ("one class", 1, 0, None),
+        ("tie", 2, 2, 0.875),
+        ("unscored", 0, 0, None),
+    ]
 
 
 def test_the_curve_counts_every_case_at_or_above_each_cutoff(spark, scored):
@@ -96,7 +101,9 @@ def awkward_features():
     }
 
 
-@pytest.mark.parametrize(("screen", "error"), [(screening.exact_auc, 1e-9), (screening.approx_auc, 0.007)])
+@pytest.mark.parametrize(
+    ("screen", "error"), [(screening.exact_auc, 1e-9), (screening.approx_auc, 0.007)]
+)
 def test_feature_auc_stays_within_its_bound(spark, awkward_features, screen, error):
     label, features = awkward_features
     table = feature_table(spark, features | {"empty": np.full(len(label), NAN)}, y=label)

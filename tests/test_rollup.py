@@ -49,12 +49,13 @@ def test_each_loan_weighs_the_same_and_undefined_results_are_skipped(spark, any_
     assert stats(table) == {1: [55, 65, 60, 60, 80, 2], 2: [-INF, INF, 4, 4, 4, 1.5]}
 
 
-def test_an_empty_segment_is_null_in_sum_and_size_too(spark):
-    values = [(1, "Closed", None), (1, "closed", 9.0), (2, "Other", 1.0)]
+def test_an_empty_segment_is_null_in_sum_and_size_too(spark, any_route):
+    values = [(1, "Closed", None), (1, "closed", 9.0), (1, None, 9.0), (2, "Open", 1.0)]
     frame = spark.createDataFrame(values, "person long, state string, x double")
-    table = rollup.summarize_segments(frame, "person", "state", {"Open": "o_", "Closed": "c_"}, SPEC)
+    spec = SPEC[0].by_segment("state", {"Open": "o_", "Closed": "c_"})
+    table = rollup.summarize(frame, ["person"], spec)
     assert table.names[::6] == ("o_x_min", "c_x_min")
-    assert stats(table) == {1: [None] * 10 + [0, 1]}
+    assert stats(table) == {1: [None] * 10 + [0, 1], 2: [1] * 6 + [None] * 6}
 
 
 def test_a_skewed_table_matches_pandas(spark, monkeypatch):
@@ -72,7 +73,8 @@ def test_a_skewed_table_matches_pandas(spark, monkeypatch):
     frame = nan_to_null(spark.createDataFrame(table))
     found = stats(rollup.summarize_through(frame, "loan", "person", spec))
     wanted = {"x": list(SIX_STATS), "z": ["sum"], "y": list(SIX_STATS)}
-    expected = table.assign(z=table.y).groupby(["person", "loan"]).agg(wanted).groupby("person").mean()
+    loans = table.assign(z=table.y).groupby(["person", "loan"]).agg(wanted)
+    expected = loans.groupby("person").mean()
     np.testing.assert_allclose([found[person] for person in expected.index], expected, atol=1e-12)
 
 
@@ -107,7 +109,8 @@ def test_a_lookup_joins_alike_at_any_size(spark, monkeypatch, limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", limit)
     monkeypatch.setattr(keys, "HOTTEST_KEYS", 2)
     frame = spark.createDataFrame([(key,) for key in [1, 1, 1, 2, 2, 3, 4, None]], "key int")
-    lookup = Lookup(spark.createDataFrame([(1, "a"), (3, "b"), (9, "c")], "key int, v string"), ["key"])
+    known = spark.createDataFrame([(1, "a"), (3, "b"), (9, "c")], "key int, v string")
+    lookup = Lookup(known, ["key"])
     assert rows(lookup.keep(frame)) == [(1,)] * 3 + [(3,)]
     assert rows(lookup.remove(frame)) == [(None,), (2,), (2,), (4,)]
     assert rows(lookup.attach(frame)) == [(1, "a")] * 3 + [(3, "b")]
