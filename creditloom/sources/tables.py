@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.quoting import quote
 from creditloom.operators.cleaning import nan_to_null
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, small_frame
 from creditloom.sources.schemas import OUTLIERS, SOURCE_TABLES, check_columns
 from creditloom.sources.storage import Storage
 
@@ -22,7 +22,8 @@ def table_path(data_dir: str, table: str) -> str:
 def input_stamps(spark: SparkSession, data_dir: str) -> list[str]:
     """Text that changes whenever an input of the feature matrix changes."""
     storage = Storage(spark)
-    return [storage.stamp(table_path(data_dir, table)) for table in (*SOURCE_TABLES, OUTLIERS)]
+    paths = [table_path(data_dir, table) for table in (*SOURCE_TABLES, OUTLIERS)]
+    return [storage.stamp(path) for path in paths if storage.exists(path)]
 
 
 class Sources:
@@ -35,8 +36,15 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        """The Parquet tables of a data folder."""
-        return cls(spark, lambda table: spark.read.parquet(table_path(data_dir, table)))
+        """The Parquet tables of a data folder. Only the list of outliers may be absent."""
+
+        def read(table: str) -> DataFrame:
+            path = table_path(data_dir, table)
+            if table == OUTLIERS and not Storage(spark).exists(path):
+                return small_frame(spark, [], OUTLIERS_SCHEMA)
+            return spark.read.parquet(path)
+
+        return cls(spark, read)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
