@@ -55,7 +55,7 @@ class FeatureTable:
 
     def expressions(self, names: Iterable[str] | None = None) -> dict[str, str]:
         """SQL that reads the named features, by default all, from ``frame``."""
-        elements = {name: f"{VECTOR}[{index}]" for index, name in enumerate(self.names)}
+        elements = {name: f"get({VECTOR}, {index})" for index, name in enumerate(self.names)}
         return elements if names is None else {name: elements[name] for name in names}
 
     def with_frame(self, frame: DataFrame) -> FeatureTable:

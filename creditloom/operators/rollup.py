@@ -118,8 +118,14 @@ def summarize_through(rows: DataFrame, child: str, parent: str, spec: Spec) -> F
 
 def mean_by(table: FeatureTable, key: str) -> FeatureTable:
     """The mean of each feature's non-null values per key, under the same names."""
-    means = {name: defined(f"avg({sql})") for name, sql in table.expressions().items()}
-    return summarize(table.frame, [key], [Aggregates(means)])
+    values = table.expressions().values()
+    totals = [
+        F.expr(f"{double_array(f'{total}({value})' for value in values)} AS {total}s")
+        for total in ("sum", "count")
+    ]
+    means = f"zip_with(sums, counts, (s, n) -> {defined('try_divide(s, n)')}) AS {VECTOR}"
+    grouped = _with_keys(table.frame, [key]).groupBy(key).agg(*totals)
+    return table.with_frame(grouped.selectExpr(quote(key), means))
 
 
 def latest_known(value: str, order: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.arithmetic import ratio, replace_infinite
 from creditloom.operators.cleaning import clear_placeholder, derive, drop_rows
@@ -15,7 +16,7 @@ from creditloom.sources.tables import Sources
 STATUS = "name_contract_status"
 
 # Applications that cannot be used, in rule order. ``with_outlier_flag`` adds the last column.
-DROP_RULES = ("product_combination IS NULL", "amt_credit IS NULL", "outlier_id IS NOT NULL")
+DROP_RULES = ("product_combination IS NULL", "amt_credit IS NULL", "is_outlier")
 
 # What a missing value means in these columns.
 DEFAULTS = {
@@ -51,15 +52,14 @@ SEGMENTS = {"Approved": "approved_", "Refused": "refused_"}
 
 
 def with_outlier_flag(sources: Sources) -> DataFrame:
-    """The raw applications plus ``outlier_id``, which is null unless an analyst listed them."""
-    applications = sources["previous_application"]
-    listed = sources[OUTLIERS].selectExpr(f"{LOAN} AS outlier_id").distinct()
-    return applications.join(listed, applications[LOAN] == listed["outlier_id"], "left")
+    """The raw applications plus ``is_outlier``, which is true if an analyst has listed them."""
+    is_listed = F.col(LOAN).isin(sources[OUTLIERS].select(LOAN))
+    return sources["previous_application"].withColumn("is_outlier", is_listed)
 
 
 def clean(sources: Sources) -> DataFrame:
     """The usable applications, repeats included, with defaults filled and columns derived."""
-    kept = drop_rows(with_outlier_flag(sources), DROP_RULES).drop("outlier_id")
+    kept = drop_rows(with_outlier_flag(sources), DROP_RULES).drop("is_outlier")
     return derive(clear_placeholder(kept.fillna(DEFAULTS), LOAN_DATES, NO_DATE), FORMULAS)
 
 
