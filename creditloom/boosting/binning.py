@@ -24,7 +24,7 @@ MISSING_BIN = 0
 _DROPPED_BITS = 13
 
 # Bounds how many partial counts meet in the task that merges one feature.
-_MAX_PARTITIONS = 2048
+_MAX_PARTITIONS = 1024
 
 
 def learn_edges(table: FeatureTable, n_bins: int) -> list[np.ndarray]:

@@ -30,11 +30,10 @@ class Settings:
     """How trees are grown and when boosting stops.
 
     Boosting ends after ``max_rounds``, or ``patience`` rounds after the best validation AUC.
-    Each tree may use a ``feature_share`` of the features, drawn with ``seed``. Below its root
-    it keeps a ``shortlist`` of them: three quarters by their gain at the root and the rest at
-    random. A split is the best of ``cuts_per_feature`` random cuts of each of these (Geurts,
-    Ernst and Wehenkel, 2006). ``min_leaf_weight`` is the least Hessian sum of a leaf, and
-    ``l2`` shrinks leaf values.
+    Each tree draws a ``feature_share`` of the features with ``seed`` and keeps a ``shortlist``
+    of them: three quarters by their gain at the root and the rest at random. A split is the
+    best of ``cuts_per_feature`` random cuts of each of these (Geurts, Ernst and Wehenkel,
+    2006). ``min_leaf_weight`` is the least Hessian sum of a leaf; ``l2`` shrinks leaf values.
     """
 
     max_rounds: int = 10_000

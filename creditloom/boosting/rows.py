@@ -24,7 +24,7 @@ from creditloom.boosting.trees import Tree
 from creditloom.functions.vectors import as_matrix
 from creditloom.operators.feature_table import VECTOR, FeatureTable
 from creditloom.operators.roc import auc_of_counts
-from creditloom.runtime import shared_folder, ship_with_tasks
+from creditloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -45,14 +45,13 @@ REDUCE_FAN_IN = 32
 
 
 class TrainingRows:
-    """Binned rows with their ``label``, their side in each fit (``held_out``) and margins."""
+    """The binned rows of a materialized table with ``label`` and, per fit, ``held_out``."""
 
     def __init__(
         self, table: FeatureTable, n_rows: int, edges: Sequence[np.ndarray], priors: Sequence[float]
     ) -> None:
         self._spark = table.frame.sparkSession
         self._n_rows = n_rows
-        shared_folder(self._spark)
         spread = _in_partitions(table.frame, n_rows, len(edges), len(priors))
         packed = spread.mapInArrow(partial(_pack_blocks, edges, priors), "block binary")
         blocks = packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))

@@ -3,7 +3,7 @@
 The tests compare each job with the statement of its name. Statements run over the source
 tables registered as views, and refer to each other by ``${name}``. Two kinds of names have no
 file of their own: a source table stands for its rows with NaN as null, and ``cells_of_<name>``
-for one row per row and column.
+for one row per row and column. Columns are found through rows, so no table may be empty.
 """
 
 from __future__ import annotations

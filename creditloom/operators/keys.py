@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.quoting import quote
+from creditloom.operators.ordering import first_by
 from creditloom.runtime import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -51,8 +52,8 @@ class Lookup:
         keys = self.keys
         if self.size <= MAX_BROADCAST_KEYS:
             return rows.join(F.broadcast(self.frame), keys, how)
-        by_size = _group_sizes(rows, keys).orderBy(F.desc("group_size"))
-        hottest = F.broadcast(materialize(by_size.limit(HOTTEST_KEYS).select(*keys)))
+        largest = first_by(_group_sizes(rows, keys), [F.desc("group_size")], HOTTEST_KEYS)
+        hottest = F.broadcast(largest.select(*keys))
         hot_members = F.broadcast(self.frame.join(hottest, keys, "left_semi"))
         hot = rows.join(hottest, keys, "left_semi").join(hot_members, keys, how)
         others = rows.join(hottest, keys, "left_anti").join(self.frame.hint("merge"), keys, how)

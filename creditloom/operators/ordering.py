@@ -17,6 +17,14 @@ from creditloom.runtime import materialize
 
 SLICE = "order_slice"
 
+# Every partition sends its own first rows to one final task, so their number must be bounded.
+_MAX_CANDIDATE_LISTS = 1024
+
+
+def first_by(frame: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
+    """The first rows in some order, found without sorting the table and computed once."""
+    return materialize(frame.coalesce(_MAX_CANDIDATE_LISTS).orderBy(*order).limit(n_rows))
+
 
 def in_ordered_slices(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column]

@@ -104,11 +104,11 @@ def type_evidence(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return evidence.selectExpr("*", verdict)
 
 
-def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` by UTF-8 files with an upper-case header and null as an empty field.
+def write_csv(frame: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> None:
+    """Write a folder of UTF-8 files with an upper-case header and null as an empty field.
 
     ``single_file`` funnels the finished rows through one task, so keep it for small results.
     """
     upper = frame.toDF(*(name.upper() for name in frame.columns))
     writer = (upper.repartition(1) if single_file else upper).write
-    writer.options(**_DIALECT).mode("overwrite").csv(path)
+    writer.options(**_DIALECT).mode(mode).csv(path)

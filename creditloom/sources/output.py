@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom import __version__
 from creditloom.functions.names import safe_names
 from creditloom.operators.feature_table import FeatureTable
 from creditloom.runtime import scratch_folder
+from creditloom.sources.csv_files import write_csv
 from creditloom.sources.storage import Storage
 
 log = logging.getLogger("creditloom")
 
+# Marks a folder as one whose entries jobs may replace.
+OWNER_FILE = "_creditloom.json"
+
 # Lies beside a wide table's Parquet files and maps each feature to its column.
 FEATURES_FILE = "_features.json"
 
@@ -34,13 +39,18 @@ def wide_options(ids: Sequence[str]) -> dict[str, bool]:
 class Output:
     """A job's output folder; without one, a new folder in the session's shared scratch space.
 
-    Jobs write named entries inside the folder, and a rerun replaces those entries only.
+    Jobs write named entries inside the folder, and a rerun replaces those entries. So that this
+    can never destroy other data, the folder must be new, empty, or an earlier job's output.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
         self.storage = Storage(spark)
+        if not self.storage.exists(self.path(OWNER_FILE)):
+            if self.storage.children(self.folder):
+                raise FileExistsError(f"{self.folder} holds files that no job has written")
+            self.storage.write_json(self.path(OWNER_FILE), {"version": __version__})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -53,6 +63,10 @@ class Output:
     def load_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def save_csv(self, name: str, frame: DataFrame, single_file: bool = False) -> None:
+        """Write a folder of CSV files, or of just one."""
+        write_csv(frame, self.path(name), single_file, mode="overwrite")
+
     def save_features(self, name: str, table: FeatureTable, last: Sequence[str] = ()) -> None:
         """Write one safely named Parquet column per feature, and the features' real names."""
         columns = safe_names(table.names)
@@ -61,11 +75,14 @@ class Output:
         description = {"columns": columns, "schema": wide.schema.jsonValue()}
         self.storage.write_json(self.path(f"{name}/{FEATURES_FILE}"), description)
 
-    def load_features(self, name: str) -> FeatureTable:
-        """Read what ``save_features`` wrote, under the features' real names."""
+    def load_features(self, name: str, only: Collection[str] | None = None) -> FeatureTable:
+        """Read what ``save_features`` wrote, or ``only`` some features, under their real names."""
         description = self.storage.read_json(self.path(f"{name}/{FEATURES_FILE}"))
+        saved = description["columns"]
+        columns = {feature: saved[feature] for feature in saved if only is None or feature in only}
+        unwanted = [column for feature, column in saved.items() if feature not in columns]
         reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
-        return FeatureTable.from_wide(reader.parquet(self.path(name)), description["columns"])
+        return FeatureTable.from_wide(reader.parquet(self.path(name)).drop(*unwanted), columns)
 
     def report(self, name: str, facts: Any) -> None:
         """Log figures about the run, and keep them under ``reports``."""

@@ -85,7 +85,7 @@ def test_a_model_depends_on_neither_partitions_nor_caches_nor_other_fits(
 ):
     (alone,) = train(table, "y", [HELD_OUT], BRIEF)
     request.getfixturevalue("many_tasks")
-    monkeypatch.setattr(rows, "MAX_CELLS_PER_PARTITION", 9000)
+    monkeypatch.setattr(rows, "MAX_PARTITION_BYTES", 20_000)
     monkeypatch.setattr(rows, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(rows, "REDUCE_FAN_IN", 3)
     add_trees = rows.TrainingRows.add_trees

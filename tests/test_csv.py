@@ -65,11 +65,12 @@ def test_written_values_come_back_unchanged(spark, tmp_path, any_size):
     assert rows(read_csv(spark, str(tmp_path / "out"), SCHEMA)) == values
 
 
-def test_a_rerun_replaces_the_single_file(spark, tmp_path):
+def test_a_rerun_replaces_the_single_file(spark, output):
     for n in (5, 1):
         frame = spark.range(n).selectExpr("id", "double(NULL) AS target")
-        write_csv(frame, str(tmp_path / "out"), single_file=True)
-    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["ID,TARGET\n0,\n"]
+        output.save_csv("out", frame, single_file=True)
+    files = Path(output.path("out")).glob("*.csv")
+    assert [file.read_text() for file in files] == ["ID,TARGET\n0,\n"]
 
 
 def csv_file(folder: Path, content: str) -> str:

@@ -6,6 +6,7 @@ from creditloom.cli import JOBS
 from creditloom.jobs import features, ingest, sql
 from creditloom.operators import rollup
 from creditloom.sources.schemas import SOURCE_TABLES
+from creditloom.sources.tables import Sources
 from tests.support import assert_same_table, physical_plan, run_sql
 
 STATED_JOBS = [job for job in JOBS if job.__name__ in sql.names()]
@@ -34,4 +35,5 @@ def test_csv_inputs_load_unchanged_and_a_rerun_adds_nothing(spark, odd_dir, odd_
     ingest.load_source_files(spark, odd_csv_dir, output.folder)
     figures = ingest.load_source_files(spark, odd_csv_dir, output.folder)
     assert_same_table(figures, run_sql(sql.statement("load_source_files"), odd_dir))
-    assert output.storage.children(output.folder) == sorted(f"{t}.parquet" for t in SOURCE_TABLES)
+    saved, given = (Sources.in_folder(spark, folder) for folder in (output.folder, odd_dir))
+    assert all(saved[table].dtypes == given[table].dtypes for table in SOURCE_TABLES)

@@ -1,5 +1,7 @@
 """Restarting, refreshing, cutting and naming the feature matrix."""
 
+import shutil
+
 import pytest
 
 from creditloom.jobs import features, ingest, matrix, refresh, sql
@@ -86,6 +88,27 @@ def test_deliveries_bring_the_stored_matrix_up_to_the_full_one(spark, odd_dir, o
     assert 0 < n_written < StoredMatrix(output).read().frame.count() / 2
 
 
+def test_delivery_folders_refresh_the_stored_tables(spark, small_dir, tmp_path):
+    data, delivery = tmp_path / "data", tmp_path / "delivery"
+    stored_matrix, stored_features = str(tmp_path / "matrix"), str(tmp_path / "features")
+    shutil.copytree(small_dir, data, ignore=shutil.ignore_patterns("installments_payments.*"))
+    data.chmod(0o755)
+    arrivals = deliver(small_dir, "installments_payments", data, n_files=2)
+    next(arrivals)
+    refresh.refresh_feature_matrix(spark, str(data), stored_matrix)
+    refresh.refresh_installment_features(spark, str(data), stored_features)
+
+    next(arrivals)
+    delivery.mkdir()
+    name = "installments_payments.parquet"
+    shutil.copy(data / name / "1.parquet", delivery / name)
+    values = refresh.refresh_feature_matrix(spark, str(data), stored_matrix, str(delivery))
+    paying = refresh.refresh_installment_features(spark, str(delivery), stored_features)
+    assert_same_table(values, run_sql(sql.statement("feature_matrix"), small_dir))
+    expected = run_sql(sql.statement("installment_features"), small_dir)
+    assert_same_table(paying.drop("change_kind"), expected)
+
+
 def test_payments_are_folded_in_once_and_their_effect_is_named(spark, output):
     def payments(*paid):
         schema = "sk_id_curr long, sk_id_prev long, amt_payment double"

@@ -9,10 +9,11 @@ from creditloom import runtime
 from creditloom.plans.installments import PAYMENT_BEHAVIOUR
 from creditloom.sources import keyed_table
 from creditloom.sources.keyed_table import Delivery, KeyedTable
+from creditloom.sources.output import Output
 from creditloom.sources.stages import Stages
 from creditloom.sources.stored_rollup import StoredRollup
 from creditloom.sources.tables import Sources
-from tests.support import assert_same_table, rows, stop_before_commit
+from tests.support import assert_same_table, feature_table, physical_plan, rows, stop_before_commit
 
 
 @pytest.fixture
@@ -88,12 +89,30 @@ def test_a_stage_is_reused_only_while_it_is_whole_and_its_inputs_are_the_same(sp
     assert not was_reused("b")
 
 
+def test_a_folder_of_other_files_is_never_written_to(spark, tmp_path, output):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path))
+    assert Output(spark, output.folder).folder == output.folder
+
+
+def test_loading_some_features_reads_only_their_columns(spark, output):
+    output.save_features("table", feature_table(spark, {"a": [1], "b": [2]}))
+    loaded = output.load_features("table", only=["b", "absent"])
+    assert rows(loaded.wide()) == [(0, 2)]
+    assert "ReadSchema: struct<id:bigint,b:double>" in physical_plan(loaded.frame)
+
+
 def test_a_source_without_a_required_column_is_refused(spark, small_dir):
     sources = Sources.in_folder(spark, small_dir)
     with pytest.raises(ValueError, match="amt_annuity"):
         sources.replacing({"bureau": sources["bureau"].drop("amt_annuity")})["bureau"]
 
 
+def test_a_data_folder_needs_no_list_of_outliers(spark, tmp_path):
+    assert Sources.in_folder(spark, str(tmp_path))["previous_outliers"].count() == 0
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get(runtime.SHARED_FOLDER_SETTING) in runtime.scratch_folder(spark)
 
