@@ -30,8 +30,8 @@ ship_with_tasks(__name__)
 
 BlockTask = Callable[[Block, int], np.ndarray]
 
-# A task returns histograms of a fixed size, which pays only for this many rows over all fits.
-MIN_ROWS_PER_TASK = 12_000
+# A task returns histograms of a fixed size, which pays only if it scans this many rows.
+MIN_ROWS_PER_TASK = 2500
 MAX_PARTITION_BYTES = 256 * 2**20
 
 # A row's margin and side in one fit.
@@ -103,7 +103,7 @@ class TrainingRows:
 def _in_partitions(frame: DataFrame, n_rows: int, n_features: int, n_fits: int) -> DataFrame:
     """Few partitions, as each returns its own histograms, but enough to keep the cores busy."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(n_rows * n_fits / MIN_ROWS_PER_TASK))
+    busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     n_bytes = n_rows * (n_features + _BYTES_PER_FIT * n_fits)
     wanted = max(1, busy, math.ceil(n_bytes / MAX_PARTITION_BYTES))
     has_enough = frame.rdd.getNumPartitions() >= wanted

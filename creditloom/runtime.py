@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -45,8 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _shared_folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        configured, current = spark.conf.get(SHARED_FOLDER_SETTING, ""), context.getCheckpointDir()
+        if current is None or urlparse(configured).path not in current:
             context.setCheckpointDir(configured or _single_machine_folder(context.master))
         return context.getCheckpointDir()
 
