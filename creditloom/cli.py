@@ -53,7 +53,7 @@ JOBS = (
     features.encode_new_applications,
     features.schema_driven_rollup,
     matrix.feature_matrix,
-    matrix.resume_build,
+    matrix.build_in_stages,
     matrix.debug_build_shapes,
     matrix.feature_catalog,
     matrix.feature_safe_names,

@@ -29,6 +29,9 @@ LINKS = {
     LOAN: (_LOAN_HISTORIES, ("previous_application",)),
 }
 
+# A quantile sketch is off by at most the inverse of this in rank.
+_SKETCH_ACCURACY = 1000
+
 # Ranks one row per column, so the unpartitioned window does not grow with the data.
 _MISSING_RANK = "row_number() OVER (ORDER BY n_missing DESC, feature) AS missing_rank"
 
@@ -200,6 +203,6 @@ def approx_applicant_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = previous.decided(cleaned)
     columns = profiling.numeric_columns(cleaned, exclude=[LOAN, APPLICANT])
     cells = profiling.numeric_cells(decided, columns, keep=[APPLICANT, previous.STATUS])
-    median = f"approx_percentile(value, 0.5D, {screening.SKETCH_ACCURACY}) AS approx_median"
+    median = f"approx_percentile(value, 0.5D, {_SKETCH_ACCURACY}) AS approx_median"
     groups = cells.where("value IS NOT NULL").groupBy(APPLICANT, previous.STATUS, "column_name")
     return groups.agg(F.expr("count(1) AS n"), F.expr(median))

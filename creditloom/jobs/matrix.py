@@ -1,57 +1,77 @@
-"""Building the whole feature matrix in restartable stages, and listing its columns."""
+"""Building the whole feature matrix, in one go or in restartable stages, and naming its columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.names import clashing_names, plain_name, safe_names
 from creditloom.operators.cleaning import stack
 from creditloom.operators.feature_table import VECTOR, FeatureTable
-from creditloom.plans.matrix import BLOCKS, block_catalog, build_block, empty_blocks, join_blocks
+from creditloom.plans.matrix import (
+    BLOCKS,
+    Matrix,
+    block_catalog,
+    build_block,
+    empty_blocks,
+    join_blocks,
+)
 from creditloom.runtime import in_parallel, small_frame
 from creditloom.sources.output import Output
 from creditloom.sources.stages import Stages
 from creditloom.sources.tables import Sources, input_stamps
 
+MATRIX = "matrix"
 DEBUG_ROWS = 30_000
 
 
-@dataclass(frozen=True)
-class Build:
-    """The saved tables of a build by stage, their row counts, and the stages it did not redo."""
-
-    tables: dict[str, FeatureTable]
-    n_rows: dict[str, int]
-    reused: set[str]
+def feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, debug: bool = False
+) -> DataFrame:
+    """Build and save the applicant feature matrix, and return its non-null values."""
+    matrix, _ = _build(spark, data_dir, output_dir, debug)
+    return matrix.long()
 
-    @property
-    def matrix(self) -> FeatureTable:
-        return self.tables["matrix"]
 
-    def summary(self) -> DataFrame:
-        """Per stage: whether it was reused, its shape, and its number of non-null values."""
-        summaries = {
-            stage: table.frame.selectExpr(
-                f"{stage in self.reused} AS reused",
-                "count(1) AS n_rows",
-                f"{len(table.names)} AS n_features",
-                f"coalesce(sum(size(array_compact({VECTOR}))), 0) AS n_values",
-            )
-            for stage, table in self.tables.items()
-        }
-        return stack(summaries, "stage")
+def debug_build_shapes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Try the build on the first 30,000 rows of each table, and give every stage's shape."""
+    _, shapes = _build(spark, data_dir, output_dir, debug=True)
+    return shapes
+
+
+def _build(
+    spark: SparkSession, data_dir: str, output_dir: str | None, debug: bool
+) -> tuple[FeatureTable, DataFrame]:
+    sources, output = Sources.in_folder(spark, data_dir), Output(spark, output_dir)
+    matrix = Matrix.build(sources.first_rows(DEBUG_ROWS) if debug else sources)
+    output.save_features(MATRIX, matrix.table)
+    return matrix.table, _report_shapes(output, {**matrix.blocks, MATRIX: matrix.table})
+
+
+def build_in_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the matrix so that a stopped run can go on, and say what each stage holds.
+
+    Every block is saved too. A run on the same output folder has ``reused`` the finished ones.
+    """
+    stages = open_stages(spark, data_dir, output_dir)
+    summaries = {
+        stage: table.frame.selectExpr(
+            f"{stage in stages.reused} AS reused",
+            "count(1) AS n_rows",
+            f"{len(table.names)} AS n_features",
+            f"coalesce(sum(size(array_compact({VECTOR}))), 0) AS n_values",
+        )
+        for stage, table in save_stages(Sources.in_folder(spark, data_dir), stages).items()
+    }
+    return stack(summaries, "stage")
 
 
-def open_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None, debug: bool = False
-) -> tuple[Sources, Stages]:
-    """The sources and stages of a build. ``debug`` cuts every table to its first rows."""
-    sources = Sources.in_folder(spark, data_dir)
-    stages = Stages(Output(spark, output_dir), inputs=(input_stamps(spark, data_dir), debug))
-    return sources.first_rows(DEBUG_ROWS) if debug else sources, stages
+def open_stages(spark: SparkSession, data_dir: str, output_dir: str | None) -> Stages:
+    """The stages in an output folder, which hold for as long as the data folder is unchanged."""
+    return Stages(Output(spark, output_dir), inputs=input_stamps(spark, data_dir))
 
 
 def save_blocks(
@@ -65,38 +85,23 @@ def save_blocks(
     return in_parallel(sources.spark, save, blocks)
 
 
-def save_matrix(sources: Sources, stages: Stages) -> Build:
-    """Save the six blocks and their join, skipping finished stages, and report all shapes."""
+def save_stages(sources: Sources, stages: Stages) -> dict[str, FeatureTable]:
+    """Save the six blocks and their join, skipping finished stages, and return them as saved."""
     blocks = save_blocks(sources, stages)
-    tables = blocks | {"matrix": stages.features("matrix", lambda: join_blocks(blocks))}
-    n_rows = in_parallel(sources.spark, lambda stage: tables[stage].frame.count(), tables)
-    shapes = {
-        stage: {"n_rows": n_rows[stage], "n_features": len(table.names)}
-        for stage, table in tables.items()
-    }
-    stages.output.report("stage_shapes", shapes)
-    return Build(tables, n_rows, stages.reused)
-
-
-def feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, debug: bool = False
-) -> DataFrame:
-    """Build and save the applicant feature matrix, and return its non-null values."""
-    return save_matrix(*open_build(spark, data_dir, output_dir, debug)).matrix.long()
-
-
-def resume_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Finish the build in an output folder, and say which stages were reused and what they hold."""
-    return save_matrix(*open_build(spark, data_dir, output_dir)).summary()
+    tables = blocks | {MATRIX: stages.features(MATRIX, lambda: join_blocks(blocks))}
+    _report_shapes(stages.output, tables)
+    return tables
 
 
-def debug_build_shapes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Try the build on the first 30,000 rows of each table, and give every stage's shape."""
-    build = save_matrix(*open_build(spark, data_dir, output_dir, debug=True))
-    rows = [(stage, build.n_rows[stage], len(table.names)) for stage, table in build.tables.items()]
-    return small_frame(spark, rows, "stage string, n_rows bigint, n_features int")
+def _report_shapes(output: Output, tables: Mapping[str, FeatureTable]) -> DataFrame:
+    n_rows = in_parallel(output.spark, lambda stage: tables[stage].frame.count(), tables)
+    shapes = [
+        {"stage": stage, "n_rows": n_rows[stage], "n_features": len(table.names)}
+        for stage, table in tables.items()
+    ]
+    output.report("stage_shapes", shapes)
+    rows = [tuple(shape.values()) for shape in shapes]
+    return small_frame(output.spark, rows, "stage string, n_rows bigint, n_features int")
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

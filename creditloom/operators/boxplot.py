@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.arithmetic import is_finite
 from creditloom.operators.keys import Lookup
-from creditloom.operators.ordering import exact_quantiles, with_row_numbers
-
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+from creditloom.operators.ordering import QUARTILES, exact_quantiles, with_row_numbers
 
 _LOW_FENCE = "(q1 - 1.5D * (q3 - q1))"
 _HIGH_FENCE = "(q3 + 1.5D * (q3 - q1))"

@@ -12,11 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.arithmetic import defined
+from creditloom.functions.arithmetic import defined, is_finite
 from creditloom.runtime import materialize
 
 SLICE = "order_slice"
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
 # Every partition sends its own first rows to one final task, so their number must be bounded.
 _MAX_CANDIDATE_LISTS = 1024
 
@@ -61,7 +63,8 @@ def running_totals(
     so_far = {
         f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts
     }
-    return sliced.join(offsets, slice_keys).withColumns(so_far).drop(SLICE)
+    # The window needs the rows shuffled by slice anyway, so a merge join costs nothing extra.
+    return sliced.join(offsets.hint("merge"), slice_keys).withColumns(so_far).drop(SLICE)
 
 
 def with_row_numbers(
@@ -72,6 +75,16 @@ def with_row_numbers(
     return counted.select(*frame.columns, F.col(f"{name}_so_far").alias(name))
 
 
+def ranked_values(cells: DataFrame, groups: Sequence[str], repeats: str = "1") -> DataFrame:
+    """Each group's distinct non-null ``value``s, with their count ``n`` and its running totals.
+
+    A row counts ``repeats`` times.
+    """
+    known = cells.where("value IS NOT NULL")
+    counts = known.groupBy(*groups, "value").agg(F.expr(f"sum({repeats}) AS n"))
+    return running_totals(counts, groups, [F.asc("value")], ["n"])
+
+
 def exact_quantiles(
     cells: DataFrame, groups: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
@@ -80,16 +93,14 @@ def exact_quantiles(
     Quantile p is the sorted value at position p(n-1), interpolated linearly. Nulls are skipped
     and a group without values has no row.
     """
-    counts = cells.where("value IS NOT NULL").groupBy(*groups, "value").agg(F.expr("count(1) AS n"))
-    ranked = running_totals(counts, groups, [F.asc("value")], ["n"])
     quantiles = [F.expr(_quantile(p)).alias(name) for name, p in probabilities.items()]
-    return ranked.groupBy(*groups).agg(*quantiles)
+    return ranked_values(cells, groups).groupBy(*groups).agg(*quantiles)
 
 
 def _quantile(probability: float) -> str:
-    position = f"double({probability}) * (n_total - 1)"
-    below = f"max(IF(n_so_far - n <= floor({position}), value, NULL))"
-    above = f"max(IF(n_so_far - n <= ceil({position}), value, NULL))"
-    weight = f"max({position} - floor({position}))"
-    between = f"{below} * (1 - {weight}) + {above} * {weight}"
-    return f"IF({below} = {above}, {below}, {defined(between)})"
+    rank = f"double({probability}) * (n_total - 1)"
+    below = f"max(IF(n_so_far - n <= floor({rank}), value, NULL))"
+    above = f"max(IF(n_so_far - n <= ceil({rank}), value, NULL))"
+    gap, weight = f"({above} - {below})", f"max({rank} - floor({rank}))"
+    # Next to an infinity the result is that infinity, and between both it is undefined.
+    return f"IF({is_finite(gap)}, {below} + {gap} * {weight}, {defined(f'{below} + {above}')})"

@@ -15,7 +15,7 @@ from creditloom.operators.keys import Lookup
 from creditloom.plans.matrix import Matrix, Vocabularies, build_block, join_blocks
 from creditloom.runtime import in_parallel
 from creditloom.sources.keyed_table import Delivery, KeyedTable
-from creditloom.sources.output import Output
+from creditloom.sources.output import Output, wide_options
 from creditloom.sources.schemas import APPLICANT, CREDIT
 from creditloom.sources.tables import Sources
 
@@ -36,7 +36,8 @@ class StoredMatrix:
     """
 
     def __init__(self, output: Output) -> None:
-        self._table = KeyedTable(output.spark, output.path("stored_matrix"), [APPLICANT])
+        folder, keys = output.path("stored_matrix"), [APPLICANT]
+        self._table = KeyedTable(output.spark, folder, keys, wide_options(keys))
 
     def read(self) -> FeatureTable:
         return FeatureTable.from_wide(self._table.read(), self._table.properties["columns"])

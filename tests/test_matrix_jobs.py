@@ -14,12 +14,19 @@ from tests.support import assert_same_table, deliver, rows, run_sql, stop_before
 
 def test_a_stopped_build_redoes_only_what_was_unfinished(spark, odd_dir, output):
     with stop_before_commit("/pos_cash/"):
-        matrix.resume_build(spark, odd_dir, output.folder)
-    summary = matrix.resume_build(spark, odd_dir, output.folder)
+        matrix.build_in_stages(spark, odd_dir, output.folder)
+    summary = matrix.build_in_stages(spark, odd_dir, output.folder)
     assert rows(summary.where("NOT reused").select("stage")) == [("matrix",), ("pos_cash",)]
     assert_same_table(summary.drop("reused"), run_sql(sql.statement("stage_contents"), odd_dir))
 
 
+def test_the_saved_matrix_holds_the_returned_values_in_catalog_order(spark, odd_dir, output):
+    values = matrix.feature_matrix(spark, odd_dir, output.folder)
+    saved = output.load_features(matrix.MATRIX)
+    assert_same_table(saved.long(), values)
+    assert_same_table(saved.catalog(), matrix.feature_catalog(spark, odd_dir).drop("block"))
+
+
 def test_the_debug_cut_takes_the_first_rows_by_all_columns(spark, odd_dir):
     cut = Sources.in_folder(spark, odd_dir).first_rows(40)["pos_cash_balance"]
     expected = sql.expand("SELECT * FROM ${pos_cash_balance} ORDER BY ALL NULLS LAST LIMIT 40")
