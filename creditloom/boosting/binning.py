@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from creditloom.functions.vectors import as_matrix
 from creditloom.operators.feature_table import VECTOR, FeatureTable
-from creditloom.runtime import ship_with_tasks
+from creditloom.runtime import in_few_partitions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,7 +33,7 @@ def learn_edges(table: FeatureTable, n_bins: int) -> list[np.ndarray]:
     Counts are exact and cover all rows, so the edges do not depend on the partitioning.
     """
     width = len(table.names)
-    vectors = table.frame.select(VECTOR).coalesce(_MAX_PARTITIONS)
+    vectors = in_few_partitions(table.frame.select(VECTOR), _MAX_PARTITIONS)
     counted = vectors.mapInArrow(
         partial(_count_values, width), "feature int, values array<float>, counts array<double>"
     )
