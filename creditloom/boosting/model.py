@@ -45,6 +45,7 @@ class Model(NamedTuple):
 
     @classmethod
     def from_json(cls, content: Mapping[str, Any]) -> Model:
+        """Undo ``to_json``."""
         return cls(
             tuple(content["features"]),
             tuple(np.array(edges, dtype=float) for edges in content["edges"]),
@@ -53,6 +54,7 @@ class Model(NamedTuple):
         )
 
     def to_json(self) -> dict[str, Any]:
+        """The model as plain lists and numbers, which JSON keeps to the last digit."""
         return {
             "features": list(self.features),
             "edges": [edges.tolist() for edges in self.edges],

@@ -39,6 +39,7 @@ class Tree(NamedTuple):
 
     @property
     def depth(self) -> int:
+        """The number of levels of splits."""
         return len(self.feature).bit_length()
 
     def with_level(

@@ -131,4 +131,4 @@ def schema_driven_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = summarize(lines, ["l_orderkey"], spec)
     owners = sources["orders"].selectExpr("o_orderkey AS l_orderkey", "o_custkey")
     owned = orders.with_frame(never_broadcast(orders.frame).join(owners, "l_orderkey"))
-    return mean_by(owned, "o_custkey").renamed("line_").long()
+    return mean_by(owned, "o_custkey").prefixed("line_").long()

@@ -91,9 +91,9 @@ class FeatureTable:
         unwanted = set(names)
         return self.select(name for name in self.names if name not in unwanted)
 
-    def renamed(self, prefix: str = "", suffix: str = "") -> FeatureTable:
-        """The same values with every name extended."""
-        return FeatureTable(self.frame, tuple(f"{prefix}{name}{suffix}" for name in self.names))
+    def prefixed(self, prefix: str) -> FeatureTable:
+        """The same values with a prefix before every name."""
+        return FeatureTable(self.frame, tuple(prefix + name for name in self.names))
 
     def attach(
         self, others: Sequence[FeatureTable], keys: Sequence[str], count_as: str | None = None

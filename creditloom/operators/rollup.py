@@ -61,6 +61,7 @@ class Aggregates:
 
     @property
     def names(self) -> list[str]:
+        """The features that this part of a spec gives, in order."""
         return list(self.expressions)
 
 
@@ -78,6 +79,7 @@ class SixStats:
 
     @property
     def names(self) -> list[str]:
+        """The features that this part of a spec gives, in order."""
         return [f"{self.prefix}{name}_{stat}" for name in self.columns for stat in SIX_STATS]
 
     def by_segment(self, column: str, prefixes: Mapping[str, str]) -> list[SixStats]:

@@ -44,7 +44,7 @@ def features(statements: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
     derived = with_ratios(statements)
     encoding = vocabulary.encode(derived, exclude=[LOAN, APPLICANT])
     spec = [Aggregates.of(encoding.indicators, ["mean"]), SixStats(encoding.columns)]
-    return summarize_through(derived, LOAN, APPLICANT, spec).renamed("ccb_")
+    return summarize_through(derived, LOAN, APPLICANT, spec).prefixed("ccb_")
 
 
 def monthly_ratio_health(statements: DataFrame) -> DataFrame:

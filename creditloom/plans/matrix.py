@@ -44,6 +44,7 @@ class Vocabularies(dict[str, Vocabulary]):
         return self[table]
 
     def learn_all(self) -> dict[str, Vocabulary]:
+        """Learn all vocabularies side by side."""
         return in_parallel(self._sources.spark, self.__getitem__, ENCODED_TABLES)
 
 

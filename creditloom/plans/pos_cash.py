@@ -47,7 +47,7 @@ def loan_means(balances: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
         SixStats(encoding.columns),
         Aggregates({"cnt_instalment_last": f"{_LATEST_TERM}.value"}),
     ]
-    return summarize_through(derived, LOAN, APPLICANT, spec).renamed("pos_")
+    return summarize_through(derived, LOAN, APPLICANT, spec).prefixed("pos_")
 
 
 def _mean_term(loans: DataFrame) -> DataFrame:

@@ -73,6 +73,6 @@ def features(cleaned: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
     encoding = vocabulary.encode(cleaned, exclude=[LOAN, APPLICANT])
     columns = SixStats(encoding.columns)
     indicators = Aggregates.of(encoding.indicators, ["mean", "sum"])
-    overall = summarize_through(cleaned, LOAN, APPLICANT, [indicators, columns]).renamed("prev_")
+    overall = summarize_through(cleaned, LOAN, APPLICANT, [indicators, columns]).prefixed("prev_")
     by_decision = summarize(decided(cleaned), [APPLICANT], columns.by_segment(STATUS, SEGMENTS))
     return overall.attach([by_decision], [APPLICANT])

@@ -40,6 +40,7 @@ class StoredMatrix:
         self._table = KeyedTable(output.spark, folder, keys, wide_options(keys))
 
     def read(self) -> FeatureTable:
+        """The matrix as of the latest delivery."""
         return FeatureTable.from_wide(self._table.read(), self._table.properties["columns"])
 
     def create(self, sources: Sources) -> None:

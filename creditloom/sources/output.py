@@ -53,6 +53,7 @@ class Output:
             self.storage.write_json(self.path(OWNER_FILE), {"version": __version__})
 
     def path(self, name: str) -> str:
+        """Where an entry lies."""
         return f"{self.folder}/{name}"
 
     def save_table(self, name: str, frame: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ class Output:
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def load_table(self, name: str) -> DataFrame:
+        """Read what ``save_table`` wrote."""
         return self.spark.read.parquet(self.path(name))
 
     def save_csv(self, name: str, frame: DataFrame, single_file: bool = False) -> None:

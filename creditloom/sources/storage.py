@@ -21,6 +21,7 @@ class Storage:
         return hadoop_path.getFileSystem(self._configuration), hadoop_path
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
         file_system, hadoop_path = self._resolve(path)
         return file_system.exists(hadoop_path)
 
@@ -32,6 +33,7 @@ class Storage:
         return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
     def count_children(self, folder: str) -> int:
+        """The number of entries in a folder, without fetching each name from the JVM."""
         file_system, hadoop_path = self._resolve(folder)
         return len(file_system.listStatus(hadoop_path))
 
@@ -47,6 +49,7 @@ class Storage:
         return f"{path}:{self.size(path)}:{modified}"
 
     def read_json(self, path: str) -> Any:
+        """Read a small JSON file."""
         file_system, hadoop_path = self._resolve(path)
         stream = file_system.open(hadoop_path)
         try:

@@ -24,6 +24,7 @@ class StoredRollup:
         self._parents = KeyedTable(output.spark, output.path(name), [rollup.parent])
 
     def read(self) -> DataFrame:
+        """The finished rows as of the latest delivery."""
         return self._parents.read()
 
     def add(self, rows: DataFrame, delivery: Delivery) -> None:

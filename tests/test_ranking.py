@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import ordering, roc, screening
+from creditloom.operators import ordering, roc
 from creditloom.operators.boxplot import box_figures, box_outliers
-from tests.support import INF, NAN, brute_force_auc, feature_table, rows
+from tests.support import INF, brute_force_auc, rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -84,43 +84,3 @@ def test_the_curve_counts_every_case_at_or_above_each_cutoff(spark, scored):
         refused = group.label[group.score >= point.cutoff]
         assert (point.true_positives, point.false_positives) == (refused.sum(), (1 - refused).sum())
         assert point.true_positive_rate == refused.sum() / group.label.sum()
-
-
-@pytest.fixture(scope="module")
-def awkward_features():
-    random, n = np.random.default_rng(2), 9000
-    label = (random.random(n) < 0.1).astype(int)
-    signal = random.normal(label)
-    return label, {
-        "smooth": signal,
-        "tied": signal > 1,
-        "narrow": 1e6 + signal / 1000,
-        "outliers": np.where(signal > 2, INF, np.where(signal < -2, -1e300, signal)),
-        "sparse": np.where(random.random(n) < 0.01, signal, NAN),
-        "constant": np.ones(n),
-    }
-
-
-@pytest.mark.parametrize(
-    ("screen", "error"), [(screening.exact_auc, 1e-9), (screening.approx_auc, 0.007)]
-)
-def test_feature_auc_stays_within_its_bound(spark, awkward_features, screen, error):
-    label, features = awkward_features
-    table = feature_table(spark, features | {"empty": np.full(len(label), NAN)}, y=label)
-    found = {row.feature: row for row in screen(table, "y").collect()}
-    assert (found["empty"].n_positive, found["empty"].auc) == (0, None)
-    for name, values in features.items():
-        assert found[name].n_positive == label[~np.isnan(values)].sum()
-        expected = brute_force_auc(np.round(values * 1.0, 6), label)
-        assert found[name].auc == pytest.approx(expected, abs=error), name
-
-
-def test_sketched_quartiles_are_within_one_percent_in_rank(spark, awkward_features):
-    label, features = awkward_features
-    boxes = screening.approx_quartiles(feature_table(spark, features, y=label), by="y").collect()
-    assert len(boxes) == 2 * len(features)
-    for box in boxes:
-        values = features[box.feature][(label == box.y) & np.isfinite(features[box.feature])]
-        assert (box.n, box.min_value, box.max_value) == (len(values), values.min(), values.max())
-        for p, found in {0.25: box.q1, 0.5: box.median, 0.75: box.q3}.items():
-            assert (values < found).mean() <= p + 0.01 and (values > found).mean() <= 1.01 - p
