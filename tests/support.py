@@ -111,5 +111,6 @@ def deliver(source: str, table: str, folder: Path, n_files: int) -> Iterator[Non
     (folder / f"{table}.parquet").mkdir()
     order = np.random.default_rng(0).permutation(whole.num_rows)
     for number, part in enumerate(np.array_split(order, n_files)):
-        pq.write_table(whole.take(part), folder / f"{table}.parquet" / f"{number}.parquet")
+        pq.write_table(whole.take(part), folder / "upload")
+        (folder / "upload").rename(folder / f"{table}.parquet" / f"{number}.parquet")
         yield
