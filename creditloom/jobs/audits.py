@@ -13,7 +13,7 @@ from creditloom.operators.cleaning import drop_rows, stack
 from creditloom.operators.encoding import Vocabulary, text_cells, text_columns
 from creditloom.plans import applications, bureau, credit_card, pos_cash, previous
 from creditloom.plans.matrix import HISTORY_BLOCKS, build_block
-from creditloom.runtime import in_parallel
+from creditloom.runtime import in_parallel, union_all
 from creditloom.sources.schemas import APPLICANT, CREDIT, DATASET, LOAN, SOURCE_TABLES, TARGET
 from creditloom.sources.tables import Sources
 
@@ -143,7 +143,7 @@ def _boxplot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = [APPLICANT, TARGET]
     incomes = profiling.numeric_cells(people, ["amt_income_total"], ids)
     others = profiling.numeric_cells(earners, ["days_employed", "cnt_children"], ids)
-    return incomes.union(others)
+    return union_all(incomes, others)
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from creditloom.functions.arithmetic import defined
 from creditloom.functions.quoting import quote, text_literal
+from creditloom.runtime import union_all
 
 
 def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -67,4 +67,4 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
         frame.selectExpr(f"{text_literal(name)} AS {quote(label)}", "*")
         for name, frame in frames.items()
     ]
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), labelled)
+    return union_all(*labelled)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.quoting import quote
 from creditloom.operators.ordering import first_by
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, union_all
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -57,7 +57,7 @@ class Lookup:
         hot_members = F.broadcast(self.frame.join(hottest, keys, "left_semi"))
         hot = rows.join(hottest, keys, "left_semi").join(hot_members, keys, how)
         others = rows.join(hottest, keys, "left_anti").join(self.frame.hint("merge"), keys, how)
-        return hot.unionByName(others)
+        return union_all(hot, others)
 
 
 def split_hot_groups(

@@ -11,7 +11,7 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StringT
 from creditloom.functions.arithmetic import NEG_INF, POS_INF, finite
 from creditloom.functions.quoting import quote, text_literal
 from creditloom.operators.feature_table import VECTOR, FeatureTable
-from creditloom.runtime import small_frame
+from creditloom.runtime import small_frame, union_all
 
 # Aggregates that describe a column of doubles named ``value``.
 VALUE_HEALTH = (
@@ -147,9 +147,10 @@ def link_audit(child: DataFrame, parents: Sequence[DataFrame], key: str) -> Data
 
     Both sides are counted per key in one aggregation, so a hot key costs nothing extra.
     """
-    keys = child.selectExpr(key, "1L AS n", "false AS in_parent")
-    for parent in parents:
-        keys = keys.union(parent.selectExpr(key, "0L", "true"))
+    keys = union_all(
+        child.selectExpr(key, "1L AS n", "false AS in_parent"),
+        *(parent.selectExpr(key, "0L AS n", "true AS in_parent") for parent in parents),
+    )
     per_key = keys.groupBy(key).agg(F.expr("sum(n) AS n"), F.expr("max(in_parent) AS in_parent"))
     return per_key.selectExpr(
         "coalesce(sum(n), 0) AS n_rows",

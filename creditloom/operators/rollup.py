@@ -27,6 +27,7 @@ from creditloom.operators.feature_table import (
 )
 from creditloom.operators.keys import split_hot_groups
 from creditloom.operators.ordering import exact_quantiles
+from creditloom.runtime import union_all
 
 MAX_GROUP_ROWS = 100_000
 
@@ -149,7 +150,7 @@ def _has_medians(spec: Spec) -> bool:
 
 
 def _union(first: FeatureTable, second: FeatureTable) -> FeatureTable:
-    return first.with_frame(first.frame.unionByName(second.frame))
+    return first.with_frame(union_all(first.frame, second.frame))
 
 
 def _as_table(frame: DataFrame, keys: Sequence[str], parts: list[str], spec: Spec) -> FeatureTable:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.feature_table import VECTOR, FeatureTable
 from creditloom.operators.keys import Lookup
 from creditloom.plans.matrix import Matrix, Vocabularies, build_block, join_blocks
-from creditloom.runtime import in_parallel
+from creditloom.runtime import in_parallel, union_all
 from creditloom.sources.keyed_table import Delivery, KeyedTable
 from creditloom.sources.output import Output, wide_options
 from creditloom.sources.schemas import APPLICANT, CREDIT
@@ -66,7 +65,7 @@ class StoredMatrix:
             return applicants, block.materialize()
 
         recomputed = in_parallel(sources.spark, recompute, new_rows)
-        named = reduce(DataFrame.union, (applicants.frame for applicants, _ in recomputed.values()))
+        named = union_all(*(applicants.frame for applicants, _ in recomputed.values()))
         blocks = self._stored_blocks(Lookup.of_keys(named, [APPLICANT]))
         for table, (applicants, fresh) in recomputed.items():
             name = MONTHLY_TABLES[table]
@@ -128,7 +127,7 @@ def _overlay(stored: FeatureTable, applicants: Lookup, fresh: FeatureTable) -> F
     """
     if stored.names != fresh.names:
         return fresh
-    return fresh.with_frame(fresh.frame.unionByName(applicants.remove(stored.frame)))
+    return fresh.with_frame(union_all(fresh.frame, applicants.remove(stored.frame)))
 
 
 def _as_json(vocabulary: Vocabulary) -> dict[str, Any]:

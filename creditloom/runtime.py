@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -24,6 +25,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MORE_THAN_ANY_PARTITION_COUNT = 100_000_000
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -71,6 +74,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null.
+
+    Spark 4.1 lets a union inherit the partitioning that its inputs share, and then skips the
+    shuffle of a following join or aggregation. In nested plans adaptive execution can still
+    undo that partitioning, and the join fails. The coalesce hides it without moving any rows.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    return stacked.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def in_few_partitions(frame: DataFrame, limit: int) -> DataFrame:
     """Two partitions per core and at most ``limit``, for tasks that each emit a large summary."""
     return frame.coalesce(min(limit, 2 * frame.sparkSession.sparkContext.defaultParallelism))

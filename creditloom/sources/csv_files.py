@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.csv_fields import field_class, present
 from creditloom.functions.quoting import quote, text_literal
-from creditloom.runtime import small_frame
+from creditloom.runtime import small_frame, union_all
 from creditloom.sources.storage import Storage
 
 # RFC 4180: inner quotes are doubled and white space is data.
@@ -75,7 +75,7 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
     if not spark.read.text(path).where(f"{is_large} AND {is_open}").isEmpty():
         return unsplit
     split = spark.read.csv(path, unsplit.schema, **options)
-    return split.where(is_large).union(unsplit.where(f"NOT {is_large}"))
+    return union_all(split.where(is_large), unsplit.where(f"NOT {is_large}"))
 
 
 def _strict_cast(name: str, data_type: str) -> str:

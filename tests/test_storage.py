@@ -113,6 +113,12 @@ def test_a_data_folder_needs_no_list_of_outliers(spark, tmp_path):
     assert Sources.in_folder(spark, str(tmp_path))["previous_outliers"].count() == 0
 
 
+def test_a_union_is_shuffled_again_even_if_its_inputs_are_partitioned_alike(spark):
+    parts = [spark.range(n).repartition("id") for n in (5, 7)]
+    counted = runtime.union_all(*parts).groupBy("id").count()
+    assert physical_plan(counted).count("Exchange") == len(parts) + 1
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get(runtime.SHARED_FOLDER_SETTING) in runtime.scratch_folder(spark)
 
