@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.decontamination import find_leaks
+from creditloom.llm.jaccard import similarity_classes
+from creditloom.llm.language import fit_languages, identify_languages
+from creditloom.llm.lm_scoring import LanguageModel
 from creditloom.llm.packing import cut_into_pieces, pack
+from creditloom.llm.quality import fit_quality, score_quality
 from creditloom.llm.sharding import assign_shards, record_size
+from creditloom.llm.surrogates import replace_personal_data
 from creditloom.llm.token_counts import count_tokens
+from creditloom.operators.keys import Lookup
 from creditloom.runtime import materialize
 from creditloom.sources.tables import table_path
 
 TOKEN_LIMIT = 1024
 N_SHARDS = 40
+GOOD_QUALITY_SCORE = 0.7
+
+SURROGATE_KEY_SETTING = "spark.creditloom.surrogates.secret"
+_TRIAL_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -20,18 +33,74 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret for surrogates. Without one, a public key is used, with a warning."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, ""):
+        return key
+    message = "%s is not set, so anyone can test guesses against the surrogates"
+    logging.getLogger(__name__).warning(message, SURROGATE_KEY_SETTING)
+    return _TRIAL_KEY
+
+
+def is_held_out(n_folds: int) -> Column:
+    """Whether a document is in fold 2, from which no model learns; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(2)
+
+
+def _with_held_out(result: DataFrame, held_out: Column) -> DataFrame:
+    return result.select("doc_id", held_out.alias("held_out"), *result.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, copied or with other values, and that item."""
+    return find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in 2,048-token sequences, with a checksum of its ids."""
     pieces = cut_into_pieces(read_table(spark, data_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three folds in four."""
+    docs, held_out = read_table(spark, data_dir).select("doc_id", "text"), is_held_out(4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    scores = score_quality(docs, fit_quality(Lookup(labels, ["doc_id"]).attach(docs)))
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
+    return _with_held_out(scores.withColumn("predicted", predicted), held_out)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document under links of 0.9 similarity on three-word shingles."""
+    return similarity_classes(read_table(spark, data_dir), shingle_words=3, similarity=0.9)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three folds in four."""
+    docs, held_out = read_table(spark, data_dir), is_held_out(4)
+    return _with_held_out(identify_languages(docs, fit_languages(docs.where(~held_out))), held_out)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     counts = count_tokens(read_table(spark, data_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every document with surrogates for its personal data, and their number."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learned from six folds in seven."""
+    docs, held_out = read_table(spark, data_dir), is_held_out(7)
+    return _with_held_out(LanguageModel.fit(docs.where(~held_out)).score(docs), held_out)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in 40 shards of nearly equal bytes.
 
