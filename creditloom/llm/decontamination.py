@@ -58,7 +58,7 @@ _TOKENS = "|".join(
     ]
 )
 _FEWEST_WINDOW_WORDS, _FEWEST_ITEM_WORDS = 2, 3
-_PAIR = ("row_key", "doc_id", "item_key", "item_id", "item_tokens")
+_PAIR = ("row_key", "doc_id", "item_key", "item_id")
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,9 @@ def _windows(tokenized: DataFrame, widths: list[int]) -> DataFrame:
         F.when(F.col("width") > place, F.get("template", F.col("start") + place))
         for place in range(max(widths))
     ]
+    template = F.transform("tokens", lambda token: F.xxhash64(placeholder(token)))
     return (
-        tokenized.withColumn("template", F.transform("tokens", lambda t: F.xxhash64(placeholder(t))))
+        tokenized.withColumn("template", template)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("template") * len(widths))))
         .withColumns({"start": F.expr(f"CAST(step DIV {len(widths)} AS INT)"), "width": width})
         .where("start + width <= size(template)")
@@ -164,10 +165,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item is indexed as written, and in lower case for copies whose names look like words."""
     spellings = F.array_distinct(F.array(tokens(F.col("text")), tokens(F.lower("text"))))
     items = (
-        benchmark.select("item_id", F.explode(spellings).alias("tokens"))
+        benchmark.select(
+            "item_id",
+            F.xxhash64("text").alias("item_key"),
+            F.posexplode(spellings).alias("spelling", "tokens"),
+        )
         .where(_n_words("tokens") >= _FEWEST_ITEM_WORDS)
         .distinct()
-        .withColumns({"item_key": F.xxhash64("tokens"), "item_tokens": F.size("tokens")})
+        .withColumn("item_tokens", F.size("tokens"))
     )
     return (
         _windows(items, list(range(min(_FEWEST_ITEM_WORDS, window), window + 1)))
@@ -178,7 +183,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Chain matches by alignment, and keep the chains that cover enough of their item."""
+    """Chain matches by alignment, and keep the chains that cover enough of their item.
+
+    A chain is read in the spelling of the item that it matches best.
+    """
     by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
     jumps = F.col("shift") - F.lag("shift").over(by_shift) > rule.max_drift
     places = F.sequence("item_start", F.col("item_start") + F.size("values") - 1)
@@ -186,20 +194,21 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
         places.alias("place"), F.col("item_values").alias("was"), F.col("values").alias("now")
     )
     share = F.least(F.ceil(F.col("item_tokens") * rule.min_share), F.lit(rule.enough_tokens))
+    needed = F.least("item_tokens", F.greatest(share, F.lit(rule.min_tokens)))
     return (
         matches.withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("jumps", jumps)
-        .select(*_PAIR, F.count_if("jumps").over(by_shift).alias("passage"), aligned.alias("pairs"))
-        .withColumn("pair", F.explode("pairs"))
-        .groupBy(*_PAIR, "passage")
+        .withColumn("passage", F.count_if("jumps").over(by_shift))
+        .withColumn("pair", F.explode(aligned))
+        .groupBy(*_PAIR, "passage", "spelling", "item_tokens")
         .agg(
             F.size(F.collect_set("pair.place")).alias("matched_tokens"),
             F.collect_set(F.when(_is_slot(F.col("pair.was")), F.col("pair"))).alias("slots"),
         )
-        .where(
-            F.col("matched_tokens")
-            >= F.least("item_tokens", F.greatest(share, F.lit(rule.min_tokens)))
-        )
+        .where(F.col("matched_tokens") >= needed)
+        .groupBy(*_PAIR, "passage")
+        .agg(F.max(F.struct("matched_tokens", "spelling", "item_tokens", "slots")).alias("best"))
+        .select(*_PAIR, "best.*")
     )
 
 
