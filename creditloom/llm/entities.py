@@ -38,6 +38,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX, _LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 _AFTER_SECRET_LABEL = r"""(?<=^.|(?i:token|secret|password|passwd|[_-]key|apikey)["']? ?.)"""
+_CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}")
 _PHONE_FORMS = (
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
     r"\+\d{8,15}",
@@ -51,7 +52,7 @@ PATTERNS = {
     "secret": rf"""[=:]{_AFTER_SECRET_LABEL} ?["']?(?=[\w+/-]{{0,255}}\d)[\w+/-]{{8,256}}+"""
     rf"(?!{_MAILBOX}*@)|(?<![\w-]){_KEY_PREFIX}[\w-]{{16,256}}",
     "iban": rf"{_START}[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}",
-    "card": rf"{_START}(?:\d{{13,19}}|\d{{4}}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})){_END}",
+    "card": rf"{_START}(?:{'|'.join(_CARD_FORMS)}){_END}",
     "ssn": rf"{_START}\d{{3}}-\d\d-\d{{4}}{_END}",
     "ipv4": rf"{_START}(?:{_OCTET}\.){{3}}{_OCTET}{_END}",
     "ipv6": rf"{_START}(?:\p{{XDigit}}{{1,4}}:){{7}}\p{{XDigit}}{{1,4}}{_END}",
@@ -61,7 +62,10 @@ _STRUCTURED = "|".join(PATTERNS.values())
 _STRUCTURED_CLUE = r"[0-9@=:_-]|AKIA"
 
 # What precedes the identifying part of a mention: a country code, a key's prefix or punctuation.
-_LEADS = {"phone": r"^(?:\+(?:[17]|\d{2,3}(?=\D)|\d\d))?\D*", "secret": rf"^(?:{_KEY_PREFIX})?[\W_]*"}
+_LEADS = {
+    "phone": r"^(?:\+(?:[17]|\d{2,3}(?=\D)|\d\d))?\D*",
+    "secret": rf"^(?:{_KEY_PREFIX})?[\W_]*",
+}
 
 
 def has_entities(text: Column, given_names: GivenNames) -> Column:
@@ -94,7 +98,9 @@ def kind_of(mention: Column) -> Column:
 
 def lead_of(mention: Column, kind: Column) -> Column:
     """The start of a mention that identifies nobody and is kept."""
-    leads = (F.when(kind == key, F.regexp_extract(mention, lead, 0)) for key, lead in _LEADS.items())
+    leads = (
+        F.when(kind == key, F.regexp_extract(mention, lead, 0)) for key, lead in _LEADS.items()
+    )
     return F.coalesce(*leads, F.regexp_extract(mention, r"^[^\p{L}\p{N}]*", 0))
 
 

@@ -27,6 +27,39 @@ GOOD_QUALITY_SCORE = 0.7
 SURROGATE_KEY_SETTING = "spark.creditloom.surrogates.secret"
 _TRIAL_KEY = "public key for trial runs"
 
+# DuckDB SQL for ``jaccard_components``, by comparing all sets that share a shingle.
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]
+    ) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, partner
+    FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = partner
+    WHERE 100 * n >= 90 * (a.n_shingles + b.n_shingles - n)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles,
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of a data folder."""
