@@ -2,11 +2,12 @@
 
 MLlib's ``GBTClassifier`` cannot stop on AUC or with patience, cannot continue a fit, rejects
 missing and infinite values, and reads the data once per level of every tree of every model.
-Here four Spark passes over the rows add twenty trees to all models of a cross-validation.
+Here one Spark pass per level serves all models of a cross-validation or a search.
 """
 
+from creditloom.boosting.explaining import explain
 from creditloom.boosting.growing import Settings
 from creditloom.boosting.model import Model, with_scores
 from creditloom.boosting.training import Fit, Fitted, train
 
-__all__ = ["Fit", "Fitted", "Model", "Settings", "train", "with_scores"]
+__all__ = ["Fit", "Fitted", "Model", "Settings", "explain", "train", "with_scores"]

@@ -1,6 +1,7 @@
 """Reduce every feature to a few ordered bins, so that a row takes one byte per feature.
 
-Bin 0 holds the missing values. Infinities fall into the outermost bins.
+Bin 0 holds the missing values. Edges are chosen by rank on the full doubles, so shifting or
+scaling a feature leaves every row in its bin. Infinities are the outermost values.
 """
 
 from __future__ import annotations
@@ -13,29 +14,29 @@ import pyarrow as pa
 
 from creditloom.functions.vectors import as_matrix
 from creditloom.operators.feature_table import VECTOR, FeatureTable
-from creditloom.runtime import in_few_partitions, ship_with_tasks
+from creditloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MISSING_BIN = 0
 
-# Values are counted after rounding away this many bits of a 32-bit float. About three digits
-# remain, so a feature has some thousands of distinct values however many rows there are.
-_DROPPED_BITS = 13
+# This many distinct values of each feature, drawn from all rows, count even if no ranked row
+# has them. So rare flags and almost empty features keep their bins in a table of any size.
+_DRAWN_VALUES = 64
 
-# Bounds how many partial counts meet in the task that merges one feature.
-_MAX_PARTITIONS = 1024
+_LARGEST = np.finfo(float).max
 
 
-def learn_edges(table: FeatureTable, n_bins: int) -> list[np.ndarray]:
+def learn_edges(table: FeatureTable, n_bins: int, share: float = 1.0) -> list[np.ndarray]:
     """For each feature, the borders of up to ``n_bins - 1`` equally filled bins of values.
 
-    Counts are exact and cover all rows, so the edges do not depend on the partitioning.
+    Ranks are taken over a ``share`` of the rows. Rows and values are drawn by their hashes, so
+    the edges do not depend on the partitioning.
     """
     width = len(table.names)
-    vectors = in_few_partitions(table.frame.select(VECTOR), _MAX_PARTITIONS)
-    counted = vectors.mapInArrow(
-        partial(_count_values, width), "feature int, values array<float>, counts array<double>"
+    ranked = f"pmod(xxhash64({VECTOR}), {2**40}) < {round(share * 2**40)} AS ranked"
+    counted = table.frame.selectExpr(VECTOR, ranked).mapInArrow(
+        partial(_count_values, width), "feature int, values array<double>, counts array<double>"
     )
     chosen = counted.groupBy("feature").applyInArrow(
         lambda group: _choose_edges(group, n_bins - 1), "feature int, edges array<double>"
@@ -45,7 +46,7 @@ def learn_edges(table: FeatureTable, n_bins: int) -> list[np.ndarray]:
 
 
 def to_bins(values: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Turn a matrix of rows by features into bins, laid out as features by rows."""
+    """Turn a matrix of rows by features into bins, indexed by feature and then by row."""
     bins = np.empty(values.shape[::-1], dtype=np.uint8)
     for feature, column in enumerate(np.ascontiguousarray(values.T)):
         found = 1 + np.searchsorted(edges[feature], column)
@@ -53,43 +54,47 @@ def to_bins(values: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return bins
 
 
-def _coarse(values: np.ndarray) -> np.ndarray:
-    bits = np.clip(values, -1e38, 1e38).astype(np.float32).view(np.uint32)
-    half = np.uint32(1 << (_DROPPED_BITS - 1))
-    return ((bits + half) >> _DROPPED_BITS << _DROPPED_BITS).view(np.float32)
-
-
-def _sum_by_value(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, index = np.unique(values, return_inverse=True)
-    return distinct, np.bincount(index, weights=counts).astype(float)
+def _merge_counts(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum by value, and keep the values that have a count or one of the smallest hashes."""
+    distinct, index = np.unique(values + 0.0, return_inverse=True)
+    totals = np.bincount(index, weights=counts).astype(float)
+    bits = distinct.view(np.uint64)
+    kept = totals > 0
+    kept[((bits ^ bits >> 32) * np.uint64(0x9E3779B97F4A7C15)).argsort()[:_DRAWN_VALUES]] = True
+    return distinct[kept], totals[kept]
 
 
 def _count_values(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    values = [np.empty(0, dtype=np.float32)] * width
-    counts = [np.empty(0)] * width
+    values, counts = [np.empty(0)] * width, [np.empty(0)] * width
     for batch in batches:
+        ranked = batch["ranked"].to_numpy(zero_copy_only=False)
         for feature, column in enumerate(np.ascontiguousarray(as_matrix(batch[VECTOR], width).T)):
-            seen, times = np.unique(_coarse(column[~np.isnan(column)]), return_counts=True)
-            values[feature], counts[feature] = _sum_by_value(
-                np.concatenate([values[feature], seen]), np.concatenate([counts[feature], times])
+            known = ~np.isnan(column)
+            values[feature], counts[feature] = _merge_counts(
+                np.concatenate([values[feature], column[known]]),
+                np.concatenate([counts[feature], ranked[known]]),
             )
     yield pa.record_batch(
         {
             "feature": np.arange(width, dtype=np.int32),
-            "values": pa.array(values, pa.list_(pa.float32())),
+            "values": pa.array(values, pa.list_(pa.float64())),
             "counts": pa.array(counts, pa.list_(pa.float64())),
         }
     )
 
 
 def _choose_edges(group: pa.Table, n_value_bins: int) -> pa.Table:
-    values, counts = _sum_by_value(
+    values, counts = _merge_counts(
         *(group[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
     )
-    edges = (values[:-1].astype(float) + values[1:]) / 2
+    values, counts = values.clip(-_LARGEST, _LARGEST), np.maximum(counts, 1)
+    middles = values[:-1] / 2 + values[1:] / 2
+    edges = np.where(middles < values[1:], middles, values[:-1])
     if len(values) > n_value_bins:
         # A frequent value fills one bin at most, which leaves the others to the rare values.
-        filled = np.cumsum(np.minimum(counts, counts.sum() / n_value_bins))
+        largest = np.sort(counts)[::-1][:n_value_bins]
+        rest = counts.sum() - largest.cumsum() + largest
+        filled = np.cumsum(np.minimum(counts, (rest / np.arange(n_value_bins, 0, -1)).min()))
         targets = filled[-1] * np.arange(1, n_value_bins) / n_value_bins
         edges = edges[np.unique(np.minimum(np.searchsorted(filled, targets), len(edges) - 1))]
     return pa.table(

@@ -1,7 +1,7 @@
-"""What a task computes from one block of binned training rows.
+"""What a task computes from blocks of binned training rows.
 
 A gradient and its Hessian always travel together, as the real and the imaginary part of one
-complex number, so that a single scan sums both.
+complex number, so that a single scan sums both. Counts of positives and negatives do the same.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
+class Request(NamedTuple):
+    """The histograms that a growing tree needs: those of some leaves over some features."""
+
+    tree: Tree
+    leaves: np.ndarray
+    features: np.ndarray
+    n_bins: int
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
@@ -47,63 +56,59 @@ def with_trees(block: Block, trees: Mapping[int, Sequence[Tree]]) -> Block:
     return block._replace(margins=margins)
 
 
-def histograms(
-    block: Block, fit: int, trees: Sequence[Tree], features: np.ndarray, n_bins: int
-) -> np.ndarray:
-    """Gradient sums by tree, leaf, feature and bin; ``features`` has a line for each tree."""
-    gradients = _gradients(block, fit)
-    return np.stack(
-        [
-            _sum_by(gradients, tree.leaf_of(block.bins), len(tree.leaves), block.bins[own], n_bins)
-            for tree, own in zip(trees, features)
-        ]
-    )
+def histograms(block: Block, fit: int, request: Request) -> np.ndarray:
+    """Sums of the log loss's derivatives over the fitting rows, by leaf, feature and bin."""
+    tree, leaves, features, n_bins = request
+    probability = sigmoid(block.margins[fit])
+    exact = (probability - block.labels) + 1j * probability * (1 - probability)
+    gradients = np.rint(exact / _GRADIENT_STEP) * _GRADIENT_STEP
+
+    by_row = block.bins.T if len(features) == len(block.bins) else block.bins.T.take(features, 1)
+    leaf_of, first_slots = tree.leaf_of(block.bins), np.arange(len(features)) * n_bins
+    sums = np.zeros((len(leaves), len(features), n_bins), dtype=complex)
+    step = 1 + _CELLS_PER_CALL // (1 + len(features))
+    for leaf, of_leaf in zip(leaves, sums):
+        members = np.flatnonzero((leaf_of == leaf) & ~block.held_out[fit])
+        for start in range(0, len(members), step):
+            rows = members[start : start + step]
+            slots = (by_row[rows] + first_slots).ravel()
+            np.add.at(of_leaf.ravel(), slots, gradients[rows].repeat(len(features)))
+    return sums
 
 
-def leaf_overlaps(block: Block, fit: int, trees: Sequence[Tree]) -> np.ndarray:
-    """Gradient sums of the rows that two leaves share, by leaf, pair of trees and other leaf.
+def margin_counts(
+    blocks: Sequence[Block], trees: Mapping[int, Sequence[Tree]], sides: Sequence[bool]
+) -> Iterator[tuple[tuple[int, int, bool], np.ndarray, np.ndarray]]:
+    """By fit, further tree and side: the distinct margins and their class counts."""
+    classes = np.where(np.concatenate([block.labels for block in blocks]) == 1, 1, 1j)
+    for fit, added in trees.items():
+        held_out = np.concatenate([block.held_out[fit] for block in blocks])
+        margins = np.concatenate([block.margins[fit] for block in blocks])
+        for number, tree in enumerate(added):
+            margins += np.concatenate([tree.margin(block.bins) for block in blocks])
+            for side in sides:
+                rows = held_out == side
+                yield (fit, number, side), *sum_by_margin(margins[rows], classes[rows])
 
-    The pairs are each tree with itself and with all later trees.
+
+def sum_by_margin(margins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge equal margins, in rising order."""
+    distinct, index = np.unique(margins, return_inverse=True)
+    sums = np.zeros(len(distinct), dtype=complex)
+    np.add.at(sums, index, counts)
+    return distinct, sums
+
+
+def ranked(counts: np.ndarray, wins: np.ndarray | None = None) -> tuple[complex, float]:
+    """The class counts of rising ranges of margins together, and the pairs that positives win.
+
+    ``wins`` are those inside each range. By default a range is one margin, whose ties count half.
     """
-    gradients, n_leaves = _gradients(block, fit), len(trees[0].leaves)
-    leaves = np.stack([tree.leaf_of(block.bins) for tree in trees])
-    by_tree = [
-        _sum_by(gradients, own, n_leaves, leaves[index:], n_leaves)
-        for index, own in enumerate(leaves)
-    ]
-    return np.concatenate(by_tree, axis=1)
+    inside = counts.real * counts.imag / 2 if wins is None else wins
+    return counts.sum(), (inside + counts.real * (counts.imag.cumsum() - counts.imag)).sum()
 
 
-def margin_counts(
-    block: Block, fit: int, trees: Sequence[Tree], held_out: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """After each further tree: one side's distinct margins, and their positives and negatives."""
-    rows = block.held_out[fit] == held_out
-    labels, margins = block.labels[rows], block.margins[fit, rows]
-    for tree in trees:
-        margins = margins + tree.margin(block.bins)[rows]
-        distinct, index, counts = np.unique(margins, return_inverse=True, return_counts=True)
-        positives = np.bincount(index[labels == 1], minlength=len(distinct))
-        yield distinct, positives, counts - positives
-
-
-def _gradients(block: Block, fit: int) -> np.ndarray:
-    """The first and second derivative of the log loss for the fitting rows; 0 for the others."""
-    probability = sigmoid(block.margins[fit])
-    exact = (probability - block.labels) + 1j * probability * (1 - probability)
-    return np.rint(exact / _GRADIENT_STEP) * _GRADIENT_STEP * ~block.held_out[fit]
-
-
-def _sum_by(
-    gradients: np.ndarray, leaf: np.ndarray, n_leaves: int, columns: np.ndarray, n_values: int
-) -> np.ndarray:
-    """Gradient sums by leaf, column and the column's value."""
-    sums = np.zeros((len(columns), n_leaves, n_values), dtype=complex)
-    step = max(1, min(len(columns), _CELLS_PER_CALL // len(leaf)))
-    first_slots = (np.arange(step)[:, None] * n_leaves + leaf) * n_values
-    repeated = np.tile(gradients, step)
-    for start in range(0, len(columns), step):
-        chunk = columns[start : start + step]
-        slots = (first_slots[: len(chunk)] + chunk).ravel()
-        np.add.at(sums[start : start + step].ravel(), slots, repeated[: len(slots)])
-    return sums.transpose(1, 0, 2)
+def auc_of(counts: complex, wins: float) -> float | None:
+    """The share of positive-negative pairs that the positives win; None with only one class."""
+    pairs = counts.real * counts.imag
+    return float(wins / pairs) if pairs else None

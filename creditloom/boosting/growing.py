@@ -1,28 +1,21 @@
-"""Choosing a batch of trees from gradient sums over all rows.
+"""Growing a tree level by level from gradient sums over all fitting rows.
 
-A pass over a large table costs far more than a split search, so trees are grown in batches
-that share their passes. The trees of a batch see the same gradients and differ in the features
-they may use. Their leaf values are then set one tree after the other, each on the gradients
-that its predecessors leave. Gains and leaf values are those of Chen and Guestrin (2016).
+Every node weighs every cut of every feature, on the gradients that all earlier trees leave.
+Gains and leaf values are those of Chen and Guestrin (2016).
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
 from creditloom.boosting.binning import MISSING_BIN
-from creditloom.boosting.blocks import histograms, leaf_overlaps
-from creditloom.boosting.rows import BlockTask
+from creditloom.boosting.blocks import Request
 from creditloom.boosting.trees import NO_SPLIT, Tree
+from creditloom.runtime import ship_with_tasks
 
-# Within a batch the loss is approximated as quadratic. That holds while no row's log-odds move
-# further than this, which limits both the size of a batch and the value of a leaf.
-MAX_BATCH_MOVE = 2.0
-MAX_BATCH_SIZE = 32
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,128 +23,104 @@ class Settings:
     """How trees are grown and when boosting stops.
 
     Boosting ends after ``max_rounds``, or ``patience`` rounds after the best validation AUC.
-    Each tree draws a ``feature_share`` of the features with ``seed`` and keeps a ``shortlist``
-    of them: three quarters by their gain at the root and the rest at random. A split is the
-    best of ``cuts_per_feature`` random cuts of each of these (Geurts, Ernst and Wehenkel,
-    2006). ``min_leaf_weight`` is the least Hessian sum of a leaf; ``l2`` shrinks leaf values.
+    A tree has at most ``max_leaves`` leaves on as few levels as hold them. ``min_leaf_weight``
+    is the least Hessian sum of a leaf, and ``l2`` shrinks leaf values. The edges of the
+    ``n_bins`` bins are ranked over at most about ``max_edge_rows`` rows; trees see all rows.
+
+    ``max_task_bytes`` changes the plan and never the model: labelled rows that take no more
+    than this when binned are given to one task per fit, which spares a Spark job per level.
     """
 
     max_rounds: int = 10_000
     patience: int = 100
     learning_rate: float = 0.1
-    max_depth: int = 3
-    n_bins: int = 32
-    feature_share: float = 0.5
-    shortlist: int = 8
-    cuts_per_feature: int = 2
+    max_leaves: int = 8
     min_leaf_weight: float = 2.0
     l2: float = 20.0
-    seed: int = 55
+    n_bins: int = 32
+    max_edge_rows: int = 100_000
+    max_task_bytes: int = 16 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.shortlist, self.cuts_per_feature) < 1:
-            raise ValueError("max_rounds, patience, shortlist and cuts_per_feature start at 1")
-        if not (1 <= self.max_depth <= 6 and 3 <= self.n_bins <= 256):
-            raise ValueError("max_depth must be from 1 to 6 and n_bins from 3 to 256")
-        if not (0 < self.feature_share <= 1 and 0 < self.learning_rate <= 1):
-            raise ValueError("feature_share and learning_rate must be above 0 and at most 1")
+        if min(self.max_rounds, self.patience, self.max_edge_rows) < 1:
+            raise ValueError("max_rounds, patience and max_edge_rows start at 1")
+        if not (2 <= self.max_leaves <= 256 and 3 <= self.n_bins <= 256):
+            raise ValueError("max_leaves must be from 2 to 256 and n_bins from 3 to 256")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be above 0 and at most 1")
         if min(self.l2, self.min_leaf_weight) <= 0:
             raise ValueError("l2 and min_leaf_weight must be positive")
 
 
-class Batch:
-    """The next trees of one fit, while they grow level by level."""
+class Sapling:
+    """A tree while it grows. ``request`` says what it needs next, and is None once it is done.
 
-    def __init__(
-        self, features: np.ndarray, settings: Settings, random: np.random.Generator
-    ) -> None:
-        self._settings = settings
-        self._random = random
-        # All roots hold the same rows, so one histogram of all features serves them all.
-        self._trees = [Tree.of()]
-        self._features = features[None]
+    Of two new leaves only the lighter is scanned; the other's histogram is its parent's minus it.
+    """
 
-    def histogram_task(self) -> BlockTask:
-        """What ``deepen`` needs from each block."""
-        n_bins = self._settings.n_bins
-        return partial(histograms, trees=self._trees, features=self._features, n_bins=n_bins)
+    def __init__(self, features: np.ndarray, settings: Settings) -> None:
+        self._features, self._settings = features, settings
+        self._tree = Tree.of()
+        self._totals = np.zeros(1, dtype=complex)
+        self._parents: np.ndarray | None = None
+        self._n_leaves = 1
+        self.request: Request | None = self._ask_for(np.array([0]))
 
     def deepen(self, sums: np.ndarray) -> None:
-        """Split every leaf of every tree on the feature that gains most."""
-        if self._trees[0].depth == 0:
-            root, offered = sums[0, 0], self._features[0]
-            shortlists = self._draw_shortlists(self._gains(root)[0].max(axis=-1))
-            self._trees, self._features = self._trees * len(shortlists), offered[shortlists]
-            sums = root[shortlists][:, None]
-        gains, missing_right = self._gains(sums)
-        gains = self._thinned(gains)
-        self._trees = list(map(_split_leaves, self._trees, self._features, gains, missing_right))
-
-    def overlap_task(self) -> BlockTask:
-        """What ``with_leaf_values`` needs from each block."""
-        return partial(leaf_overlaps, trees=self._trees)
-
-    def with_leaf_values(self, overlaps: np.ndarray) -> list[Tree]:
-        """Finish the trees in turn, each with a Newton step on what is left of the gradients."""
-        by_tree = np.split(overlaps, np.cumsum(range(len(self._trees), 1, -1), dtype=int), axis=1)
-        own = np.array([shared[:, 0].diagonal() for shared in by_tree])
-        gradients, weights = own.real.copy(), own.imag + self._settings.l2
-        finished = []
-        for index, (tree, shared) in enumerate(zip(self._trees, by_tree)):
-            step = -self._settings.learning_rate * np.clip(gradients[index] / weights[index], -1, 1)
-            gradients[index:] += np.einsum("l,ltm->tm", step, shared.imag)
-            finished.append(tree._replace(leaves=step))
-        return finished
-
-    def _draw_shortlists(self, root_gains: np.ndarray) -> np.ndarray:
-        """For each tree of the batch, the places of its features among all offered."""
-        settings, n_offered = self._settings, len(root_gains)
-        n_trees = min(MAX_BATCH_SIZE, round(MAX_BATCH_MOVE / settings.learning_rate))
-        n_drawn = max(settings.max_depth, math.ceil(n_offered * settings.feature_share))
-        n_best = math.ceil(settings.shortlist * 3 / 4)
-        shortlists = []
-        for _ in range(n_trees):
-            drawn = self._random.permutation(n_offered)[:n_drawn]
-            best = np.argsort(-root_gains[drawn], kind="stable")[:n_best]
-            shortlists.append(np.append(drawn[best], np.delete(drawn, best))[: settings.shortlist])
-        return np.array(shortlists)
-
-    def _gains(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gain of every split of some histograms, and whether it sends missing values right.
-
-        The last axis lists each cut twice: with the missing values on the left, then the right.
-        """
-
-        def merit(side: np.ndarray) -> np.ndarray:
-            return np.square(side.real) / (side.imag + self._settings.l2)
-
-        up_to_cut, missing = sums.cumsum(axis=-1), sums[..., [MISSING_BIN]]
-        total = up_to_cut[..., -1:]
-        left = np.concatenate([up_to_cut, up_to_cut - missing], axis=-1)
-        right = total - left
-        heavy = np.minimum(left.imag, right.imag) >= self._settings.min_leaf_weight
-        allowed = heavy & np.tile(sums != 0, 2)
-        gains = np.where(allowed, merit(left) + merit(right) - merit(total), 0)
-        # Where training has no missing values, those that come later follow the majority.
-        as_listed = np.repeat([False, True], sums.shape[-1])
-        return gains, np.where(missing == 0, right.imag > left.imag, as_listed)
-
-    def _thinned(self, gains: np.ndarray) -> np.ndarray:
-        """Keep a few random splits per feature, or all trees of a batch would cut alike."""
-        draws = np.where(gains > 0, self._random.random(gains.shape), np.inf)
-        last_kept = np.sort(draws)[..., : self._settings.cuts_per_feature][..., -1:]
-        return np.where(draws <= last_kept, gains, 0)
-
-
-def _split_leaves(
-    tree: Tree, features: np.ndarray, gains: np.ndarray, missing_right: np.ndarray
-) -> Tree:
-    """Add a level to a tree, given the splits of ``Batch._gains`` by leaf and feature."""
-    splits = []
-    for of_leaf, sides in zip(gains, missing_right):
-        if of_leaf.max(initial=0) > 0:
-            best = place, listed = np.unravel_index(of_leaf.argmax(), of_leaf.shape)
-            splits.append((features[place], listed % (of_leaf.shape[1] // 2), sides[best]))
+        """Given the requested histograms, split each open leaf where that gains most."""
+        leaves = self.request.leaves
+        if self._parents is None:
+            self._totals[0] = sums[0, :1].sum()
         else:
-            splits.append((NO_SPLIT, 0, False))
-    return tree.with_level(*zip(*splits))
+            leaves = np.concatenate([leaves, leaves ^ 1])
+            sums = np.concatenate([sums, self._parents - sums])
+        found = [(self._best_split(of_leaf), leaf, of_leaf) for leaf, of_leaf in zip(leaves, sums)]
+        gaining = sorted((entry for entry in found if entry[0]), key=lambda entry: -entry[0][0])
+        self.request = None
+        if chosen := gaining[: self._settings.max_leaves - self._n_leaves]:
+            self._split(chosen)
+
+    def finish(self) -> Tree:
+        """The tree with a shrunk Newton step as the value of each leaf."""
+        steps = -self._totals.real / (self._totals.imag + self._settings.l2)
+        return self._tree._replace(leaves=self._settings.learning_rate * steps)
+
+    def _ask_for(self, leaves: np.ndarray) -> Request:
+        return Request(self._tree, leaves, self._features, self._settings.n_bins)
+
+    def _split(self, chosen: list[tuple]) -> None:
+        level = [(NO_SPLIT, 0, False)] * len(self._totals)
+        totals = np.column_stack([self._totals, np.zeros_like(self._totals)])
+        for (_, rule, left), leaf, _ in chosen:
+            level[leaf] = rule
+            totals[leaf] = left, self._totals[leaf] - left
+        self._tree, self._totals = self._tree.with_level(*zip(*level)), totals.ravel()
+        self._n_leaves += len(chosen)
+        if len(self._totals) < self._settings.max_leaves:
+            _, leaves, parents = zip(*chosen)
+            self._parents, leaves = np.stack(parents), np.array(leaves)
+            self.request = self._ask_for(2 * leaves + totals[leaves].imag.argmin(axis=1))
+
+    def _best_split(self, sums: np.ndarray) -> tuple[float, tuple, complex] | None:
+        """The gain, rule and left sums of a leaf's best split, or None if none gains.
+
+        Each cut is weighed twice: with the missing values on the left, then on the right.
+        """
+        l2, least = self._settings.l2, self._settings.min_leaf_weight
+        total = sums[:1].sum()
+        if total.imag < 2 * least:
+            return None
+        up_to_cut, missing = sums.cumsum(axis=1), sums[:, [MISSING_BIN]]
+        lefts = np.concatenate([up_to_cut, up_to_cut - missing], axis=1)
+        gradient, weight = lefts.real.copy(), lefts.imag.copy()
+        merits = gradient**2 / (weight + l2)
+        merits += (total.real - gradient) ** 2 / (total.imag + l2 - weight)
+        merits *= (weight >= least) & (weight <= total.imag - least)
+
+        best = place, listed = np.unravel_index(merits.argmax(), merits.shape)
+        gain = merits[best] - total.real**2 / (total.imag + l2)
+        missing_right, cut = divmod(listed, sums.shape[1])
+        if missing[place] == 0:
+            # Where training has no missing values, those that come later follow the majority.
+            missing_right = 2 * weight[best] < total.imag
+        return (gain, (self._features[place], cut, missing_right), lefts[best]) if gain > 0 else None

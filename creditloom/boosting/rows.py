@@ -1,6 +1,6 @@
 """The training rows, spread over the cluster, and the Spark jobs that boosting runs on them.
 
-The rows are cached as an RDD of numpy blocks, as MLlib caches its own: a fit makes dozens
+The rows are cached as an RDD of numpy blocks, as MLlib caches its own: a fit makes hundreds
 of passes, and an RDD pass needs no query planning and can sum its results in a tree.
 """
 
@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import product
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +18,30 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from creditloom.boosting.binning import to_bins
-from creditloom.boosting.blocks import Block, margin_counts, with_trees
+from creditloom.boosting.blocks import (
+    Block,
+    Request,
+    auc_of,
+    histograms,
+    margin_counts,
+    ranked,
+    sum_by_margin,
+    with_trees,
+)
+from creditloom.boosting.rounds import Aucs
 from creditloom.boosting.trees import Tree
 from creditloom.functions.vectors import as_matrix
-from creditloom.operators.feature_table import VECTOR, FeatureTable
-from creditloom.operators.roc import auc_of_counts
+from creditloom.operators.feature_table import VECTOR
 from creditloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BlockTask = Callable[[Block, int], np.ndarray]
-
 # A task returns histograms of a fixed size, which pays only if it scans this many rows.
 MIN_ROWS_PER_TASK = 2500
 MAX_PARTITION_BYTES = 256 * 2**20
 
-# A row's margin and side in one fit.
-_BYTES_PER_FIT = 9
+# Passes apply the latest trees on the fly. The cached margins are rewritten this rarely.
+TREES_PER_UPDATE = 8
 
 # Bounds the lineage, and so the work that a lost executor causes.
 UPDATES_PER_CHECKPOINT = 16
@@ -43,79 +49,94 @@ UPDATES_PER_CHECKPOINT = 16
 # How many task results are summed in one place.
 REDUCE_FAN_IN = 32
 
+# Margins are ranked in ranges of about this many rows.
+ROWS_PER_RANGE = 2_000_000
+
+
+def binned_bytes(n_rows: int, n_features: int, n_fits: int) -> int:
+    """The size of all blocks: a byte per feature, and a margin and a side per fit."""
+    return n_rows * (n_features + 9 * n_fits)
+
 
-class TrainingRows:
-    """The binned rows of a materialized table with ``label`` and, per fit, ``held_out``."""
-
-    def __init__(
-        self, table: FeatureTable, n_rows: int, edges: Sequence[np.ndarray], priors: Sequence[float]
-    ) -> None:
-        self._spark = table.frame.sparkSession
-        self._n_rows = n_rows
-        spread = _in_partitions(table.frame, n_rows, len(edges), len(priors))
-        packed = spread.mapInArrow(partial(_pack_blocks, edges, priors), "block binary")
-        blocks = packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
-        self._current = self._evaluated = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [blocks]
-        self._unevaluated: list[list[Tree]] = [[] for _ in priors]
+def binned_blocks(
+    frame: DataFrame, n_rows: int, edges: Sequence[np.ndarray], priors: Sequence[float]
+) -> RDD:
+    """Blocks of a stored frame's rows, which have a vector, a ``label`` and ``held_out`` per fit.
+
+    There are few partitions, as each returns its own histograms, but enough to keep cores busy.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    n_bytes = binned_bytes(n_rows, len(edges), len(priors))
+    wanted = max(1, busy, math.ceil(n_bytes / MAX_PARTITION_BYTES))
+    has_enough = frame.rdd.getNumPartitions() >= wanted
+    spread = frame.coalesce(wanted) if has_enough else frame.repartition(wanted)
+    packed = spread.mapInArrow(partial(_pack_blocks, edges, priors), "block binary")
+    return packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
+
+
+class RowsOnCluster:
+    """``Rows`` that stay cached on the executors. Only sums of a fixed size leave them."""
+
+    def __init__(self, blocks: RDD, n_rows: int) -> None:
+        self._n_ranges = math.ceil(n_rows / ROWS_PER_RANGE)
+        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._current = self._evaluated = blocks
+        self._pending: dict[int, list[Tree]] = {}
         self._n_updates = 0
 
-    def sum_blocks(self, tasks: Mapping[int, BlockTask]) -> dict[int, np.ndarray]:
-        """One pass: call each fit's task with every block and the fit, and sum the results."""
+    def histograms(self, requests: Mapping[int, Request]) -> list[np.ndarray]:
         depth = max(1, math.ceil(math.log(self._current.getNumPartitions(), REDUCE_FAN_IN)))
-        parts = self._current.map(lambda block: [task(block, fit) for fit, task in tasks.items()])
+        parts = self._current.map(partial(_block_histograms, self._pending, requests))
         sums = parts.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
         self._release(keep=(self._current, self._evaluated))
-        return dict(zip(tasks, sums))
-
-    def add_trees(self, trees: Mapping[int, Sequence[Tree]]) -> None:
-        """Add finished trees to the margins of their fits, as part of the next pass."""
-        self._current = self._current.map(lambda block: with_trees(block, trees))
-        self._cached.append(self._current.persist(StorageLevel.MEMORY_AND_DISK))
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            self._current.checkpoint()
-        for fit, added in trees.items():
-            self._unevaluated[fit] += added
-
-    def new_aucs(self, sides: Sequence[bool]) -> dict[tuple[int, int, bool], float | None]:
-        """The exact AUC after each tree added since the last call, by (fit, tree, held out)."""
-        replayed = self._evaluated.flatMap(partial(_replay, self._unevaluated, sides))
-        schema = """fit int, tree int, held_out boolean,
-                    score array<double>, n_positive array<int>, n_negative array<int>"""
-        groups = ["fit", "tree", "held_out"]
-        counts = self._spark.createDataFrame(replayed, schema, verifySchema=False).selectExpr(
-            *groups, "inline(arrays_zip(score, n_positive, n_negative))"
-        )
-        areas = auc_of_counts(counts, groups, max_group_rows=self._n_rows).collect()
-        self._evaluated, self._unevaluated = self._current, [[] for _ in self._unevaluated]
-        return {(row.fit, row.tree, row.held_out): row.auc for row in areas}
+        return sums
+
+    def add_trees(self, trees: Mapping[int, Tree]) -> None:
+        for fit, tree in trees.items():
+            self._pending.setdefault(fit, []).append(tree)
+        if max(map(len, self._pending.values())) >= TREES_PER_UPDATE:
+            self._update_margins()
+
+    def new_aucs(self, trees: Mapping[int, Sequence[Tree]], sides: Sequence[bool]) -> Aucs:
+        """Each partition merges its equal margins and ships them as arrays, range by range."""
+        borders = {}
+        if self._n_ranges > 1:
+            quantiles = partial(_range_borders, trees, sides, self._n_ranges)
+            borders = self._evaluated.mapPartitions(quantiles).first()
+        parts = self._evaluated.mapPartitions(partial(_counts_by_range, trees, sides, borders))
+        ranges = sorted(parts.groupByKey().mapValues(_rank_range).collect())
+        self._update_margins()
+        self._evaluated = self._current
+        return {
+            key: auc_of(*ranked(*map(np.array, zip(*(totals for _, totals in group)))))
+            for key, group in groupby(ranges, key=lambda entry: entry[0][0])
+        }
 
     def close(self) -> None:
         """Release all cached blocks."""
         self._release(keep=())
 
+    def _update_margins(self) -> None:
+        """Fold the pending trees into a new cache, as part of the next pass."""
+        if self._pending:
+            self._current = self._current.map(partial(with_trees, trees=self._pending))
+            self._cached.append(self._current.persist(StorageLevel.MEMORY_AND_DISK))
+            self._pending, self._n_updates = {}, self._n_updates + 1
+            if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+                self._current.checkpoint()
+
     def _release(self, keep: Sequence[RDD]) -> None:
         for outdated in [blocks for blocks in self._cached if blocks not in keep]:
             self._cached.remove(outdated.unpersist())
 
 
-def _in_partitions(frame: DataFrame, n_rows: int, n_features: int, n_fits: int) -> DataFrame:
-    """Few partitions, as each returns its own histograms, but enough to keep the cores busy."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_bytes = n_rows * (n_features + _BYTES_PER_FIT * n_fits)
-    wanted = max(1, busy, math.ceil(n_bytes / MAX_PARTITION_BYTES))
-    has_enough = frame.rdd.getNumPartitions() >= wanted
-    return frame.coalesce(wanted) if has_enough else frame.repartition(wanted)
-
-
 def _pack_blocks(
     edges: Sequence[np.ndarray], priors: Sequence[float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         block = Block(
-            bins=to_bins(as_matrix(batch[VECTOR], len(edges)), edges),
+            bins=np.asfortranarray(to_bins(as_matrix(batch[VECTOR], len(edges)), edges)),
             labels=batch["label"].to_numpy().astype(np.int8),
             held_out=as_matrix(batch["held_out"], len(priors)).T.copy(),
             margins=np.repeat(np.array(priors)[:, None], batch.num_rows, axis=1),
@@ -123,11 +144,35 @@ def _pack_blocks(
         yield pa.record_batch({"block": pa.array([pickle.dumps(tuple(block))], pa.binary())})
 
 
-def _replay(
-    trees: Sequence[Sequence[Tree]], sides: Sequence[bool], block: Block
+def _block_histograms(
+    pending: Mapping[int, Sequence[Tree]], requests: Mapping[int, Request], block: Block
+) -> list[np.ndarray]:
+    block = with_trees(block, pending)
+    return [histograms(block, fit, request) for fit, request in requests.items()]
+
+
+def _range_borders(
+    trees: Mapping[int, Sequence[Tree]], sides: Sequence[bool], n: int, blocks: Iterable[Block]
+) -> Iterator[dict]:
+    """Quantiles of one partition's margins. Any borders give the same AUC; these balance it."""
+    if blocks := list(blocks):
+        yield {
+            key: margins[np.arange(1, n) * len(margins) // n]
+            for key, margins, _ in margin_counts(blocks, trees, sides)
+            if len(margins)
+        }
+
+
+def _counts_by_range(
+    trees: Mapping[int, Sequence[Tree]], sides: Sequence[bool], borders: dict, blocks: Iterable
 ) -> Iterator[tuple]:
-    """Rows of typed arrays, which reach the JVM as bytes instead of one object per number."""
-    for (fit, added), held_out in product(enumerate(trees), sides):
-        for tree, (margins, *by_class) in enumerate(margin_counts(block, fit, added, held_out)):
-            counts = [array("i", part.astype(np.int32).tobytes()) for part in by_class]
-            yield fit, tree, held_out, array("d", margins.tobytes()), *counts
+    if blocks := list(blocks):
+        for key, margins, counts in margin_counts(blocks, trees, sides):
+            cuts = margins.searchsorted(borders.get(key, []))
+            for number, part in enumerate(zip(np.split(margins, cuts), np.split(counts, cuts))):
+                yield (key, number), part
+
+
+def _rank_range(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[complex, float]:
+    _, counts = sum_by_margin(*map(np.concatenate, zip(*parts)))
+    return ranked(counts)

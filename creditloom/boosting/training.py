@@ -1,46 +1,49 @@
-"""The boosting loop, which fits several models over the same rows at once."""
+"""Fitting several models over the same table."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame
 
 from creditloom.boosting.binning import learn_edges
-from creditloom.boosting.growing import Batch, Settings
+from creditloom.boosting.blocks import Block
+from creditloom.boosting.growing import Settings
 from creditloom.boosting.model import Model
-from creditloom.boosting.rows import TrainingRows
-from creditloom.boosting.trees import Tree
+from creditloom.boosting.rounds import CurvePoint, RowsInTask, Run, boost
+from creditloom.boosting.rows import RowsOnCluster, binned_blocks, binned_bytes
 from creditloom.operators.feature_table import VECTOR, FeatureTable
 
+# All fits of one call share their binned rows, and so these settings.
+_SHARED_SETTINGS = {"n_bins", "max_edge_rows", "max_task_bytes"}
+
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit: a SQL condition for its validation rows, and optionally its features."""
+    """One model: a SQL condition for its validation rows, and any own features and settings."""
 
     held_out: str
     features: Sequence[str] | None = None
+    changes: Mapping[str, float] = field(default_factory=dict)
 
-
-class CurvePoint(NamedTuple):
-    """The AUC of the first ``n_rounds`` trees on the fitting and on the validation side."""
-
-    n_rounds: int
-    train_auc: float | None
-    valid_auc: float | None
+    def __post_init__(self) -> None:
+        if shared := _SHARED_SETTINGS.intersection(self.changes):
+            raise ValueError(f"{sorted(shared)} cannot differ between the fits of one table")
 
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model cut back to its ``best`` round, and the curve that chose it."""
+    """A model cut back to its ``best`` round, the curve that chose it, and its sides' sizes."""
 
     model: Model
     curve: Sequence[CurvePoint]
     best: CurvePoint
+    n_train: int
+    n_valid: int
 
 
 def train(
@@ -52,90 +55,58 @@ def train(
 ) -> list[Fitted]:
     """Fit one binary classifier per entry of ``fits``; the label must be 0 or 1.
 
-    A fit with only one class on either side has no AUC to improve, and stops after one tree.
+    Nothing is random: the same rows and settings give the same models. A fit with only one
+    class on either side has no AUC to improve, and stops after one tree.
     """
-    sides = ", ".join(f"({fit.held_out}) IS TRUE" for fit in fits)
-    labelled = table.frame.selectExpr(f"{label} AS label", f"array({sides}) AS held_out", VECTOR)
-    table = table.with_frame(labelled).materialize()
-    class_counts = _class_counts(table, len(fits))
-    edges = learn_edges(table, settings.n_bins)
-    runs = [_Run(fit, counts, table.names, settings) for fit, counts in zip(fits, class_counts)]
+    held_out = f"array({', '.join(f'({fit.held_out}) IS TRUE' for fit in fits)}) AS held_out"
+    labelled = table.materialize().frame.selectExpr(f"{label} AS label", held_out, VECTOR)
+    class_counts = _class_counts(labelled, len(fits))
     n_rows = int(class_counts[0].sum())
     if n_rows == 0:
         raise ValueError("there are no labelled rows to train on")
+    ranked_share = min(1.0, settings.max_edge_rows / n_rows)
+    edges = learn_edges(table.with_frame(labelled), settings.n_bins, ranked_share)
+
+    runs = {
+        number: Run(_offered(fit, table.names), counts, replace(settings, **fit.changes))
+        for number, (fit, counts) in enumerate(zip(fits, class_counts))
+    }
+    blocks = binned_blocks(labelled, n_rows, edges, [run.prior for run in runs.values()])
+    sides = (True, False) if with_train_auc else (True,)
+    if binned_bytes(n_rows, len(edges), len(fits)) <= settings.max_task_bytes:
+        runs = _boost_in_tasks(blocks, runs, sides)
+    else:
+        with closing(RowsOnCluster(blocks, n_rows)) as rows:
+            boost(rows, runs, sides)
+
+    def finish(run: Run, counts: np.ndarray) -> Fitted:
+        kept = run.trees[: run.best.n_rounds]
+        model = Model.of_used_features(table.names, edges, run.prior, kept)
+        return Fitted(model, run.curve, run.best, *counts.sum(axis=1).tolist())
+
+    return [finish(runs[number], counts) for number, counts in enumerate(class_counts)]
+
+
+def _offered(fit: Fit, names: Sequence[str]) -> np.ndarray:
+    index_of = {name: index for index, name in enumerate(names)}
+    offered = names if fit.features is None else fit.features
+    return np.array(sorted({index_of[name] for name in offered}), dtype=np.int32)
+
+
+def _boost_in_tasks(blocks: RDD, runs: Mapping[int, Run], sides: Sequence[bool]) -> dict[int, Run]:
+    """Send a copy of the blocks, whose size is bounded, to one task per fit."""
+
+    def advance(fit: int, copies: Iterable[Block]) -> Iterable[tuple[int, Run]]:
+        return boost(RowsInTask(list(copies)), {fit: runs[fit]}, sides).items()
+
+    copied = blocks.flatMap(lambda block: ((fit, block) for fit in runs))
+    by_fit = copied.groupByKey(len(runs), partitionFunc=lambda fit: fit)
+    return by_fit.flatMap(lambda entry: advance(*entry)).collectAsMap()
+
 
-    with closing(TrainingRows(table, n_rows, edges, [run.prior for run in runs])) as rows:
-        while not all(run.has_stopped() for run in runs):
-            # No AUC can stop a fit before its deadline, so evaluation waits until then.
-            while behind := {fit: run for fit, run in enumerate(runs) if run.needs_trees()}:
-                _add_batch(rows, behind, settings)
-            aucs = rows.new_aucs(sides=(True, False) if with_train_auc else (True,))
-            for fit, run in enumerate(runs):
-                for tree in range(len(run.trees) - len(run.curve)):
-                    run.record(aucs.get((fit, tree, False)), aucs.get((fit, tree, True)))
-    return [run.finish(table.names, edges) for run in runs]
-
-
-class _Run:
-    """The progress of one fit."""
-
-    def __init__(
-        self, fit: Fit, class_counts: np.ndarray, names: Sequence[str], settings: Settings
-    ) -> None:
-        index_of = {name: index for index, name in enumerate(names)}
-        offered = names if fit.features is None else fit.features
-        self._features = np.array([index_of[name] for name in offered], dtype=np.int32)
-        self._settings = settings
-        self._random = np.random.default_rng(settings.seed)
-        self._limit = settings.max_rounds if class_counts.all() else 1
-        negatives, positives = class_counts[0]
-        self.prior = math.log((positives + 0.5) / (negatives + 0.5))
-        self.trees: list[Tree] = []
-        self.curve: list[CurvePoint] = []
-        self.best: CurvePoint | None = None
-
-    def _deadline(self) -> int:
-        """The round at which the fit stops unless it improves before."""
-        return min((self.best.n_rounds if self.best else 1) + self._settings.patience, self._limit)
-
-    def needs_trees(self) -> bool:
-        return len(self.trees) < self._deadline()
-
-    def has_stopped(self) -> bool:
-        return len(self.curve) >= self._deadline()
-
-    def new_batch(self) -> Batch:
-        return Batch(self._features, self._settings, self._random)
-
-    def record(self, train_auc: float | None, valid_auc: float | None) -> None:
-        """Note the next round's AUC, unless it lies past the round at which the fit stopped."""
-        if not self.has_stopped():
-            self.curve.append(CurvePoint(len(self.curve) + 1, train_auc, valid_auc))
-            if self.best is None or valid_auc > self.best.valid_auc:
-                self.best = self.curve[-1]
-
-    def finish(self, names: Sequence[str], edges: Sequence[np.ndarray]) -> Fitted:
-        kept = self.trees[: self.best.n_rounds]
-        return Fitted(Model.of_used_features(names, edges, self.prior, kept), self.curve, self.best)
-
-
-def _add_batch(rows: TrainingRows, runs: Mapping[int, _Run], settings: Settings) -> None:
-    """Give each fit a batch of trees, in one shared pass per level and one for the leaves."""
-    batches = {fit: run.new_batch() for fit, run in runs.items()}
-    for _ in range(settings.max_depth):
-        sums = rows.sum_blocks({fit: batch.histogram_task() for fit, batch in batches.items()})
-        for fit, batch in batches.items():
-            batch.deepen(sums[fit])
-    sums = rows.sum_blocks({fit: batch.overlap_task() for fit, batch in batches.items()})
-    finished = {fit: batch.with_leaf_values(sums[fit]) for fit, batch in batches.items()}
-    rows.add_trees(finished)
-    for fit, trees in finished.items():
-        runs[fit].trees += trees
-
-
-def _class_counts(table: FeatureTable, n_fits: int) -> np.ndarray:
+def _class_counts(labelled: DataFrame, n_fits: int) -> np.ndarray:
     """Row counts by fit, by side (fitting, then held out) and by label."""
-    sides = table.frame.selectExpr("posexplode(held_out) AS (fit, held_out)", "label")
+    sides = labelled.selectExpr("posexplode(held_out) AS (fit, held_out)", "label")
     counts = np.zeros((n_fits, 2, 2), dtype=np.int64)
     for fit, held_out, label, n in sides.groupBy("fit", "held_out", "label").count().collect():
         if label not in (0, 1):

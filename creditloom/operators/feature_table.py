@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,13 @@ class FeatureTable:
     A thousand separate columns exceed the limits of whole-stage code generation, make every
     plan slow to optimize, and cannot differ only in case. So features travel as one array and
     become columns (``wide``) or rows (``long``) only where a reader needs them.
+
+    A table ``is_stored`` if its rows are, or are picked from, a checkpoint.
     """
 
     frame: DataFrame
     names: tuple[str, ...]
+    is_stored: bool = False
 
     def __post_init__(self) -> None:
         repeated = sorted(name for name, uses in Counter(self.names).items() if uses > 1)
@@ -64,7 +67,7 @@ class FeatureTable:
 
     def where(self, condition: str) -> FeatureTable:
         """The rows that meet a condition."""
-        return self.with_frame(self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition))
 
     def complete_rows(self) -> FeatureTable:
         """The rows in which no feature is null."""
@@ -72,7 +75,7 @@ class FeatureTable:
 
     def materialize(self) -> FeatureTable:
         """Compute the table once, for jobs that read it several times."""
-        return self.with_frame(materialize(self.frame))
+        return self if self.is_stored else FeatureTable(materialize(self.frame), self.names, True)
 
     def select(self, names: Iterable[str]) -> FeatureTable:
         """The named features, in the given order."""
@@ -84,7 +87,7 @@ class FeatureTable:
         # The vector is bound to ``whole`` first. Named inside the inner function, the expression
         # behind it would be inlined there and computed again for every element.
         picked = f"transform(array({VECTOR}), whole -> transform({indexes}, i -> whole[i]))[0]"
-        return FeatureTable(self.frame.withColumn(VECTOR, F.expr(picked)), names)
+        return FeatureTable(self.frame.withColumn(VECTOR, F.expr(picked)), names, self.is_stored)
 
     def drop(self, names: Iterable[str]) -> FeatureTable:
         """All features but the named ones."""

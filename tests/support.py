@@ -23,6 +23,9 @@ NAN = float("nan")
 
 def data_dir(scale: str) -> str:
     """One of the folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -63,6 +66,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the plan of every query that ran, checkpoints and writes too."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    plans, before = [], latest_id()
+    yield plans
+    found = (store.execution(number) for number in range(before + 1, latest_id() + 1))
+    plans += [one.get().physicalPlanDescription() for one in found if one.isDefined()]
+    assert plans
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding only."""
     actual, expected = _canonical(actual), _canonical(expected)

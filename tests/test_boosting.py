@@ -1,12 +1,13 @@
 """Gradient boosting: held-out accuracy, the stopping rule, and repeatability."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from creditloom.boosting import Fit, Model, Settings, binning, rows, train, with_scores
-from creditloom.boosting.blocks import Block, histograms, sigmoid
+from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
+from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
 from creditloom.boosting.trees import NO_SPLIT, Tree
 from tests.support import INF, NAN, brute_force_auc, feature_table
 
@@ -80,26 +81,66 @@ def test_a_reloaded_model_scores_the_same_in_any_column_order(table, fitted):
     assert list(scores(reordered, reloaded)) == list(scores(table, fitted.model))
 
 
-def test_a_model_depends_on_neither_partitions_nor_caches_nor_other_fits(
-    table, monkeypatch, request
-):
-    (alone,) = train(table, "y", [HELD_OUT], BRIEF)
+def test_a_model_depends_on_neither_the_plan_nor_caches_nor_other_fits(table, monkeypatch, request):
+    settings = Settings(max_rounds=7, patience=3)
+    (alone,) = train(table, "y", [HELD_OUT], settings, with_train_auc=True)
     request.getfixturevalue("many_tasks")
     monkeypatch.setattr(rows, "MAX_PARTITION_BYTES", 20_000)
+    monkeypatch.setattr(rows, "TREES_PER_UPDATE", 2)
     monkeypatch.setattr(rows, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(rows, "REDUCE_FAN_IN", 3)
-    add_trees = rows.TrainingRows.add_trees
+    monkeypatch.setattr(rows, "ROWS_PER_RANGE", 900)
+    add_trees = rows.RowsOnCluster.add_trees
 
     def add_trees_and_lose_all_caches(self, trees):
         self.close()
         add_trees(self, trees)
 
-    monkeypatch.setattr(rows.TrainingRows, "add_trees", add_trees_and_lose_all_caches)
-    narrow, together = train(table, "y", [Fit("id < 500", ["slope", "noise_0"]), HELD_OUT], BRIEF)
+    monkeypatch.setattr(rows.RowsOnCluster, "add_trees", add_trees_and_lose_all_caches)
+    fits = [Fit("id < 500", ["slope", "noise_0"]), HELD_OUT]
+    on_cluster = replace(settings, max_task_bytes=0)
+    narrow, together = train(table, "y", fits, on_cluster, with_train_auc=True)
     assert (together.model.to_json(), together.curve) == (alone.model.to_json(), alone.curve)
     assert set(narrow.model.features) <= {"slope", "noise_0"}
 
 
+def test_a_large_offset_changes_neither_the_splits_nor_the_auc(spark, planted, fitted):
+    shifted = planted[0] | {"slope": planted[0]["slope"] + 1e6}
+    table = feature_table(spark, shifted, y=planted[1])
+    (again,) = train(table, "y", [HELD_OUT], Settings(patience=30), with_train_auc=True)
+    assert (again.model.split_counts(), again.curve) == (fitted.model.split_counts(), fitted.curve)
+
+
+def test_an_interaction_is_found_among_hundreds_of_features(spark):
+    random = np.random.default_rng(7)
+    values = random.normal(size=(400, 8000))
+    risk = np.array([[0.62, 0.02], [0.3, 0.9]])[1 * (values[0] > 0), 1 * (values[1] > 0)]
+    features = {f"f{index}": column for index, column in enumerate(values)}
+    table = feature_table(spark, features, y=1 * (random.random(8000) < risk))
+    assert train(table, "y", [Fit("id >= 6000")])[0].best.valid_auc >= 0.85
+
+
+def test_each_fit_may_have_its_own_tree_size(table):
+    fits = [Fit(HELD_OUT.held_out, changes={"max_leaves": n}) for n in (2, 7, 11)]
+    found = train(table, "y", fits, Settings(max_rounds=1, l2=1))
+    assert [1 + one.model.split_counts().total() for one in found] == [2, 7, 11]
+    with pytest.raises(ValueError, match="n_bins"):
+        Fit("true", changes={"n_bins": 9})
+
+
+def test_contributions_add_up_to_the_log_odds_and_follow_the_risk(table, planted, fitted):
+    fitting = table.where("id < 3000")
+    reasons = explain(table, fitted.model, fitting).toPandas()
+    shares = reasons.pivot(index="id", columns="feature", values="contribution")
+    log_odds = -np.log(1 / scores(table, fitted.model) - 1)
+    np.testing.assert_allclose(reasons.base_value, log_odds[:3000].mean())
+    np.testing.assert_allclose(shares.sum(axis=1) + log_odds[:3000].mean(), log_odds, atol=1e-9)
+    assert not shares["constant"].any()
+    assert np.corrcoef(shares.slope, planted[0]["slope"])[0, 1] > 0.9
+    own = reasons[reasons.id == 0].set_index("feature").loc[list(table.names)]
+    assert list(own.reason_rank) == list(own.contribution.rank(method="first", ascending=False))
+
+
 def test_held_out_labels_do_not_shape_the_trees(table):
     flipped = table.with_frame(table.frame.selectExpr("*", "IF(id >= 3000, 1 - y, y) AS z"))
     one_tree = Settings(max_rounds=1)
@@ -142,6 +183,14 @@ def test_bins_keep_rare_values_apart_and_fill_evenly(spark):
     assert len(set(sparse)) >= 4
 
 
+def test_edges_from_few_ranked_rows_keep_rare_values_and_ignore_partitioning(spark):
+    row = np.arange(N)
+    features = {"flag": row == 7, "rare": np.where(row < 9, row, NAN), "even": row}
+    few, many = (binning.learn_edges(feature_table(spark, features, n), 11, 0.05) for n in (1, 5))
+    assert [len(edges) for edges in few] == [1, 8, 9]
+    assert all(map(np.array_equal, few, many))
+
+
 def test_histograms_equal_a_plain_loop():
     random, n = np.random.default_rng(6), 5000
     block = Block(
@@ -158,5 +207,5 @@ def test_histograms_equal_a_plain_loop():
         leaf = 2 + (bins[0] > 1) if bins[2] in (0, 3) else 0
         gradient = complex(p - block.labels[row], p * (1 - p))
         expected[leaf, range(len(features)), bins[features]] += gradient
-    (found,) = histograms(block, 0, [tree], features[None], n_bins=4)
+    found = histograms(block, 0, Request(tree, np.arange(4), features, n_bins=4))
     np.testing.assert_allclose(found, expected, atol=1e-3)
