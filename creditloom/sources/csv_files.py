@@ -65,6 +65,7 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
 
     Spark allows line breaks inside values only if one task reads the whole file. So the large
     files are first searched for a line with an odd number of quotes, which betrays such a value.
+    Only the files that have one stay whole.
     """
     options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
     unsplit = spark.read.csv(path, multiLine=True, **options)
@@ -72,10 +73,11 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
         return unsplit
     is_large = f"_metadata.file_size > {LARGE_FILE_BYTES}"
     is_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    if not spark.read.text(path).where(f"{is_large} AND {is_open}").isEmpty():
-        return unsplit
+    broken_lines = spark.read.text(path).where(f"{is_large} AND {is_open}")
+    with_breaks = broken_lines.select("_metadata.file_path").distinct().collect()
+    can_split = F.expr(is_large) & ~F.col("_metadata.file_path").isin([f for (f,) in with_breaks])
     split = spark.read.csv(path, unsplit.schema, **options)
-    return union_all(split.where(is_large), unsplit.where(f"NOT {is_large}"))
+    return union_all(split.where(can_split), unsplit.where(~can_split))
 
 
 def _strict_cast(name: str, data_type: str) -> str:

@@ -86,13 +86,14 @@ def test_types_are_inferred_and_missing_words_are_null(spark, tmp_path, line_end
     assert rows(frame) == [(1, None, 1, "XNA"), (2, 7, 2.5, None)]
 
 
-def test_a_large_file_is_split_while_a_small_one_may_hold_line_breaks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("n_broken", [1, 50], ids=["small neighbour", "large neighbour"])
+def test_a_large_file_is_split_beside_one_with_line_breaks(spark, tmp_path, monkeypatch, n_broken):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
     (tmp_path / "large.csv").write_text("ID,TEXT,X\n" + f'1,"a,{"b" * 1000}",1\n' * 20_000)
-    (tmp_path / "small.csv").write_text('ID,TEXT,X\n2,"a\nb",1\n')
+    (tmp_path / "with breaks.csv").write_text("ID,TEXT,X\n" + '2,"a\nb",1\n' * n_broken)
     frame = read_csv(spark, str(tmp_path), SCHEMA)
     counts = rows(frame.groupBy("id", "text").count())
-    assert counts == [(1, "a," + "b" * 1000, 20_000), (2, "a\nb", 1)]
+    assert counts == [(1, "a," + "b" * 1000, 20_000), (2, "a\nb", n_broken)]
     assert frame.rdd.getNumPartitions() > 2
 
 
