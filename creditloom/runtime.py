@@ -85,11 +85,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return stacked.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
-def in_few_partitions(frame: DataFrame, limit: int) -> DataFrame:
-    """Two partitions per core and at most ``limit``, for tasks that each emit a large summary."""
-    return frame.coalesce(min(limit, 2 * frame.sparkSession.sparkContext.defaultParallelism))
-
-
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
