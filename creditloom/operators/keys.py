@@ -65,12 +65,13 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of groups up to ``max_rows`` and the rest, None if there is none.
 
-    The count reads only the key columns and is combined before its shuffle.
+    The count reads only the key columns and is combined before its shuffle. The hot rows are
+    set down once, since ranking reads them several times.
     """
     hot = Lookup(_group_sizes(rows, keys).where(f"group_size > {max_rows}"), keys)
     if hot.size == 0:
         return rows, None
-    return hot.remove(rows), hot.keep(rows)
+    return hot.remove(rows), materialize(hot.keep(rows))
 
 
 def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -104,31 +104,47 @@ def summarize(rows: DataFrame, keys: Sequence[str], spec: Spec) -> FeatureTable:
     return result if hot is None else _union(result, _summarize_across_tasks(hot, keys, spec))
 
 
-def summarize_through(rows: DataFrame, child: str, parent: str, spec: Spec) -> FeatureTable:
+def summarize_through(
+    rows: DataFrame, child: str, parent: str, spec: Spec, direct: Sequence[SixStats] = ()
+) -> FeatureTable:
     """Summarize each (child, parent) pair, then take the unweighted mean per parent.
 
-    For all but the hot parents, one shuffle of the raw rows serves both levels. The rows of a
-    hot parent are spread by child instead.
+    The features of ``direct`` follow, which summarize the same rows by parent in one level.
+    Hot parents are counted once. For all others, one shuffle of the raw rows serves both levels
+    and ``direct``. The rows of a hot parent are spread by child instead.
     """
     keys = [child, parent]
-    rows, spec = _with_keys(rows, keys), [part for part in spec if part.names]
-    if not _has_medians(spec):
+    rows = _with_keys(rows, keys)
+    spec, direct = ([part for part in parts if part.names] for parts in (spec, direct))
+    if not _has_medians([*spec, *direct]):
         return mean_by(summarize(rows, keys, spec), parent)
     bounded, hot = split_hot_groups(rows, [parent], MAX_GROUP_ROWS)
-    result = mean_by(_summarize_in_tasks(bounded.repartition(parent), keys, spec), parent)
-    return result if hot is None else _union(result, mean_by(summarize(hot, keys, spec), parent))
+    children = _summarize_in_tasks(bounded.repartition(parent), keys, spec, gathered=direct)
+    result = mean_by(children, parent, gathered=direct)
+    if hot is None:
+        return result
+    of_hot = mean_by(summarize(hot, keys, spec), parent)
+    if direct:
+        of_hot = of_hot.attach([_summarize_across_tasks(hot, [parent], direct)], [parent])
+    return _union(result, of_hot)
 
 
-def mean_by(table: FeatureTable, key: str) -> FeatureTable:
-    """The mean of each feature's non-null values per key, under the same names."""
+def mean_by(table: FeatureTable, key: str, gathered: Sequence[SixStats] = ()) -> FeatureTable:
+    """The mean of each feature's non-null values per key, under the same names.
+
+    The statistics of ``gathered`` follow, over the raw rows that the table carries for them.
+    """
     values = table.expressions().values()
     totals = [
-        F.expr(f"{double_array(f'{total}({value})' for value in values)} AS {total}s")
+        f"{double_array(f'{total}({value})' for value in values)} AS {total}s"
         for total in ("sum", "count")
     ]
-    means = f"zip_with(sums, counts, (s, n) -> {defined('try_divide(s, n)')}) AS {VECTOR}"
-    grouped = _with_keys(table.frame, [key]).groupBy(key).agg(*totals)
-    return table.with_frame(grouped.selectExpr(quote(key), means))
+    parts = [f"zip_with(sums, counts, (s, n) -> {defined('try_divide(s, n)')})"]
+    for index, part in enumerate(gathered):
+        totals.append(f"flatten(collect_list(members_{index})) AS members_{index}")
+        parts.append(_six_stats_of_members(f"members_{index}", part))
+    grouped = _with_keys(table.frame, [key]).groupBy(key).agg(*map(F.expr, totals))
+    return _as_table(grouped, [key], parts, [table, *gathered])
 
 
 def latest_known(value: str, order: str) -> str:
@@ -153,31 +169,45 @@ def _union(first: FeatureTable, second: FeatureTable) -> FeatureTable:
     return first.with_frame(union_all(first.frame, second.frame))
 
 
-def _as_table(frame: DataFrame, keys: Sequence[str], parts: list[str], spec: Spec) -> FeatureTable:
+def _as_table(
+    frame: DataFrame, keys: Sequence[str], parts: list[str], named: Sequence
+) -> FeatureTable:
+    """Join the arrays ``parts`` into a vector; each item of ``named`` has the names of one."""
     vector = f"concat({', '.join(parts)}) AS {VECTOR}"
-    names = tuple(name for part in spec for name in part.names)
+    names = tuple(name for part in named for name in part.names)
     return FeatureTable(frame.selectExpr(*map(quote, keys), vector), names)
 
 
-def _summarize_in_tasks(rows: DataFrame, keys: Sequence[str], spec: Spec) -> FeatureTable:
-    """One aggregation. It gathers rows for ``SixStats``, so those groups must be bounded."""
-    aggregates, parts = [], []
+def _summarize_in_tasks(
+    rows: DataFrame, keys: Sequence[str], spec: Spec, gathered: Sequence[SixStats] = ()
+) -> FeatureTable:
+    """One aggregation. It gathers rows for ``SixStats``, so those groups must be bounded.
+
+    For ``gathered`` it only gathers them, as ``members_<index>``, for a second level to use.
+    """
+    carried = {f"members_{index}": _members(part) for index, part in enumerate(gathered)}
+    aggregates, parts = [f"{sql} AS {alias}" for alias, sql in carried.items()], []
     for index, part in enumerate(spec):
         alias = f"part_{index}"
         if isinstance(part, Aggregates):
             aggregates.append(f"{double_array(part.expressions.values())} AS {alias}")
             parts.append(alias)
         else:
-            fields = {f"c{number}": sql for number, sql in enumerate(part.columns.values())}
-            member = ", ".join(f"{sql} AS {field}" for field, sql in fields.items())
-            aggregates.append(f"collect_list(IF({part.where}, struct({member}), NULL)) AS {alias}")
-            parts.append(_six_stats_of_members(alias, list(fields)))
-    return _as_table(rows.groupBy(*keys).agg(*map(F.expr, aggregates)), keys, parts, spec)
+            aggregates.append(f"{_members(part)} AS {alias}")
+            parts.append(_six_stats_of_members(alias, part))
+    grouped = rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+    return _as_table(grouped, [*keys, *carried], parts, spec)
+
+
+def _members(part: SixStats) -> str:
+    member = ", ".join(f"{sql} AS c{number}" for number, sql in enumerate(part.columns.values()))
+    return f"collect_list(IF({part.where}, struct({member}), NULL))"
 
 
-def _six_stats_of_members(members: str, fields: Sequence[str]) -> str:
+def _six_stats_of_members(members: str, part: SixStats) -> str:
     """One list of rows serves all columns, which is several times faster than a median each."""
-    columns = f"array({', '.join(f'{members}.{field}' for field in fields)})"
+    fields = [f"{members}.c{number}" for number in range(len(part.columns))]
+    columns = f"array({', '.join(fields)})"
     middle = "get(known, shiftright(size(known) - 1, 1)) + get(known, shiftright(size(known), 1))"
     stats = f"""array(get(known, 0),
                       get(known, size(known) - 1),

@@ -9,10 +9,11 @@ from creditloom.functions.arithmetic import ratio, replace_infinite
 from creditloom.operators.cleaning import clear_placeholder, derive, drop_rows
 from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.feature_table import FeatureTable
-from creditloom.operators.rollup import Aggregates, SixStats, summarize, summarize_through
+from creditloom.operators.rollup import Aggregates, SixStats, summarize_through
 from creditloom.sources.schemas import APPLICANT, LOAN, NO_DATE, OUTLIERS
 from creditloom.sources.tables import Sources
 
+PREFIX = "prev_"
 STATUS = "name_contract_status"
 
 # Applications that cannot be used, in rule order. ``with_outlier_flag`` adds the last column.
@@ -71,8 +72,7 @@ def decided(cleaned: DataFrame) -> DataFrame:
 def features(cleaned: DataFrame, vocabulary: Vocabulary) -> FeatureTable:
     """Per applicant: means over all applications, then approved and refused ones apart."""
     encoding = vocabulary.encode(cleaned, exclude=[LOAN, APPLICANT])
-    columns = SixStats(encoding.columns)
-    indicators = Aggregates.of(encoding.indicators, ["mean", "sum"])
-    overall = summarize_through(cleaned, LOAN, APPLICANT, [indicators, columns]).prefixed("prev_")
-    by_decision = summarize(decided(cleaned), [APPLICANT], columns.by_segment(STATUS, SEGMENTS))
-    return overall.attach([by_decision], [APPLICANT])
+    columns = SixStats(encoding.columns, PREFIX)
+    overall = [Aggregates.of(encoding.indicators, ["mean", "sum"], PREFIX), columns]
+    by_decision = columns.by_segment(STATUS, SEGMENTS)
+    return summarize_through(cleaned, LOAN, APPLICANT, overall, direct=by_decision)

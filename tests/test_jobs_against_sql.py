@@ -7,7 +7,7 @@ from creditloom.jobs import features, ingest, sql
 from creditloom.operators import rollup
 from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.tables import Sources
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, executed_plans, run_sql
 
 STATED_JOBS = [job for job in JOBS if job.__name__ in sql.names()]
 STATED_JOBS.remove(ingest.load_source_files)
@@ -15,15 +15,21 @@ STATED_JOBS.remove(ingest.load_source_files)
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, odd_dir, job):
-    result = job(spark, odd_dir)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    with executed_plans(spark) as plans:
+        result = job(spark, odd_dir).toArrow()
+    for plan in plans:
+        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
     assert_same_table(result, run_sql(sql.statement(job.__name__), odd_dir))
 
 
 @pytest.mark.parametrize(
     "job",
-    [features.bureau_features, features.previous_features, features.credit_card_features],
+    [
+        features.bureau_features,
+        features.previous_features,
+        features.pos_cash_features,
+        features.credit_card_features,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_blocks_are_the_same_when_their_groups_count_as_hot(spark, odd_dir, monkeypatch, job):
