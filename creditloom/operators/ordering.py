@@ -7,6 +7,7 @@ sums its own rows and adds the totals of the slices before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,12 +23,25 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Every partition sends its own first rows to one final task, so their number must be bounded.
 _MAX_CANDIDATE_LISTS = 1024
 
+MAX_CANDIDATES_PER_TASK = 500_000
+
 
 def first_by(frame: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
     """The first rows in some order, found without sorting the table and computed once."""
     return materialize(frame.coalesce(_MAX_CANDIDATE_LISTS).orderBy(*order).limit(n_rows))
 
 
+def many_first_by(frame: DataFrame, order: Sequence[Column], n_rows: int) -> DataFrame:
+    """``first_by`` for so many rows that the partitions' candidates must be merged in levels."""
+    n_lists, fan_in = frame.rdd.getNumPartitions(), max(2, MAX_CANDIDATES_PER_TASK // n_rows)
+    place_in_partition = F.monotonically_increasing_id() % 2**33
+    while n_lists > fan_in:
+        n_lists = math.ceil(n_lists / fan_in)
+        candidates = frame.sortWithinPartitions(*order).where(place_in_partition < n_rows)
+        frame = materialize(candidates).repartition(n_lists)
+    return first_by(frame, order, n_rows)
+
+
 def in_ordered_slices(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.quoting import quote
 from creditloom.operators.cleaning import nan_to_null
-from creditloom.operators.ordering import first_by
+from creditloom.operators.ordering import many_first_by
 from creditloom.runtime import small_frame
 from creditloom.sources.schemas import OUTLIERS, OUTLIERS_SCHEMA, SOURCE_TABLES, check_columns
 from creditloom.sources.storage import Storage
@@ -69,6 +69,6 @@ class Sources:
             if table not in SOURCE_TABLES:
                 return frame
             order = [F.asc_nulls_last(quote(name)) for name in frame.columns]
-            return first_by(frame, order, n_rows)
+            return many_first_by(frame, order, n_rows)
 
         return Sources(self.spark, cut)
