@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.encoding import Vocabulary, vocabulary_table
+from creditloom.operators.encoding import Vocabulary, list_categories, vocabulary_table
 from creditloom.operators.feature_table import FeatureTable, never_broadcast
 from creditloom.operators.rollup import Aggregates, SixStats, mean_by, summarize
 from creditloom.plans import applications, bureau, intake, pos_cash
-from creditloom.plans.matrix import Vocabularies, build_block
+from creditloom.plans.matrix import ENCODED_TABLES, Vocabularies, build_block, encoded_rows
 from creditloom.runtime import in_parallel
 from creditloom.sources.output import Output
 from creditloom.sources.schemas import APPLICANT, DATASET, RAW_LINES, TARGET
@@ -101,8 +101,9 @@ def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn and save every text column's values, and whether it is label or one-hot coded."""
-    learned = Vocabularies(Sources.in_folder(spark, data_dir)).learn_all()
-    return Output(spark, output_dir).save_table("vocabulary", vocabulary_table(spark, learned))
+    sources = Sources.in_folder(spark, data_dir)
+    listed = list_categories({table: encoded_rows(sources, table) for table in ENCODED_TABLES})
+    return Output(spark, output_dir).save_table("vocabulary", listed)
 
 
 def encode_new_applications(

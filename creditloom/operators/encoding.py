@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creditloom.functions.quoting import quote, text_literal
+from creditloom.operators.cleaning import stack
+from creditloom.operators.ordering import running_totals
 from creditloom.runtime import small_frame
 
-# Every value becomes a feature column, so a larger vocabulary means that an id or free text
-# was mistaken for a category. Learning fails beyond this size; it never drops values.
+# Where values become feature columns, more of them mean that an id or free text was mistaken
+# for a category. Learning then fails; it never drops values.
 MAX_VOCABULARY_SIZE = 20_000
 
 VOCABULARY_SCHEMA = (
@@ -29,12 +32,18 @@ class Categories:
     values: tuple[str, ...] = ()
     one_hot: bool = False
     counts: tuple[int, ...] = field(default=(), compare=False)
+    n_null: int = field(default=0, compare=False)
 
     @classmethod
     def from_counts(cls, counts: Mapping[str | None, int]) -> Categories:
         """Choose indicators for more than two distinct values, null counting as one."""
         values = tuple(sorted(value for value in counts if value is not None))
-        return cls(values, len(counts) > 2, tuple(counts[value] for value in values))
+        by_value = tuple(counts[value] for value in values)
+        return cls(values, len(counts) > 2, by_value, counts.get(None, 0))
+
+    def to_counts(self) -> Counter[str | None]:
+        """Undo ``from_counts``."""
+        return Counter(dict(zip(self.values, self.counts))) + Counter({None: self.n_null})
 
 
 @dataclass(frozen=True)
@@ -56,16 +65,18 @@ class Vocabulary:
     columns: Mapping[str, Categories]
 
     @classmethod
-    def learn(cls, frame: DataFrame, exclude: Collection[str] = ()) -> Vocabulary:
-        """Count the values of all text columns in one pass."""
+    def learn(
+        cls, frame: DataFrame, exclude: Collection[str] = (), max_size: int = MAX_VOCABULARY_SIZE
+    ) -> Vocabulary:
+        """Count the values of all text columns in one pass; fail beyond ``max_size`` values."""
         names = text_columns(frame, exclude)
         if not names:
             return cls({})
         counted = text_cells(frame, names).groupBy("column_name", "value").count()
-        rows = counted.limit(MAX_VOCABULARY_SIZE + 1).collect()
-        if len(rows) > MAX_VOCABULARY_SIZE:
+        rows = counted.limit(max_size + 1).collect()
+        if len(rows) > max_size:
             raise ValueError(
-                f"the text columns {names} hold over {MAX_VOCABULARY_SIZE} distinct values; "
+                f"the text columns {names} hold over {max_size} distinct values; "
                 "exclude ids and free text from encoding"
             )
         counts: dict[str, dict[str | None, int]] = {name: {} for name in names}
@@ -91,6 +102,22 @@ class Vocabulary:
             }
         )
 
+    @classmethod
+    def from_json(cls, content: Mapping[str, list]) -> Vocabulary:
+        """Undo ``to_json``."""
+        return cls({name: Categories.from_counts(dict(pairs)) for name, pairs in content.items()})
+
+    def to_json(self) -> dict[str, list]:
+        """Each column's values, null included, with their counts."""
+        return {name: list(known.to_counts().items()) for name, known in self.columns.items()}
+
+    def merged(self, other: Vocabulary) -> Vocabulary:
+        """The vocabulary of the rows of both together."""
+        counts: defaultdict[str, Counter] = defaultdict(Counter)
+        for name, known in (*self.columns.items(), *other.columns.items()):
+            counts[name] += known.to_counts()
+        return Vocabulary({name: Categories.from_counts(both) for name, both in counts.items()})
+
     def encode(self, frame: DataFrame, exclude: Collection[str] = ()) -> Encoding:
         """Express each numeric and text column of a frame as features; other types are skipped.
 
@@ -140,6 +167,26 @@ def text_cells(frame: DataFrame, columns: list[str], keep: Collection[str] = ())
     return frame.unpivot(list(keep), [quote(name) for name in columns], "column_name", "value")
 
 
+def list_categories(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``vocabulary_table`` of some tables, of any size: it never leaves the executors."""
+    cells = {
+        name: text_cells(frame, columns)
+        for name, frame in tables.items()
+        if (columns := text_columns(frame))
+    }
+    column = ["table_name", "column_name"]
+    counted = stack(cells, "table_name").groupBy(*column, "value").agg(F.expr("count(1) AS n_rows"))
+    ranked = running_totals(
+        counted.withColumn("n", F.lit(1)), column, [F.asc_nulls_last("value")], ["n"]
+    )
+    return ranked.where("value IS NOT NULL").selectExpr(
+        *counted.columns,
+        "int(n_so_far - 1) AS code",
+        "IF(n_total > 2, 'one_hot', 'label') AS encoding",
+        "IF(n_total > 2, concat(column_name, '_', value), column_name) AS feature",
+    )
+
+
 def vocabulary_table(spark: SparkSession, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
     """Lay vocabularies out as one row per table, column and value, ready to be saved."""
     rows = [

@@ -27,26 +27,23 @@ ENCODED_TABLES = (
 )
 
 
-class Vocabularies(dict[str, Vocabulary]):
-    """The vocabulary of each of ``ENCODED_TABLES``, learned when it is first needed.
+def encoded_rows(sources: Sources, table: str) -> DataFrame:
+    """The rows whose categories count: applications after cleaning, other tables as they are."""
+    cleaners = {"application": applications.clean, "previous_application": previous.clean}
+    return (cleaners[table](sources) if table in cleaners else sources[table]).drop(DATASET)
+
 
-    Current and earlier applications are learned after cleaning, the other tables as they are.
-    """
+class Vocabularies(dict[str, Vocabulary]):
+    """The vocabulary of each of ``ENCODED_TABLES``, learned when it is first needed."""
 
     def __init__(self, sources: Sources) -> None:
         super().__init__()
         self._sources = sources
 
     def __missing__(self, table: str) -> Vocabulary:
-        cleaners = {"application": applications.clean, "previous_application": previous.clean}
-        rows = cleaners[table](self._sources) if table in cleaners else self._sources[table]
-        self[table] = Vocabulary.learn(rows, exclude=[DATASET])
+        self[table] = Vocabulary.learn(encoded_rows(self._sources, table))
         return self[table]
 
-    def learn_all(self) -> dict[str, Vocabulary]:
-        """Learn all vocabularies side by side."""
-        return in_parallel(self._sources.spark, self.__getitem__, ENCODED_TABLES)
-
 
 def build_block(
     block: str, sources: Sources, vocabularies: Mapping[str, Vocabulary] | None = None
@@ -101,7 +98,7 @@ class Matrix:
 
     @classmethod
     def build(cls, sources: Sources) -> Matrix:
-        """Compute the six blocks side by side. Only their join is left to run."""
+        """Compute the six blocks side by side. Their join runs whenever ``table`` is read."""
         vocabularies = Vocabularies(sources)
         blocks = in_parallel(
             sources.spark,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +10,11 @@ from creditloom.functions.names import safe_names
 from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.feature_table import VECTOR, FeatureTable
 from creditloom.operators.keys import Lookup
-from creditloom.plans.matrix import Matrix, Vocabularies, build_block, join_blocks
+from creditloom.plans.matrix import Matrix, build_block, join_blocks
 from creditloom.runtime import in_parallel, union_all
 from creditloom.sources.keyed_table import Delivery, KeyedTable
 from creditloom.sources.output import Output, wide_options
-from creditloom.sources.schemas import APPLICANT, CREDIT
+from creditloom.sources.schemas import APPLICANT, CREDIT, DATASET
 from creditloom.sources.tables import Sources
 
 # The tables that grow every month, and the block that each of them feeds.
@@ -31,7 +30,8 @@ class StoredMatrix:
     """The wide matrix as a keyed table, with its columns and vocabularies in each commit.
 
     Medians cannot be merged, so a block is recomputed from the whole history of the applicants
-    that a delivery names. Everyone else's rows are neither recomputed nor rewritten.
+    that a delivery names. Everyone else's rows are neither recomputed nor rewritten, unless the
+    delivery adds a category to the stored vocabulary, which changes the block for all who have it.
     """
 
     def __init__(self, output: Output) -> None:
@@ -54,11 +54,16 @@ class StoredMatrix:
         """Merge in ``new_rows`` of some ``MONTHLY_TABLES``, which ``sources`` must already hold."""
         if self._table.has_applied(delivery) or not new_rows:
             return
-        vocabularies = Vocabularies(sources)
+        saved = self._table.properties["vocabularies"]
+        stored = {table: Vocabulary.from_json(content) for table, content in saved.items()}
+        vocabularies = stored | {
+            table: stored[table].merged(Vocabulary.learn(new_rows[table], exclude=[DATASET]))
+            for table in new_rows.keys() & stored.keys()
+        }
 
         def recompute(table: str) -> tuple[Lookup, FeatureTable]:
             changed = new_rows[table]
-            if self._encoding_changed(table, vocabularies):
+            if vocabularies.get(table) != stored.get(table):
                 changed = sources["bureau" if table == "bureau_balance" else table]
             applicants, histories = _histories_behind(changed, table, sources)
             block = build_block(MONTHLY_TABLES[table], sources.replacing(histories), vocabularies)
@@ -84,11 +89,6 @@ class StoredMatrix:
             for block, names in self._table.properties["blocks"].items()
         }
 
-    def _encoding_changed(self, table: str, vocabularies: Vocabularies) -> bool:
-        """A new category changes the block's features for every applicant that has the block."""
-        stored = self._table.properties["vocabularies"]
-        return table in stored and stored[table] != _as_json(vocabularies[table])
-
     def _upsert(
         self,
         blocks: Mapping[str, FeatureTable],
@@ -96,12 +96,10 @@ class StoredMatrix:
         delivery: Delivery | None = None,
     ) -> None:
         matrix = join_blocks(blocks)
-        earlier = self._table.properties
-        learned = {table: _as_json(vocabulary) for table, vocabulary in vocabularies.items()}
         properties = {
-            "columns": safe_names(matrix.names, assigned=earlier.get("columns")),
+            "columns": safe_names(matrix.names, assigned=self._table.properties.get("columns")),
             "blocks": {name: block.names for name, block in blocks.items()},
-            "vocabularies": earlier.get("vocabularies", {}) | learned,
+            "vocabularies": {table: known.to_json() for table, known in vocabularies.items()},
         }
         self._table.upsert(matrix.wide(properties["columns"]), delivery, properties)
 
@@ -128,7 +126,3 @@ def _overlay(stored: FeatureTable, applicants: Lookup, fresh: FeatureTable) -> F
     if stored.names != fresh.names:
         return fresh
     return fresh.with_frame(union_all(fresh.frame, applicants.remove(stored.frame)))
-
-
-def _as_json(vocabulary: Vocabulary) -> dict[str, Any]:
-    return {name: [known.one_hot, *known.values] for name, known in vocabulary.columns.items()}

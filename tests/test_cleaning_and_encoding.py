@@ -72,10 +72,21 @@ def test_a_saved_vocabulary_gives_unseen_values_no_new_feature(spark, output, kn
     assert encoded(texts(spark, "new"), Vocabulary.from_table(saved, "t")) == {0: expected}
 
 
-def test_a_key_like_text_column_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_VOCABULARY_SIZE", 5)
+def test_a_key_like_text_column_is_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="distinct values"):
-        Vocabulary.learn(texts(spark, *"abcdef"))
+        Vocabulary.learn(texts(spark, *"abcdef"), max_size=5)
+
+
+def test_a_list_of_categories_has_no_size_limit(spark, many_tasks):
+    frame = spark.range(25_000).selectExpr("lpad(id, 5, '0') AS branch")
+    listed = encoding.list_categories({"t": frame}).toPandas()
+    assert sorted(zip(listed.value, listed.code)) == [(f"{n:05}", n) for n in range(25_000)]
+
+
+def test_merged_vocabularies_equal_that_of_all_rows(spark):
+    old, new = (Vocabulary.learn(texts(spark, *values)) for values in (["a", None], ["b", "a"]))
+    merged = Vocabulary.from_json(old.to_json()).merged(new)
+    assert merged == Vocabulary.learn(texts(spark, "a", None, "b")) != new
 
 
 def test_attach_gives_nulls_without_a_match_and_never_broadcasts_vectors(spark):
