@@ -1,6 +1,7 @@
 """Folding a delivery of new rows into stored features.
 
-A delivery has a name, and a name that has been applied is never applied again.
+A delivery has an id, and the stored table remembers a fingerprint of its rows. The same id with
+the same rows changes nothing, wherever they are read from. With other rows it is refused.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def add_payments(output: Output, payments: DataFrame, delivery: str) -> DataFram
     payments in this delivery, 'inserted' for one without any others, and else 'updated'.
     """
     stored = StoredRollup(output, "installment_features", installments.PAYMENT_BEHAVIOUR)
-    stored.add(payments, Delivery(delivery))
+    stored.add(payments, Delivery.of_rows(delivery, {"payments": payments}))
     delivered = payments.groupBy(APPLICANT).agg(F.expr("count(1) AS n_delivered"))
     change_kind = """CASE WHEN n_delivered IS NULL THEN 'untouched'
                           WHEN n_delivered = n_payments THEN 'inserted'
@@ -40,34 +41,40 @@ def add_month(
 ) -> DataFrame:
     """Update the stored matrix for rows that the sources have gained, and return its values."""
     stored = StoredMatrix(output)
-    stored.refresh(sources, new_rows, Delivery(delivery))
+    stored.refresh(sources, new_rows, Delivery.of_rows(delivery, new_rows))
     return stored.read().long()
 
 
 def refresh_installment_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_id: str = ""
 ) -> DataFrame:
-    """Fold the payments of a delivery folder, which names the delivery, into stored features."""
+    """Fold the payments of a delivery folder into stored features, once per ``delivery_id``."""
     payments = Sources.in_folder(spark, data_dir)["installments_payments"]
-    return add_payments(Output(spark, output_dir), payments, delivery=data_dir.rstrip("/"))
+    return add_payments(Output(spark, output_dir), payments, delivery_id)
 
 
 def refresh_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_dir: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str = "",
+    delivery_id: str = "",
 ) -> DataFrame:
-    """Store the matrix of a data folder or, given a delivery folder, bring it up to date.
+    """Store the matrix of a data folder or, given a delivery and its id, bring it up to date.
 
     The delivery folder holds new rows of the monthly tables. They must have been added to the
     data folder as well.
     """
     output, sources = Output(spark, output_dir), Sources.in_folder(spark, data_dir)
     StoredMatrix(output).create(sources)
+    if not delivery_dir:
+        return StoredMatrix(output).read().long()
     delivered = Sources.in_folder(spark, delivery_dir)
     new_rows = {
         table: delivered[table]
         for table in MONTHLY_TABLES
-        if delivery_dir and output.storage.exists(table_path(delivery_dir, table))
+        if output.storage.exists(table_path(delivery_dir, table))
     }
-    if delivery_dir and not new_rows:
+    if not new_rows:
         raise FileNotFoundError(f"{delivery_dir} holds none of the tables {list(MONTHLY_TABLES)}")
-    return add_month(output, sources, new_rows, delivery=delivery_dir.rstrip("/"))
+    return add_month(output, sources, new_rows, delivery_id)

@@ -15,6 +15,7 @@ from creditloom.operators.keys import Lookup
 from creditloom.operators.partials import MergeableRollup, Partial
 from creditloom.operators.rollup import Aggregates, SixStats, summarize
 from creditloom.runtime import materialize
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import APPLICANT, CREDIT
 
 PREFIX = "bur_"
@@ -84,15 +85,14 @@ def features(
     return summarize(_with_summaries(kept, summaries), [APPLICANT], spec)
 
 
-def with_owners(reports: DataFrame, credits: DataFrame) -> DataFrame:
+def with_owners(reports: DataFrame, owners: KeyedTable) -> DataFrame:
     """Count reports per credit and status as ``n_reports``, and add the credit's applicant.
 
     Counting comes first, so that the join sees a few rows per credit however many reports it
-    has, and only the reported credits are shuffled. An unknown credit has a null applicant.
+    has, and only the reported credits are looked up. An unknown credit has a null applicant.
     """
     counted = materialize(reports.groupBy(CREDIT, "status").agg(F.expr("count(1) AS n_reports")))
-    owners = Lookup.of_keys(counted, [CREDIT]).keep(credits.select(CREDIT, APPLICANT))
-    return counted.join(owners, CREDIT, "left")
+    return counted.join(owners.rows_of(Lookup.of_keys(counted, [CREDIT])), CREDIT, "left")
 
 
 def _status_shares(counts: DataFrame) -> DataFrame:

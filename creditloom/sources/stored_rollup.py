@@ -13,8 +13,8 @@ from creditloom.sources.output import Output
 class StoredRollup:
     """Partial aggregates per child and finished rows per parent, as two keyed tables.
 
-    A delivery rewrites only the children and parents that it names, and old raw rows are never
-    read again. No row is too late, because nothing is ever evicted.
+    A delivery reads only its parents' buckets and rewrites only the rows that it names. Old raw
+    rows are never read again. No row is too late, because nothing is ever evicted.
     """
 
     def __init__(self, output: Output, name: str, rollup: MergeableRollup) -> None:
@@ -32,7 +32,8 @@ class StoredRollup:
         if self._parents.has_applied(delivery):
             return
         self._children.merge(self._rollup.reduce(rows), self._rollup.merge, delivery)
-        affected = self._children.read()
         if self._parents.exists:
-            affected = Lookup.of_keys(rows, [self._rollup.parent]).keep(affected)
+            affected = self._children.rows_of(Lookup.of_keys(rows, [self._rollup.parent]))
+        else:
+            affected = self._children.read()
         self._parents.upsert(self._rollup.finish(affected), delivery)

@@ -3,9 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditloom import runtime
+from creditloom.operators.keys import Lookup
 from creditloom.plans.installments import PAYMENT_BEHAVIOUR
 from creditloom.sources import keyed_table
 from creditloom.sources.keyed_table import Delivery, KeyedTable
@@ -53,6 +55,42 @@ def test_compaction_keeps_the_newest_row_of_every_key(spark, open_table, monkeyp
     assert len(segments) <= 2
 
 
+def test_a_few_keys_are_read_from_their_buckets_alone(spark, open_table, monkeypatch):
+    def add(rows):
+        return rows.groupBy("id").sum("v").toDF("id", "v")
+
+    monkeypatch.setattr(keyed_table, "CELLS_PER_BUCKET", 125)
+    open_table().upsert(values(spark, 0, 1000, "1L"))
+    open_table().merge(values(spark, 0, 250, "1L"), add)
+    open_table().merge(values(spark, 7, 8, "1L"), add)
+    assert rows(open_table().read()) == [(n, 1 + (n < 250) + (n == 7)) for n in range(1000)]
+
+    def folders(frame):
+        return {Path(file).parent for file in frame.inputFiles()}
+
+    one = open_table().rows_of(Lookup.of_keys(spark.range(7, 8), ["id"]))
+    assert rows(one) == [(7, 3)]
+    assert (len(folders(one)), len(folders(open_table().read()))) == (3, 16 + 4 + 1)
+    assert rows(open_table().rows_of(Lookup.of_keys(spark.range(0), ["id"]))) == []
+
+
+def test_a_batch_of_one_applicant_opens_no_other_bucket(spark, small_dir, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CELLS_PER_BUCKET", 400)
+    payments = Sources.in_folder(spark, small_dir)["installments_payments"]
+    stored = StoredRollup(output, "features", PAYMENT_BEHAVIOUR)
+    stored.add(payments, Delivery("stream", 0))
+    applicant = payments.first().sk_id_curr
+    files = list(Path(output.path("features_partials")).rglob("*.parquet"))
+    others = [f for f in files if applicant not in pq.read_table(f)["sk_id_curr"].to_pylist()]
+    assert len(others) == len(files) - 1 > 1
+    for file in others:
+        # Corrupted for the test, so that reading the file would fail.
+        file.write_bytes(b"not Parquet")
+    stored.add(payments.where(f"sk_id_curr = {applicant}"), Delivery("stream", 1))
+    expected = PAYMENT_BEHAVIOUR.over(payments.union(payments.where(f"sk_id_curr = {applicant}")))
+    assert_same_table(stored.read(), expected)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, open_table):
     first, second = open_table(), open_table()
     first.upsert(values(spark, 0, 1, 1))
