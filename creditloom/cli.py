@@ -82,6 +82,7 @@ JOBS = (
     screening.approx_correlated_pairs,
     screening.correlated_feature_groups,
     selection.build_and_select_features,
+    selection.debug_main_run,
     selection.select_from_saved_stages,
     selection.prune_correlated_features,
     selection.feature_importance,
@@ -92,8 +93,13 @@ JOBS = (
     training.early_stopping_curve,
     training.history_block_value,
     training.cross_validate_scores,
+    training.fold_learning_curves,
+    training.tune_model_settings,
     scoring.blend_scores_to_csv,
     scoring.score_test_submission,
+    scoring.score_saved_matrix,
+    scoring.train_from_saved_matrix,
+    scoring.explain_applicant_scores,
     scoring.submit_from_source_files,
     scoring.score_new_applications,
     evaluation.score_auc,
@@ -114,6 +120,8 @@ _OPTIONS = {
     "output_dir": {"required": True, "help": "folder for the job's tables, files and reports"},
     "model_dir": {"help": "folder of a saved scorer; without it a model is fitted first"},
     "delivery_dir": {"help": "folder with the rows that the data folder has gained"},
+    "delivery_id": {"help": "name under which the delivery counts once, such as its month"},
+    "candidates": {"type": json.loads, "help": "JSON list of changes to the settings"},
     "interval": {"help": "keep running and poll this often, such as '1 minute'"},
     "n_folds": {"type": int, "help": "number of cross-validation folds"},
     "top": {"type": int, "help": "length of the list"},

@@ -19,8 +19,11 @@ from creditloom.plans.matrix import (
 )
 from creditloom.runtime import in_parallel, small_frame
 from creditloom.sources.output import Output
+from creditloom.sources.saved_matrix import read_matrix
+from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.stages import Stages
-from creditloom.sources.tables import Sources, input_stamps
+from creditloom.sources.storage import Storage
+from creditloom.sources.tables import Sources, input_stamps, table_path
 
 MATRIX = "matrix"
 DEBUG_ROWS = 30_000
@@ -45,10 +48,34 @@ def debug_build_shapes(
 def _build(
     spark: SparkSession, data_dir: str, output_dir: str | None, debug: bool
 ) -> tuple[FeatureTable, DataFrame]:
-    sources, output = Sources.in_folder(spark, data_dir), Output(spark, output_dir)
-    matrix = Matrix.build(sources.first_rows(DEBUG_ROWS) if debug else sources)
+    """The blocks are joined once, into the saved table, which is then counted and returned."""
+    output, matrix = Output(spark, output_dir), build_matrix(spark, data_dir, debug)
     output.save_features(MATRIX, matrix.table)
-    return matrix.table, _report_shapes(output, {**matrix.blocks, MATRIX: matrix.table})
+    saved = output.load_features(MATRIX)
+    return saved, _report_shapes(output, {**matrix.blocks, MATRIX: saved})
+
+
+def build_matrix(spark: SparkSession, data_dir: str, debug: bool = False) -> Matrix:
+    """The matrix of a data folder or, for a debug run, of the first rows of its tables."""
+    sources = Sources.in_folder(spark, data_dir)
+    return Matrix.build(sources.first_rows(DEBUG_ROWS) if debug else sources)
+
+
+def open_matrix(
+    spark: SparkSession, input_dir: str, debug: bool = False, report_to: Output | None = None
+) -> FeatureTable:
+    """Build the matrix if the folder holds the source tables, and else read it as a saved one.
+
+    A debug run, which needs source tables, reports the shape of each block.
+    """
+    if not any(Storage(spark).exists(table_path(input_dir, table)) for table in SOURCE_TABLES):
+        if debug:
+            raise ValueError(f"a debug run cuts the source tables, but {input_dir} holds none")
+        return read_matrix(spark, input_dir)
+    matrix = build_matrix(spark, input_dir, debug)
+    if debug and report_to:
+        _report_shapes(report_to, matrix.blocks)
+    return matrix.table
 
 
 def build_in_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Looking at every feature of the matrix, and every pair of them, before training."""
+"""Looking at every feature of the matrix, and every pair of them, before training.
+
+Except for the health profile, which names each feature's block, the jobs take either a folder of
+source tables or a saved matrix.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.jobs.matrix import open_matrix
 from creditloom.operators import correlation, screening
-from creditloom.operators.feature_table import FeatureTable
 from creditloom.plans.applications import IS_TRAIN
 from creditloom.plans.matrix import Matrix, block_catalog
 from creditloom.runtime import materialize
@@ -15,10 +19,6 @@ from creditloom.sources.tables import Sources
 _CLASS_COUNTS = ("n_positive AS n_default", "n_negative AS n_repaid")
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return Matrix.build(Sources.in_folder(spark, data_dir)).table
-
-
 def feature_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature: missing and infinite values, range, mean and spread."""
     matrix = Matrix.build(Sources.in_folder(spark, data_dir))
@@ -30,14 +30,14 @@ def feature_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each feature's linear relation to default."""
-    related = screening.label_correlation(_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
+    related = screening.label_correlation(open_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
     means = ["mean_positive AS mean_default", "mean_negative AS mean_repaid"]
     return related.selectExpr("feature", "n", "correlation", *means)
 
 
 def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every feature between train and test applicants, to foresee drift in scoring."""
-    return screening.shift(_matrix(spark, data_dir), in_baseline=IS_TRAIN).selectExpr(
+    return screening.shift(open_matrix(spark, data_dir), in_baseline=IS_TRAIN).selectExpr(
         "feature",
         "baseline_missing_share AS train_missing_share",
         "other_missing_share AS test_missing_share",
@@ -49,42 +49,42 @@ def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every feature by the exact AUC that it reaches alone."""
-    areas = screening.exact_auc(_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
+    areas = screening.exact_auc(open_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
     return areas.selectExpr("feature", *_CLASS_COUNTS, "auc")
 
 
 def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every feature by an AUC within 0.01, without ranking all its values."""
-    areas = screening.approx_auc(_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
+    areas = screening.approx_auc(open_matrix(spark, data_dir).where(IS_TRAIN), TARGET)
     return areas.selectExpr("feature", *_CLASS_COUNTS, "auc AS approx_auc")
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the box-plot quartiles of every feature for each label."""
-    boxes = screening.approx_quartiles(_matrix(spark, data_dir).where(IS_TRAIN), by=TARGET)
+    boxes = screening.approx_quartiles(open_matrix(spark, data_dir).where(IS_TRAIN), by=TARGET)
     return boxes.select("feature", TARGET, "n", "min_value", "q1", "median", "q3", "max_value")
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the absolute correlation of every feature pair, over the applicants that have both."""
-    pairs = correlation.correlation_matrix(_matrix(spark, data_dir))
+    pairs = correlation.correlation_matrix(open_matrix(spark, data_dir))
     return pairs.select("feature_a", "feature_b", "n", "abs_corr")
 
 
 def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feature pairs whose absolute correlation is above 0.9."""
-    return correlation.correlated_pairs(_matrix(spark, data_dir))
+    return correlation.correlated_pairs(open_matrix(spark, data_dir))
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist the pairs likely to correlate above 0.9, from a weighted sample of applicants."""
-    likely = correlation.likely_correlated_pairs(_matrix(spark, data_dir).materialize(), APPLICANT)
+    likely = correlation.likely_correlated_pairs(open_matrix(spark, data_dir), APPLICANT)
     return likely.withColumnsRenamed({"n": "approx_n", "abs_corr": "approx_abs_corr"})
 
 
 def correlated_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group features that chains of high correlation connect, and count what pruning keeps."""
-    matrix = _matrix(spark, data_dir)
+    matrix = open_matrix(spark, data_dir)
     pairs = materialize(correlation.correlated_pairs(matrix))
     members = correlation.group_leaders(matrix, pairs)
     return members.join(correlation.redundancy(matrix, pairs), "feature").selectExpr(

@@ -20,6 +20,11 @@ HOLDOUT_SETTINGS = Settings(max_rounds=10_000, patience=100)
 VALIDATION_FOLDS, VALIDATION_SETTINGS = 10, Settings(max_rounds=5_000, patience=200)
 SUBMISSION_FOLDS, SUBMISSION_SETTINGS = 5, Settings(max_rounds=10_000, patience=150)
 
+# The settings that a search tries by default.
+CANDIDATES = tuple(
+    {"learning_rate": rate, "max_leaves": leaves} for rate in (0.1, 0.05) for leaves in (7, 15, 31)
+)
+
 
 def is_valid(seed: int = HOLDOUT_SEEDS[0]) -> str:
     """SQL that is true for the quarter of the applicants that a holdout model validates on."""
@@ -52,19 +57,29 @@ def fit_feature_sets(
     return dict(zip(feature_sets, train(matrix.where(IS_TRAIN), TARGET, fits, settings)))
 
 
-def fit_folds(matrix: FeatureTable, n_folds: int, settings: Settings) -> list[Fitted]:
+def fit_candidates(
+    matrix: FeatureTable, candidates: Sequence[Mapping[str, float]], settings: Settings
+) -> list[Fitted]:
+    """The default model once per set of changes to the settings, all on the same split."""
+    fits = [Fit(is_valid(), changes=changes) for changes in candidates]
+    return train(matrix.where(IS_TRAIN), TARGET, fits, settings)
+
+
+def fit_folds(
+    matrix: FeatureTable, n_folds: int, settings: Settings, with_train_auc: bool = False
+) -> list[Fitted]:
     """One model per fold, fitted on the other folds and stopped on its own.
 
     The fold that a model is scored on also picks its best round, so its AUC is a little
     optimistic.
     """
     fits = [Fit(f"{fold(n_folds)} = {number}") for number in range(1, n_folds + 1)]
-    return train(matrix.where(IS_TRAIN), TARGET, fits, settings)
+    return train(matrix.where(IS_TRAIN), TARGET, fits, settings, with_train_auc)
 
 
 def out_of_fold_scores(matrix: FeatureTable, folds: Sequence[Fitted]) -> DataFrame:
     """Each train applicant's ``fold``, and its ``score`` by the model that left that fold out."""
-    scored, names = _fold_scores(matrix.where(IS_TRAIN), folds)
+    scored, names = numbered_scores(matrix.where(IS_TRAIN), folds)
     number = fold(len(folds))
     own = f"element_at(array({', '.join(names)}), {number}) AS score"
     return scored.selectExpr(APPLICANT, TARGET, f"{number} AS fold", own)
@@ -72,12 +87,13 @@ def out_of_fold_scores(matrix: FeatureTable, folds: Sequence[Fitted]) -> DataFra
 
 def averaged_scores(matrix: FeatureTable, folds: Sequence[Fitted]) -> DataFrame:
     """Each test applicant's ``score_<fold>`` by every model, and their mean as ``target``."""
-    scored, names = _fold_scores(matrix.where(IS_TEST), folds)
+    scored, names = numbered_scores(matrix.where(IS_TEST), folds)
     return scored.selectExpr(APPLICANT, *names, f"({' + '.join(names)}) / {len(names)} AS {TARGET}")
 
 
-def _fold_scores(rows: FeatureTable, folds: Sequence[Fitted]) -> tuple[DataFrame, list[str]]:
-    named = {f"score_{number}": fitted.model for number, fitted in enumerate(folds, 1)}
+def numbered_scores(rows: FeatureTable, fits: Sequence[Fitted]) -> tuple[DataFrame, list[str]]:
+    """The rows' ids with ``score_1``, ``score_2`` and so on, and the names of those columns."""
+    named = {f"score_{number}": fitted.model for number, fitted in enumerate(fits, 1)}
     return with_scores(rows, named), list(named)
 
 

@@ -2,14 +2,25 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from creditloom.jobs import features, ingest, matrix, refresh, sql
-from creditloom.plans import installments
-from creditloom.plans.matrix import BLOCKS
+from creditloom.jobs import features, ingest, matrix, refresh, screening, sql
+from creditloom.operators import ordering, rollup
+from creditloom.operators.encoding import Vocabulary
+from creditloom.plans import installments, previous
+from creditloom.plans.matrix import BLOCKS, Matrix
 from creditloom.plans.stored_matrix import StoredMatrix
+from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.tables import Sources
-from tests.support import assert_same_table, deliver, rows, run_sql, stop_before_commit
+from tests.support import (
+    assert_same_table,
+    deliver,
+    executed_plans,
+    rows,
+    run_sql,
+    stop_before_commit,
+)
 
 
 def test_a_stopped_build_redoes_only_what_was_unfinished(spark, odd_dir, output):
@@ -33,14 +44,50 @@ def test_the_debug_cut_takes_the_first_rows_by_all_columns(spark, odd_dir):
     assert_same_table(cut, run_sql(expected, odd_dir))
 
 
+def test_many_first_rows_are_merged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_CANDIDATES_PER_TASK", 90)
+    numbers = spark.range(2000, numPartitions=20).selectExpr("id * 37 % 1000 AS n")
+    first = ordering.many_first_by(numbers, [numbers.n], 30)
+    assert rows(first) == [(n // 2,) for n in range(30)]
+
+
 def test_the_debug_matrix_has_the_applicants_rows_and_all_blocks_features(
-    spark, small_dir, monkeypatch
+    spark, small_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(matrix, "DEBUG_ROWS", 10)
     shapes = {row.stage: row for row in matrix.debug_build_shapes(spark, small_dir).collect()}
     assert 10 < shapes["matrix"].n_rows == shapes["application"].n_rows <= 20
     assert shapes["matrix"].n_features == sum(shapes[block].n_features for block in BLOCKS)
 
+    for table in SOURCE_TABLES:
+        cut = sql.expand(f"SELECT * FROM ${{{table}}} ORDER BY ALL NULLS LAST LIMIT 10")
+        pq.write_table(run_sql(cut, small_dir), tmp_path / f"{table}.parquet")
+    shutil.copy(f"{small_dir}/previous_outliers.parquet", tmp_path)
+    for stage in run_sql(sql.statement("stage_contents"), str(tmp_path)).to_pylist():
+        assert shapes.pop(stage["stage"])[1:] == (stage["n_rows"], stage["n_features"])
+    assert not shapes
+
+
+def test_the_blocks_are_joined_once_and_in_all_tasks(spark, small_dir, monkeypatch):
+    built = Matrix.build(Sources.in_folder(spark, small_dir))
+    monkeypatch.setattr(Matrix, "build", lambda sources: built)
+    for job in (matrix.feature_matrix, screening.correlated_feature_pairs):
+        with executed_plans(spark) as plans:
+            job(spark, small_dir).count()
+        (joining,) = (plan for plan in plans if "SortMergeJoin" in plan)
+        assert "Coalesce" not in joining
+
+
+@pytest.mark.parametrize(("max_rows", "n_scans"), [(10**5, 2), (5, 3)], ids=["even", "hot"])
+def test_earlier_applications_are_scanned_once_per_route_and_once_to_count(
+    spark, small_dir, monkeypatch, max_rows, n_scans
+):
+    monkeypatch.setattr(rollup, "MAX_GROUP_ROWS", max_rows)
+    cleaned = previous.clean(Sources.in_folder(spark, small_dir))
+    with executed_plans(spark) as plans:
+        previous.features(cleaned, Vocabulary({})).materialize()
+    assert "".join(plans).count("ReadSchema: struct<sk_id_prev:bigint,sk_id_curr") == n_scans
+
 
 def test_both_saved_application_sets_have_the_same_features(spark, odd_dir, output):
     features.application_features(spark, odd_dir, output.folder)
@@ -103,19 +150,34 @@ def test_delivery_folders_refresh_the_stored_tables(spark, small_dir, tmp_path):
     arrivals = deliver(small_dir, "installments_payments", data, n_files=2)
     next(arrivals)
     refresh.refresh_feature_matrix(spark, str(data), stored_matrix)
-    refresh.refresh_installment_features(spark, str(data), stored_features)
+    refresh.refresh_installment_features(spark, str(data), stored_features, "april")
 
     next(arrivals)
     delivery.mkdir()
     name = "installments_payments.parquet"
     shutil.copy(data / name / "1.parquet", delivery / name)
-    values = refresh.refresh_feature_matrix(spark, str(data), stored_matrix, str(delivery))
-    paying = refresh.refresh_installment_features(spark, str(delivery), stored_features)
+    values = refresh.refresh_feature_matrix(spark, str(data), stored_matrix, str(delivery), "may")
+    paying = refresh.refresh_installment_features(spark, str(delivery), stored_features, "may")
     assert_same_table(values, run_sql(sql.statement("feature_matrix"), small_dir))
     expected = run_sql(sql.statement("installment_features"), small_dir)
     assert_same_table(paying.drop("change_kind"), expected)
 
 
+def test_a_delivery_is_known_by_its_id_and_rows_not_by_its_path(spark, small_dir, tmp_path, output):
+    def fold_in(folder, name):
+        return rows(refresh.refresh_installment_features(spark, folder, output.folder, name))
+
+    arrivals = deliver(small_dir, "installments_payments", tmp_path, n_files=2)
+    next(arrivals)
+    assert fold_in(str(tmp_path), "may") == fold_in(f"file://{tmp_path}/", "may")
+    assert len(output.storage.children(output.path("installment_features/segments"))) == 1
+    next(arrivals)
+    with pytest.raises(ValueError, match="other content"):
+        fold_in(str(tmp_path), "may")
+    with pytest.raises(ValueError, match="needs an id"):
+        fold_in(str(tmp_path), "")
+
+
 def test_payments_are_folded_in_once_and_their_effect_is_named(spark, output):
     def payments(*paid):
         schema = "sk_id_curr long, sk_id_prev long, amt_payment double"
