@@ -21,7 +21,7 @@ from creditloom.runtime import materialize
 STEP_SIZE = 0.6
 
 # Added to each weight's curvature, so that rarely seen features hardly move.
-PRIOR_COUNT = 10.0
+PRIOR_COUNT = 3.0
 
 # A task's gradient has a fixed size, so it should stand for at least this many tokens.
 TOKENS_PER_GRADIENT = 2_500_000
