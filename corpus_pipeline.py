@@ -18,6 +18,9 @@ from creditloom.llm.queries import read_table, surrogate_key
 from creditloom.llm.surrogates import replace_personal_data
 from creditloom.runtime import scratch_folder
 
+# Pieces travel with up to 8 KB of token ids each, so a pool of this size still sorts in memory.
+POOL_PIECES = 20_000
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that are in none or between two."""
@@ -44,7 +47,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    return pack(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack(cut_into_pieces(docs), pool_pieces=POOL_PIECES)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
