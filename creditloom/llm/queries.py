@@ -100,7 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir).select("doc_id", "text"), is_held_out(4)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    scores = score_quality(docs, fit_quality(Lookup(labels, ["doc_id"]).attach(docs)))
+    labelled = Lookup(labels, ["doc_id"]).attach(docs.where(~held_out))
+    scores = score_quality(docs, fit_quality(labelled))
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
     return _with_held_out(scores.withColumn("predicted", predicted), held_out)
 
