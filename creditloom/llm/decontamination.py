@@ -44,7 +44,11 @@ this to we what when where which while who why with you
 
 _NOT_NAMES = "|".join(word.capitalize() for word in SENTENCE_OPENERS + NUMBER_WORDS)
 _NAME_WORD = rf"(?!(?:{_NOT_NAMES})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}{{1,40}}+(?!\p{{L}})"
-_NAMES = rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_WORD}(?: (?=\p{{Lu}}){_NAME_WORD}){{0,2}}"
+_NAME = rf"{_NAME_WORD}(?: (?=\p{{Lu}}){_NAME_WORD}){{0,2}}"
+
+# Five or more capitalised words in a row are title case, and no name.
+_TITLE_CASE = r"\p{Lu}\p{L}*+(?:[ \d]++\p{Lu}\p{L}*+){4,100}"
+_CAPITALISED = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:({_TITLE_CASE})|({_NAME}))"
 _OPEN, _CLOSE = "\x01", "\x02"
 
 # A kana or ideograph, a word, a marked name, a number, or the sign of a unit.
@@ -80,7 +84,7 @@ class LeakRule:
 
 def tokens(text: Column) -> Column:
     """Words, numbers and unit signs in lower case. A name is one token, between two marks."""
-    marked = F.regexp_replace(text, _NAMES, f"{_OPEN}$0{_CLOSE}")
+    marked = F.regexp_replace(text, _CAPITALISED, f"$1{_OPEN}$2{_CLOSE}")
     return F.regexp_extract_all(F.lower(marked), F.lit(_TOKENS), 0)
 
 

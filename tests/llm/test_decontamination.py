@@ -18,6 +18,7 @@ ITEMS = [(1, ITEM), (1, ITEM), (2, "What is 7 times 8?"), (3, None), (4, ""), (5
 CASES = {
     ITEM: "copied",
     ITEM.upper(): "copied",
+    ITEM.title(): "copied",
     ITEM.lower().replace(",", " ;\n"): "copied",
     ITEM.replace("old mill", "big old mill"): "copied",
     ITEM[:120]: "copied",
