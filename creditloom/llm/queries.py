@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import find_leaks
+from creditloom.llm.fingerprints import fingerprint_documents
 from creditloom.llm.jaccard import similarity_classes
 from creditloom.llm.language import fit_languages, identify_languages
 from creditloom.llm.lm_scoring import LanguageModel
@@ -89,6 +90,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piecewise fingerprint of every document."""
+    return fingerprint_documents(read_table(spark, data_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in 2,048-token sequences, with a checksum of its ids."""
     pieces = cut_into_pieces(read_table(spark, data_dir))

@@ -3,11 +3,13 @@
 import re
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from creditloom.llm import queries
+from creditloom.llm.__main__ import main
 from creditloom.llm.packing import assemble_sequences
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from tests.llm.test_tokens import LIBRARY
@@ -58,6 +60,38 @@ def test_no_address_or_number_of_the_corpus_is_left(spark, medium_dir, docs):
         assert not any(one in after for one in mentions) and (mentions or after == before)
 
 
+def test_the_command_line_saves_the_librarys_token_counts(spark, medium_dir, docs, tmp_path):
+    main(["token_counts", medium_dir, str(tmp_path / "counts")])
+    found = pd.read_parquet(tmp_path / "counts").merge(docs)
+    expected = [len(one) for one in LIBRARY.encode_batch(list(found.text), add_special_tokens=False)]
+    assert list(found.n_tokens) == expected and len(found) == len(docs)
+    assert found.over_limit.equals(found.n_tokens > 1024)
+
+
+def test_sequences_are_nearly_as_few_as_the_tokens_allow(spark, medium_dir, docs):
+    pieces = queries.packed_sequences(spark, medium_dir).toPandas()
+    assert pieces.sequence_id.nunique() < 1.005 * pieces.length.sum() / 2048
+    for piece in pieces.merge(docs[:50]).itertuples():
+        ids = [*LIBRARY.encode(piece.text, add_special_tokens=False).ids, 0]
+        own = np.array(ids[piece.start : piece.start + piece.length], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(own)
+
+
+def test_shards_miss_their_target_by_less_than_a_document(spark, medium_dir, docs):
+    found = queries.balanced_shards(spark, medium_dir).toPandas().merge(docs)
+    assert list(found.text_crc32) == [zlib.crc32(text.encode()) for text in found.text]
+    totals = found.groupby("shard")["size"].sum()
+    assert list(totals) == pytest.approx([totals.sum() / 40] * 40, abs=int(found["size"].max()))
+
+
+def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium_dir):
+    found = queries.language_model_scores(spark, medium_dir).toPandas()
+    assert list(found.held_out) == in_fold_two(found.doc_id, 7)
+    assert set(found.train_tokens) == {found.n_tokens[~found.held_out].sum()}
+    totals = found[found.held_out].sum()
+    assert (totals.score - totals.base_score) / totals.n_tokens > 0.2
+
+
 def save_corpus(spark, folder, given_rows, items):
     documents(spark, given_rows, "lang string").write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
