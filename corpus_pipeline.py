@@ -7,6 +7,8 @@ and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from creditloom.llm.language import fit_languages, keep_identified
 from creditloom.llm.packing import cut_into_pieces, pack
 from creditloom.llm.queries import read_table, surrogate_key
 from creditloom.llm.surrogates import replace_personal_data
-from creditloom.runtime import scratch_folder
+from creditloom.runtime import scratch_folder, start_session
 
 # Pieces travel with up to 8 KB of token ids each, so a pool of this size still sorts in memory.
 POOL_PIECES = 20_000
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents and benchmark")
+    parser.add_argument("result_dir", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session("corpus_pipeline"), options.data_dir).write.parquet(options.result_dir)
