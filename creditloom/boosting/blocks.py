@@ -94,9 +94,7 @@ def margin_counts(
 def sum_by_margin(margins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge equal margins, in rising order."""
     distinct, index = np.unique(margins, return_inverse=True)
-    sums = np.zeros(len(distinct), dtype=complex)
-    np.add.at(sums, index, counts)
-    return distinct, sums
+    return distinct, np.bincount(index, counts.real) + 1j * np.bincount(index, counts.imag)
 
 
 def ranked(counts: np.ndarray, wins: np.ndarray | None = None) -> tuple[complex, float]:

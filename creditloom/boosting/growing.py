@@ -123,4 +123,5 @@ class Sapling:
         if missing[place] == 0:
             # Where training has no missing values, those that come later follow the majority.
             missing_right = 2 * weight[best] < total.imag
-        return (gain, (self._features[place], cut, missing_right), lefts[best]) if gain > 0 else None
+        rule = self._features[place], cut, missing_right
+        return (gain, rule, lefts[best]) if gain > 0 else None
