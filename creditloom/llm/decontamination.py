@@ -78,7 +78,7 @@ class LeakRule:
     max_drift: int = 8
     min_share: float = 0.5
     min_tokens: int = 10
-    enough_tokens: int = 20
+    enough_tokens: int = 13
     min_consistency: float = 0.6
 
 

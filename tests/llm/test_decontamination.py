@@ -21,6 +21,7 @@ CASES = {
     ITEM.title(): "copied",
     ITEM.lower().replace(",", " ;\n"): "copied",
     ITEM.replace("old mill", "big old mill"): "copied",
+    ITEM[:62]: "copied",
     ITEM[:120]: "copied",
     f"{ITEM} " * 300: "copied",
     "what is 9 times 8": "copied",
