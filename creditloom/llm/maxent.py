@@ -105,8 +105,9 @@ class MaxEnt:
             for level, tables in enumerate(self.weights):
                 node, chosen = np.divmod(slots[part] // CHOICES ** (LEVELS - 1 - level), CHOICES)
                 cells = (contexts[:, part] ^ node_hashes[node]) & mask
-                odds = tables[0].take(cells[0], axis=1, mode="wrap")
-                for table, cell in zip(tables[1:], cells[1:]):
+                # A new array, since ufunc.at is many times slower on the dtype of an unpickled one.
+                odds = np.zeros((CHOICES, len(node)), np.float32)
+                for table, cell in zip(tables, cells):
                     odds += table.take(cell, axis=1, mode="wrap")
                 np.exp(odds, out=odds)
                 odds *= self._priors[level].take(node, axis=1, mode="wrap")
