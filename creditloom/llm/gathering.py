@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,11 +24,12 @@ def sum_over_tasks(
     add_to: Callable[[np.ndarray, Iterable[pa.RecordBatch]], None],
     shape: tuple[int, ...],
     dtype: type = np.float64,
+    max_tasks: int = sys.maxsize,
 ) -> np.ndarray:
     """Let each task add its rows to an array of zeros, and return the sum of those arrays.
 
     The arrays are summed shard by shard on the executors, so only one copy is collected. There
-    are no more of them than shuffle partitions.
+    are no more of them than ``max_tasks`` or shuffle partitions.
     """
 
     def shard_rows(starts: np.ndarray, cells: pa.Array) -> pa.RecordBatch:
@@ -49,7 +51,7 @@ def sum_over_tasks(
             yield shard_rows(np.array([start]), pa.array([cells.tobytes()]))
 
     total = np.zeros(shape, dtype)
-    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max_tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = frame.coalesce(n_tasks).mapInArrow(task_sum, _SHARDS).repartition("start")
     summed = shards.mapInArrow(shard_sums, _SHARDS).toArrow()
     for start, cells in zip(summed["start"].to_pylist(), summed["cells"]):

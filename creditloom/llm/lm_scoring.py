@@ -56,7 +56,7 @@ class LanguageModel:
         curvature = np.full_like(maxent.weights, PRIOR_COUNT)
         for step in range(n_steps):
             batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)) == step).select("text")
-            observed, expected = _feature_counts(batch.coalesce(n_tasks), classes, maxent)
+            observed, expected = _feature_counts(batch, classes, maxent, n_tasks)
             curvature += (observed + expected) / 2
             change = STEP_SIZE * (observed - expected) / curvature
             maxent = MaxEnt(maxent.masses, maxent.weights + change)
@@ -132,7 +132,7 @@ def _slot_masses(vocabulary: Counts, classes: Classes) -> np.ndarray:
     return masses
 
 
-def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt) -> np.ndarray:
+def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt, n_tasks: int) -> np.ndarray:
     shared = PerWorker(docs.sparkSession, maxent)
 
     def add_to(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
@@ -140,7 +140,7 @@ def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt) -> np.nda
             slots = classes.slots(tokens.hashes(), tokens.sort_keys())
             shared.value.add_counts(counts, slots, tokens.offsets)
 
-    counts = sum_over_tasks(docs, add_to, (2, *maxent.weights.shape), np.float32)
+    counts = sum_over_tasks(docs, add_to, (2, *maxent.weights.shape), np.float32, n_tasks)
     shared.release()
     return counts
 
