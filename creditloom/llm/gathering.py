@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import as_binary
 from creditloom.operators.keys import Lookup
-from creditloom.operators.ordering import first_by
+from creditloom.operators.ordering import many_first_by
 from creditloom.runtime import materialize, small_frame
 
 _SHARD_CELLS = 1 << 14
@@ -43,12 +44,12 @@ def sum_over_tasks(
             yield shard_rows(starts, as_binary(sums.ravel(), np.append(starts, sums.size)))
 
     def shard_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: defaultdict[int, np.ndarray] = defaultdict(np.float64)
         for batch in batches:
             for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-                sums[start] = np.frombuffer(cells.as_buffer(), dtype) + sums.get(start, 0)
+                sums[start] += np.frombuffer(cells.as_buffer(), dtype)
         for start, cells in sums.items():
-            yield shard_rows(np.array([start]), pa.array([cells.tobytes()]))
+            yield shard_rows(np.array([start]), pa.array([cells.astype(dtype).tobytes()]))
 
     total = np.zeros(shape, dtype)
     n_tasks = min(max_tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -92,15 +93,14 @@ def training_sample(
     """
     labelled = labelled.select("text", "label", F.xxhash64("text", "label").alias("draw"))
     size = F.least(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(max_bytes // 100))
-    drawn = labelled.select("label", "draw", size.alias("size")).distinct()
+    drawn = materialize(labelled.select("label", "draw", size.alias("size")).distinct())
     priority = F.shiftrightunsigned("draw", 1).cast("double")
     if balanced:
-        drawn = materialize(drawn)
         drawn = Lookup(drawn.groupBy("label").count(), ["label"]).attach(drawn)
         priority *= F.col("count")
     ranked = drawn.select(priority.alias("priority"), "draw", "size")
-    chosen = []
-    for _, draw, n_bytes in sorted(first_by(ranked, [F.asc("priority")], max_rows).collect()):
+    candidates, chosen = many_first_by(ranked, [F.asc("priority")], max_rows).collect(), []
+    for _, draw, n_bytes in sorted(candidates):
         max_bytes -= n_bytes
         if max_bytes >= 0:
             chosen.append((draw,))

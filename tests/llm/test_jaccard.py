@@ -15,6 +15,7 @@ from creditloom.llm.arrays import HashTable
 from creditloom.llm.components import connected_components
 from creditloom.llm.shingles import Sets, signatures
 from creditloom.llm.skip_join import SkipJoin
+from creditloom.operators import keys
 from tests.llm.corpus import ODD_ROWS, batch, documents, prose, words
 from tests.support import rows
 
@@ -81,7 +82,7 @@ def test_similar_sets_derive_their_answers_without_probing(monkeypatch):
 
 
 @pytest.mark.parametrize(("width", "similarity", "block"), [(3, "0.9", 1500), (5, "0.8", 20)])
-def test_classes_and_links_equal_all_pairs(spark, many_tasks, monkeypatch, width, similarity, block):
+def test_classes_equal_those_of_all_pairs(spark, many_tasks, monkeypatch, width, similarity, block):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block)
     on_threshold = [prose(7, 9 + width), prose(7, 8 + width), prose(7, 7 + width)]
     boilerplate = [f"{prose(8, 60)} {prose(seed, 40)}" for seed in range(20, 50)]
@@ -100,7 +101,9 @@ def test_classes_and_links_equal_all_pairs(spark, many_tasks, monkeypatch, width
     assert sorted(rows(classes), key=str) == sorted(expected, key=str)
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+def test_one_row_of_each_class_stays_also_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keys, "HOTTEST_KEYS", 2)
     docs = documents(spark, [*enumerate(family(1, 9, 300)), *ODD_ROWS])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -63,8 +63,8 @@ def test_no_address_or_number_of_the_corpus_is_left(spark, medium_dir, docs):
 def test_the_command_line_saves_the_librarys_token_counts(spark, medium_dir, docs, tmp_path):
     main(["token_counts", medium_dir, str(tmp_path / "counts")])
     found = pd.read_parquet(tmp_path / "counts").merge(docs)
-    expected = [len(one) for one in LIBRARY.encode_batch(list(found.text), add_special_tokens=False)]
-    assert list(found.n_tokens) == expected and len(found) == len(docs)
+    encoded = LIBRARY.encode_batch(list(found.text), add_special_tokens=False)
+    assert list(found.n_tokens) == list(map(len, encoded)) and len(found) == len(docs)
     assert found.over_limit.equals(found.n_tokens > 1024)
 
 
