@@ -75,7 +75,8 @@ def test_an_unknown_term_leaves_all_but_its_sums_and_sizes_missing(spark, folder
 
 
 def test_the_shift_is_measured_in_training_deviations(spark, folder):
-    (found,) = rows(screening.train_test_feature_shift(spark, folder).where("feature = 'amt_credit'"))
+    shifts = screening.train_test_feature_shift(spark, folder)
+    (found,) = rows(shifts.where("feature = 'amt_credit'"))
     assert found[1:] == pytest.approx((0.25, 0.5, 3, 10, 7 / math.sqrt(14 / 3)))
 
 
