@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Compare each row's ``text`` with its other text columns, null counting as empty.
+
+    The texts give way to ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and
+    the likeness ``near_<name>``. Earlier columns of these names are replaced.
+    """
+    prints = {f"{name}_fingerprint": fingerprint(name) for name in others}
+    scores = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}
+    printed = docs.withColumns({"fingerprint": fingerprint("text"), **prints})
+    return printed.drop("text", *others).withColumns(scores)
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text of any length. Null and empty texts give ``3::``."""
 

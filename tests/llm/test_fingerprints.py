@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditloom.llm.fingerprints import (
+    compare_texts,
     edit_distance,
     fingerprint_documents,
     fingerprints_of,
@@ -60,6 +61,14 @@ def test_the_end_of_a_long_or_repetitive_text_counts():
         assert len(set(fingerprints_of(batch([text + " one end", text + " two end"])))) == 2
 
 
+def test_texts_are_compared_with_other_columns_of_their_row(spark):
+    text, other = prose(1, 300), prose(2, 300)
+    given_rows = [(0, text, f"{text} more"), (1, text, other), (2, None, ""), (3, text, None)]
+    compared = compare_texts(documents(spark, given_rows, "draft string"), ["draft"])
+    scores = [score for _, score in rows(compared.select("doc_id", "near_draft"))]
+    assert 0.9 < scores[0] < 1 and scores[1:] == [0, 1, 0]
+
+
 def test_odd_rows_and_null_fingerprints_are_defined(spark):
     expected = zip((n for n, _ in ODD_ROWS), fingerprints_of(batch(text for _, text in ODD_ROWS)))
     found = rows(fingerprint_documents(documents(spark, ODD_ROWS)))
