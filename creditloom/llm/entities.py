@@ -50,7 +50,7 @@ _PHONE_FORMS = (
 PATTERNS = {
     "email": rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "secret": rf"""[=:]{_AFTER_SECRET_LABEL} ?["']?(?=[\w+/-]{{0,255}}\d)[\w+/-]{{8,256}}+"""
-    rf"(?!{_MAILBOX}*@)|(?<![\w-]){_KEY_PREFIX}[\w-]{{16,256}}",
+    rf"(?!{_MAILBOX}*@)|(?<![\w-]){_KEY_PREFIX}[^\W_][\w-]{{15,255}}",
     "iban": rf"{_START}[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}",
     "card": rf"{_START}(?:{'|'.join(_CARD_FORMS)}){_END}",
     "ssn": rf"{_START}\d{{3}}-\d\d-\d{{4}}{_END}",

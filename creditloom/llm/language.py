@@ -56,8 +56,10 @@ class LanguageIdentifier:
         return [names, scores, ambiguous]
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per row of bit margins: the codeword of least weighted exponential loss, its share
-        of all codewords' closeness, and whether it has a close rival."""
+        """Per row of bit margins: the nearest codeword, its score, and whether it has a rival.
+
+        The distance is the exponential loss of the bits, weighted by ``trust``.
+        """
         set_bits = self.codewords > 0
         losses = np.exp(-margins) @ (self.trust * set_bits).T
         losses += np.exp(margins) @ (self.trust * ~set_bits).T

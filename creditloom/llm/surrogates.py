@@ -61,8 +61,8 @@ def replace_personal_data(
     """All rows, with surrogates in ``text`` and their number in ``count_column``, if named.
 
     It replaces names of persons, e-mail and IP addresses, phone, card, account and social
-    security numbers, and secrets. A surrogate keeps the script, case, punctuation and check
-    digits' validity of its mention, and a name keeps its gender. Across the whole corpus, one
+    security numbers, and secrets. A surrogate keeps the script, case and punctuation of its
+    mention, check digits stay valid, and a name keeps its gender. Across the whole corpus, one
     entity has one surrogate however it is written, and no two entities have the same. Known
     given names swap among themselves; no other surrogate equals an entity of the corpus.
 
