@@ -25,7 +25,10 @@ POOL_PIECES = 20_000
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are in none or between two."""
+    """Learn the languages that ``lang`` names, and drop texts without letters or between two.
+
+    A row needs no ``lang`` to stay, but if no row has one, nothing is learned and nothing stays.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
