@@ -79,8 +79,8 @@ class StoredMatrix:
 
     def _stored_blocks(self, applicants: Lookup) -> dict[str, FeatureTable]:
         """The stored rows of some applicants, taken apart into the blocks they were joined from."""
-        stored = self.read()
-        rows = stored.with_frame(applicants.keep(stored.frame)).materialize()
+        columns = self._table.properties["columns"]
+        rows = FeatureTable.from_wide(self._table.rows_of(applicants), columns).materialize()
         # An id that is in both application tables has two rows, but only one history.
         people = rows.frame.select(APPLICANT, VECTOR).dropDuplicates([APPLICANT])
         histories = rows.with_frame(people)
