@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.llm.arrays import as_binary, offsets_of, owners, ranges
 from creditloom.llm.texts import PerWorker, Texts, map_texts
-from creditloom.llm.tokenizing import ENCODING_SLICE_BYTES, as_column, load_encoder
+from creditloom.llm.tokenizing import as_column, load_encoder
 from creditloom.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -52,7 +52,7 @@ def cut_into_pieces(
         pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"])
         return [pa.ListArray.from_arrays(first_piece, pieces)]
 
-    nested = map_texts(docs.select("doc_id", "text"), cut, _PIECES, ENCODING_SLICE_BYTES)
+    nested = map_texts(docs.select("doc_id", "text"), cut, _PIECES)
     return nested.select("doc_id", F.inline("pieces"))
 
 

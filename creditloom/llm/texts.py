@@ -100,23 +100,21 @@ def slices(column: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*cuts.tolist(), len(column)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
     """The column ``text`` of a task's input, slice by slice."""
     for batch in batches:
-        for rows in slices(batch["text"], n_bytes):
+        for rows in slices(batch["text"]):
             yield Texts.of(batch["text"][rows])
 
 
-def map_texts(
-    frame: DataFrame, compute: Callable[[Texts], Sequence], schema: str, n_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def map_texts(frame: DataFrame, compute: Callable[[Texts], Sequence], schema: str) -> DataFrame:
     """Replace the column ``text`` by the columns that ``compute`` gives, one value per text."""
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], n_bytes):
+            for rows in slices(batch["text"]):
                 columns = {name: batch[name][rows] for name in batch.schema.names}
                 computed = compute(Texts.of(columns.pop("text")))
                 for field, values in zip(fields, computed, strict=True):

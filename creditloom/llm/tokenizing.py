@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +15,18 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from creditloom.llm.arrays import as_binary, offsets_of
+from creditloom.llm.arrays import as_binary, mix, offsets_of, ranges
 from creditloom.llm.texts import Spans, Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# Larger slices than usual, since a pre-token is looked up once per slice.
-ENCODING_SLICE_BYTES = 1 << 21
+# A worker's cache has this many slots of 73 bytes. Longer pre-tokens are encoded each time.
+CACHE_SLOTS = 1 << 19
+_KEY_BYTES, _IDS_PER_SLOT = 24, 12
 
-# A worker keeps two generations of this many pre-tokens, each of at most this many bytes.
-CACHE_ENTRIES = 300_000
-LONGEST_CACHED = 64
+# The library builds large objects for every part, so it gets few parts at a time.
+_PARTS_PER_CALL = 1024
 
 _UNSEEN, _LETTER, _DIGIT, _SYMBOL, _WHITE = range(5)
 
@@ -58,13 +60,61 @@ def as_column(pre_tokens: Spans) -> pa.Array:
     return as_binary(pre_tokens.data, np.append(pre_tokens.starts, len(pre_tokens.data)))
 
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+class IdCache:
+    """The ids of recent short pre-tokens in flat arrays of a fixed size, one slot per hash."""
+
+    def __init__(self) -> None:
+        self._keys = np.zeros((CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._counts = np.zeros(CACHE_SLOTS, np.uint8)
+        self._ids = np.zeros(CACHE_SLOTS * _IDS_PER_SLOT, TOKEN_ID)
+
+    def get(self, parts: pa.Array, encode: Callable[[list[str]], Encoded]) -> pa.Array:
+        """The ids of distinct pre-tokens as binary values; ``encode`` supplies the misses."""
+        keys, short = _padded_keys(Texts.of(parts))
+        hashes = reduce(lambda so_far, word: mix(so_far + word), keys.T, np.uint64(0))
+        slots = (hashes % len(self._keys)).view(np.int64)
+        hit = short & (self._keys[slots] == keys).all(axis=1)
+        counts = self._counts[slots[hit]]
+        ids = self._ids[ranges(slots[hit] * _IDS_PER_SLOT, counts)]
+        found, misses = [as_binary(ids, offsets_of(counts))], np.flatnonzero(~hit)
+        for start in range(0, len(misses), _PARTS_PER_CALL):
+            some = misses[start : start + _PARTS_PER_CALL]
+            ids, offsets = encode(parts.take(some).view(pa.large_string()).to_pylist())
+            found.append(as_binary(ids, offsets))
+            self._put(slots[some], keys[some], short[some], (ids, offsets))
+        place = np.where(hit, hit.cumsum(), hit.sum() + (~hit).cumsum()) - 1
+        return pa.concat_arrays(found).take(place)
+
+    def _put(self, slots: np.ndarray, keys: np.ndarray, short: np.ndarray, new: Encoded) -> None:
+        ids, offsets = new
+        fitting = np.flatnonzero(short & (np.diff(offsets) <= _IDS_PER_SLOT))
+        slots, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        counts = np.diff(offsets)[kept]
+        self._keys[slots], self._counts[slots] = keys[kept], counts
+        self._ids[ranges(slots * _IDS_PER_SLOT, counts)] = ids[ranges(offsets[kept], counts)]
+
+
+def _padded_keys(parts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each part's first bytes, padded with one that UTF-8 never has, and whether that is all."""
+    widths = np.minimum(np.diff(parts.offsets), _KEY_BYTES)
+    keys = np.full((len(parts), _KEY_BYTES), 0xFF, np.uint8)
+    keys[np.arange(_KEY_BYTES) < widths[:, None]] = parts.data[ranges(parts.offsets[:-1], widths)]
+    return keys.view(np.uint64), widths < _KEY_BYTES
+
+
 class Encoder:
     """Any ``tokenizers`` definition behind a cache. Each whole text is one pre-token."""
 
     def __init__(self, definition: bytes) -> None:
         self._definition = definition
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _cache(self) -> IdCache:
+        return IdCache()
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -78,27 +128,16 @@ class Encoder:
         starts, lengths = texts.offsets[:-1], np.diff(texts.offsets)
         return Spans(texts.data, starts, lengths, np.arange(len(texts) + 1))
 
-    def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, pre_tokens: pa.Array) -> Encoded:
         """The ids of all pre-tokens, and the offset of each one's ids."""
         coded = pre_tokens.dictionary_encode()
-        distinct = self._through_cache(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Texts.of(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        ids = Texts.of(self._cache.get(coded.dictionary, self._encode_anew).take(coded.indices))
         return ids.data.view(TOKEN_ID), ids.offsets // TOKEN_ID.itemsize
 
-    def _through_cache(self, pre_tokens: list[bytes]) -> list[bytes]:
-        if len(self._recent) >= CACHE_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        cached = list(map(self._recent.get, pre_tokens))
-        added = {part: self._older.get(part) for part, ids in zip(pre_tokens, cached) if not ids}
-        if unknown := [part for part, ids in added.items() if ids is None]:
-            added.update(zip(unknown, self._encode_anew([part.decode() for part in unknown])))
-        self._recent.update(item for item in added.items() if len(item[0]) <= LONGEST_CACHED)
-        return [ids or added[part] for part, ids in zip(pre_tokens, cached)]
-
-    def _encode_anew(self, parts: list[str]) -> list[bytes]:
+    def _encode_anew(self, parts: list[str]) -> Encoded:
         encoding = self._library.encode(parts, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-        return as_binary(np.array(encoding.ids, TOKEN_ID), offsets_of(counts)).to_pylist()
+        return np.array(encoding.ids, TOKEN_ID), offsets_of(counts)
 
 
 class SentencePieceEncoder(Encoder):
@@ -108,9 +147,9 @@ class SentencePieceEncoder(Encoder):
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition)
 
-    def _encode_anew(self, parts: list[str]) -> list[bytes]:
+    def _encode_anew(self, parts: list[str]) -> Encoded:
         encoded = self._library.encode(parts, num_threads=1)
-        return [np.array(ids, TOKEN_ID).tobytes() for ids in encoded]
+        return np.fromiter(chain(*encoded), TOKEN_ID), offsets_of([len(ids) for ids in encoded])
 
 
 class ByteLevelEncoder(Encoder):

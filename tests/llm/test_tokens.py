@@ -43,9 +43,11 @@ def test_ids_equal_the_librarys_for_any_text(texts):
 
 
 def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_ENTRIES", 5)
-    for seed in (1, 2, 1, 3, 1):
-        assert own_ids([prose(seed, 30)]) == [library_ids(prose(seed, 30))]
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 50)
+    encoder = tokenizing.load_encoder()
+    lookalikes = ["\n".join(sign * n for n in range(20, 30)) for sign in "a\0ж"]
+    for text in [prose(1, 3000), prose(2, 30), prose(2, 30), *sorted(lookalikes * 2)]:
+        assert own_ids([text], encoder) == [library_ids(text)]
 
 
 def test_other_tokenizers_are_exact_too():
