@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from creditloom.llm.arrays import as_binary, offsets_of, owners, ranges
 from creditloom.llm.texts import PerWorker, Texts, map_texts
 from creditloom.llm.tokenizing import as_column, load_encoder
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, union_all
 
 SEQUENCE_TOKENS = 2048
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-_SEQUENCES_PER_POOL = 1 << 36
+
+# Each pool numbers its sequences in a range of its own, and full pieces come after all pools.
+_SEQUENCES_PER_POOL = 1 << 30
+_FIRST_FULL_SEQUENCE = 1 << 52
 
 
 def cut_into_pieces(
@@ -61,19 +64,24 @@ def pack(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its gapless ``offset`` in that sequence.
 
-    Pieces are hashed into pools of about ``pool_pieces``. Each pool has the length mix of the
-    corpus and is packed on its own: Spark sorts it by falling length and the rows stream past
-    the open bins, so a task holds no more than the numbers of those bins.
+    A full piece is a sequence already and is not shuffled. The others are hashed into pools of
+    about ``pool_pieces``. Each pool has the length mix of the corpus and is packed on its own:
+    Spark sorts it by falling length and the rows stream past the open bins, so a task holds no
+    more than the numbers of those bins.
 
     Equal lengths go in the order of ``doc_id`` and ``piece``, whatever the partitioning. Other
     columns are kept, but earlier ``sequence_id`` and ``offset`` columns are replaced. An empty
     table gives an empty one. A length outside 1 to ``capacity`` is an error.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    n_pools = max(1, math.ceil(pieces.count() / pool_pieces))
+    is_full = F.col("length").eqNullSafe(capacity)
+    own_sequence = _FIRST_FULL_SEQUENCE + F.monotonically_increasing_id()
+    full = pieces.where(is_full).withColumns({"sequence_id": own_sequence, "offset": F.lit(0)})
+    short = pieces.where(~is_full)
+    n_pools = max(1, math.ceil(short.count() / pool_pieces))
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools))
     ordered = (
-        pieces.withColumn("sequence_id", pool * _SEQUENCES_PER_POOL)
+        short.withColumn("sequence_id", pool * _SEQUENCES_PER_POOL)
         .repartition(n_pools, "sequence_id")
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     )
@@ -90,7 +98,8 @@ def pack(
             placed = batch.drop_columns("sequence_id").append_column("sequence_id", places[0])
             yield placed.append_column("offset", places[1])
 
-    return ordered.mapInArrow(place, StructType(list(ordered.schema)).add("offset", "long"))
+    placed = ordered.mapInArrow(place, StructType(list(ordered.schema)).add("offset", "long"))
+    return union_all(placed, full)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
