@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import as_binary
 from creditloom.llm.gathering import training_sample
-from creditloom.llm.linear import SPARSE_ROWS, LinearModels, SparseRows, fit_hinge
+from creditloom.llm.linear import SPARSE_ROWS, LinearModels, SparseRows, fit_hinge, ordered_examples
 from creditloom.llm.texts import PerWorker, Texts, map_texts
 
 UNDETERMINED = "und"
@@ -85,15 +85,14 @@ def fit_languages(
         "draw", "label", F.posexplode(F.array("text", excerpt)).alias("view", "text")
     )
     table = map_texts(examples, lambda texts: _features(texts).to_arrow(), SPARSE_ROWS)
-    table = table.toArrow().sort_by([("draw", "ascending"), ("view", "ascending")])
+    rows, labels = ordered_examples(table.toArrow(), ["draw", "view"])
 
-    rows = SparseRows.from_arrow(table)
-    languages, language = np.unique(table["label"].to_numpy(), return_inverse=True)
+    languages, language = np.unique(labels, return_inverse=True)
     codewords = design_codewords(len(languages))
     signs = codewords[language]
     bits = fit_hinge(rows, signs, np.ones(signs.shape), 1 << FEATURE_BITS, max_epochs=6)
     right = np.ones(codewords.shape)
-    np.add.at(right, language, bits.margins(rows) * signs > 0)
+    np.add.at(right, language, bits.margins_of_examples(rows) * signs > 0)
     trust = right / right.sum(axis=1, keepdims=True)
     return LanguageIdentifier(languages.tolist(), codewords, bits, trust)
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from creditloom.llm.arrays import run_offsets, run_sums
+from creditloom.llm.arrays import as_binary, run_offsets, run_sums
 
-SPARSE_ROWS = "columns array<int>, values array<float>"
+SPARSE_ROWS = "columns binary, values binary"
+
+# The columns and the values of one training row.
+Example = tuple[np.ndarray, np.ndarray]
 
 # The value of the constant feature whose weight is the intercept.
 _CONSTANT = 0.5
@@ -33,16 +38,9 @@ class SparseRows:
         columns = (distinct & (1 << column_bits) - 1).view(np.int32)
         return cls(offsets, columns, np.diff(runs).astype(np.float32))
 
-    @classmethod
-    def from_arrow(cls, table: pa.Table) -> SparseRows:
-        """The rows of a table with the columns of ``SPARSE_ROWS``."""
-        columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-        return cls(*(part.to_numpy() for part in (columns.offsets, columns.values, values.values)))
-
     def to_arrow(self) -> list[pa.Array]:
         """The columns of ``SPARSE_ROWS``."""
-        parts = (self.columns, self.values)
-        return [pa.ListArray.from_arrays(self.offsets, part) for part in parts]
+        return [as_binary(part, self.offsets) for part in (self.columns, self.values)]
 
     def scaled_to_unit_length(self, values: np.ndarray) -> SparseRows:
         """The same cells with other values, divided by their row's Euclidean length."""
@@ -65,9 +63,24 @@ class LinearModels:
             margins[:, number] = run_sums(weights.take(columns) * rows.values, rows.offsets)
         return margins + self.intercepts
 
+    def margins_of_examples(self, examples: Sequence[Example]) -> np.ndarray:
+        """The margin of each training row under each classifier."""
+        margins = [self.weights.take(columns, axis=1) @ values for columns, values in examples]
+        return np.reshape(margins, (len(examples), len(self.weights))) + self.intercepts
+
+
+def ordered_examples(table: pa.Table, order: Sequence[str]) -> tuple[list[Example], np.ndarray]:
+    """The ``SPARSE_ROWS`` of a collected sample, as views that copy nothing, and their labels."""
+    rows = pc.sort_indices(table, [(name, "ascending") for name in order]).to_pylist()
+    columns, values = (
+        [np.frombuffer(table[name][row].as_buffer(), dtype) for row in rows]
+        for name, dtype in (("columns", np.int32), ("values", np.float32))
+    )
+    return list(zip(columns, values)), table["label"].to_numpy()[rows]
+
 
 def fit_hinge(
-    rows: SparseRows,
+    examples: Sequence[Example],
     signs: np.ndarray,
     costs: np.ndarray,
     n_features: int,
@@ -82,13 +95,12 @@ def fit_hinge(
     signs, costs = signs.astype(np.float32), costs.astype(np.float32)
     weights = np.zeros((n_features, signs.shape[1]), np.float32)
     intercepts, duals = np.zeros(signs.shape[1], np.float32), np.zeros_like(signs)
-    curvatures = run_sums(rows.values**2, rows.offsets) + _CONSTANT**2
+    curvatures = [values @ values + _CONSTANT**2 for _, values in examples]
     random = np.random.default_rng(0)
     for _ in range(max_epochs):
         before = duals.copy()
         for row in random.permutation(len(signs)):
-            cells = slice(rows.offsets[row], rows.offsets[row + 1])
-            columns, values = rows.columns[cells], rows.values[cells]
+            columns, values = examples[row]
             touched = weights.take(columns, axis=0)
             gradient = signs[row] * (values @ touched + intercepts) - 1
             dual = np.minimum(np.maximum(duals[row] - gradient / curvatures[row], 0), costs[row])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import GOLDEN, mix, owners
 from creditloom.llm.gathering import sum_over_tasks, training_sample
-from creditloom.llm.linear import SPARSE_ROWS, LinearModels, SparseRows, fit_hinge
+from creditloom.llm.linear import SPARSE_ROWS, LinearModels, SparseRows, fit_hinge, ordered_examples
 from creditloom.llm.texts import PerWorker, Spans, Texts, map_texts, slices
 from creditloom.runtime import materialize
 
@@ -64,13 +64,13 @@ def fit_quality(
     ratios = _log_count_ratios(labelled)
     sample = training_sample(labelled, max_rows, max_bytes)
     table = map_texts(sample, lambda texts: _features(texts, ratios).to_arrow(), SPARSE_ROWS)
-    table = table.toArrow().sort_by("draw")
+    rows, labels = ordered_examples(table.toArrow(), ["draw"])
 
-    rows, good = SparseRows.from_arrow(table), table["label"].to_numpy() == 1
+    good = labels == 1
     left_out = np.arange(len(good))[:, None] % N_FOLDS == np.arange(N_FOLDS)
     signs = np.broadcast_to(np.where(good, 1, -1)[:, None], left_out.shape)
     folds = fit_hinge(rows, signs, cost * ~left_out, _N_FEATURES)
-    slope, shift = _calibrate(folds.margins(rows)[left_out], good)
+    slope, shift = _calibrate(folds.margins_of_examples(rows)[left_out], good)
     weights = folds.weights.mean(axis=0, keepdims=True) * np.float32(slope)
     intercept = folds.intercepts.mean(keepdims=True) * slope + shift
     return QualityClassifier(ratios, LinearModels(weights, intercept))

@@ -9,7 +9,7 @@ from creditloom.llm.language import (
     identify_languages,
     keep_identified,
 )
-from creditloom.llm.linear import SparseRows, fit_hinge
+from creditloom.llm.linear import fit_hinge
 from creditloom.llm.quality import fit_quality, score_quality
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, batch, documents, prose, words
 from tests.support import rows
@@ -25,7 +25,7 @@ def test_dual_descent_reaches_the_minimum_of_the_hinge_objective():
     random = np.random.default_rng(0)
     points = random.normal(size=(60, 3)).astype(np.float32)
     signs = np.sign(points @ [1, -2, 0.5] + random.normal(size=60))[:, None]
-    sparse = SparseRows(np.arange(61) * 3, np.tile(np.arange(3), 60), points.ravel())
+    sparse = [(np.arange(3), point) for point in points]
     model = fit_hinge(sparse, signs, np.ones((60, 1)), 3, max_epochs=800, tolerance=1e-6)
 
     def objective(weights):
