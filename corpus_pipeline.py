@@ -23,17 +23,28 @@ from creditloom.runtime import scratch_folder, start_session
 # Pieces travel with up to 8 KB of token ids each, so a pool of this size still sorts in memory.
 POOL_PIECES = 20_000
 
+# The JVM and each Python worker hold several copies of an Arrow batch, outside Spark's heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python in small batches, unless it has chosen a size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts without letters or between two.
 
     A row needs no ``lang`` to stay, but if no row has one, nothing is learned and nothing stays.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 0.8 similarity on five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +63,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    _use_small_batches(spark)
     packed = pack(cut_into_pieces(docs), pool_pieces=POOL_PIECES)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
