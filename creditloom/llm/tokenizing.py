@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from creditloom.llm.arrays import as_binary, mix, offsets_of, ranges
 from creditloom.llm.texts import Spans, Texts
@@ -106,6 +108,10 @@ def _padded_keys(parts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64), widths < _KEY_BYTES
 
 
+def _flattened(encoded: list[list[int]]) -> Encoded:
+    return np.fromiter(chain(*encoded), TOKEN_ID), offsets_of([len(ids) for ids in encoded])
+
+
 class Encoder:
     """Any ``tokenizers`` definition behind a cache. Each whole text is one pre-token."""
 
@@ -148,8 +154,7 @@ class SentencePieceEncoder(Encoder):
         return SentencePieceProcessor(model_proto=self._definition)
 
     def _encode_anew(self, parts: list[str]) -> Encoded:
-        encoded = self._library.encode(parts, num_threads=1)
-        return np.fromiter(chain(*encoded), TOKEN_ID), offsets_of([len(ids) for ids in encoded])
+        return _flattened(self._library.encode(parts, num_threads=1))
 
 
 class ByteLevelEncoder(Encoder):
@@ -159,6 +164,13 @@ class ByteLevelEncoder(Encoder):
     def _known_kinds(self) -> np.ndarray:
         return np.full(0x110000, _UNSEEN, np.uint8)
 
+    @cached_property
+    def _symbols(self) -> str:
+        """The character of each byte: itself if printable, or else the next one above 255."""
+        alphabet = ByteLevel.alphabet()
+        spare = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
+        return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
     @cached_property
     def _special_strings(self) -> re.Pattern[bytes]:
         added = self._library.get_added_tokens_decoder().values()
@@ -187,6 +199,19 @@ class ByteLevelEncoder(Encoder):
         offsets = np.searchsorted(bounds, texts.offsets)
         return Spans(texts.data, bounds[:-1], np.diff(bounds), offsets)
 
+    def _encode_anew(self, parts: list[str]) -> Encoded:
+        """Single pre-tokens go straight to the library's merges, past its costly splitting."""
+        library, symbols, is_special = self._library, self._symbols, self._special_strings.match
+        merge, encoded = library.model.tokenize, []
+        for part in parts:
+            content = part.encode()
+            if "'" in part or is_special(content):
+                encoded.append(library.encode(part, add_special_tokens=False).ids)
+            else:
+                spelt, _ = codecs.charmap_decode(content, "strict", symbols)
+                encoded.append([token.id for token in merge(spelt)])
+        return _flattened(encoded)
+
     def _special_spans(self, content: bytes, offsets: np.ndarray) -> np.ndarray:
         spans = [
             found.span()
