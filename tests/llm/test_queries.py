@@ -21,6 +21,13 @@ def docs(medium_dir):
     return pd.read_parquet(f"{medium_dir}/documents.parquet")
 
 
+@pytest.fixture(autouse=True)
+def default_batch_size(spark):
+    """The pipeline sets the size of Arrow batches, which other tests should not inherit."""
+    yield
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
+
+
 def in_fold_two(ids, n_folds):
     return [zlib.crc32(str(doc_id).encode()) % n_folds == 2 for doc_id in ids]
 
