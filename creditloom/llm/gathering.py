@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import as_binary
 from creditloom.operators.keys import Lookup
-from creditloom.operators.ordering import many_first_by
+from creditloom.operators.ordering import first_by
 from creditloom.runtime import materialize, small_frame
 
 _SHARD_CELLS = 1 << 14
@@ -93,13 +93,14 @@ def training_sample(
     """
     labelled = labelled.select("text", "label", F.xxhash64("text", "label").alias("draw"))
     size = F.least(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(max_bytes // 100))
-    drawn = materialize(labelled.select("label", "draw", size.alias("size")).distinct())
+    drawn = labelled.select("label", "draw", size.alias("size")).distinct()
     priority = F.shiftrightunsigned("draw", 1).cast("double")
     if balanced:
+        drawn = materialize(drawn)
         drawn = Lookup(drawn.groupBy("label").count(), ["label"]).attach(drawn)
         priority *= F.col("count")
     ranked = drawn.select(priority.alias("priority"), "draw", "size")
-    candidates, chosen = many_first_by(ranked, [F.asc("priority")], max_rows).collect(), []
+    candidates, chosen = first_by(ranked, [F.asc("priority")], max_rows).collect(), []
     for _, draw, n_bytes in sorted(candidates):
         max_bytes -= n_bytes
         if max_bytes >= 0:
