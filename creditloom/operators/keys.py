@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.quoting import quote
+from creditloom.operators.bloom import MOST_USEFUL_KEYS, BloomFilter, hash_alike
 from creditloom.operators.ordering import first_by
 from creditloom.runtime import materialize, union_all
 
@@ -48,10 +50,21 @@ class Lookup:
         return joined.selectExpr(*map(quote, dict.fromkeys(rows.columns + joined.columns)))
 
     def _join_by_size(self, rows: DataFrame, how: str) -> DataFrame:
-        """Broadcast a small lookup. For a large one, shuffle all rows but the hottest keys'."""
-        keys = self.keys
+        """Broadcast a small lookup. For a large one, shuffle only the rows that may match."""
         if self.size <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(self.frame), keys, how)
+            return rows.join(F.broadcast(self.frame), self.keys, how)
+        if self.size > MOST_USEFUL_KEYS or not hash_alike(rows, self.frame, self.keys):
+            return self._join_shuffled(rows, how)
+        joined = self._join_shuffled(self._filter.possible(rows), how)
+        return union_all(joined, self._filter.impossible(rows)) if how == "left_anti" else joined
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter(self.frame, self.keys, self.size)
+
+    def _join_shuffled(self, rows: DataFrame, how: str) -> DataFrame:
+        """Shuffle all rows but those of the hottest keys, whose entries are broadcast."""
+        keys = self.keys
         largest = first_by(_group_sizes(rows, keys), [F.desc("group_size")], HOTTEST_KEYS)
         hottest = F.broadcast(largest.select(*keys))
         hot_members = F.broadcast(self.frame.join(hottest, keys, "left_semi"))
