@@ -6,6 +6,10 @@
 3. A cell is cut into blocks of bounded size. Each pair of blocks is a tile, in which
    ``skip_join`` finds the links. A tile returns a spanning forest and counts, never pairs.
 4. The forests are merged into components.
+
+Where only the classes are wanted, a crowded cell is first probed for its core, a large group of
+sets that links connect. Tiles within the core are left out, since they can connect nothing more.
+So a group of near copies costs time and shuffle in proportion to its size.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import HashTable, as_binary, mix, offsets_of, run_offsets
@@ -39,6 +43,7 @@ COMMON_SHINGLES = 250_000
 HOT_SIGNATURES = 100_000
 BUCKET_SIGNATURES = 500_000
 BLOCK_SETS, BLOCK_SHINGLES = 1_500, 600_000
+CROWDED_BLOCKS = 5
 
 _FEWEST_REPEATS = 4
 _SLICES_PER_COUNT = 48
@@ -60,35 +65,21 @@ def similarity_classes(
     with a null id, whose component is null. Different texts under one id may join their
     components. An empty table gives an empty one. Shingles are compared by 64-bit hashes.
     """
-    if not 0 < similarity <= 1 or shingle_words < 1:
-        raise ValueError("similarity must lie in (0, 1] and shingle_words must be at least 1")
-    docs, threshold = docs.select("doc_id", "text"), Fraction(similarity).limit_denominator(10_000)
-    signed = materialize(_sign(docs, shingle_words, threshold))
-    rows, linkable = signed.drop("signatures"), signed.dropna(subset="digest")
-    per_set = (F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sets = materialize(linkable.groupBy("digest", "n_shingles").agg(*per_set))
-
-    repeated = Lookup(sets.where("copies > 1").selectExpr("digest", "doc_id AS first"), ["digest"])
-    firsts = repeated.attach(linkable).where("doc_id = first").dropDuplicates(["digest"])
-    distinct = union_all(repeated.remove(linkable), firsts).select("doc_id", "signatures")
-    total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = math.ceil((total_shingles * (1 / threshold - 1) + sets.count()) / BUCKET_SIGNATURES)
-    cells = _cells(distinct, max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism))
-
-    tiles = _tiles(docs, sets.join(cells, "doc_id"), shingle_words)
-    found = tiles.mapInArrow(partial(_join_tiles, threshold=threshold), _FOUND)
-    return _label(rows, sets, materialize(found))
+    rows, linked = _join(docs, shingle_words, similarity, count_links=True)
+    alone = linked.remove(rows).selectExpr("*", "doc_id AS component_id", "0L AS n_links")
+    return union_all(linked.attach(rows), alone).drop("digest")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """Keep one row of each class, that with the smallest id, with all its columns.
+    """Keep one row of each of the ``similarity_classes``, that with the smallest id.
 
-    Rows that link with nothing all stay, such as empty texts and null ids.
+    Rows keep all their columns. Those that link with nothing all stay, such as empty texts and
+    null ids.
     """
-    linked = materialize(similarity_classes(docs, shingle_words, similarity).where("n_links > 0"))
-    by_id = linked.groupBy("doc_id").agg(
+    rows, linked = _join(docs, shingle_words, similarity, count_links=False)
+    by_id = linked.attach(rows).groupBy("doc_id").agg(
         F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(1) AS n_rows")
     )
     surplus = Lookup(by_id.where("n_rows > 1 OR NOT stays"), ["doc_id"])
@@ -98,6 +89,42 @@ def drop_near_duplicates(
     return union_all(surplus.remove(docs), repeated.keep(docs).dropDuplicates(["doc_id", "text"]))
 
 
+def _join(
+    docs: DataFrame, width: int, similarity: float, count_links: bool
+) -> tuple[DataFrame, Lookup]:
+    """Each row's set size and ``digest``, and the class of every digest that has a link."""
+    if not 0 < similarity <= 1 or width < 1:
+        raise ValueError("similarity must lie in (0, 1] and shingle_words must be at least 1")
+    docs, threshold = docs.select("doc_id", "text"), Fraction(similarity).limit_denominator(10_000)
+    signed = materialize(_sign(docs, width, threshold))
+    rows, linkable = signed.drop("signatures"), signed.dropna(subset="digest")
+    per_set = (F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = materialize(linkable.groupBy("digest", "n_shingles").agg(*per_set))
+
+    repeated = Lookup(sets.where("copies > 1").selectExpr("digest", "doc_id AS first"), ["digest"])
+    firsts = repeated.attach(linkable).where("doc_id = first").dropDuplicates(["digest"])
+    distinct = union_all(repeated.remove(linkable), firsts).select("doc_id", "signatures")
+    total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    n_buckets = math.ceil((total_shingles * (1 / threshold - 1) + sets.count()) / BUCKET_SIGNATURES)
+    cells = _cells(distinct, max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism))
+
+    def search(places: DataFrame) -> DataFrame:
+        tiles = _tiles(docs, places, width)
+        return materialize(tiles.mapInArrow(partial(_join_tiles, threshold=threshold), _FOUND))
+
+    members = materialize(sets.join(cells, "doc_id")).withColumn("in_core", F.lit(False))
+    blocks, found = _block_counts(members), []
+    is_crowded = F.col("n_blocks") >= CROWDED_BLOCKS
+    if not count_links and blocks.frame.where(is_crowded).count():
+        crowded = blocks.attach(members).where(is_crowded)
+        found.append(search(_probing_places(crowded)))
+        members = _with_cores(members, crowded, found[0])
+        blocks = _block_counts(members)
+    found.append(search(_pairing_places(blocks.attach(members))))
+    labels = _labels(sets, union_all(*found))
+    return rows, Lookup(labels if count_links else labels.drop("n_links"), ["digest"])
+
+
 def _sign(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's set size, signatures and digest; no digest if it cannot link."""
 
@@ -194,36 +221,67 @@ def _cells(signed: DataFrame, n_buckets: int) -> DataFrame:
     return buckets.applyInArrow(gather, "doc_id long, cell long").distinct()
 
 
-def _tiles(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """The members of cells with their shingles, once per tile, with each tile's rows together."""
-    members = materialize(members)
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    n_blocks = F.least(F.ceil(load), F.count("*")).alias("n_blocks")
-    places = (
-        Lookup(members.groupBy("cell").agg(n_blocks), ["cell"])
-        .attach(members)
-        .groupBy("doc_id", "digest")
-        .agg(
-            F.max("copies").alias("copies"),
-            F.collect_list(F.struct("cell", "n_blocks")).alias("places"),
-        )
+def _block_counts(members: DataFrame) -> Lookup:
+    """Per ``cell``: the ``n_blocks`` that hold its sets outside the core, and ``n_core_blocks``."""
+
+    def n_blocks(chosen: Column) -> Column:
+        n_sets, n_shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(n_sets / BLOCK_SETS, n_shingles / BLOCK_SHINGLES)), n_sets)
+
+    in_core = F.col("in_core")
+    counts = n_blocks(~in_core).alias("n_blocks"), n_blocks(in_core).alias("n_core_blocks")
+    return Lookup(members.groupBy("cell").agg(*counts), ["cell"])
+
+
+def _pairing_places(members: DataFrame) -> DataFrame:
+    """Each member's ``block``, which meets all blocks of its cell unless both are of the core."""
+    return members.where("n_blocks > 0").selectExpr(
+        "*",
+        "if(in_core, n_blocks, 0)"
+        " + pmod(xxhash64(digest), if(in_core, n_core_blocks, n_blocks)) AS block",
+        "0L AS first_partner",
+        "n_blocks + if(in_core, 0, n_core_blocks) - 1 AS last_partner",
+    )
+
+
+def _probing_places(members: DataFrame) -> DataFrame:
+    """Deal each cell twice into blocks that meet no other. The two deals tie each other together."""
+    blocks = "transform(array(0, 1), n -> n * n_blocks + pmod(xxhash64(digest, n), n_blocks))"
+    dealt = members.selectExpr("*", f"explode({blocks}) AS block")
+    return dealt.selectExpr("*", "block AS first_partner", "block AS last_partner")
+
+
+def _with_cores(members: DataFrame, crowded: DataFrame, probed: DataFrame) -> DataFrame:
+    """Mark as ``in_core`` the members of each crowded cell's largest component so far."""
+    components = connected_components(probed.select("doc_id", "root")).toDF("doc_id", "component")
+    labelled = crowded.join(components, "doc_id", "left").selectExpr(
+        "cell", "digest", "coalesce(component, doc_id) AS component"
+    )
+    sizes = labelled.groupBy("cell", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("component")
+    core = Lookup(sizes.groupBy("cell").agg(largest), ["cell", "component"]).keep(labelled)
+    marked = members.join(core, ["cell", "digest"], "left")
+    return materialize(marked.withColumn("in_core", F.isnotnull("component")).drop("component"))
+
+
+def _tiles(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The placed sets with their shingles, once per tile, with each tile's rows together."""
+    per_set = places.groupBy("doc_id", "digest").agg(
+        F.max("copies").alias("copies"),
+        F.collect_list(F.struct("cell", "block", "first_partner", "last_partner")).alias("places"),
     )
 
     def shingle(texts: Texts) -> list[pa.Array]:
         sets = Sets.of_shingles(texts, width)
         return [sets.digests(), sets.to_arrow()]
 
-    texts = Lookup.of_keys(members, ["doc_id"]).keep(docs)
+    texts = Lookup.of_keys(places, ["doc_id"]).keep(docs)
     shingled = map_texts(texts, shingle, "digest binary, shingles binary")
     return (
         shingled.dropDuplicates(["doc_id", "digest"])
-        .join(places.hint("merge"), ["doc_id", "digest"])
+        .join(per_set.hint("merge"), ["doc_id", "digest"])
         .selectExpr("*", "places.cell AS cells", "inline(places)")
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(digest), n_blocks) AS block",
-            "explode(sequence(0, n_blocks - 1)) AS other",
-        )
+        .selectExpr("*", "explode(sequence(first_partner, last_partner)) AS other")
         .selectExpr(
             "doc_id",
             "digest",
@@ -272,17 +330,14 @@ def _join_tile(tile: list[dict], threshold: Fraction) -> Iterator[dict]:
         }
 
 
-def _label(rows: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Hand the components and link counts of the distinct sets to all rows."""
+def _labels(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each ``digest`` that has a copy or a link."""
     components = connected_components(found.select("doc_id", "root")).toDF("doc_id", "component")
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-    labels = (
+    return (
         sets.join(links, "digest", "left")
+        .where("copies > 1 OR links IS NOT NULL")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
-        .where("n_links > 0")
         .join(components, "doc_id", "left")
         .selectExpr("digest", "coalesce(component, doc_id) AS component_id", "n_links")
     )
-    linked = Lookup(labels, ["digest"])
-    alone = linked.remove(rows).selectExpr("*", "doc_id AS component_id", "0L AS n_links")
-    return union_all(linked.attach(rows), alone).drop("digest")

@@ -110,6 +110,37 @@ def test_one_row_of_each_class_stays_also_when_nothing_can_be_broadcast(spark, m
     assert [row[0] for row in rows(kept)] == [None, 0, 901, 902, 903, 904, 905, 907]
 
 
+def crowd(seed, n_texts):
+    """Near copies of one text, each with another word of its own."""
+    base = words(seed, 150)
+    return [" ".join([*base[: n % 150], f"own{n}", *base[n % 150 :]]) for n in range(n_texts)]
+
+
+def test_leaving_out_the_tiles_of_a_core_loses_no_class(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    cut_short = [prose(1, n_words) for n_words in (125, 104, 86, 60)]
+    boilerplate = [f"{prose(1, 150)} {prose(seed, 60)}" for seed in range(20, 70)]
+    texts = [*crowd(1, 120), *family(1, 60, 150), *family(2, 90, 40), *cut_short, *boilerplate]
+    random.Random(0).shuffle(texts)
+    partners = plain_partners([plain_set(text, 5) for text in texts], Fraction("0.8"))
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert [row[0] for row in rows(kept)] == sorted({min(reachable(partners, n)) for n in partners})
+
+
+def test_a_crowd_of_near_copies_is_shuffled_only_a_few_times(spark, monkeypatch):
+    tiles, sizes = jaccard._tiles, []
+
+    def counted_tiles(*arguments):
+        sizes.append(tiles(*arguments).groupBy("cell", "doc_id").count().groupBy().max("count"))
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 20)
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate(crowd(1, 1_000))))
+    assert [row[0] for row in rows(kept)] == [0]
+    assert max(size.first()[0] or 0 for size in sizes) < jaccard.CROWDED_BLOCKS
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert rows(jaccard.drop_near_duplicates(documents(spark, []))) == []
 
