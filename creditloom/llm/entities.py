@@ -31,6 +31,13 @@ GIVEN_NAMES: GivenNames = {
 
 # Forms of address. They stay in the text, so the gender that they show stays too.
 _TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?|Mme)\.?|Herr|Frau|Monsieur|Madame|Señora?)"
+
+# Phrases by which people give their own name.
+_INTRODUCTION = "(?iu:my name is|ich heiße|mein name ist|je m['’]appelle|me llamo|меня зовут)"
+
+# The words that end the name of a street.
+_STREET_TYPE = "(?:Street|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd)"
+
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu}|\p{Ll}{1,2}\p{Lu})?\p{Ll}{1,40}+(?!\p{L})"
 
 _START, _END = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
@@ -39,6 +46,11 @@ _MAILBOX, _LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 _AFTER_SECRET_LABEL = r"""(?<=^.|(?i:token|secret|password|passwd|[_-]key|apikey)["']? ?.)"""
 _CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}")
+_HEXTET = r"\p{XDigit}{1,4}"
+_IPV6_FORMS = (
+    rf"(?:{_HEXTET}:){{7}}{_HEXTET}",
+    rf"(?=[23]\p{{XDigit}}{{3}}|(?i:f[c-e])\d){_HEXTET}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+)
 _PHONE_FORMS = (
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
     r"\+\d{8,15}",
@@ -55,8 +67,9 @@ PATTERNS = {
     "card": rf"{_START}(?:{'|'.join(_CARD_FORMS)}){_END}",
     "ssn": rf"{_START}\d{{3}}-\d\d-\d{{4}}{_END}",
     "ipv4": rf"{_START}(?:{_OCTET}\.){{3}}{_OCTET}{_END}",
-    "ipv6": rf"{_START}(?:\p{{XDigit}}{{1,4}}:){{7}}\p{{XDigit}}{{1,4}}{_END}",
+    "ipv6": rf"{_START}(?:{'|'.join(_IPV6_FORMS)}){_END}",
     "phone": rf"{_START}(?:{'|'.join(_PHONE_FORMS)}){_END}",
+    "street": rf"{_START}\d{{1,5}}[A-Za-z]?(?: {_NAME_WORD}){{1,3}} {_STREET_TYPE}(?!\p{{L}})",
 }
 _STRUCTURED = "|".join(PATTERNS.values())
 _STRUCTURED_CLUE = r"[0-9@=:_-]|AKIA"
@@ -77,7 +90,8 @@ def has_entities(text: Column, given_names: GivenNames) -> Column:
 def name_choices(text: Column, given_names: GivenNames) -> Column:
     """The words of the names of the persons in a text, also in capitals, as a pattern.
 
-    A person is introduced by a title, or by a known given name before another capitalised word.
+    A person is introduced by a title, by a phrase such as "my name is", or by a known given name
+    before another capitalised word.
     """
     persons = F.regexp_extract_all(text, F.lit(_person_pattern(given_names)), 1)
     spellings = F.transform(persons, lambda name: F.concat_ws(" ", name, F.upper(name)))
@@ -113,7 +127,7 @@ def canonical(body: Column, kind: Column) -> Column:
 def _person_pattern(given_names: GivenNames) -> str:
     given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names)
     return (
-        rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<!\p{{L}})"
-        rf"(?:(?:{_TITLE} ){{1,3}}|(?=(?:{given}) {_NAME_WORD}))"
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?=.\p{{Ll}}++\.? \p{{Lu}})"
+        rf"(?:(?:{_TITLE} ){{1,3}}|(?=(?:{given}) {_NAME_WORD}))|(?<={_INTRODUCTION} ))"
         rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}})"
     )

@@ -60,7 +60,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """All rows, with surrogates in ``text`` and their number in ``count_column``, if named.
 
-    It replaces names of persons, e-mail and IP addresses, phone, card, account and social
+    It replaces names of persons, street, e-mail and IP addresses, phone, card, account and social
     security numbers, and secrets. A surrogate keeps the script, case and punctuation of its
     mention, check digits stay valid, and a name keeps its gender. Across the whole corpus, one
     entity has one surrogate however it is written, and no two entities have the same. Known
@@ -157,6 +157,7 @@ def _proposals(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     tail = (
         F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
         .when(kind == "name", F.regexp_extract(value, _GENDERED_ENDING, 0))
+        .when(kind == "street", F.regexp_extract(value, r" \S+$", 0))
         .otherwise("")
     )
     head = F.expr("left(value, CASE kind WHEN 'card' THEN 1 WHEN 'iban' THEN 4 ELSE 0 END)")
