@@ -49,7 +49,8 @@ _CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}
 _HEXTET = r"\p{XDigit}{1,4}"
 _IPV6_FORMS = (
     rf"(?:{_HEXTET}:){{7}}{_HEXTET}",
-    rf"(?=[23]\p{{XDigit}}{{3}}|(?i:f[c-e])\d){_HEXTET}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+    r"(?=[23]\p{XDigit}{3}|(?i:f[c-e])\d)"
+    rf"{_HEXTET}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
 )
 _PHONE_FORMS = (
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",

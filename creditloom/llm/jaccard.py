@@ -9,7 +9,7 @@
 
 Where only the classes are wanted, a crowded cell is first probed for its core, a large group of
 sets that links connect. Tiles within the core are left out, since they can connect nothing more.
-So a group of near copies costs time and shuffle in proportion to its size.
+So the blocks of a large group of near copies meet only those of the few sets outside it.
 """
 
 from __future__ import annotations
@@ -79,9 +79,8 @@ def drop_near_duplicates(
     null ids.
     """
     rows, linked = _join(docs, shingle_words, similarity, count_links=False)
-    by_id = linked.attach(rows).groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(1) AS n_rows")
-    )
+    per_id = F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(1) AS n_rows")
+    by_id = linked.attach(rows).groupBy("doc_id").agg(*per_id)
     surplus = Lookup(by_id.where("n_rows > 1 OR NOT stays"), ["doc_id"])
     repeated = Lookup(surplus.frame.where("stays"), ["doc_id"])
     if repeated.size == 0:
@@ -245,7 +244,7 @@ def _pairing_places(members: DataFrame) -> DataFrame:
 
 
 def _probing_places(members: DataFrame) -> DataFrame:
-    """Deal each cell twice into blocks that meet no other. The two deals tie each other together."""
+    """Deal each cell twice into blocks that meet no other; one deal connects the other's blocks."""
     blocks = "transform(array(0, 1), n -> n * n_blocks + pmod(xxhash64(digest, n), n_blocks))"
     dealt = members.selectExpr("*", f"explode({blocks}) AS block")
     return dealt.selectExpr("*", "block AS first_partner", "block AS last_partner")
