@@ -22,7 +22,7 @@ from creditloom.llm.texts import Texts, slices
 
 WINDOW_BYTES = 7
 SMALLEST_BLOCK = 3
-FEWEST_CHUNKS, MOST_CHUNKS = 32, 128
+FEWEST_CHUNKS = 32
 
 # Signatures without a common run of this many letters are alike only by chance.
 COMMON_RUN = 6
@@ -113,8 +113,8 @@ def _chunk_starts(rolling: np.ndarray, block: int) -> np.ndarray:
 
 
 def _signature(rolling: np.ndarray, starts: np.ndarray, block: int) -> str:
-    """One letter per chunk. Should triggers abound, the last letter stands for all the rest."""
-    sums = np.add.reduceat(rolling, starts[:MOST_CHUNKS], dtype=np.uint32)
+    """One letter per chunk, however many chunks a repetitive text has."""
+    sums = np.add.reduceat(rolling, starts, dtype=np.uint32)
     return _LETTERS[(sums ^ block) * _SCRAMBLER >> 26].tobytes().decode()
 
 
@@ -134,13 +134,26 @@ def _by_block_size(fingerprint_text: str) -> dict[int, str]:
 
 def _signature_likeness(left: str, right: str) -> float:
     run = min(COMMON_RUN, 2 + min(len(left), len(right)) // 8)
-    if not any(left[start : start + run] in right for start in range(len(left) - run + 1)):
+    if _runs(left, run).isdisjoint(_runs(right, run)):
         return 0.0
     return 1 - edit_distance(left, right) / (len(left) + len(right))
 
 
+def _runs(signature: str, length: int) -> set[str]:
+    return {signature[start : start + length] for start in range(len(signature) - length + 1)}
+
+
+def _without_common_start(left: str, right: str) -> tuple[str, str]:
+    differences = (place for place, (a, b) in enumerate(zip(left, right)) if a != b)
+    common = next(differences, min(len(left), len(right)))
+    return left[common:], right[common:]
+
+
 def edit_distance(left: str, right: str) -> int:
     """The fewest insertions and deletions between two strings, with one bit per table cell."""
+    # Equal ends need no edits, and are most of the long signatures that repetitive texts have.
+    left, right = _without_common_start(left, right)
+    left, right = sorted(_without_common_start(left[::-1], right[::-1]), key=len)
     places: defaultdict[str, int] = defaultdict(int)
     for place, letter in enumerate(left):
         places[letter] |= 1 << place

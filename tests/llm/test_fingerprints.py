@@ -61,6 +61,14 @@ def test_the_end_of_a_long_or_repetitive_text_counts():
         assert len(set(fingerprints_of(batch([text + " one end", text + " two end"])))) == 2
 
 
+def test_a_replaced_half_counts_after_a_half_of_one_repeated_line():
+    for seed in range(40):
+        half = f"{prose(seed, 3)}\n" * 150
+        own, other = (prose(seed + step, 1000)[: len(half)] for step in (100, 200))
+        assert text_likeness(half + own, half + other) < 0.98
+        assert text_likeness(half + half, half + other) < 0.7
+
+
 def test_texts_are_compared_with_other_columns_of_their_row(spark):
     text, other = prose(1, 300), prose(2, 300)
     given_rows = [(0, text, f"{text} more"), (1, text, other), (2, None, ""), (3, text, None)]
