@@ -2,7 +2,9 @@
 
 Both sides become templates, in which such values are typed placeholders. Windows of templates
 are joined by hash, neighbouring matches are chained into passages, and a passage leaks an item if
-it fills the item's slots consistently. Only built-in functions are used.
+it fills the item's slots consistently. Windows of almost only values would match any table of
+numbers, so they count where a wordier window of their item, an anchor, has placed them. Only
+built-in functions are used.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.keys import Lookup
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, union_all
 
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 MAX_BROADCAST_BYTES = 64 << 20
@@ -63,6 +65,7 @@ _TOKENS = "|".join(
 )
 _FEWEST_WINDOW_WORDS, _FEWEST_ITEM_WORDS = 2, 3
 _PAIR = ("row_key", "doc_id", "item_key", "item_id")
+_SPELLING = ("item_key", "spelling")
 
 
 @dataclass(frozen=True)
@@ -128,13 +131,40 @@ def _row_key() -> Column:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     index = materialize(_item_windows(benchmark, rule.window))
     row_bytes = 300 + 2 * F.octet_length(F.array_join("item_values", ""))
-    widths, n_bytes = index.agg(F.collect_set(F.size("item_values")), F.sum(row_bytes)).first()
-    index = F.broadcast(index) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else index.hint("merge")
+    widths, n_bytes, n_others = index.agg(
+        F.collect_set(F.size("item_values")), F.sum(row_bytes), F.count_if(~F.col("is_anchor"))
+    ).first()
+    strategy = "broadcast" if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "merge"
     tokenized = docs.select(_row_key(), "doc_id", tokens(F.col("text")).alias("tokens"))
-    matches = _windows(tokenized, sorted(widths) or [rule.window]).join(index, "window")
+    windows = _windows(tokenized, sorted(widths) or [rule.window])
+    if n_others:
+        matches = _anchored_matches(windows, index, strategy)
+    else:
+        matches = windows.join(index.hint(strategy), "window")
     return _judge(_passages(matches, rule), rule)
 
 
+def _anchored_matches(windows: DataFrame, index: DataFrame, strategy: str) -> DataFrame:
+    """The matches of anchors, and those of an item's other windows in line with one of them.
+
+    A document's window is kept once for all the other windows that it equals, and meets them
+    only at the places that anchors name. So runs of numbers on both sides do not multiply.
+    """
+    others = index.where("NOT is_anchor").select(*_SPELLING, "window", "item_start", "item_values")
+    sought = union_all(index.where("is_anchor"), others.select("window").distinct())
+    found = materialize(windows.join(sought.hint(strategy), "window"))
+    anchors = found.where("is_anchor")
+    unplaced = found.where("is_anchor IS NULL").select("row_key", "start", "window", "values")
+    placed = (
+        anchors.selectExpr(*_PAIR, "spelling", "item_tokens", "start - item_start AS shift")
+        .distinct()
+        .join(others.distinct().hint(strategy), list(_SPELLING))
+        .withColumn("start", F.col("item_start") + F.col("shift"))
+        .join(unplaced.distinct(), ["row_key", "start", "window"])
+    )
+    return union_all(anchors, placed.drop("shift"))
+
+
 def _windows(tokenized: DataFrame, widths: list[int]) -> DataFrame:
     """Every run of each width: its ``start``, its template's hash as ``window``, its ``values``."""
     width = F.get(F.lit(widths), F.col("step") % len(widths))
@@ -166,7 +196,12 @@ def _n_words(values: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item is indexed as written, and in lower case for copies whose names look like words."""
+    """Each item is indexed as written, and in lower case for copies whose names look like words.
+
+    Its anchors are the windows with enough ordinary words or, if it has none, its wordiest ones.
+    """
+    most_words = F.max(_n_words("values")).over(Window.partitionBy(*_SPELLING))
+    anchor_words = F.least(most_words, F.lit(_FEWEST_WINDOW_WORDS))
     spellings = F.array_distinct(F.array(tokens(F.col("text")), tokens(F.lower("text"))))
     items = (
         benchmark.select(
@@ -181,7 +216,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         _windows(items, list(range(min(_FEWEST_ITEM_WORDS, window), window + 1)))
         .where(F.size("values") == F.least("item_tokens", F.lit(window)))
-        .where(_n_words("values") >= _FEWEST_WINDOW_WORDS)
+        .withColumn("is_anchor", _n_words("values") >= anchor_words)
         .withColumnsRenamed({"start": "item_start", "values": "item_values"})
     )
 

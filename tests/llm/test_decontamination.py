@@ -59,6 +59,29 @@ def test_two_versions_in_one_document_are_checked_apart(spark, benchmark):
     assert leak.matched_tokens == leak.item_tokens
 
 
+def leaks_of(spark, items, passages):
+    benchmark = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    texts = [f"{prose(n, 20)}. {passage} {prose(n, 9)}" for n, passage in enumerate(passages)]
+    return sorted(find_leaks(documents(spark, enumerate(texts)), benchmark).collect())
+
+
+@pytest.mark.parametrize("limit", [2**26, 0], ids=["broadcast", "shuffled"])
+def test_items_of_mostly_numbers_are_matched_whole(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", limit)
+    items = [
+        "Find the median of 12, 15, 18, 22, 25, 31, 40, 44, 52, 60",
+        "2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31: what comes next?",
+        "add 1 2 3 4 5 6 to 7 8 9 10 11 12 and 13 14 15 16 17 18",
+        f"sort these values: {list(range(200))}",
+    ]
+    other_values = "Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"
+    clean = [str(list(range(500))), f"Find the median of 12, 15 {prose(1, 30)} {items[0][19:]}"]
+    found = leaks_of(spark, items, [*items, other_values, *clean])
+    expected = [*((n, n, "copied") for n in range(len(items))), (len(items), 0, "reparameterised")]
+    assert [(leak.doc_id, leak.item_id, leak.verdict) for leak in found] == expected
+    assert all(leak.matched_tokens == leak.item_tokens for leak in found)
+
+
 def test_leaking_rows_go_whatever_their_id_or_length(spark, benchmark):
     leaking = [(1, ITEM), (1, ITEM), (None, ITEM), (2, f"{prose(2, 60_000)} {ITEM}")]
     kept = decontaminate(documents(spark, leaking + ODD_ROWS), benchmark)
