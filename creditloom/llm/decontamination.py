@@ -224,7 +224,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Chain matches by alignment, and keep the chains that cover enough of their item.
 
-    A chain is read in the spelling of the item that it matches best.
+    A template that repeats also matches itself at other shifts, so each place of the item is
+    read at one shift only: that which matches most tokens, then most of them literally. Shifts
+    that match the whole item stand for their chain, each on its own. A chain is read in the
+    spelling of the item that it matches best.
     """
     by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
     jumps = F.col("shift") - F.lag("shift").over(by_shift) > rule.max_drift
@@ -234,18 +237,30 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
     )
     share = F.least(F.ceil(F.col("item_tokens") * rule.min_share), F.lit(rule.enough_tokens))
     needed = F.least("item_tokens", F.greatest(share, F.lit(rule.min_tokens)))
+    n_literal = F.size(F.filter("pairs", lambda pair: pair.was == pair.now))
+    fit = F.struct(F.size("pairs"), n_literal, -F.col("shift"))
+    passage = (*_PAIR, "chain", "whole_at")
     return (
         matches.withColumn("shift", F.col("start") - F.col("item_start"))
         .withColumn("jumps", jumps)
-        .withColumn("passage", F.count_if("jumps").over(by_shift))
+        .withColumn("chain", F.count_if("jumps").over(by_shift))
         .withColumn("pair", F.explode(aligned))
-        .groupBy(*_PAIR, "passage", "spelling", "item_tokens")
+        .groupBy(*_PAIR, "chain", "spelling", "item_tokens", "shift")
+        .agg(F.collect_set("pair").alias("pairs"))
+        .withColumn("whole_at", F.when(F.size("pairs") == F.col("item_tokens"), F.col("shift")))
+        .withColumn("n_whole", F.count("whole_at").over(Window.partitionBy(*_PAIR, "chain")))
+        .where("whole_at IS NOT NULL OR n_whole = 0")
+        .withColumn("fit", fit)
+        .select(*passage, "spelling", "item_tokens", "fit", F.explode("pairs").alias("pair"))
+        .groupBy(*passage, "spelling", "item_tokens", "pair.place")
+        .agg(F.max_by("pair", "fit").alias("pair"))
+        .groupBy(*passage, "spelling", "item_tokens")
         .agg(
-            F.size(F.collect_set("pair.place")).alias("matched_tokens"),
+            F.count("*").cast("int").alias("matched_tokens"),
             F.collect_set(F.when(_is_slot(F.col("pair.was")), F.col("pair"))).alias("slots"),
         )
         .where(F.col("matched_tokens") >= needed)
-        .groupBy(*_PAIR, "passage")
+        .groupBy(*passage)
         .agg(F.max(F.struct("matched_tokens", "spelling", "item_tokens", "slots")).alias("best"))
         .select(*_PAIR, "best.*")
     )

@@ -82,6 +82,26 @@ def test_items_of_mostly_numbers_are_matched_whole(spark, monkeypatch, limit):
     assert all(leak.matched_tokens == leak.item_tokens for leak in found)
 
 
+def test_an_item_whose_template_repeats_does_not_conflict_with_itself(spark):
+    question = "{} has {} apples. " * 3 + "How many apples do they have in all?"
+    item = question.format("Tom", 3, "Ann", 5, "Bob", 7)
+    passages = [
+        item,
+        question.format("Eve", 2, "Max", 4, "Ida", 6),
+        question.format("Ann", 5, "Bob", 7, "Tom", 3),
+        item.replace("5 apples", "5 red apples"),
+        question.format("Eve", 2, "Eve", 4, "Eve", 6),
+    ]
+    found = leaks_of(spark, [item], passages)
+    assert [(leak.doc_id, leak.changed_slots, leak.verdict) for leak in found] == [
+        (0, 0, "copied"),
+        (1, 6, "reparameterised"),
+        (2, 6, "reparameterised"),
+        (3, 0, "copied"),
+    ]
+    assert {(leak.matched_tokens, leak.n_slots, leak.consistency) for leak in found} == {(20, 6, 1)}
+
+
 def test_leaking_rows_go_whatever_their_id_or_length(spark, benchmark):
     leaking = [(1, ITEM), (1, ITEM), (None, ITEM), (2, f"{prose(2, 60_000)} {ITEM}")]
     kept = decontaminate(documents(spark, leaking + ODD_ROWS), benchmark)
