@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import HashTable, run_offsets, run_sums
 from creditloom.llm.gathering import Counts, sum_over_tasks
-from creditloom.llm.maxent import N_LISTED, N_SLOTS, Classes, MaxEnt, tokens_of
+from creditloom.llm.maxent import Classes, MaxEnt, tokens_of
 from creditloom.llm.texts import PerWorker, Texts, map_texts, text_slices
 from creditloom.runtime import materialize
 
@@ -23,7 +23,7 @@ STEP_SIZE = 0.6
 # Added to each weight's curvature, so that rarely seen features hardly move.
 PRIOR_COUNT = 3.0
 
-# A task's gradient has a fixed size, so it should stand for at least this many tokens.
+# A task's gradient is as large as the model, so it should stand for at least this many tokens.
 TOKENS_PER_GRADIENT = 2_500_000
 
 _SLICES_PER_COUNT = 32
@@ -31,35 +31,33 @@ _SLICES_PER_COUNT = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Exact counts of all training tokens, kept distributed, and the model of fixed size."""
+    """Exact counts of all training tokens, and a model with a slot for each of them."""
 
     vocabulary: Counts
     classes: Classes
     maxent: MaxEnt
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_steps: int = 4, hash_bits: int = 14) -> LanguageModel:
+    def fit(cls, docs: DataFrame, n_steps: int = 4, hash_bits: int | None = None) -> LanguageModel:
         """Learn from every token of every row; a null or empty text is one end token.
 
         The rows are hashed into ``n_steps`` batches. For each, the executors sum the gradient of
         the log-likelihood, and every weight takes a step scaled by its own curvature. Each
-        feature template has ``2 ** hash_bits`` contexts per level. Without rows, all tokens are
-        one unknown token of probability 1.
+        feature template has ``2 ** hash_bits`` cells per level, by default the more the larger
+        the corpus is. Every worker holds the weights and about 25 bytes per distinct token.
+        Without rows, all tokens are one unknown token of probability 1.
         """
         vocabulary = _count_tokens(docs.select("text"))
-        frequent = vocabulary.most_frequent(16 * N_LISTED)
-        listed = frequent.sort_by([("count", "descending"), ("token", "ascending")])[:N_LISTED]
-        classes = Classes(listed["token"].to_numpy(), listed["sort_key"].to_numpy())
-        maxent = MaxEnt.untrained(_slot_masses(vocabulary, classes), hash_bits)
+        classes, masses = _slots_and_masses(vocabulary)
+        if hash_bits is None:
+            hash_bits = hash_bits_for(vocabulary.total)
+        maxent = MaxEnt.untrained(masses, hash_bits)
 
         n_tasks = max(1, math.ceil(vocabulary.total / n_steps / TOKENS_PER_GRADIENT))
         curvature = np.full_like(maxent.weights, PRIOR_COUNT)
         for step in range(n_steps):
             batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)) == step).select("text")
-            observed, expected = _feature_counts(batch, classes, maxent, n_tasks)
-            curvature += (observed + expected) / 2
-            change = STEP_SIZE * (observed - expected) / curvature
-            maxent = MaxEnt(maxent.masses, maxent.weights + change)
+            _take_step(maxent.weights, curvature, _feature_counts(batch, classes, maxent, n_tasks))
         return cls(vocabulary, classes, maxent)
 
     def score(self, docs: DataFrame, broadcast_tokens: int = 500_000) -> DataFrame:
@@ -99,6 +97,18 @@ class LanguageModel:
         )
 
 
+def hash_bits_for(train_tokens: int) -> int:
+    """The size of the tables for a corpus: twice the cells for four times the tokens."""
+    return max(14, train_tokens.bit_length() // 2 + 4)
+
+
+def _take_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray) -> None:
+    """Move the weights in place, level by level, so that no second copy of them is needed."""
+    for level, (observed, expected) in enumerate(zip(*counts)):
+        curvature[level] += (observed + expected) / 2
+        weights[level] += STEP_SIZE * (observed - expected) / curvature[level]
+
+
 def _count_tokens(docs: DataFrame) -> Counts:
     """Tokens are counted in the tasks first, so no frequent one floods a reducer."""
 
@@ -119,17 +129,13 @@ def _count_tokens(docs: DataFrame) -> Counts:
     return Counts(counted.groupBy("token").agg(*totals))
 
 
-def _slot_masses(vocabulary: Counts, classes: Classes) -> np.ndarray:
-    """The add-one counts in each slot. Each subclass also reserves one for unknown tokens."""
-
-    def add_to(masses: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
-        for batch in batches:
-            slots = classes.slots(batch["token"].to_numpy(), batch["sort_key"].to_numpy())
-            masses += np.bincount(slots, batch["count"].to_numpy() + 1, N_SLOTS)
-
-    masses = sum_over_tasks(vocabulary.frame, add_to, (N_SLOTS,))
-    masses[classes.shared_slots] += 1
-    return masses
+def _slots_and_masses(vocabulary: Counts) -> tuple[Classes, np.ndarray]:
+    """The slots of all tokens and their add-one counts, of which unknown tokens have one."""
+    table = vocabulary.frame.toArrow()
+    hashes = table["token"].to_numpy()
+    classes, masses = Classes(hashes, table["sort_key"].to_numpy()), np.ones(len(table) + 1)
+    masses[classes.slots(hashes)] += table["count"].to_numpy()
+    return classes, masses
 
 
 def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt, n_tasks: int) -> np.ndarray:
@@ -137,8 +143,7 @@ def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt, n_tasks:
 
     def add_to(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
         for tokens in map(tokens_of, text_slices(batches)):
-            slots = classes.slots(tokens.hashes(), tokens.sort_keys())
-            shared.value.add_counts(counts, slots, tokens.offsets)
+            shared.value.add_counts(counts, classes.slots(tokens.hashes()), tokens.offsets)
 
     counts = sum_over_tasks(docs, add_to, (2, *maxent.weights.shape), np.float32, n_tasks)
     shared.release()
@@ -150,7 +155,7 @@ def _score_batch(texts: Texts, frequent: HashTable, classes: Classes, maxent: Ma
     hashes, offsets = tokens.hashes().view(np.int64), tokens.offsets
     counts = frequent.get(hashes)
     rare = np.flatnonzero(counts == 0)
-    in_context = maxent.log10_per_mass(classes.slots(hashes, tokens.sort_keys()), offsets)
+    in_context = maxent.log10_per_mass(classes.slots(hashes), offsets)
     return [
         np.diff(offsets),
         run_sums(np.log10(counts + 1), offsets),

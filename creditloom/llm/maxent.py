@@ -1,8 +1,8 @@
 """A hashed maximum-entropy model of the next token, with a class-factored softmax.
 
-A token is predicted in three choices of sixteen: its class, its subclass, and its slot there
-(Goodman, "Classes for Fast Maximum Entropy Training", 2001). Subclasses are alphabetical ranges.
-Each has fifteen slots for frequent tokens and one that its other tokens share by their counts.
+A token is predicted in choices of sixteen: its class, ever smaller subclasses, and its slot there
+(Goodman, "Classes for Fast Maximum Entropy Training", 2001). Classes are alphabetical ranges, on as
+many levels as give every training token a slot of its own. One more slot is for unknown tokens.
 """
 
 from __future__ import annotations
@@ -10,21 +10,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 
-from creditloom.llm.arrays import GOLDEN, HashTable, mix, ranges
+from creditloom.llm.arrays import GOLDEN, mix, ranges
 from creditloom.llm.texts import Spans, Texts
 
-LEVELS, CHOICES = 3, 16
-N_SLOTS = CHOICES**LEVELS
-N_LISTED = N_SLOTS // CHOICES * (CHOICES - 1)
+CHOICES = 16
+UNKNOWN_SLOT = 0
 
 # The distances of the earlier tokens that each feature looks at: bigram, trigram and skip.
 TEMPLATES = ((1,), (1, 2), (2,))
 
-_BATCH_TOKENS = 1 << 14
-_BEFORE_TEXT = N_SLOTS
+# One more feature looks at the last token's alphabetical range, which helps after a rare token.
+N_CONTEXT_RANGES = 256
+
+_BATCH_TOKENS = 1 << 12
+_BEFORE_TEXT = -1
 
 
 def tokens_of(texts: Texts) -> Spans:
@@ -35,31 +38,34 @@ def tokens_of(texts: Texts) -> Spans:
     return Spans(words.data, starts, lengths, words.offsets + np.arange(len(words.offsets)))
 
 
+def n_levels(n_slots: int) -> int:
+    """How many choices it takes to tell so many slots apart."""
+    return next(levels for levels in count(1) if CHOICES**levels >= n_slots)
+
+
 class Classes:
-    """The slot of any token, given the hashes and sort keys of up to ``N_LISTED`` tokens."""
+    """The slot of any token, given the hashes and sort keys of all training tokens."""
 
     def __init__(self, hashes: np.ndarray, sort_keys: np.ndarray) -> None:
-        order = np.lexsort((hashes, sort_keys))
-        subclass, place = np.divmod(np.arange(len(order)), CHOICES - 1)
-        self._listed = HashTable(hashes[order], subclass * CHOICES + place + 1)
-        self._range_starts = sort_keys[order][CHOICES - 1 :: CHOICES - 1]
-
-    @property
-    def shared_slots(self) -> np.ndarray:
-        """The slot of each subclass's unlisted tokens."""
-        return np.arange(len(self._range_starts) + 1) * CHOICES
+        by_hash = hashes.argsort()
+        self._hashes = hashes[by_hash]
+        self._slots = np.empty(len(hashes), np.min_scalar_type(len(hashes)))
+        self._slots[sort_keys[by_hash].argsort(stable=True)] = np.arange(1, len(hashes) + 1)
 
-    def slots(self, hashes: np.ndarray, sort_keys: np.ndarray) -> np.ndarray:
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
         """The slots of tokens."""
-        slots = self._listed.get(hashes)
-        others = np.flatnonzero(slots == 0)
-        slots[others] = np.searchsorted(self._range_starts, sort_keys[others], "right") * CHOICES
-        return slots
+        distinct, inverse = np.unique(hashes.view(np.int64), return_inverse=True)
+        places = self._hashes.searchsorted(distinct)
+        known = np.flatnonzero(places < len(self._hashes))
+        known = known[self._hashes[places[known]] == distinct[known]]
+        slots = np.full(len(distinct), UNKNOWN_SLOT)
+        slots[known] = self._slots[places[known]]
+        return slots[inverse]
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Weights by level, template, choice and hashed context, on top of the slots' masses.
+    """Weights by level, template, hashed context and choice, on top of the slots' masses.
 
     With all weights zero, the probability of a slot is its share of the mass.
     """
@@ -70,58 +76,66 @@ class MaxEnt:
     @classmethod
     def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
         """The model that ignores the context."""
-        return cls(masses, np.zeros((LEVELS, len(TEMPLATES), CHOICES, 1 << hash_bits), np.float32))
+        shape = (n_levels(len(masses)), len(TEMPLATES) + 1, 1 << hash_bits, CHOICES)
+        return cls(masses, np.zeros(shape, np.float32))
 
     @cached_property
     def _priors(self) -> list[np.ndarray]:
         """Per level, the mass behind each choice at each node."""
-        by_node = (self.masses.reshape(CHOICES**level, CHOICES, -1) for level in range(LEVELS))
-        return [np.ascontiguousarray(masses.sum(axis=2).T, np.float32) for masses in by_node]
+        priors, masses = [], self.masses
+        for _ in self.weights:
+            by_node = np.pad(masses, (0, -len(masses) % CHOICES)).reshape(-1, CHOICES)
+            priors.insert(0, by_node.astype(np.float32))
+            masses = by_node.sum(axis=1)
+        return priors
 
     def log10_per_mass(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, log10 of its slot's probability divided by the slot's mass."""
         logs = -np.log10(self.masses[slots])
         for part, _, _, chosen, probabilities in self._choices(slots, offsets):
-            logs[part] += np.log10(probabilities[chosen, np.arange(len(chosen))])
+            logs[part] += np.log10(probabilities[np.arange(len(chosen)), chosen])
         return logs
 
     def add_counts(self, counts: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
         """Add each weight's observed and expected count; their difference is its gradient."""
         observed, expected = counts
         for _, level, cells, chosen, probabilities in self._choices(slots, offsets):
-            for template, cell in enumerate(cells):
-                seen = observed[level, template]
-                np.add.at(seen.ravel(), chosen * seen.shape[1] + cell, np.float32(1))
-                for sums, added in zip(expected[level, template], probabilities):
-                    np.add.at(sums, cell, added)
+            # Two floats travel as one complex number, which halves the scattered additions.
+            added = probabilities.view(np.complex64)
+            for seen, sums, cell in zip(observed[level], expected[level], cells):
+                np.add.at(seen.ravel(), cell * CHOICES + chosen, np.float32(1))
+                places = np.add.outer(cell * added.shape[1], np.arange(added.shape[1]))
+                np.add.at(sums.view(np.complex64).ravel(), places.ravel(), added.ravel())
 
     def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens and level: active cells, true choices and the softmax."""
-        contexts = _contexts(slots, offsets)
-        mask = self.weights.shape[-1] - 1
-        node_hashes = mix(np.arange(N_SLOTS // CHOICES, dtype=np.uint64)).view(np.int64)
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            part = slice(start, start + _BATCH_TOKENS)
-            for level, tables in enumerate(self.weights):
-                node, chosen = np.divmod(slots[part] // CHOICES ** (LEVELS - 1 - level), CHOICES)
-                cells = (contexts[:, part] ^ node_hashes[node]) & mask
+        """Per level and batch of tokens: active cells, true choices and the softmax."""
+        contexts = _contexts(slots, offsets, len(self.masses))
+        mask = self.weights.shape[2] - 1
+        for level, tables in enumerate(self.weights):
+            slots_per_choice = CHOICES ** (len(self.weights) - 1 - level)
+            for start in range(0, len(slots), _BATCH_TOKENS):
+                part = slice(start, start + _BATCH_TOKENS)
+                node, chosen = np.divmod(slots[part] // slots_per_choice, CHOICES)
+                cells = (contexts[:, part] ^ mix(node.view(np.uint64)).view(np.int64)) & mask
                 # A new array, since ufunc.at is many times slower on the dtype of an unpickled one.
-                odds = np.zeros((CHOICES, len(node)), np.float32)
+                odds = np.zeros((len(node), CHOICES), np.float32)
                 for table, cell in zip(tables, cells):
-                    odds += table.take(cell, axis=1, mode="wrap")
+                    odds += table.take(cell, axis=0, mode="wrap")
                 np.exp(odds, out=odds)
-                odds *= self._priors[level].take(node, axis=1, mode="wrap")
-                odds /= odds.sum(axis=0)
+                odds *= self._priors[level].take(node, axis=0, mode="wrap")
+                odds /= np.einsum("ij->i", odds)[:, None]
                 yield part, level, cells, chosen, odds
 
 
-def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One hash per template and token, of the slots of the earlier tokens in its text."""
+def _contexts(slots: np.ndarray, offsets: np.ndarray, n_slots: int) -> np.ndarray:
+    """One hash per feature and token, of the earlier tokens in its text or of their range."""
     places = ranges(0, np.diff(offsets))
-    contexts = np.zeros((len(TEMPLATES), len(slots)), np.uint64)
-    for context, distances in zip(contexts, TEMPLATES):
+    features = [(slots, distances) for distances in TEMPLATES]
+    features.append((slots * N_CONTEXT_RANGES // n_slots, (1,)))
+    contexts = np.zeros((len(features), len(slots)), np.uint64)
+    for context, (values, distances) in zip(contexts, features):
         for distance in distances:
-            earlier = np.where(places < distance, _BEFORE_TEXT, np.roll(slots, distance))
+            earlier = np.where(places < distance, _BEFORE_TEXT, np.roll(values, distance))
             context += earlier.view(np.uint64) + 1
             context *= GOLDEN
-    return (contexts >> 32).view(np.int64)
+    return mix(contexts).view(np.int64)

@@ -8,12 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from creditloom.llm.lm_scoring import LanguageModel
-from creditloom.llm.maxent import N_SLOTS, MaxEnt
+from creditloom.llm.lm_scoring import LanguageModel, hash_bits_for
+from creditloom.llm.maxent import MaxEnt
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import rows
 
 VOCABULARY = sorted(set(words(0, 200)))
+N_SLOTS = 4096
 
 
 def chain(seed, n=200):
@@ -59,6 +60,20 @@ def test_context_helps_on_unseen_text_and_not_on_shuffled_text(spark, model):
     assert scrambled.score < fluent.base_score < 2 * fluent.score
 
 
+def test_phrases_of_the_rarest_words_of_a_large_vocabulary_are_learned(spark):
+    frequent = " ".join(f"w{n}" for n in range(5000))
+    texts = [frequent] * 30 + ["zza zzb", "zzc zzd"] * 20
+    model = LanguageModel.fit(documents(spark, enumerate(texts)))
+    scored = documents(spark, enumerate(["zza zzb", "zza zzd", "zzc zzb"]))
+    seen, *swapped = (row.score for row in model.score(scored).orderBy("doc_id").collect())
+    assert seen > max(swapped) + 0.5
+
+
+def test_the_tables_grow_with_the_corpus():
+    sizes = [hash_bits_for(100**power) for power in range(3, 8)]
+    assert sizes == sorted(set(sizes))
+
+
 def test_the_probabilities_of_all_next_slots_add_up_to_one(model):
     masses = model.maxent.masses
     nexts = np.flatnonzero(masses)
