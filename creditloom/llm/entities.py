@@ -45,6 +45,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX, _LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 _AFTER_SECRET_LABEL = r"""(?<=^.|(?i:token|secret|password|passwd|[_-]key|apikey)["']? ?.)"""
+_SECRET_CHARACTER = r"(?:[\w+/-]|(?<=[\w+/-])\.(?=[\w+/-]))"
 _CARD_FORMS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}")
 _HEXTET = r"\p{XDigit}{1,4}"
 _IPV6_FORMS = (
@@ -62,8 +63,9 @@ _PHONE_FORMS = (
 # The patterns of structured entities by kind. Where two match at one place, the first wins.
 PATTERNS = {
     "email": rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
-    "secret": rf"""[=:]{_AFTER_SECRET_LABEL} ?["']?(?=[\w+/-]{{0,255}}\d)[\w+/-]{{8,256}}+"""
-    rf"(?!{_MAILBOX}*@)|(?<![\w-]){_KEY_PREFIX}[^\W_][\w-]{{15,255}}",
+    "secret": rf"""[=:]{_AFTER_SECRET_LABEL} ?["']?(?=(?:(?!\d){_SECRET_CHARACTER})*+\d)"""
+    rf"{_SECRET_CHARACTER}{{8,}}+(?!{_MAILBOX}*@)"
+    rf"|(?<![\w-]){_KEY_PREFIX}[^\W_][\w-]{{15,}}+(?:\.[\w-]++)*+",
     "iban": rf"{_START}[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}",
     "card": rf"{_START}(?:{'|'.join(_CARD_FORMS)}){_END}",
     "ssn": rf"{_START}\d{{3}}-\d\d-\d{{4}}{_END}",
