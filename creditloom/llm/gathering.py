@@ -17,6 +17,7 @@ from creditloom.operators.ordering import first_by
 from creditloom.runtime import materialize, small_frame
 
 _SHARD_CELLS = 1 << 14
+_BATCH_CELLS = 16 * _SHARD_CELLS
 _SHARDS = "start long, cells binary"
 
 
@@ -33,15 +34,11 @@ def sum_over_tasks(
     are no more of them than ``max_tasks`` or shuffle partitions.
     """
 
-    def shard_rows(starts: np.ndarray, cells: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"start": starts, "cells": cells.cast(pa.binary())})
-
     def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, dtype)
         add_to(sums, batches)
-        starts = np.arange(0, sums.size, _SHARD_CELLS)
         if sums.any():
-            yield shard_rows(starts, as_binary(sums.ravel(), np.append(starts, sums.size)))
+            yield from shards_of(sums)
 
     def shard_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: defaultdict[int, np.ndarray] = defaultdict(np.float64)
@@ -49,15 +46,31 @@ def sum_over_tasks(
             for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
                 sums[start] += np.frombuffer(cells.as_buffer(), dtype)
         for start, cells in sums.items():
-            yield shard_rows(np.array([start]), pa.array([cells.astype(dtype).tobytes()]))
+            yield _shard_rows(np.array([start]), pa.array([cells.astype(dtype).tobytes()]))
 
-    total = np.zeros(shape, dtype)
     n_tasks = min(max_tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = frame.coalesce(n_tasks).mapInArrow(task_sum, _SHARDS).repartition("start")
-    summed = shards.mapInArrow(shard_sums, _SHARDS).toArrow()
-    for start, cells in zip(summed["start"].to_pylist(), summed["cells"]):
-        total.ravel()[start : start + _SHARD_CELLS] = np.frombuffer(cells.as_buffer(), dtype)
-    return total
+    return from_shards(shards.mapInArrow(shard_sums, _SHARDS), shape, dtype)
+
+
+def shards_of(array: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """An array as rows of consecutive ``cells`` from a ``start``, in small batches."""
+    for first in range(0, array.size, _BATCH_CELLS):
+        cells = array.ravel()[first : first + _BATCH_CELLS]
+        starts = np.arange(0, len(cells), _SHARD_CELLS)
+        yield _shard_rows(first + starts, as_binary(cells, np.append(starts, len(cells))))
+
+
+def from_shards(shards: DataFrame, shape: tuple[int, ...], dtype: type = np.float32) -> np.ndarray:
+    """Undo ``shards_of``; absent shards are zero."""
+    array, table = np.zeros(shape, dtype), shards.toArrow()
+    for start, cells in zip(table["start"].to_pylist(), table["cells"]):
+        array.ravel()[start : start + _SHARD_CELLS] = np.frombuffer(cells.as_buffer(), dtype)
+    return array
+
+
+def _shard_rows(starts: np.ndarray, cells: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"start": starts, "cells": cells.cast(pa.binary())})
 
 
 class Counts:
@@ -66,8 +79,8 @@ class Counts:
     Only the number of keys per count is collected: about the square root of the total, at most.
     """
 
-    def __init__(self, frame: DataFrame) -> None:
-        self.frame = materialize(frame)
+    def __init__(self, frame: DataFrame, is_stored: bool = False) -> None:
+        self.frame = frame if is_stored else materialize(frame)
         per_count = self.frame.groupBy("count").agg(F.count("*")).collect()
         self._keys_per_count = sorted(map(tuple, per_count), reverse=True)
         self.n_keys = sum(n_keys for _, n_keys in self._keys_per_count)

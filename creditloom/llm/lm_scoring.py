@@ -1,41 +1,52 @@
-"""Train the maximum-entropy language model on a corpus, and score documents with it."""
+"""Train the maximum-entropy language model on a corpus, and score documents with it.
+
+The levels of the softmax share no weights. So they are trained, stored and applied one at a time,
+on texts that a join with the distributed vocabulary has turned into slots.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import HashTable, run_offsets, run_sums
-from creditloom.llm.gathering import Counts, sum_over_tasks
-from creditloom.llm.maxent import Classes, MaxEnt, tokens_of
-from creditloom.llm.texts import PerWorker, Texts, map_texts, text_slices
-from creditloom.runtime import materialize
+from creditloom.llm.arrays import run_sums
+from creditloom.llm.gathering import from_shards, shards_of
+from creditloom.llm.lm_vocabulary import BROADCAST_TOKENS, Vocabulary, slot_type, unpack_slots
+from creditloom.llm.maxent import Level, MaxEnt, by_node, level_shape, spans_of
+from creditloom.llm.texts import PerWorker, slices
+from creditloom.runtime import materialize, union_all
+from creditloom.sources.scratch import Scratch, short_lived_shuffles
 
 STEP_SIZE = 0.6
 
 # Added to each weight's curvature, so that rarely seen features hardly move.
 PRIOR_COUNT = 3.0
 
-# A task's gradient is as large as the model, so it should stand for at least this many tokens.
+# A task's gradient is as large as a level, so it should stand for at least this many tokens.
 TOKENS_PER_GRADIENT = 2_500_000
 
-_SLICES_PER_COUNT = 32
+# Few enough slots for their contexts to stay in the processor's cache.
+_SLICE_BYTES = 1 << 16
+
+_COUNTS = "start long, observed binary, expected binary"
+_STATE = "start long, cells binary, curvature binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Exact counts of all training tokens, and a model with a slot for each of them."""
+    """Exact counts of all training tokens, and a stored table of ``weights`` per level."""
 
-    vocabulary: Counts
-    classes: Classes
-    maxent: MaxEnt
+    vocabulary: Vocabulary
+    hash_bits: int
+    weights: Sequence[DataFrame]
 
     @classmethod
     def fit(cls, docs: DataFrame, n_steps: int = 4, hash_bits: int | None = None) -> LanguageModel:
@@ -44,23 +55,35 @@ class LanguageModel:
         The rows are hashed into ``n_steps`` batches. For each, the executors sum the gradient of
         the log-likelihood, and every weight takes a step scaled by its own curvature. Each
         feature template has ``2 ** hash_bits`` cells per level, by default the more the larger
-        the corpus is. Every worker holds the weights and about 25 bytes per distinct token.
+        the corpus is. A process holds one level, the last with 4 bytes per distinct token.
         Without rows, all tokens are one unknown token of probability 1.
         """
-        vocabulary = _count_tokens(docs.select("text"))
-        classes, masses = _slots_and_masses(vocabulary)
-        if hash_bits is None:
-            hash_bits = hash_bits_for(vocabulary.total)
-        maxent = MaxEnt.untrained(masses, hash_bits)
-
-        n_tasks = max(1, math.ceil(vocabulary.total / n_steps / TOKENS_PER_GRADIENT))
-        curvature = np.full_like(maxent.weights, PRIOR_COUNT)
-        for step in range(n_steps):
-            batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_steps)) == step).select("text")
-            _take_step(maxent.weights, curvature, _feature_counts(batch, classes, maxent, n_tasks))
-        return cls(vocabulary, classes, maxent)
-
-    def score(self, docs: DataFrame, broadcast_tokens: int = 500_000) -> DataFrame:
+        spark = docs.sparkSession
+        kept, weights = Scratch(spark), []
+        with short_lived_shuffles(spark), closing(Scratch(spark)) as scratch:
+            vocabulary = Vocabulary.learn(docs, kept)
+            n_tokens = vocabulary.counts.total
+            if hash_bits is None:
+                hash_bits = hash_bits_for(n_tokens)
+            with closing(Scratch(spark)) as lookups:
+                encoded = vocabulary.encode(docs, lookups, BROADCAST_TOKENS)
+                steps = encoded.selectExpr("slots", f"pmod(xxhash64(doc_id), {n_steps}) AS step")
+                steps = scratch.save(steps, partition_by=["step"])
+            batches = [steps.where(f"step = {step}").select("slots") for step in range(n_steps)]
+            n_tasks = max(1, math.ceil(n_tokens / n_steps / TOKENS_PER_GRADIENT))
+            n_tasks = min(n_tasks, spark.sparkContext.defaultParallelism)
+            for span in spans_of(vocabulary.n_slots):
+                level = _level(vocabulary, span, np.zeros(level_shape(hash_bits), np.float32))
+                weights.append(_train(level, batches, n_tasks, kept))
+        return cls(vocabulary, hash_bits, weights)
+
+    @cached_property
+    def maxent(self) -> MaxEnt:
+        """All levels and masses in this process's memory, for looking into a small model."""
+        levels = [from_shards(table, level_shape(self.hash_bits)) for table in self.weights]
+        return MaxEnt(self.vocabulary.masses(), np.stack(levels))
+
+    def score(self, docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
         """Score the whole text of every row, whether or not its id is null or repeats.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and
@@ -69,32 +92,28 @@ class LanguageModel:
         The counts of at most ``broadcast_tokens`` frequent tokens are looked up in the tasks.
         All other tokens are joined to their counts, so that bound does not change the result.
         """
-        head = self.vocabulary.most_frequent(broadcast_tokens)
-        frequent = HashTable(head["token"].to_numpy(), head["count"].to_numpy())
-        shared = PerWorker(docs.sparkSession, (frequent, self.classes, self.maxent))
-        partial = map_texts(
-            docs.select("doc_id", "text"),
-            lambda texts: _score_batch(texts, *shared.value),
-            "n_tokens long, log_counts double, log_context double, rare array<long>",
-        )
-        partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-        rare = (
-            partial.select("row", F.explode("rare").alias("token"))
-            .join(self.vocabulary.frame.hint("merge"), "token")
-            .groupBy("row")
-            .agg(F.expr("count(1) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
-        )
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
-        log_total = math.log10(self.vocabulary.total + self.vocabulary.n_keys + 1)
-        frequent_known = partial.withColumn("n_known", F.col("n_tokens") - F.size("rare"))
-        return frequent_known.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-            F.lit(self.vocabulary.total).cast("long").alias("train_tokens"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_context")).alias("score"),
-        )
+        spark, counts = docs.sparkSession, self.vocabulary.counts
+        log_total = math.log10(counts.total + counts.n_keys + 1)
+        with closing(Scratch(spark)) as scratch:
+            with short_lived_shuffles(spark):
+                with closing(Scratch(spark)) as lookups:
+                    encoded = scratch.save(self.vocabulary.encode(docs, lookups, broadcast_tokens))
+                by_level = [_save_logs(encoded, level, scratch) for level in self._levels()]
+            total = "aggregate(array_sort(collect_list(log)), 0D, (sum, log) -> sum + log) AS score"
+            scores = union_all(*by_level).groupBy("row").agg(F.expr(total))
+            scored = encoded.join(scores, "row").select(
+                "doc_id",
+                "n_tokens",
+                "n_known",
+                F.lit(counts.total).cast("long").alias("train_tokens"),
+                (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+                "score",
+            )
+            return materialize(scored)
+
+    def _levels(self) -> Iterator[Level]:
+        for span, table in zip(spans_of(self.vocabulary.n_slots), self.weights):
+            yield _level(self.vocabulary, span, from_shards(table, level_shape(self.hash_bits)))
 
 
 def hash_bits_for(train_tokens: int) -> int:
@@ -102,63 +121,67 @@ def hash_bits_for(train_tokens: int) -> int:
     return max(14, train_tokens.bit_length() // 2 + 4)
 
 
-def _take_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray) -> None:
-    """Move the weights in place, level by level, so that no second copy of them is needed."""
-    for level, (observed, expected) in enumerate(zip(*counts)):
-        curvature[level] += (observed + expected) / 2
-        weights[level] += STEP_SIZE * (observed - expected) / curvature[level]
-
-
-def _count_tokens(docs: DataFrame) -> Counts:
-    """Tokens are counted in the tasks first, so no frequent one floods a reducer."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = map(tokens_of, text_slices(batches))
-        columns = ((tokens.hashes().view(np.int64), tokens.sort_keys()) for tokens in spans)
-        for group in batched(columns, _SLICES_PER_COUNT):
-            hashes, sort_keys = map(np.concatenate, zip(*group))
-            order = hashes.argsort()
-            runs = run_offsets(hashes[order])
-            firsts = order[runs[:-1]]
-            yield pa.record_batch(
-                {"token": hashes[firsts], "sort_key": sort_keys[firsts], "count": np.diff(runs)}
-            )
-
-    counted = docs.mapInArrow(count, "token long, sort_key long, count long")
-    totals = (F.min("sort_key").alias("sort_key"), F.sum("count").alias("count"))
-    return Counts(counted.groupBy("token").agg(*totals))
-
-
-def _slots_and_masses(vocabulary: Counts) -> tuple[Classes, np.ndarray]:
-    """The slots of all tokens and their add-one counts, of which unknown tokens have one."""
-    table = vocabulary.frame.toArrow()
-    hashes = table["token"].to_numpy()
-    classes, masses = Classes(hashes, table["sort_key"].to_numpy()), np.ones(len(table) + 1)
-    masses[classes.slots(hashes)] += table["count"].to_numpy()
-    return classes, masses
-
-
-def _feature_counts(docs: DataFrame, classes: Classes, maxent: MaxEnt, n_tasks: int) -> np.ndarray:
-    shared = PerWorker(docs.sparkSession, maxent)
-
-    def add_to(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
-        for tokens in map(tokens_of, text_slices(batches)):
-            shared.value.add_counts(counts, classes.slots(tokens.hashes()), tokens.offsets)
-
-    counts = sum_over_tasks(docs, add_to, (2, *maxent.weights.shape), np.float32, n_tasks)
+def _level(vocabulary: Vocabulary, span: int, weights: np.ndarray) -> Level:
+    return Level(vocabulary.n_slots, span, by_node(vocabulary.masses(span, np.float32)), weights)
+
+
+def _train(level: Level, batches: Sequence[DataFrame], n_tasks: int, kept: Scratch) -> DataFrame:
+    """Take a step per batch, and keep the weights. Gradients and curvature stay distributed."""
+    spark, state = batches[0].sparkSession, []
+    with ExitStack() as outdated:
+        for batch in batches:
+            shared = PerWorker(spark, level)
+            counts = batch.coalesce(n_tasks).mapInArrow(partial(_feature_counts, shared), _COUNTS)
+            stepped = union_all(counts, *state).groupBy("start").applyInArrow(_take_step, _STATE)
+            is_last = batch is batches[-1]
+            scratch = kept if is_last else Scratch(spark)
+            state = [scratch.save(stepped.drop("curvature") if is_last else stepped)]
+            shared.release()
+            outdated.close()
+            if not is_last:
+                outdated.callback(scratch.close)
+                level = replace(level, weights=from_shards(state[0], level.weights.shape))
+    return state[0]
+
+
+def _feature_counts(level: PerWorker, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, *level.value.weights.shape), np.float32)
+    dtype = slot_type(level.value.n_slots)
+    for batch in texts:
+        for rows in slices(batch["slots"], _SLICE_BYTES):
+            level.value.add_counts(counts, *unpack_slots(batch["slots"][rows], dtype))
+    for observed, expected in zip(*map(shards_of, counts)):
+        columns = [*observed.columns, expected["cells"]]
+        yield pa.record_batch(columns, names=["start", "observed", "expected"])
+
+
+def _take_step(shard: pa.Table) -> pa.Table:
+    """The next state of a shard, from each task's counts and from its last state, if it has one."""
+
+    def total(name: str, initial: float = 0.0) -> np.ndarray | float:
+        if name not in shard.column_names or shard[name].null_count == len(shard):
+            return initial
+        parts = (np.frombuffer(part.as_buffer(), np.float32) for part in shard[name].drop_null())
+        return sum(parts, np.float64()).astype(np.float32)
+
+    observed, expected = total("observed"), total("expected")
+    curvature = total("curvature", PRIOR_COUNT) + (observed + expected) / 2
+    weights = total("cells") + STEP_SIZE * (observed - expected) / curvature
+    state = {"cells": [weights.tobytes()], "curvature": [curvature.tobytes()]}
+    return pa.table({"start": shard["start"][:1]} | state)
+
+
+def _save_logs(encoded: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
+    """Per ``row``, the ``log`` to base 10 of the probability of its choices on one level."""
+    shared, dtype = PerWorker(encoded.sparkSession, level), slot_type(level.n_slots)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["slots"], _SLICE_BYTES):
+                slots, offsets = unpack_slots(batch["slots"][rows], dtype)
+                logs = run_sums(shared.value.log10(slots, offsets), offsets)
+                yield pa.record_batch({"row": batch["row"][rows], "log": logs})
+
+    logs = scratch.save(encoded.select("row", "slots").mapInArrow(score, "row long, log double"))
     shared.release()
-    return counts
-
-
-def _score_batch(texts: Texts, frequent: HashTable, classes: Classes, maxent: MaxEnt) -> list:
-    tokens = tokens_of(texts)
-    hashes, offsets = tokens.hashes().view(np.int64), tokens.offsets
-    counts = frequent.get(hashes)
-    rare = np.flatnonzero(counts == 0)
-    in_context = maxent.log10_per_mass(classes.slots(hashes), offsets)
-    return [
-        np.diff(offsets),
-        run_sums(np.log10(counts + 1), offsets),
-        run_sums(in_context, offsets),
-        pa.ListArray.from_arrays(np.searchsorted(rare, offsets), hashes[rare]),
-    ]
+    return logs

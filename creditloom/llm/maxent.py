@@ -43,24 +43,61 @@ def n_levels(n_slots: int) -> int:
     return next(levels for levels in count(1) if CHOICES**levels >= n_slots)
 
 
-class Classes:
-    """The slot of any token, given the hashes and sort keys of all training tokens."""
-
-    def __init__(self, hashes: np.ndarray, sort_keys: np.ndarray) -> None:
-        by_hash = hashes.argsort()
-        self._hashes = hashes[by_hash]
-        self._slots = np.empty(len(hashes), np.min_scalar_type(len(hashes)))
-        self._slots[sort_keys[by_hash].argsort(stable=True)] = np.arange(1, len(hashes) + 1)
-
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        """The slots of tokens."""
-        distinct, inverse = np.unique(hashes.view(np.int64), return_inverse=True)
-        places = self._hashes.searchsorted(distinct)
-        known = np.flatnonzero(places < len(self._hashes))
-        known = known[self._hashes[places[known]] == distinct[known]]
-        slots = np.full(len(distinct), UNKNOWN_SLOT)
-        slots[known] = self._slots[places[known]]
-        return slots[inverse]
+def spans_of(n_slots: int) -> list[int]:
+    """How many slots lie behind one choice, on each level from the root down."""
+    return [CHOICES**below for below in reversed(range(n_levels(n_slots)))]
+
+
+def level_shape(hash_bits: int) -> tuple[int, int, int]:
+    """A level has a weight per template, hashed context and choice."""
+    return len(TEMPLATES) + 1, 1 << hash_bits, CHOICES
+
+
+def by_node(masses: np.ndarray) -> np.ndarray:
+    """The masses behind all choices of a level, with a line per node."""
+    padded = np.pad(masses.astype(np.float32, copy=False), (0, -len(masses) % CHOICES))
+    return padded.reshape(-1, CHOICES)
+
+
+@dataclass(frozen=True)
+class Level:
+    """The choice among ranges of ``span`` slots: their masses by node, and the weights on top."""
+
+    n_slots: int
+    span: int
+    priors: np.ndarray
+    weights: np.ndarray
+
+    def log10(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each token, log10 of the probability of its choice."""
+        logs = np.empty(len(slots))
+        for part, _, chosen, probabilities in self._choices(slots, offsets):
+            logs[part] = np.log10(probabilities[np.arange(len(chosen)), chosen])
+        return logs
+
+    def add_counts(self, counts: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
+        """Add each weight's observed and expected count; their difference is its gradient."""
+        for _, cells, chosen, probabilities in self._choices(slots, offsets):
+            for seen, sums, cell in zip(*counts, cells):
+                np.add.at(seen.ravel(), cell * CHOICES + chosen, np.float32(1))
+                _add_lines(sums, cell, probabilities)
+
+    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Per batch of tokens: active cells, true choices and the softmax."""
+        contexts = _contexts(slots, offsets, self.n_slots)
+        mask = self.weights.shape[1] - 1
+        for start in range(0, len(slots), _BATCH_TOKENS):
+            part = slice(start, start + _BATCH_TOKENS)
+            node, chosen = np.divmod(slots[part] // self.span, CHOICES)
+            cells = (contexts[:, part] ^ mix(node.view(np.uint64)).view(np.int64)) & mask
+            # A new array, since ufunc.at is many times slower on the dtype of an unpickled one.
+            odds = np.zeros((len(node), CHOICES), np.float32)
+            for table, cell in zip(self.weights, cells):
+                odds += table.take(cell, axis=0, mode="wrap")
+            np.exp(odds, out=odds)
+            odds *= self.priors.take(node, axis=0, mode="wrap")
+            odds /= np.einsum("ij->i", odds)[:, None]
+            yield part, cells, chosen, odds
 
 
 @dataclass(frozen=True)
@@ -76,55 +113,40 @@ class MaxEnt:
     @classmethod
     def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
         """The model that ignores the context."""
-        shape = (n_levels(len(masses)), len(TEMPLATES) + 1, 1 << hash_bits, CHOICES)
-        return cls(masses, np.zeros(shape, np.float32))
+        return cls(masses, np.zeros((n_levels(len(masses)), *level_shape(hash_bits)), np.float32))
 
     @cached_property
-    def _priors(self) -> list[np.ndarray]:
-        """Per level, the mass behind each choice at each node."""
-        priors, masses = [], self.masses
-        for _ in self.weights:
-            by_node = np.pad(masses, (0, -len(masses) % CHOICES)).reshape(-1, CHOICES)
-            priors.insert(0, by_node.astype(np.float32))
-            masses = by_node.sum(axis=1)
-        return priors
+    def _levels(self) -> list[Level]:
+        n_slots, levels = len(self.masses), []
+        for span, weights in zip(spans_of(n_slots), self.weights):
+            masses = np.add.reduceat(self.masses, np.arange(0, n_slots, span))
+            levels.append(Level(n_slots, span, by_node(masses), weights))
+        return levels
 
     def log10_per_mass(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, log10 of its slot's probability divided by the slot's mass."""
-        logs = -np.log10(self.masses[slots])
-        for part, _, _, chosen, probabilities in self._choices(slots, offsets):
-            logs[part] += np.log10(probabilities[np.arange(len(chosen)), chosen])
-        return logs
+        logs = (level.log10(slots, offsets) for level in self._levels)
+        return sum(logs, -np.log10(self.masses[slots]))
 
     def add_counts(self, counts: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
-        """Add each weight's observed and expected count; their difference is its gradient."""
-        observed, expected = counts
-        for _, level, cells, chosen, probabilities in self._choices(slots, offsets):
-            # Two floats travel as one complex number, which halves the scattered additions.
-            added = probabilities.view(np.complex64)
-            for seen, sums, cell in zip(observed[level], expected[level], cells):
-                np.add.at(seen.ravel(), cell * CHOICES + chosen, np.float32(1))
-                places = np.add.outer(cell * added.shape[1], np.arange(added.shape[1]))
-                np.add.at(sums.view(np.complex64).ravel(), places.ravel(), added.ravel())
-
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per level and batch of tokens: active cells, true choices and the softmax."""
-        contexts = _contexts(slots, offsets, len(self.masses))
-        mask = self.weights.shape[2] - 1
-        for level, tables in enumerate(self.weights):
-            slots_per_choice = CHOICES ** (len(self.weights) - 1 - level)
-            for start in range(0, len(slots), _BATCH_TOKENS):
-                part = slice(start, start + _BATCH_TOKENS)
-                node, chosen = np.divmod(slots[part] // slots_per_choice, CHOICES)
-                cells = (contexts[:, part] ^ mix(node.view(np.uint64)).view(np.int64)) & mask
-                # A new array, since ufunc.at is many times slower on the dtype of an unpickled one.
-                odds = np.zeros((len(node), CHOICES), np.float32)
-                for table, cell in zip(tables, cells):
-                    odds += table.take(cell, axis=0, mode="wrap")
-                np.exp(odds, out=odds)
-                odds *= self._priors[level].take(node, axis=0, mode="wrap")
-                odds /= np.einsum("ij->i", odds)[:, None]
-                yield part, level, cells, chosen, odds
+        """Add the observed and expected counts of all levels."""
+        for number, level in enumerate(self._levels):
+            level.add_counts(counts[:, number], slots, offsets)
+
+
+def _add_lines(sums: np.ndarray, cells: np.ndarray, lines: np.ndarray) -> None:
+    """Add each line to its cell: one line per cell as a whole, any others number by number."""
+    numbers, owner = np.arange(len(cells), dtype=np.int16), np.empty(len(sums), np.int16)
+    owner[cells] = numbers
+    owns = owner.take(cells) == numbers
+    whole, others = np.flatnonzero(owns), np.flatnonzero(~owns)
+    added, line = sums.take(cells[whole], axis=0), f"V{CHOICES * sums.itemsize}"
+    added += lines.take(whole, axis=0)
+    sums.view(line).put(cells[whole], added.view(line))
+    # Two floats travel as one complex number, which halves the scattered additions.
+    pairs = lines.take(others, axis=0).view(np.complex64)
+    places = np.add.outer(cells[others] * pairs.shape[1], np.arange(pairs.shape[1]))
+    np.add.at(sums.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
 
 
 def _contexts(slots: np.ndarray, offsets: np.ndarray, n_slots: int) -> np.ndarray:

@@ -48,6 +48,11 @@ class Storage:
         modified = file_system.getFileStatus(hadoop_path).getModificationTime()
         return f"{path}:{self.size(path)}:{modified}"
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made."""
+        file_system, hadoop_path = self._resolve(folder)
+        file_system.delete(hadoop_path, True)
+
     def read_json(self, path: str) -> Any:
         """Read a small JSON file."""
         file_system, hadoop_path = self._resolve(path)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -69,6 +70,33 @@ def test_phrases_of_the_rarest_words_of_a_large_vocabulary_are_learned(spark):
     assert seen > max(swapped) + 0.5
 
 
+def test_neither_the_vocabulary_nor_several_levels_are_collected(spark, model, monkeypatch):
+    docs, collected = documents(spark, TRAINING), []
+    to_arrow = type(docs).toArrow
+
+    def record(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", record)
+        for module in "lm_scoring", "lm_vocabulary":
+            patch.setattr(f"creditloom.llm.{module}.BROADCAST_TOKENS", 20)
+        joined = LanguageModel.fit(docs)
+    assert max(len(table) for table in collected if "token" in table.column_names) <= 20
+    assert len(model.maxent.weights) > 1
+    assert max(table.nbytes for table in collected) < 1.1 * model.maxent.weights[0].nbytes
+    np.testing.assert_array_equal(joined.maxent.masses, model.maxent.masses)
+    np.testing.assert_allclose(joined.maxent.weights, model.maxent.weights, atol=1e-4)
+
+
+def test_scoring_leaves_no_encoded_texts_behind(spark, model):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    assert model.score(documents(spark, TRAINING)).count() == len(TRAINING)
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_the_tables_grow_with_the_corpus():
     sizes = [hash_bits_for(100**power) for power in range(3, 8)]
     assert sizes == sorted(set(sizes))
