@@ -1,10 +1,12 @@
 """Gradient boosting: held-out accuracy, the stopping rule, and repeatability."""
 
 import json
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
@@ -209,3 +211,18 @@ def test_histograms_equal_a_plain_loop():
         expected[leaf, range(len(features)), bins[features]] += gradient
     found = histograms(block, 0, Request(tree, np.arange(4), features, n_bins=4))
     np.testing.assert_allclose(found, expected, atol=1e-3)
+
+
+def test_related_features_are_cached_in_bundles_that_lose_no_bin(spark):
+    random, n = np.random.default_rng(8), 12_000
+    indicators = 1 + (random.integers(0, 60, n) == np.arange(60)[:, None])
+    bins = np.vstack([random.integers(0, 256, (2, n)), indicators, random.integers(0, 6, (3, n))])
+    block = Block(bins.astype(np.uint8), np.zeros(n, np.int8), bins[:1] < 64, np.zeros((1, n)))
+    features = np.array([1, 2, 30, 64])
+    with closing(rows.RowsOnCluster(spark.sparkContext.parallelize([block], 2), n)) as held:
+        (found,) = held.histograms({0: Request(Tree.of(), np.arange(1), features, n_bins=256)})
+        cached = held._current.first().bins
+    counts = [np.bincount(column[bins[0] >= 64], minlength=256) for column in bins[features]]
+    np.testing.assert_array_equal(found[0], np.array(counts) * (0.5 + 0.25j))
+    np.testing.assert_array_equal([cached[feature] for feature in range(len(bins))], bins)
+    assert len(cloudpickle.dumps(cached)) < bins.size / 4
