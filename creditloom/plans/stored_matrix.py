@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from creditloom.functions.names import safe_names
+from creditloom.functions.quoting import double_array, quote
 from creditloom.operators.encoding import Vocabulary
-from creditloom.operators.feature_table import VECTOR, FeatureTable
+from creditloom.operators.feature_table import (
+    VECTOR,
+    FeatureTable,
+    never_broadcast,
+    vector_or_nulls,
+)
 from creditloom.operators.keys import Lookup
-from creditloom.plans.matrix import Matrix, build_block, join_blocks
+from creditloom.plans.matrix import BLOCKS, Matrix, build_block
 from creditloom.runtime import in_parallel, union_all
 from creditloom.sources.keyed_table import Delivery, KeyedTable
 from creditloom.sources.output import Output, wide_options
@@ -46,7 +52,8 @@ class StoredMatrix:
         """Store the matrix of the sources, unless a matrix is stored already."""
         if not self._table.exists:
             matrix = Matrix.build(sources)
-            self._upsert(matrix.blocks, matrix.vocabularies)
+            blocks = {name: block.names for name, block in matrix.blocks.items()}
+            self._upsert(matrix.table, blocks, matrix.vocabularies)
 
     def refresh(
         self, sources: Sources, new_rows: Mapping[str, DataFrame], delivery: Delivery
@@ -70,35 +77,49 @@ class StoredMatrix:
             return applicants, block.materialize()
 
         recomputed = in_parallel(sources.spark, recompute, new_rows)
-        named = union_all(*(applicants.frame for applicants, _ in recomputed.values()))
-        blocks = self._stored_blocks(Lookup.of_keys(named, [APPLICANT]))
-        for table, (applicants, fresh) in recomputed.items():
-            name = MONTHLY_TABLES[table]
-            blocks[name] = _overlay(blocks[name], applicants, fresh)
-        self._upsert(blocks, vocabularies, delivery)
-
-    def _stored_blocks(self, applicants: Lookup) -> dict[str, FeatureTable]:
-        """The stored rows of some applicants, taken apart into the blocks they were joined from."""
-        columns = self._table.properties["columns"]
-        rows = FeatureTable.from_wide(self._table.rows_of(applicants), columns).materialize()
-        # An id that is in both application tables has two rows, but only one history.
-        people = rows.frame.select(APPLICANT, VECTOR).dropDuplicates([APPLICANT])
-        histories = rows.with_frame(people)
-        return {
-            block: (rows if block == "application" else histories).select(names)
-            for block, names in self._table.properties["blocks"].items()
-        }
+        fresh = {MONTHLY_TABLES[table]: result for table, result in recomputed.items()}
+        self._upsert(*self._with_fresh_blocks(fresh), vocabularies, delivery)
+
+    def _with_fresh_blocks(
+        self, fresh: Mapping[str, tuple[Lookup, FeatureTable]]
+    ) -> tuple[FeatureTable, dict[str, Sequence[str]]]:
+        """The new rows of the applicants that have a fresh block, and each block's features.
+
+        If the features of a block have changed, all who have it are among its fresh rows.
+        """
+        columns, blocks = self._table.properties["columns"], dict(self._table.properties["blocks"])
+        named = union_all(*(applicants.frame for applicants, _ in fresh.values()))
+        wide = self._table.rows_of(Lookup.of_keys(named, [APPLICANT]))
+        ids = [quote(name) for name in wide.columns if name not in columns.values()]
+        packed = (
+            f"{double_array(quote(columns[name]) for name in blocks[block])} AS stored_{block}"
+            for block in BLOCKS
+        )
+        rows, parts = wide.selectExpr(*ids, *packed), {block: f"stored_{block}" for block in BLOCKS}
+        for block, (applicants, table) in fresh.items():
+            # An applicant who has lost the block gets nulls in place of the stored values.
+            vector = f"{vector_or_nulls(VECTOR, len(table.names))} AS fresh_{block}"
+            found = applicants.frame.join(never_broadcast(table.frame), APPLICANT, "left")
+            vectors = never_broadcast(found.selectExpr(APPLICANT, vector))
+            rows = rows.join(vectors, APPLICANT, "left")
+            if tuple(blocks[block]) == table.names:
+                parts[block] = f"coalesce(fresh_{block}, stored_{block})"
+            else:
+                parts[block] = vector_or_nulls(f"fresh_{block}", len(table.names))
+                blocks[block] = table.names
+        rows = rows.selectExpr(*ids, f"concat({', '.join(parts.values())}) AS {VECTOR}")
+        return FeatureTable(rows, tuple(name for block in BLOCKS for name in blocks[block])), blocks
 
     def _upsert(
         self,
-        blocks: Mapping[str, FeatureTable],
+        matrix: FeatureTable,
+        blocks: Mapping[str, Sequence[str]],
         vocabularies: Mapping[str, Vocabulary],
         delivery: Delivery | None = None,
     ) -> None:
-        matrix = join_blocks(blocks)
         properties = {
             "columns": safe_names(matrix.names, assigned=self._table.properties.get("columns")),
-            "blocks": {name: block.names for name, block in blocks.items()},
+            "blocks": blocks,
             "vocabularies": {table: known.to_json() for table, known in vocabularies.items()},
         }
         self._table.upsert(matrix.wide(properties["columns"]), delivery, properties)
@@ -116,13 +137,3 @@ def _histories_behind(
     credits = applicants.keep(sources["bureau"])
     reports = Lookup.of_keys(credits, [CREDIT]).keep(sources[table])
     return applicants, {"bureau": credits, table: reports}
-
-
-def _overlay(stored: FeatureTable, applicants: Lookup, fresh: FeatureTable) -> FeatureTable:
-    """A block with one row per applicant: fresh for ``applicants`` and as stored for the others.
-
-    If the features have changed, all who have the block are among the fresh rows.
-    """
-    if stored.names != fresh.names:
-        return fresh
-    return fresh.with_frame(union_all(fresh.frame, applicants.remove(stored.frame)))

@@ -33,6 +33,13 @@ def test_an_upsert_replaces_its_keys_and_can_add_a_column(spark, open_table):
     assert rows(open_table().read()) == [(0, 1, None), (1, 2, "new"), (2, 2, "new")]
 
 
+def test_the_rows_of_the_last_segment_are_read_without_a_join(spark, open_table):
+    open_table().upsert(values(spark, 0, 2, 1))
+    open_table().upsert(values(spark, 1, 3, 2))
+    plan = physical_plan(open_table().read())
+    assert plan.index("Union") < plan.index("Join") and plan.count("Join ") == 1
+
+
 def test_a_delivery_counts_once(spark, open_table):
     def add(rows):
         return rows.groupBy("id").sum("v").toDF("id", "v")
