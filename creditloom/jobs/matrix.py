@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.names import clashing_names, plain_name, safe_names
 from creditloom.operators.cleaning import stack
-from creditloom.operators.feature_table import VECTOR, FeatureTable
+from creditloom.operators.feature_table import FeatureTable
 from creditloom.plans.matrix import (
     BLOCKS,
     Matrix,
@@ -85,13 +85,10 @@ def build_in_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     stages = open_stages(spark, data_dir, output_dir)
     summaries = {
-        stage: table.frame.selectExpr(
-            f"{stage in stages.reused} AS reused",
-            "count(1) AS n_rows",
-            f"{len(table.names)} AS n_features",
-            f"coalesce(sum(size(array_compact({VECTOR}))), 0) AS n_values",
+        stage: stages.output.count_features(stage).selectExpr(
+            f"{stage in stages.reused} AS reused", "*"
         )
-        for stage, table in save_stages(Sources.in_folder(spark, data_dir), stages).items()
+        for stage in save_stages(Sources.in_folder(spark, data_dir), stages)
     }
     return stack(summaries, "stage")
 

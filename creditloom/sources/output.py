@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from creditloom import __version__
 from creditloom.functions.names import safe_names
+from creditloom.functions.quoting import quote
 from creditloom.operators.feature_table import FeatureTable
-from creditloom.runtime import scratch_folder
+from creditloom.runtime import scratch_folder, union_all
 from creditloom.sources.csv_files import write_csv
 from creditloom.sources.storage import Storage
 
@@ -25,6 +26,9 @@ OWNER_FILE = "_creditloom.json"
 # Lies beside a wide table's Parquet files and maps each feature to its column.
 FEATURES_FILE = "_features.json"
 
+# Spark reads this many columns in batches and with compiled code, but a thousand row by row.
+COLUMNS_PER_SCAN = 48
+
 
 def wide_options(ids: Sequence[str]) -> dict[str, bool]:
     """Parquet options for a table of many features, which is only ever filtered by its ids.
@@ -86,6 +90,23 @@ class Output:
         reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
         return FeatureTable.from_wide(reader.parquet(self.path(name)).drop(*unwanted), columns)
 
+    def count_features(self, name: str) -> DataFrame:
+        """The ``n_rows``, ``n_features`` and non-null ``n_values`` that ``save_features`` wrote."""
+        description = self.storage.read_json(self.path(f"{name}/{FEATURES_FILE}"))
+        schema, counts = StructType.fromJson(description["schema"]), []
+        columns = list(description["columns"].values())
+        for start in range(0, max(len(columns), 1), COLUMNS_PER_SCAN):
+            some = columns[start : start + COLUMNS_PER_SCAN]
+            reader = self.spark.read.schema(StructType([schema[column] for column in some]))
+            known = " + ".join(["0", *(f"int({quote(column)} IS NOT NULL)" for column in some)])
+            cells = reader.parquet(self.path(name))
+            counts.append(cells.selectExpr(f"{start == 0} AS is_first", f"{known} AS n_known"))
+        return union_all(*counts).selectExpr(
+            "count_if(is_first) AS n_rows",
+            f"{len(columns)} AS n_features",
+            "coalesce(sum(n_known), 0) AS n_values",
+        )
+
     def report(self, name: str, facts: Any) -> None:
         """Log figures about the run, and keep them under ``reports``."""
         log.info("%s: %s", name, json.dumps(facts))

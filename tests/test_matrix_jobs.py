@@ -14,9 +14,13 @@ from creditloom.plans.stored_matrix import StoredMatrix
 from creditloom.sources.schemas import SOURCE_TABLES
 from creditloom.sources.tables import Sources
 from tests.support import (
+    INF,
+    NAN,
     assert_same_table,
     deliver,
     executed_plans,
+    feature_table,
+    physical_plan,
     rows,
     run_sql,
     stop_before_commit,
@@ -31,6 +35,14 @@ def test_a_stopped_build_redoes_only_what_was_unfinished(spark, odd_dir, output)
     assert_same_table(summary.drop("reused"), run_sql(sql.statement("stage_contents"), odd_dir))
 
 
+def test_saved_values_are_counted_in_narrow_columnar_scans(spark, output):
+    cells = {f"f{n}": [n, NAN, NAN if n % 2 else INF] for n in range(130)}
+    output.save_features("wide", feature_table(spark, cells))
+    counted = output.count_features("wide")
+    assert rows(counted) == [(3, 130, 195)]
+    assert "Batched: false" not in physical_plan(counted)
+
+
 def test_the_saved_matrix_holds_the_returned_values_in_catalog_order(spark, odd_dir, output):
     values = matrix.feature_matrix(spark, odd_dir, output.folder)
     saved = output.load_features(matrix.MATRIX)
