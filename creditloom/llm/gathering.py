@@ -63,7 +63,7 @@ def shards_of(array: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 def from_shards(shards: DataFrame, shape: tuple[int, ...], dtype: type = np.float32) -> np.ndarray:
     """Undo ``shards_of``; absent shards are zero."""
-    array, table = np.zeros(shape, dtype), shards.toArrow()
+    array, table = np.zeros(shape, dtype), shards.select("start", "cells").toArrow()
     for start, cells in zip(table["start"].to_pylist(), table["cells"]):
         array.ravel()[start : start + _SHARD_CELLS] = np.frombuffer(cells.as_buffer(), dtype)
     return array
