@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
@@ -226,3 +226,42 @@ def test_related_features_are_cached_in_bundles_that_lose_no_bin(spark):
     np.testing.assert_array_equal(found[0], np.array(counts) * (0.5 + 0.25j))
     np.testing.assert_array_equal([cached[feature] for feature in range(len(bins))], bins)
     assert len(cloudpickle.dumps(cached)) < bins.size / 4
+
+
+def test_a_pass_reads_small_records_and_returns_narrow_but_exact_sums(spark, monkeypatch):
+    random, n = np.random.default_rng(9), 20_000
+    bins = random.integers(0, 256, (100, n)).astype(np.uint8)
+    # The sums of these two features' bins need more than 32 bits, on either side of zero.
+    bins[0], bins[1] = 7, np.arange(n) % 2
+    block = Block(bins, bins[1].astype(np.int8), np.zeros((1, n), bool), np.zeros((1, n)))
+    persisted, collected, persist, collect = [], [], RDD.persist, RDD.collect
+
+    def record_persist(rdd, level):
+        persisted.append(rdd)
+        return persist(rdd, level)
+
+    def record_collect(rdd):
+        collected.append(collect(rdd))
+        return collected[-1]
+
+    monkeypatch.setattr(RDD, "persist", record_persist)
+    monkeypatch.setattr(RDD, "collect", record_collect)
+    with closing(rows.RowsOnCluster(spark.sparkContext.parallelize([block] * 3, 3), 3 * n)) as held:
+        (found,) = held.histograms({0: Request(Tree.of(), np.arange(1), np.arange(100), 256)})
+        assert len(cloudpickle.dumps(collected[0][0])) < 0.6 * found.nbytes
+        assert persisted[0].map(lambda one: len(cloudpickle.dumps(one))).max() < bins.size / 8
+    for sums, column in zip(found[0], bins):
+        np.testing.assert_array_equal(sums.real, 3 * np.bincount(column, 0.5 - bins[1], 256))
+        np.testing.assert_array_equal(sums.imag, 3 * np.bincount(column, minlength=256) / 4)
+
+
+@pytest.mark.parametrize("n_ties", [0, 255, 256, 40_000])
+def test_margins_are_shuffled_with_narrow_counts_that_lose_no_tie(n_ties):
+    margins = np.concatenate([np.arange(1.0, 1001), np.full(n_ties, 500.0)])
+    labels = np.concatenate([np.arange(1, 1001) % 2, np.ones(n_ties, int)])
+    held_out = np.ones((1, len(labels)), bool)
+    block = Block(np.zeros(held_out.shape, np.uint8), labels, held_out, margins[None])
+    ((_, part),) = rows._counts_by_range({0: [Tree.of()]}, [True], {}, [block])
+    assert sum(array.nbytes for array in part) <= 12 * 1000
+    counts, wins = rows._rank_range([part, part])
+    assert (counts, wins) == (2 * (500 + n_ties + 500j), 4 * (sum(range(500)) + 249.5 * n_ties))
