@@ -16,8 +16,8 @@ from creditloom.operators.keys import Lookup
 from creditloom.operators.ordering import first_by
 from creditloom.runtime import materialize, small_frame
 
-_SHARD_CELLS = 1 << 14
-_BATCH_CELLS = 16 * _SHARD_CELLS
+SHARD_CELLS = 1 << 14
+_BATCH_CELLS = 16 * SHARD_CELLS
 _SHARDS = "start long, cells binary"
 
 
@@ -57,7 +57,7 @@ def shards_of(array: np.ndarray) -> Iterator[pa.RecordBatch]:
     """An array as rows of consecutive ``cells`` from a ``start``, in small batches."""
     for first in range(0, array.size, _BATCH_CELLS):
         cells = array.ravel()[first : first + _BATCH_CELLS]
-        starts = np.arange(0, len(cells), _SHARD_CELLS)
+        starts = np.arange(0, len(cells), SHARD_CELLS)
         yield _shard_rows(first + starts, as_binary(cells, np.append(starts, len(cells))))
 
 
@@ -65,7 +65,7 @@ def from_shards(shards: DataFrame, shape: tuple[int, ...], dtype: type = np.floa
     """Undo ``shards_of``; absent shards are zero."""
     array, table = np.zeros(shape, dtype), shards.select("start", "cells").toArrow()
     for start, cells in zip(table["start"].to_pylist(), table["cells"]):
-        array.ravel()[start : start + _SHARD_CELLS] = np.frombuffer(cells.as_buffer(), dtype)
+        array.ravel()[start : start + SHARD_CELLS] = np.frombuffer(cells.as_buffer(), dtype)
     return array
 
 

@@ -11,16 +11,27 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.workers import freeze_libraries
 from creditloom.llm.arrays import run_sums
-from creditloom.llm.gathering import from_shards, shards_of
+from creditloom.llm.gathering import SHARD_CELLS, from_shards
 from creditloom.llm.lm_vocabulary import BROADCAST_TOKENS, Vocabulary, slot_type, unpack_slots
-from creditloom.llm.maxent import Level, MaxEnt, by_node, level_shape, spans_of
+from creditloom.llm.maxent import (
+    CHOICES,
+    EXPECTED,
+    OBSERVED,
+    Level,
+    MaxEnt,
+    by_node,
+    level_shape,
+    spans_of,
+)
 from creditloom.llm.texts import PerWorker, slices
 from creditloom.runtime import materialize, union_all
 from creditloom.sources.scratch import Scratch, short_lived_shuffles
@@ -36,7 +47,9 @@ TOKENS_PER_GRADIENT = 2_500_000
 # Few enough slots for their contexts to stay in the processor's cache.
 _SLICE_BYTES = 1 << 16
 
-_COUNTS = "start long, observed binary, expected binary"
+_SHARDS_PER_BATCH = 8
+
+_COUNTS = "start long, counts binary"
 _STATE = "start long, cells binary, curvature binary"
 
 
@@ -132,7 +145,9 @@ def _train(level: Level, batches: Sequence[DataFrame], n_tasks: int, kept: Scrat
         for batch in batches:
             shared = PerWorker(spark, level)
             counts = batch.coalesce(n_tasks).mapInArrow(partial(_feature_counts, shared), _COUNTS)
-            stepped = union_all(counts, *state).groupBy("start").applyInArrow(_take_step, _STATE)
+            # As many tasks sum the gradients as made them, so each reads about one gradient.
+            shards = union_all(counts, *state).repartition(n_tasks, "start")
+            stepped = shards.groupBy("start").applyInArrow(_take_step, _STATE)
             is_last = batch is batches[-1]
             scratch = kept if is_last else Scratch(spark)
             state = [scratch.save(stepped.drop("curvature") if is_last else stepped)]
@@ -145,28 +160,58 @@ def _train(level: Level, batches: Sequence[DataFrame], n_tasks: int, kept: Scrat
 
 
 def _feature_counts(level: PerWorker, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, *level.value.weights.shape), np.float32)
-    dtype = slot_type(level.value.n_slots)
+    freeze_libraries()
+    tally, dtype = level.value.new_tally(), slot_type(level.value.n_slots)
     for batch in texts:
         for rows in slices(batch["slots"], _SLICE_BYTES):
-            level.value.add_counts(counts, *unpack_slots(batch["slots"][rows], dtype))
-    for observed, expected in zip(*map(shards_of, counts)):
-        columns = [*observed.columns, expected["cells"]]
-        yield pa.record_batch(columns, names=["start", "observed", "expected"])
+            level.value.add_counts(tally, *unpack_slots(batch["slots"][rows], dtype))
+    cells, n_cells = tally.reshape(-1, *tally.shape[2:]), SHARD_CELLS // CHOICES
+    for firsts in batched(range(0, len(cells), n_cells), _SHARDS_PER_BATCH):
+        packed = [_pack_counts(cells[first : first + n_cells]) for first in firsts]
+        yield pa.record_batch({"start": np.array(firsts) * CHOICES, "counts": packed})
+
+
+def _pack_counts(cells: np.ndarray) -> bytes:
+    """The counts in some cells of a tally, in few bytes and without loss.
+
+    An observed count takes one byte. The few that need more are listed with their places.
+    """
+    observed, expected = cells[:, OBSERVED].astype(np.int32).ravel(), cells[:, EXPECTED].copy()
+    large = np.flatnonzero(observed > 255).astype(np.int32)
+    sizes = np.array([*expected.shape, len(large)], np.int32)
+    parts = sizes, large, observed[large], expected, observed.astype(np.uint8)
+    return b"".join(part.tobytes() for part in parts)
+
+
+def _sum_counts(column: pa.Array) -> np.ndarray:
+    """The observed and the expected counts of one shard, summed over its packed parts."""
+    sums = None
+    for part in column.drop_null():
+        packed = np.frombuffer(part.as_buffer(), np.uint8)
+        n_lines, width, n_large = packed[:12].view(np.int32).tolist()
+        ends = 4 * np.cumsum([3, n_large, n_large, n_lines * width])
+        _, large, counts, expected, small = np.split(packed, ends)
+        observed = small.astype(np.int32)
+        observed[large.view(np.int32)] = counts.view(np.int32)
+        if sums is None:
+            sums = np.zeros((2, n_lines, CHOICES))
+        sums[0, :, :width] += observed.reshape(-1, width)
+        sums[1, :, :width] += expected.view(np.float32).reshape(-1, width)
+    return sums.astype(np.float32).reshape(2, -1)
 
 
 def _take_step(shard: pa.Table) -> pa.Table:
     """The next state of a shard, from each task's counts and from its last state, if it has one."""
 
-    def total(name: str, initial: float = 0.0) -> np.ndarray | float:
+    def last(name: str, initial: float = 0.0) -> np.ndarray | float:
         if name not in shard.column_names or shard[name].null_count == len(shard):
             return initial
-        parts = (np.frombuffer(part.as_buffer(), np.float32) for part in shard[name].drop_null())
-        return sum(parts, np.float64()).astype(np.float32)
+        return np.frombuffer(shard[name].drop_null()[0].as_buffer(), np.float32)
 
-    observed, expected = total("observed"), total("expected")
-    curvature = total("curvature", PRIOR_COUNT) + (observed + expected) / 2
-    weights = total("cells") + STEP_SIZE * (observed - expected) / curvature
+    has_counts = shard["counts"].null_count < len(shard)
+    observed, expected = _sum_counts(shard["counts"]) if has_counts else (0.0, 0.0)
+    curvature = last("curvature", PRIOR_COUNT) + (observed + expected) / 2
+    weights = last("cells") + STEP_SIZE * (observed - expected) / curvature
     state = {"cells": [weights.tobytes()], "curvature": [curvature.tobytes()]}
     return pa.table({"start": shard["start"][:1]} | state)
 
@@ -176,6 +221,7 @@ def _save_logs(encoded: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
     shared, dtype = PerWorker(encoded.sparkSession, level), slot_type(level.n_slots)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_libraries()
         for batch in batches:
             for rows in slices(batch["slots"], _SLICE_BYTES):
                 slots, offsets = unpack_slots(batch["slots"][rows], dtype)

@@ -7,14 +7,16 @@ many levels as give every training token a slot of its own. One more slot is for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
+from operator import iadd
 
 import numpy as np
 
-from creditloom.llm.arrays import GOLDEN, mix, ranges
+from creditloom.llm.arrays import GOLDEN, mix
 from creditloom.llm.texts import Spans, Texts
 
 CHOICES = 16
@@ -27,7 +29,10 @@ TEMPLATES = ((1,), (1, 2), (2,))
 N_CONTEXT_RANGES = 256
 
 _BATCH_TOKENS = 1 << 12
-_BEFORE_TEXT = -1
+_CACHE_LINE_BYTES = 64
+
+# The lines of a tally's cell. A token needs all three, so they lie side by side in memory.
+WEIGHTS, EXPECTED, OBSERVED = range(3)
 
 
 def tokens_of(texts: Texts) -> Spans:
@@ -71,33 +76,58 @@ class Level:
     def log10(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, log10 of the probability of its choice."""
         logs = np.empty(len(slots))
-        for part, _, chosen, probabilities in self._choices(slots, offsets):
-            logs[part] = np.log10(probabilities[np.arange(len(chosen)), chosen])
+        for part, _, chosen, odds, totals in self._choices(self._aligned_weights, slots, offsets):
+            logs[part] = np.log10(odds.take(np.arange(0, odds.size, CHOICES) + chosen) / totals)
         return logs
 
-    def add_counts(self, counts: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
+    def new_tally(self) -> np.ndarray:
+        """The weights, and counts of zero, by template, cell, line and choice."""
+        return self._tables(n_lines=3)
+
+    def add_counts(self, tally: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
         """Add each weight's observed and expected count; their difference is its gradient."""
-        for _, cells, chosen, probabilities in self._choices(slots, offsets):
-            for seen, sums, cell in zip(*counts, cells):
-                np.add.at(seen.ravel(), cell * CHOICES + chosen, np.float32(1))
-                _add_lines(sums, cell, probabilities)
-
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens: active cells, true choices and the softmax."""
-        contexts = _contexts(slots, offsets, self.n_slots)
-        mask = self.weights.shape[1] - 1
+        _, n_cells, n_lines, width = tally.shape
+        for _, cells, chosen, odds, totals in self._choices(tally, slots, offsets):
+            probabilities = odds[:, :width] / totals[:, None]
+            for table, cell in zip(tally.reshape(len(tally), -1, width), cells):
+                first = cell * n_lines
+                _add_lines(table[EXPECTED:], first, probabilities, _one_of_each(cell, n_cells))
+                np.add.at(table[OBSERVED:].ravel(), first * width + chosen, np.float32(1))
+
+    @cached_property
+    def _aligned_weights(self) -> np.ndarray:
+        return self._tables(n_lines=1)
+
+    @cached_property
+    def _is_trained(self) -> bool:
+        return self.weights.any()
+
+    def _tables(self, n_lines: int) -> np.ndarray:
+        """Per template and cell, a line of weights and then lines of zeros.
+
+        The root's lines end with the last pair of choices that has slots behind it.
+        """
+        width = min(CHOICES, 2 * math.ceil(self.n_slots / self.span / 2))
+        tables = _aligned_zeros((*self.weights.shape[:2], n_lines, width))
+        tables[:, :, WEIGHTS] = self.weights[..., :width]
+        return tables
+
+    def _choices(self, tables: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> Iterator:
+        """Per batch of tokens: active cells, true choices, all choices' odds and their totals."""
+        _, n_cells, _, width = tables.shape
+        choices = slots // self.span
+        nodes = choices // CHOICES
+        chosen = choices - nodes * CHOICES
+        cells = _contexts(slots, offsets, self.n_slots)
+        cells ^= mix(nodes.view(np.uint64)).view(np.int64)
+        cells &= n_cells - 1
         for start in range(0, len(slots), _BATCH_TOKENS):
             part = slice(start, start + _BATCH_TOKENS)
-            node, chosen = np.divmod(slots[part] // self.span, CHOICES)
-            cells = (contexts[:, part] ^ mix(node.view(np.uint64)).view(np.int64)) & mask
-            # A new array, since ufunc.at is many times slower on the dtype of an unpickled one.
-            odds = np.zeros((len(node), CHOICES), np.float32)
-            for table, cell in zip(self.weights, cells):
-                odds += table.take(cell, axis=0, mode="wrap")
-            np.exp(odds, out=odds)
-            odds *= self.priors.take(node, axis=0, mode="wrap")
-            odds /= np.einsum("ij->i", odds)[:, None]
-            yield part, cells, chosen, odds
+            odds = self.priors.take(nodes[part], axis=0, mode="wrap")
+            if self._is_trained:
+                summed = reduce(iadd, map(_weights_of, tables, cells[:, part]))
+                odds[:, :width] *= np.exp(summed, out=summed)
+            yield part, cells[:, part], chosen[part], odds, np.einsum("ij->i", odds)
 
 
 @dataclass(frozen=True)
@@ -131,33 +161,68 @@ class MaxEnt:
     def add_counts(self, counts: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> None:
         """Add the observed and expected counts of all levels."""
         for number, level in enumerate(self._levels):
-            level.add_counts(counts[:, number], slots, offsets)
+            tally = level.new_tally()
+            level.add_counts(tally, slots, offsets)
+            for total, line in zip(counts[:, number], (OBSERVED, EXPECTED)):
+                total[..., : tally.shape[-1]] += tally[:, :, line]
 
 
-def _add_lines(sums: np.ndarray, cells: np.ndarray, lines: np.ndarray) -> None:
-    """Add each line to its cell: one line per cell as a whole, any others number by number."""
-    numbers, owner = np.arange(len(cells), dtype=np.int16), np.empty(len(sums), np.int16)
+def _aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """Floats of which every sixteen lie in one line of the processor's cache."""
+    n_bytes = 4 * math.prod(shape)
+    spare = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    first = -spare.ctypes.data % _CACHE_LINE_BYTES
+    return spare[first : first + n_bytes].view(np.float32).reshape(shape)
+
+
+def _weights_of(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The weights in some cells of a table that is larger than the processor's cache."""
+    _, n_lines, width = table.shape
+    # Reads of single numbers wait for memory side by side, and bring their lines into the cache.
+    table.take(cells * (n_lines * width), mode="wrap")
+    return table.reshape(-1, width)[WEIGHTS:].take(cells * n_lines, axis=0, mode="wrap")
+
+
+def _one_of_each(cells: np.ndarray, n_cells: int) -> np.ndarray:
+    """True for one token of a batch per distinct cell."""
+    numbers, owner = np.arange(len(cells), dtype=np.int16), np.empty(n_cells, np.int16)
     owner[cells] = numbers
-    owns = owner.take(cells) == numbers
+    return owner.take(cells) == numbers
+
+
+def _add_lines(sums: np.ndarray, targets: np.ndarray, lines: np.ndarray, owns: np.ndarray) -> None:
+    """Add each line to its target: the one that owns it as a whole, any others pair by pair."""
     whole, others = np.flatnonzero(owns), np.flatnonzero(~owns)
-    added, line = sums.take(cells[whole], axis=0), f"V{CHOICES * sums.itemsize}"
-    added += lines.take(whole, axis=0)
-    sums.view(line).put(cells[whole], added.view(line))
+    owned, line = targets.take(whole), f"V{sums.strides[0]}"
+    added = sums.take(owned, axis=0, mode="wrap")
+    added += lines.take(whole, axis=0, mode="wrap")
+    sums.view(line).put(owned, added.view(line), mode="wrap")
     # Two floats travel as one complex number, which halves the scattered additions.
-    pairs = lines.take(others, axis=0).view(np.complex64)
-    places = np.add.outer(cells[others] * pairs.shape[1], np.arange(pairs.shape[1]))
-    np.add.at(sums.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
+    pairs = lines.take(others, axis=0, mode="wrap").view(np.complex64).T
+    flat, firsts = sums.view(np.complex64).ravel(), targets.take(others) * len(pairs)
+    for place, pair in enumerate(pairs):
+        np.add.at(flat[place:], firsts, pair)
 
 
 def _contexts(slots: np.ndarray, offsets: np.ndarray, n_slots: int) -> np.ndarray:
     """One hash per feature and token, of the earlier tokens in its text or of their range."""
-    places = ranges(0, np.diff(offsets))
-    features = [(slots, distances) for distances in TEMPLATES]
-    features.append((slots * N_CONTEXT_RANGES // n_slots, (1,)))
-    contexts = np.zeros((len(features), len(slots)), np.uint64)
-    for context, (values, distances) in zip(contexts, features):
-        for distance in distances:
-            earlier = np.where(places < distance, _BEFORE_TEXT, np.roll(values, distance))
-            context += earlier.view(np.uint64) + 1
-            context *= GOLDEN
-    return mix(contexts).view(np.int64)
+    starts = offsets[offsets < len(slots)]
+
+    def previous(values: np.ndarray) -> np.ndarray:
+        moved = np.empty(len(values), np.uint64)
+        moved[1:], moved[starts] = values[:-1], 0
+        return moved
+
+    earlier = [slots + 1]
+    for _ in range(max(map(max, TEMPLATES))):
+        earlier.append(previous(earlier[-1]))
+    features = [[earlier[distance] for distance in distances] for distances in TEMPLATES]
+    features.append([previous(slots * N_CONTEXT_RANGES // n_slots + 1)])
+    contexts = np.empty((len(features), len(slots)), np.uint64)
+    for context, (nearest, *others) in zip(contexts, features):
+        combined = nearest * GOLDEN
+        for values in others:
+            combined += values
+            combined *= GOLDEN
+        context[:] = mix(combined)
+    return contexts.view(np.int64)

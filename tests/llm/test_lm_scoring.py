@@ -5,10 +5,14 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from creditloom.llm import lm_scoring
+from creditloom.llm.arrays import as_binary
 from creditloom.llm.lm_scoring import LanguageModel, hash_bits_for
 from creditloom.llm.maxent import MaxEnt
 from tests.llm.corpus import ODD_ROWS, documents, words
@@ -125,6 +129,27 @@ def test_observed_minus_expected_counts_is_the_gradient():
     assert ((counts[0] - counts[1]) * direction).sum() == pytest.approx(slope, rel=0.01)
 
 
+@pytest.mark.parametrize(("number", "most_bytes"), [(0, 1), (2, 5.1)])
+def test_a_task_ships_few_bytes_per_weight_and_loses_no_count(number, most_bytes):
+    slots = np.minimum(np.random.default_rng(1).zipf(1.3, 20_000), 499)
+    offsets, model = np.array([0, 5000, 20_000]), MaxEnt.untrained(np.ones(500), hash_bits=10)
+    level, texts = model._levels[number], {"slots": as_binary(slots.astype(np.uint16), offsets)}
+    shipped = pa.Table.from_batches(
+        lm_scoring._feature_counts(SimpleNamespace(value=level), [pa.record_batch(texts)])
+    )
+    assert shipped.nbytes < most_bytes * level.weights.size
+
+    counts = np.zeros((2, *model.weights.shape), np.float32)
+    model.add_counts(counts, slots, offsets)
+    observed, expected = counts[:, number].reshape(2, -1)
+    assert observed.max() > 255 and observed.sum() == len(level.weights) * len(slots)
+    steps = (observed - expected) / (lm_scoring.PRIOR_COUNT + (observed + expected) / 2)
+    shards = (shipped.slice(row, 1) for row in range(len(shipped)))
+    states = pa.concat_tables(map(lm_scoring._take_step, shards))
+    weights = np.frombuffer(b"".join(states["cells"].to_pylist()), np.float32)
+    np.testing.assert_allclose(weights, lm_scoring.STEP_SIZE * steps, atol=1e-6)
+
+
 def test_a_model_of_no_rows_scores_everything_zero(spark):
     empty = documents(spark, [])
     model = LanguageModel.fit(empty, n_steps=1, hash_bits=4)
