@@ -10,6 +10,7 @@ from pyspark import RDD, cloudpickle
 
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
+from creditloom.boosting.rounds import RowsInTask, Run, boost
 from creditloom.boosting.trees import NO_SPLIT, Tree
 from tests.support import INF, NAN, brute_force_auc, feature_table
 
@@ -265,3 +266,25 @@ def test_margins_are_shuffled_with_narrow_counts_that_lose_no_tie(n_ties):
     assert sum(array.nbytes for array in part) <= 12 * 1000
     counts, wins = rows._rank_range([part, part])
     assert (counts, wins) == (2 * (500 + n_ties + 500j), 4 * (sum(range(500)) + 249.5 * n_ties))
+
+
+def test_guessed_roots_spare_passes_and_change_no_tree():
+    class CountedRows(RowsInTask):
+        is_remote, n_passes = True, 0
+
+        def histograms(self, requests):
+            self.n_passes += 1
+            return super().histograms(requests)
+
+    def grown(held):
+        settings = [Settings(max_rounds=40, max_leaves=n_leaves) for n_leaves in (8, 7, 2)]
+        runs = {fit: Run(np.arange(1, 12), np.ones((2, 2)), s) for fit, s in enumerate(settings)}
+        return [(run.trees, run.curve) for run in boost(held, runs, [True, False]).values()]
+
+    random = np.random.default_rng(11)
+    bins = random.integers(0, 5, (12, N)).astype(np.uint8)
+    labels = 1 * (random.random(N) < sigmoid(random.normal(size=12) @ (bins - 2.0) / 3))
+    block = Block(bins, labels, random.random((3, N)) < 0.25, np.zeros((3, N)))
+    counted = CountedRows([block])
+    np.testing.assert_equal(grown(counted), grown(RowsInTask([block])))
+    assert 2 * 40 < counted.n_passes < 2.6 * 40
