@@ -10,6 +10,7 @@ from pyspark import RDD, cloudpickle
 
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
+from creditloom.boosting.bundles import Bundles
 from creditloom.boosting.rounds import RowsInTask, Run, boost
 from creditloom.boosting.trees import NO_SPLIT, Tree
 from tests.support import INF, NAN, brute_force_auc, feature_table
@@ -268,6 +269,20 @@ def test_margins_are_shuffled_with_narrow_counts_that_lose_no_tie(n_ties):
     assert (counts, wins) == (2 * (500 + n_ties + 500j), 4 * (sum(range(500)) + 249.5 * n_ties))
 
 
+def test_rows_without_a_history_take_no_room_and_are_still_summed():
+    random, n = np.random.default_rng(10), 20_000
+    histories = [random.integers(0, 32, (30, n)) * (random.random(n) < s) for s in (0.05, 0.15)]
+    bins = np.vstack([random.integers(0, 32, (2, n)), *histories, np.full(n, 3)]).astype(np.uint8)
+    bundles = Bundles.of(bins)
+    assert len(cloudpickle.dumps(bundles)) < bins.size / 4
+    np.testing.assert_array_equal([bundles[feature] for feature in range(len(bins))], bins)
+    values, groups = random.integers(-99, 99, n), random.random((3, n)) < [[0.9], [0.1], [0]]
+    found = bundles.sums(values + 1j, groups, np.arange(len(bins)), n_bins=32)
+    for sums, members in zip(found, groups):
+        for part, weights in (sums.real, values * members), (sums.imag, members):
+            np.testing.assert_array_equal(part, [np.bincount(one, weights, 32) for one in bins])
+
+
 def test_guessed_roots_spare_passes_and_change_no_tree():
     class CountedRows(RowsInTask):
         is_remote, n_passes = True, 0
