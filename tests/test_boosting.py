@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD, cloudpickle
 
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
-from creditloom.boosting.blocks import Block, Request, histograms, sigmoid
+from creditloom.boosting.blocks import Block, Request, histograms, margin_counts, sigmoid
 from creditloom.boosting.bundles import Bundles
 from creditloom.boosting.rounds import RowsInTask, Run, boost
 from creditloom.boosting.trees import NO_SPLIT, Tree
@@ -303,3 +303,21 @@ def test_guessed_roots_spare_passes_and_change_no_tree():
     counted = CountedRows([block])
     np.testing.assert_equal(grown(counted), grown(RowsInTask([block])))
     assert 2 * 40 < counted.n_passes < 2.6 * 40
+
+
+def test_margins_are_counted_by_class_without_ordering_their_rows(monkeypatch):
+    random, unique = np.random.default_rng(12), np.unique
+    margins, labels = random.integers(-20, 20, (1, N)) / 8, random.integers(0, 2, N)
+    block = Block(np.zeros((1, N), np.uint8), labels, np.ones((1, N), bool), margins)
+
+    def values_only(values, **options):
+        assert not {"return_index", "return_inverse"}.intersection(options)
+        return unique(values, **options)
+
+    monkeypatch.setattr(np, "unique", values_only)
+    held_out, fitting = margin_counts([block], {0: [Tree.of()]}, [True, False])
+    _, distinct, counts = held_out
+    classes = np.where(labels, 1, 1j)
+    assert list(distinct) == sorted(set(margins[0]))
+    assert list(counts) == [classes[margins[0] == margin].sum() for margin in distinct]
+    assert len(fitting[1]) == len(fitting[2]) == 0
