@@ -150,7 +150,9 @@ def _train(level: Level, batches: Sequence[DataFrame], n_tasks: int, kept: Scrat
             stepped = shards.groupBy("start").applyInArrow(_take_step, _STATE)
             is_last = batch is batches[-1]
             scratch = kept if is_last else Scratch(spark)
-            state = [scratch.save(stepped.drop("curvature") if is_last else stepped)]
+            # Floats hardly shrink, and only the last state is kept for long.
+            saved = stepped.drop("curvature") if is_last else stepped
+            state = [scratch.save(saved, compression="zstd" if is_last else "none")]
             shared.release()
             outdated.close()
             if not is_last:
@@ -159,12 +161,16 @@ def _train(level: Level, batches: Sequence[DataFrame], n_tasks: int, kept: Scrat
     return state[0]
 
 
+def _slot_slices(column: pa.Array, dtype: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (unpack_slots(column[rows], dtype) for rows in slices(column, _SLICE_BYTES))
+
+
 def _feature_counts(level: PerWorker, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     freeze_libraries()
     tally, dtype = level.value.new_tally(), slot_type(level.value.n_slots)
     for batch in texts:
-        for rows in slices(batch["slots"], _SLICE_BYTES):
-            level.value.add_counts(tally, *unpack_slots(batch["slots"][rows], dtype))
+        for slots, offsets in _slot_slices(batch["slots"], dtype):
+            level.value.add_counts(tally, slots, offsets)
     cells, n_cells = tally.reshape(-1, *tally.shape[2:]), SHARD_CELLS // CHOICES
     for firsts in batched(range(0, len(cells), n_cells), _SHARDS_PER_BATCH):
         packed = [_pack_counts(cells[first : first + n_cells]) for first in firsts]
@@ -185,19 +191,22 @@ def _pack_counts(cells: np.ndarray) -> bytes:
 
 def _sum_counts(column: pa.Array) -> np.ndarray:
     """The observed and the expected counts of one shard, summed over its packed parts."""
-    sums = None
+    observed = expected = None
     for part in column.drop_null():
         packed = np.frombuffer(part.as_buffer(), np.uint8)
         n_lines, width, n_large = packed[:12].view(np.int32).tolist()
-        ends = 4 * np.cumsum([3, n_large, n_large, n_lines * width])
-        _, large, counts, expected, small = np.split(packed, ends)
-        observed = small.astype(np.int32)
-        observed[large.view(np.int32)] = counts.view(np.int32)
-        if sums is None:
-            sums = np.zeros((2, n_lines, CHOICES))
-        sums[0, :, :width] += observed.reshape(-1, width)
-        sums[1, :, :width] += expected.view(np.float32).reshape(-1, width)
-    return sums.astype(np.float32).reshape(2, -1)
+        size = n_lines * width
+        large, counts = packed[12 : 12 + 8 * n_large].view(np.int32).reshape(2, n_large)
+        floats, small = packed[-5 * size : -size].view(np.float32), packed[-size:]
+        if observed is None:
+            observed, expected = np.zeros(size, np.int64), np.zeros(size)
+        observed += small
+        observed[large] += counts - small[large]
+        expected += floats
+    sums = np.zeros((2, n_lines, CHOICES), np.float32)
+    sums[0, :, :width] = observed.reshape(-1, width)
+    sums[1, :, :width] = expected.reshape(-1, width)
+    return sums.reshape(2, -1)
 
 
 def _take_step(shard: pa.Table) -> pa.Table:
@@ -218,16 +227,16 @@ def _take_step(shard: pa.Table) -> pa.Table:
 
 def _save_logs(encoded: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
     """Per ``row``, the ``log`` to base 10 of the probability of its choices on one level."""
-    shared, dtype = PerWorker(encoded.sparkSession, level), slot_type(level.n_slots)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        freeze_libraries()
-        for batch in batches:
-            for rows in slices(batch["slots"], _SLICE_BYTES):
-                slots, offsets = unpack_slots(batch["slots"][rows], dtype)
-                logs = run_sums(shared.value.log10(slots, offsets), offsets)
-                yield pa.record_batch({"row": batch["row"][rows], "log": logs})
-
-    logs = scratch.save(encoded.select("row", "slots").mapInArrow(score, "row long, log double"))
+    shared, texts = PerWorker(encoded.sparkSession, level), encoded.select("row", "slots")
+    logs = scratch.save(texts.mapInArrow(partial(_text_logs, shared), "row long, log double"))
     shared.release()
     return logs
+
+
+def _text_logs(level: PerWorker, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch out per batch in, as handing one over costs the same however short it is."""
+    freeze_libraries()
+    for batch in texts:
+        parts = _slot_slices(batch["slots"], slot_type(level.value.n_slots))
+        logs = [run_sums(level.value.log10(slots, offsets), offsets) for slots, offsets in parts]
+        yield pa.record_batch({"row": batch["row"], "log": np.concatenate([[], *logs])})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import HashTable, as_binary, run_offsets, run_sums
+from creditloom.llm.arrays import HashTable, as_binary, run_sums
 from creditloom.llm.gathering import Counts, sum_over_tasks
 from creditloom.llm.maxent import UNKNOWN_SLOT, spans_of, tokens_of
 from creditloom.llm.texts import PerWorker, Texts, map_texts, slices, text_slices
@@ -137,19 +137,23 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
         spans = map(tokens_of, text_slices(batches))
         columns = ((tokens.hashes().view(np.int64), tokens.sort_keys()) for tokens in spans)
         for group in batched(columns, _SLICES_PER_COUNT):
-            hashes, sort_keys = map(np.concatenate, zip(*group))
-            order = hashes.argsort()
-            runs = run_offsets(hashes[order])
-            firsts = order[runs[:-1]]
-            yield pa.record_batch(
-                {"token": hashes[firsts], "sort_key": sort_keys[firsts], "count": np.diff(runs)}
-            )
+            yield _count_hashes(*map(np.concatenate, zip(*group)))
 
     counted = docs.select("text").mapInArrow(count, "token long, sort_key long, count long")
     totals = (F.min("sort_key").alias("sort_key"), F.sum("count").alias("count"))
     return counted.groupBy("token").agg(*totals)
 
 
+def _count_hashes(hashes: np.ndarray, sort_keys: np.ndarray) -> pa.RecordBatch:
+    """Each distinct ``token`` with its ``sort_key`` and ``count``, found without sorting."""
+    encoded = pa.array(hashes).dictionary_encode()
+    numbers, keys = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    keys[numbers] = sort_keys
+    return pa.record_batch(
+        {"token": encoded.dictionary, "sort_key": keys, "count": np.bincount(numbers)}
+    )
+
+
 def _look_up(texts: Texts, places: HashTable, slots: np.ndarray, logs: np.ndarray) -> list:
     tokens = tokens_of(texts)
     hashes, offsets = tokens.hashes().view(np.int64), tokens.offsets

@@ -22,11 +22,12 @@ from creditloom.llm.texts import Spans, Texts
 CHOICES = 16
 UNKNOWN_SLOT = 0
 
-# The distances of the earlier tokens that each feature looks at: bigram, trigram and skip.
-TEMPLATES = ((1,), (1, 2), (2,))
+# The features of a token: its bigram, trigram and skip context, and a range.
+N_TEMPLATES = 4
 
-# One more feature looks at the last token's alphabetical range, which helps after a rare token.
+# The range is the last token's place in the alphabet, which helps after a rare token.
 N_CONTEXT_RANGES = 256
+_RANGE_HASHES = mix(np.arange(1, N_CONTEXT_RANGES + 1, dtype=np.uint64) * GOLDEN)
 
 _BATCH_TOKENS = 1 << 12
 _CACHE_LINE_BYTES = 64
@@ -55,7 +56,7 @@ def spans_of(n_slots: int) -> list[int]:
 
 def level_shape(hash_bits: int) -> tuple[int, int, int]:
     """A level has a weight per template, hashed context and choice."""
-    return len(TEMPLATES) + 1, 1 << hash_bits, CHOICES
+    return N_TEMPLATES, 1 << hash_bits, CHOICES
 
 
 def by_node(masses: np.ndarray) -> np.ndarray:
@@ -77,7 +78,8 @@ class Level:
         """For each token, log10 of the probability of its choice."""
         logs = np.empty(len(slots))
         for part, _, chosen, odds, totals in self._choices(self._aligned_weights, slots, offsets):
-            logs[part] = np.log10(odds.take(np.arange(0, odds.size, CHOICES) + chosen) / totals)
+            own = odds.take(np.arange(0, odds.size, self._width) + chosen, mode="wrap")
+            logs[part] = np.log10(own / totals)
         return logs
 
     def new_tally(self) -> np.ndarray:
@@ -88,11 +90,11 @@ class Level:
         """Add each weight's observed and expected count; their difference is its gradient."""
         _, n_cells, n_lines, width = tally.shape
         for _, cells, chosen, odds, totals in self._choices(tally, slots, offsets):
-            probabilities = odds[:, :width] / totals[:, None]
+            odds /= totals[:, None]
             for table, cell in zip(tally.reshape(len(tally), -1, width), cells):
                 first = cell * n_lines
-                _add_lines(table[EXPECTED:], first, probabilities, _one_of_each(cell, n_cells))
                 np.add.at(table[OBSERVED:].ravel(), first * width + chosen, np.float32(1))
+                _add_lines(table[EXPECTED:], first, odds, _repeated_later(cell, n_cells))
 
     @cached_property
     def _aligned_weights(self) -> np.ndarray:
@@ -102,32 +104,39 @@ class Level:
     def _is_trained(self) -> bool:
         return self.weights.any()
 
-    def _tables(self, n_lines: int) -> np.ndarray:
-        """Per template and cell, a line of weights and then lines of zeros.
+    @cached_property
+    def _width(self) -> int:
+        """The root's lines hold a pair of choices, or as many fours as have slots behind them."""
+        n_choices = math.ceil(self.n_slots / self.span)
+        return 2 if n_choices <= 2 else min(CHOICES, 4 * math.ceil(n_choices / 4))
 
-        The root's lines end with the last pair of choices that has slots behind it.
-        """
-        width = min(CHOICES, 2 * math.ceil(self.n_slots / self.span / 2))
-        tables = _aligned_zeros((*self.weights.shape[:2], n_lines, width))
-        tables[:, :, WEIGHTS] = self.weights[..., :width]
+    def _tables(self, n_lines: int) -> np.ndarray:
+        """Per template and cell, a line of weights and then lines of zeros."""
+        tables = _aligned_zeros((*self.weights.shape[:2], n_lines, self._width))
+        tables[:, :, WEIGHTS] = self.weights[..., : self._width]
         return tables
 
     def _choices(self, tables: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> Iterator:
         """Per batch of tokens: active cells, true choices, all choices' odds and their totals."""
-        _, n_cells, _, width = tables.shape
-        choices = slots // self.span
-        nodes = choices // CHOICES
-        chosen = choices - nodes * CHOICES
-        cells = _contexts(slots, offsets, self.n_slots)
-        cells ^= mix(nodes.view(np.uint64)).view(np.int64)
-        cells &= n_cells - 1
+        _, n_cells, n_lines, width = tables.shape
+        priors = np.ascontiguousarray(self.priors[:, :width])
+        choices = slots >> (self.span.bit_length() - 1)
+        nodes, chosen = choices >> (CHOICES.bit_length() - 1), choices & (CHOICES - 1)
+        of_nodes = mix(nodes.view(np.uint64)).view(np.int64) if len(priors) > 1 else 0
+        contexts = [hashes.view(np.int64) for hashes in _contexts(slots, offsets, self.n_slots)]
+        for hashes in contexts:
+            hashes ^= of_nodes
+            hashes &= n_cells - 1
         for start in range(0, len(slots), _BATCH_TOKENS):
             part = slice(start, start + _BATCH_TOKENS)
-            odds = self.priors.take(nodes[part], axis=0, mode="wrap")
+            cells = [hashes[part] for hashes in contexts]
             if self._is_trained:
-                summed = reduce(iadd, map(_weights_of, tables, cells[:, part]))
-                odds[:, :width] *= np.exp(summed, out=summed)
-            yield part, cells[:, part], chosen[part], odds, np.einsum("ij->i", odds)
+                odds = reduce(iadd, map(_weights_of, tables, (cell * n_lines for cell in cells)))
+                np.exp(odds, out=odds)
+                odds *= priors.take(nodes[part], axis=0, mode="wrap")
+            else:
+                odds = priors.take(nodes[part], axis=0, mode="wrap")
+            yield part, cells, chosen[part], odds, np.einsum("ij->i", odds)
 
 
 @dataclass(frozen=True)
@@ -175,54 +184,49 @@ def _aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
     return spare[first : first + n_bytes].view(np.float32).reshape(shape)
 
 
-def _weights_of(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The weights in some cells of a table that is larger than the processor's cache."""
-    _, n_lines, width = table.shape
+def _weights_of(table: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The weights of the cells that start at some lines of a table."""
+    width = table.shape[-1]
     # Reads of single numbers wait for memory side by side, and bring their lines into the cache.
-    table.take(cells * (n_lines * width), mode="wrap")
-    return table.reshape(-1, width)[WEIGHTS:].take(cells * n_lines, axis=0, mode="wrap")
+    table.take(firsts * width, mode="wrap")
+    return table.reshape(-1, width)[WEIGHTS:].take(firsts, axis=0, mode="wrap")
 
 
-def _one_of_each(cells: np.ndarray, n_cells: int) -> np.ndarray:
-    """True for one token of a batch per distinct cell."""
-    numbers, owner = np.arange(len(cells), dtype=np.int16), np.empty(n_cells, np.int16)
-    owner[cells] = numbers
-    return owner.take(cells) == numbers
+def _repeated_later(cells: np.ndarray, n_cells: int) -> np.ndarray:
+    """The tokens of a batch whose cell a later token has too."""
+    numbers, last = np.arange(len(cells), dtype=np.int16), np.empty(n_cells, np.int16)
+    last.put(cells, numbers, mode="wrap")
+    return np.flatnonzero(last.take(cells, mode="wrap") != numbers)
 
 
-def _add_lines(sums: np.ndarray, targets: np.ndarray, lines: np.ndarray, owns: np.ndarray) -> None:
-    """Add each line to its target: the one that owns it as a whole, any others pair by pair."""
-    whole, others = np.flatnonzero(owns), np.flatnonzero(~owns)
-    owned, line = targets.take(whole), f"V{sums.strides[0]}"
-    added = sums.take(owned, axis=0, mode="wrap")
-    added += lines.take(whole, axis=0, mode="wrap")
-    sums.view(line).put(owned, added.view(line), mode="wrap")
+def _add_lines(sums: np.ndarray, targets: np.ndarray, lines: np.ndarray, early: np.ndarray) -> None:
+    """Add each line to its target: the last one as a whole, the ``early`` ones pair by pair."""
+    added, line = sums.take(targets, axis=0, mode="wrap"), f"V{sums.strides[0]}"
+    added += lines
+    sums.view(line).put(targets, added.view(line), mode="wrap")
     # Two floats travel as one complex number, which halves the scattered additions.
-    pairs = lines.take(others, axis=0, mode="wrap").view(np.complex64).T
-    flat, firsts = sums.view(np.complex64).ravel(), targets.take(others) * len(pairs)
+    pairs = lines.take(early, axis=0, mode="wrap", out=added[: len(early)]).view(np.complex64).T
+    flat, firsts = sums.view(np.complex64).ravel(), targets.take(early) * len(pairs)
     for place, pair in enumerate(pairs):
         np.add.at(flat[place:], firsts, pair)
 
 
-def _contexts(slots: np.ndarray, offsets: np.ndarray, n_slots: int) -> np.ndarray:
-    """One hash per feature and token, of the earlier tokens in its text or of their range."""
+def _contexts(slots: np.ndarray, offsets: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    """One hash per feature and token, of the earlier tokens in its text or of their range.
+
+    Each token is hashed once, and its hash is moved on. An empty context has the hash 0.
+    """
     starts = offsets[offsets < len(slots)]
 
     def previous(values: np.ndarray) -> np.ndarray:
-        moved = np.empty(len(values), np.uint64)
+        moved = np.empty_like(values)
         moved[1:], moved[starts] = values[:-1], 0
         return moved
 
-    earlier = [slots + 1]
-    for _ in range(max(map(max, TEMPLATES))):
-        earlier.append(previous(earlier[-1]))
-    features = [[earlier[distance] for distance in distances] for distances in TEMPLATES]
-    features.append([previous(slots * N_CONTEXT_RANGES // n_slots + 1)])
-    contexts = np.empty((len(features), len(slots)), np.uint64)
-    for context, (nearest, *others) in zip(contexts, features):
-        combined = nearest * GOLDEN
-        for values in others:
-            combined += values
-            combined *= GOLDEN
-        context[:] = mix(combined)
-    return contexts.view(np.int64)
+    own = (slots + 1).view(np.uint64)
+    own *= GOLDEN
+    pair = own * GOLDEN
+    pair += previous(own)
+    bigram, trigram = previous(mix(own)), previous(mix(pair))
+    ranges = _RANGE_HASHES.take(slots * N_CONTEXT_RANGES // n_slots, mode="wrap")
+    return [bigram, trigram, previous(bigram), previous(ranges)]

@@ -14,19 +14,27 @@ from creditloom.sources.storage import Storage
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups keep the writers' buffers small and let many tasks read one file.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20}
+# The tables are short-lived, so neither dictionaries nor a harder search for matches pay.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.enable.dictionary": False,
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 
 class Scratch:
-    """Compressed tables in a new folder of the shared space, which ``close`` removes."""
+    """Tables in a new folder of the shared space, which ``close`` removes."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark, self._folder = spark, scratch_folder(spark)
 
-    def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, frame: DataFrame, partition_by: Sequence[str] = (), compression: str = "zstd"
+    ) -> DataFrame:
         """Compute a frame once, and return it as saved."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        frame.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+        writer = frame.write.options(**_PARQUET_OPTIONS, compression=compression)
+        writer.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def close(self) -> None:

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm import lm_scoring
-from creditloom.llm.arrays import as_binary
+from creditloom.llm import lm_scoring, maxent
+from creditloom.llm.arrays import GOLDEN, as_binary, mix
 from creditloom.llm.lm_scoring import LanguageModel, hash_bits_for
 from creditloom.llm.maxent import MaxEnt
 from tests.llm.corpus import ODD_ROWS, documents, words
@@ -150,6 +150,35 @@ def test_a_task_ships_few_bytes_per_weight_and_loses_no_count(number, most_bytes
     np.testing.assert_allclose(weights, lm_scoring.STEP_SIZE * steps, atol=1e-6)
 
 
+def test_two_hashes_per_token_give_all_four_contexts_within_each_text(monkeypatch):
+    def hash_of(*values):
+        combined = 0
+        for value in values:
+            combined = (combined + value) * int(GOLDEN) % 2**64
+        return mix(np.array([combined], np.uint64))[0]
+
+    texts, expected, hashed = [[7, 0, 499, 7], [3], [], [250, 1, 2]], [], []
+    for text in texts:
+        before = last = in_range = 0
+        for slot in text:
+            features = [last], [last, before], [before], [in_range]
+            expected.append([hash_of(*values) for values in features])
+            before, last, in_range = last, slot + 1, slot * maxent.N_CONTEXT_RANGES // 500 + 1
+    monkeypatch.setattr(maxent, "mix", lambda values: hashed.extend(values) or mix(values))
+    slots, offsets = np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)])
+    np.testing.assert_array_equal(np.transpose(maxent._contexts(slots, offsets, 500)), expected)
+    assert len(hashed) == 2 * len(slots)
+
+
+def test_a_batch_of_many_slices_is_scored_into_one_batch():
+    slots, offsets = np.random.default_rng(2).integers(0, 500, 200_000), np.arange(101) * 2000
+    level = MaxEnt.untrained(np.arange(1.0, 501), hash_bits=4)._levels[-1]
+    texts = {"row": np.arange(100), "slots": as_binary(slots.astype(np.uint16), offsets)}
+    (scored,) = lm_scoring._text_logs(SimpleNamespace(value=level), [pa.record_batch(texts)])
+    assert scored["row"].to_pylist() == list(range(100))
+    np.testing.assert_allclose(scored["log"], level.log10(slots, offsets).reshape(100, -1).sum(1))
+
+
 def test_a_model_of_no_rows_scores_everything_zero(spark):
     empty = documents(spark, [])
     model = LanguageModel.fit(empty, n_steps=1, hash_bits=4)
