@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, closing
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.workers import freeze_libraries
@@ -44,6 +44,9 @@ PRIOR_COUNT = 3.0
 # A task's gradient is as large as a level, so it should stand for at least this many tokens.
 TOKENS_PER_GRADIENT = 2_500_000
 
+# Every level starts its scoring tasks anew, so they should be few but still short.
+TOKENS_PER_SCORING_TASK = 12_000_000
+
 # Few enough slots for their contexts to stay in the processor's cache.
 _SLICE_BYTES = 1 << 16
 
@@ -53,6 +56,38 @@ _COUNTS = "start long, counts binary"
 _STATE = "start long, cells binary, curvature binary"
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Stored ``texts`` as slots of a vocabulary, and the ``batches`` of them to learn from."""
+
+    vocabulary: Vocabulary
+    texts: DataFrame
+    batches: Sequence[DataFrame]
+
+
+@contextmanager
+def encoded_corpus(docs: DataFrame, is_training: Column, n_steps: int = 4) -> Iterator[Corpus]:
+    """Encode all texts once, both to fit a model and to score them, until the block ends.
+
+    Only the training rows are counted for the vocabulary and hashed into ``n_steps`` batches.
+    The others are encoded apart, so that they do not reorder the rounded sums of gradients.
+    """
+    spark, training = docs.sparkSession, docs.where(is_training)
+    with closing(Scratch(spark)) as scratch:
+        with short_lived_shuffles(spark):
+            vocabulary = Vocabulary.learn(training, Scratch(spark))
+            with closing(Scratch(spark)) as lookups:
+                encoded = vocabulary.encode(training, lookups, BROADCAST_TOKENS)
+                steps = encoded.selectExpr("*", f"pmod(xxhash64(doc_id), {n_steps}) AS step")
+                texts = steps = scratch.save(steps, partition_by=["step"])
+            if not (others := docs.where(~is_training.eqNullSafe(True))).isEmpty():
+                with closing(Scratch(spark)) as lookups:
+                    encoded = scratch.save(vocabulary.encode(others, lookups, BROADCAST_TOKENS))
+                texts = union_all(steps, encoded.withColumn("row", -1 - F.col("row")))
+        batches = [steps.where(f"step = {step}").select("slots") for step in range(n_steps)]
+        yield Corpus(vocabulary, texts, batches)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Exact counts of all training tokens, and a stored table of ``weights`` per level."""
@@ -62,7 +97,9 @@ class LanguageModel:
     weights: Sequence[DataFrame]
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_steps: int = 4, hash_bits: int | None = None) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame | Corpus, n_steps: int = 4, hash_bits: int | None = None
+    ) -> LanguageModel:
         """Learn from every token of every row; a null or empty text is one end token.
 
         The rows are hashed into ``n_steps`` batches. For each, the executors sum the gradient of
@@ -70,24 +107,22 @@ class LanguageModel:
         feature template has ``2 ** hash_bits`` cells per level, by default the more the larger
         the corpus is. A process holds one level, the last with 4 bytes per distinct token.
         Without rows, all tokens are one unknown token of probability 1.
+
+        A ``Corpus`` brings its own batches, which hold only its training rows.
         """
-        spark = docs.sparkSession
-        kept, weights = Scratch(spark), []
-        with short_lived_shuffles(spark), closing(Scratch(spark)) as scratch:
-            vocabulary = Vocabulary.learn(docs, kept)
-            n_tokens = vocabulary.counts.total
-            if hash_bits is None:
-                hash_bits = hash_bits_for(n_tokens)
-            with closing(Scratch(spark)) as lookups:
-                encoded = vocabulary.encode(docs, lookups, BROADCAST_TOKENS)
-                steps = encoded.selectExpr("slots", f"pmod(xxhash64(doc_id), {n_steps}) AS step")
-                steps = scratch.save(steps, partition_by=["step"])
-            batches = [steps.where(f"step = {step}").select("slots") for step in range(n_steps)]
-            n_tasks = max(1, math.ceil(n_tokens / n_steps / TOKENS_PER_GRADIENT))
-            n_tasks = min(n_tasks, spark.sparkContext.defaultParallelism)
+        if not isinstance(docs, Corpus):
+            with encoded_corpus(docs, F.lit(True), n_steps) as corpus:
+                return cls.fit(corpus, hash_bits=hash_bits)
+        spark, vocabulary = docs.texts.sparkSession, docs.vocabulary
+        kept, weights, n_tokens = Scratch(spark), [], vocabulary.counts.total
+        if hash_bits is None:
+            hash_bits = hash_bits_for(n_tokens)
+        n_tasks = max(1, math.ceil(n_tokens / len(docs.batches) / TOKENS_PER_GRADIENT))
+        n_tasks = min(n_tasks, spark.sparkContext.defaultParallelism)
+        with short_lived_shuffles(spark):
             for span in spans_of(vocabulary.n_slots):
                 level = _level(vocabulary, span, np.zeros(level_shape(hash_bits), np.float32))
-                weights.append(_train(level, batches, n_tasks, kept))
+                weights.append(_train(level, docs.batches, n_tasks, kept))
         return cls(vocabulary, hash_bits, weights)
 
     @cached_property
@@ -96,7 +131,9 @@ class LanguageModel:
         levels = [from_shards(table, level_shape(self.hash_bits)) for table in self.weights]
         return MaxEnt(self.vocabulary.masses(), np.stack(levels))
 
-    def score(self, docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
+    def score(
+        self, docs: DataFrame | Corpus, broadcast_tokens: int = BROADCAST_TOKENS
+    ) -> DataFrame:
         """Score the whole text of every row, whether or not its id is null or repeats.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and
@@ -105,13 +142,23 @@ class LanguageModel:
         The counts of at most ``broadcast_tokens`` frequent tokens are looked up in the tasks.
         All other tokens are joined to their counts, so that bound does not change the result.
         """
-        spark, counts = docs.sparkSession, self.vocabulary.counts
+        if isinstance(docs, Corpus):
+            if docs.vocabulary is not self.vocabulary:
+                raise ValueError("the corpus is encoded with another vocabulary than the model's")
+            return self._score_encoded(docs.texts)
+        spark = docs.sparkSession
+        with closing(Scratch(spark)) as scratch:
+            with short_lived_shuffles(spark), closing(Scratch(spark)) as lookups:
+                encoded = scratch.save(self.vocabulary.encode(docs, lookups, broadcast_tokens))
+            return self._score_encoded(encoded)
+
+    def _score_encoded(self, encoded: DataFrame) -> DataFrame:
+        spark, counts = encoded.sparkSession, self.vocabulary.counts
         log_total = math.log10(counts.total + counts.n_keys + 1)
+        texts = encoded.select("row", "slots").coalesce(_n_scoring_tasks(encoded))
         with closing(Scratch(spark)) as scratch:
             with short_lived_shuffles(spark):
-                with closing(Scratch(spark)) as lookups:
-                    encoded = scratch.save(self.vocabulary.encode(docs, lookups, broadcast_tokens))
-                by_level = [_save_logs(encoded, level, scratch) for level in self._levels()]
+                by_level = [_save_logs(texts, level, scratch) for level in self._levels()]
             total = "aggregate(array_sort(collect_list(log)), 0D, (sum, log) -> sum + log) AS score"
             scores = union_all(*by_level).groupBy("row").agg(F.expr(total))
             scored = encoded.join(scores, "row").select(
@@ -225,9 +272,16 @@ def _take_step(shard: pa.Table) -> pa.Table:
     return pa.table({"start": shard["start"][:1]} | state)
 
 
-def _save_logs(encoded: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
+def _n_scoring_tasks(encoded: DataFrame) -> int:
+    """Whole waves of tasks, so that all cores finish together."""
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 1
+    return cores * math.ceil(n_tokens / cores / TOKENS_PER_SCORING_TASK)
+
+
+def _save_logs(texts: DataFrame, level: Level, scratch: Scratch) -> DataFrame:
     """Per ``row``, the ``log`` to base 10 of the probability of its choices on one level."""
-    shared, texts = PerWorker(encoded.sparkSession, level), encoded.select("row", "slots")
+    shared = PerWorker(texts.sparkSession, level)
     logs = scratch.save(texts.mapInArrow(partial(_text_logs, shared), "row long, log double"))
     shared.release()
     return logs

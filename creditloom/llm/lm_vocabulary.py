@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.workers import freeze_libraries
 from creditloom.llm.arrays import HashTable, as_binary, run_sums
 from creditloom.llm.gathering import Counts, sum_over_tasks
 from creditloom.llm.maxent import UNKNOWN_SLOT, spans_of, tokens_of
@@ -134,6 +135,7 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     """Tokens are counted in the tasks first, so no frequent one floods a reducer."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_libraries()
         spans = map(tokens_of, text_slices(batches))
         columns = ((tokens.hashes().view(np.int64), tokens.sort_keys()) for tokens in spans)
         for group in batched(columns, _SLICES_PER_COUNT):

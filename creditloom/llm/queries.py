@@ -11,7 +11,7 @@ from creditloom.llm.decontamination import find_leaks
 from creditloom.llm.fingerprints import fingerprint_documents
 from creditloom.llm.jaccard import similarity_classes
 from creditloom.llm.language import fit_languages, identify_languages
-from creditloom.llm.lm_scoring import LanguageModel
+from creditloom.llm.lm_scoring import LanguageModel, encoded_corpus
 from creditloom.llm.packing import cut_into_pieces, pack
 from creditloom.llm.quality import fit_quality, score_quality
 from creditloom.llm.sharding import assign_shards, record_size
@@ -138,7 +138,8 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under a model learned from six folds in seven."""
     docs, held_out = read_table(spark, data_dir), is_held_out(7)
-    return _with_held_out(LanguageModel.fit(docs.where(~held_out)).score(docs), held_out)
+    with encoded_corpus(docs, is_training=~held_out) as corpus:
+        return _with_held_out(LanguageModel.fit(corpus).score(corpus), held_out)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import pytest
 
 from creditloom.llm import lm_scoring, maxent
 from creditloom.llm.arrays import GOLDEN, as_binary, mix
-from creditloom.llm.lm_scoring import LanguageModel, hash_bits_for
+from creditloom.llm.lm_scoring import LanguageModel, encoded_corpus, hash_bits_for
+from creditloom.llm.lm_vocabulary import Vocabulary
 from creditloom.llm.maxent import MaxEnt
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import rows
@@ -101,6 +102,25 @@ def test_scoring_leaves_no_encoded_texts_behind(spark, model):
     assert set(shared.rglob("*.parquet")) == before
 
 
+def test_a_corpus_is_encoded_once_and_teaches_only_its_training_rows(spark, model, monkeypatch):
+    unseen = " ".join([*chain(1000), "never-seen"])
+    docs, encode, encoded = documents(spark, [*TRAINING, (1, unseen)]), Vocabulary.encode, []
+    expected = rows(model.score(docs))
+
+    def record(vocabulary, texts, *arguments):
+        encoded.extend(texts.collect())
+        return encode(vocabulary, texts, *arguments)
+
+    monkeypatch.setattr(Vocabulary, "encode", record)
+    with encoded_corpus(docs, is_training=~docs.text.eqNullSafe(unseen)) as corpus:
+        scored = LanguageModel.fit(corpus).score(corpus)
+        with pytest.raises(ValueError, match="another vocabulary"):
+            model.score(corpus)
+    assert Counter(encoded) == Counter(docs.collect())
+    for found, other in zip(rows(scored), expected, strict=True):
+        assert found[0] == other[0] and found[1:] == pytest.approx(other[1:], rel=1e-9)
+
+
 def test_the_tables_grow_with_the_corpus():
     sizes = [hash_bits_for(100**power) for power in range(3, 8)]
     assert sizes == sorted(set(sizes))
