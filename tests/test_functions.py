@@ -1,5 +1,7 @@
 """Expression builders and column names."""
 
+import gc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 from creditloom.functions import arithmetic, splits
 from creditloom.functions.names import clashing_names, plain_name, safe_names
 from creditloom.functions.quoting import quote, text_literal
+from creditloom.functions.workers import freeze_libraries
 from tests.support import INF, rows
 
 
@@ -86,3 +89,15 @@ def test_folds_are_even_and_ignore_partitioning(spark):
     sizes = dict(rows(assigned.groupBy("fold").count()))
     assert sizes == pytest.approx(dict.fromkeys(range(1, 6), n / 5), abs=2 * n**0.5)
     assert rows(spark.range(n).repartition(7).selectExpr("id", fold)) == rows(assigned)
+
+
+def test_later_libraries_are_frozen_too_and_frozen_ones_are_never_walked(monkeypatch, request):
+    request.addfinalizer(gc.unfreeze)
+    monkeypatch.delattr(gc, "get_freeze_count")
+    freeze_libraries()
+    library = [[] for _ in range(50_000)]
+    freeze_libraries()
+    of_task = [[]]
+    freeze_libraries()
+    walked = set(map(id, gc.get_objects()))
+    assert id(of_task) in walked and id(library) not in walked
