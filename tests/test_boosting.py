@@ -5,6 +5,7 @@ from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, cloudpickle
 
@@ -321,3 +322,20 @@ def test_margins_are_counted_by_class_without_ordering_their_rows(monkeypatch):
     assert list(distinct) == sorted(set(margins[0]))
     assert list(counts) == [classes[margins[0] == margin].sum() for margin in distinct]
     assert len(fitting[1]) == len(fitting[2]) == 0
+
+
+def test_unranked_values_that_cannot_be_drawn_are_never_merged(monkeypatch):
+    random, merged, unique = np.random.default_rng(13), [], np.unique
+    odd = random.choice([NAN, INF, -INF, 0.0, -0.0], 40_000)
+    values = np.column_stack([random.normal(size=len(odd)), odd, np.full(len(odd), NAN)])
+    ranked = random.random(len(values)) < 0.02
+    batches = pa.table({"vector": values.tolist(), "ranked": ranked}).to_batches(1000)
+    monkeypatch.setattr(np, "unique", lambda one, **how: merged.extend(one) or unique(one, **how))
+    found = pa.Table.from_batches(binning._count_values(3, batches)).to_pylist()
+    assert len(merged) < len(values) / 5
+    for column, counted in zip(values.T + 0.0, found, strict=True):
+        distinct = unique(column[~np.isnan(column)])
+        totals = (column[ranked] == distinct[:, None]).sum(axis=1)
+        kept = (totals > 0) | (binning._hashes(distinct).argsort().argsort() < 64)
+        assert counted["values"] == distinct[kept].tobytes()
+        assert list(np.frombuffer(counted["counts"])) == list(totals[kept])
