@@ -1,6 +1,7 @@
 """Gradient boosting: held-out accuracy, the stopping rule, and repeatability."""
 
 import json
+import tracemalloc
 from contextlib import closing
 from dataclasses import replace
 
@@ -339,3 +340,21 @@ def test_unranked_values_that_cannot_be_drawn_are_never_merged(monkeypatch):
         kept = (totals > 0) | (binning._hashes(distinct).argsort().argsort() < 64)
         assert counted["values"] == distinct[kept].tobytes()
         assert list(np.frombuffer(counted["counts"])) == list(totals[kept])
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_bins_equal_a_binary_search_without_a_copy_of_the_matrix():
+    values = np.random.default_rng(14).choice([NAN, INF, -INF, *range(-2, 300)], (2000, 300))
+    edges = [np.arange(float(feature % 255)) for feature in range(300)]
+    assert peak_bytes(lambda: binning.to_bins(values, edges)) < values.nbytes / 2
+    found = [1 + one.searchsorted(column) for one, column in zip(edges, values.T)]
+    expected = np.where(np.isnan(values.T), binning.MISSING_BIN, found)
+    np.testing.assert_array_equal(binning.to_bins(values, edges), expected)
