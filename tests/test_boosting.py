@@ -358,3 +358,12 @@ def test_bins_equal_a_binary_search_without_a_copy_of_the_matrix():
     found = [1 + one.searchsorted(column) for one, column in zip(edges, values.T)]
     expected = np.where(np.isnan(values.T), binning.MISSING_BIN, found)
     np.testing.assert_array_equal(binning.to_bins(values, edges), expected)
+
+
+def test_wide_rows_are_binned_in_short_pieces(spark):
+    frame = spark.range(0, 1200, numPartitions=1).selectExpr(
+        "int(id % 2) AS label", "array(false) AS held_out", "array_repeat(id * 1D, 4096) AS vector"
+    )
+    blocks = rows.binned_blocks(frame, 1200, [np.array([599.5])] * 4096, [0.0]).collect()
+    assert all(block.bins.size <= 2**21 and block.bins.flags.c_contiguous for block in blocks)
+    assert (np.hstack([block.bins for block in blocks]) == np.repeat([1, 2], 600)).all()
