@@ -367,3 +367,12 @@ def test_wide_rows_are_binned_in_short_pieces(spark):
     blocks = rows.binned_blocks(frame, 1200, [np.array([599.5])] * 4096, [0.0]).collect()
     assert all(block.bins.size <= 2**21 and block.bins.flags.c_contiguous for block in blocks)
     assert (np.hstack([block.bins for block in blocks]) == np.repeat([1, 2], 600)).all()
+
+
+def test_the_rows_that_have_a_history_are_stored_as_a_bit_each():
+    random, n = np.random.default_rng(15), 16_000
+    bins = (random.integers(1, 200, (6, n)) * (random.random((6, n)) < 0.5)).astype(np.uint8)
+    bundles = Bundles.of(bins)
+    np.testing.assert_array_equal([bundles[feature] for feature in range(len(bins))], bins)
+    assert [listed.nbytes for listed in bundles.row_sets] == [n / 8] * 6
+    assert len(cloudpickle.dumps(bundles)) < bins.size
