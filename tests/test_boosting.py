@@ -376,3 +376,12 @@ def test_the_rows_that_have_a_history_are_stored_as_a_bit_each():
     np.testing.assert_array_equal([bundles[feature] for feature in range(len(bins))], bins)
     assert [listed.nbytes for listed in bundles.row_sets] == [n / 8] * 6
     assert len(cloudpickle.dumps(bundles)) < bins.size
+
+
+def test_a_feature_is_decoded_once_and_never_travels_decoded():
+    bins = np.random.default_rng(16).integers(0, 32, (5, N)).astype(np.uint8)
+    bundles = Bundles.of(bins)
+    size = len(cloudpickle.dumps(bundles))
+    assert bundles[3] is bundles[np.int32(3)]
+    assert len(cloudpickle.dumps(bundles)) == size
+    np.testing.assert_array_equal(cloudpickle.loads(cloudpickle.dumps(bundles))[3], bins[3])
