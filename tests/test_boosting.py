@@ -13,6 +13,7 @@ from pyspark import RDD, cloudpickle
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, margin_counts, sigmoid
 from creditloom.boosting.bundles import Bundles
+from creditloom.boosting.growing import Sapling
 from creditloom.boosting.rounds import RowsInTask, Run, boost
 from creditloom.boosting.trees import NO_SPLIT, Tree
 from tests.support import INF, NAN, brute_force_auc, feature_table
@@ -385,3 +386,12 @@ def test_a_feature_is_decoded_once_and_never_travels_decoded():
     assert bundles[3] is bundles[np.int32(3)]
     assert len(cloudpickle.dumps(bundles)) == size
     np.testing.assert_array_equal(cloudpickle.loads(cloudpickle.dumps(bundles))[3], bins[3])
+
+
+def test_cuts_are_weighed_a_few_features_at_a_time_and_the_first_best_wins():
+    sums = np.zeros((2000, 32), dtype=complex)
+    sums[:, [3, 9]] = 30j
+    sums[[700, 900], 0], sums[[700, 900], 3], sums[[700, 900], 9] = 5 + 20j, -9 + 20j, 4 + 20j
+    sapling = Sapling(np.arange(2000), Settings())
+    assert peak_bytes(lambda: sapling._best_split(sums)) < 2 * sums.nbytes
+    assert sapling._best_split(sums) == (81 / 40 + 81 / 60, (700, 3, 1), -9 + 20j)
