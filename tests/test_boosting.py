@@ -395,3 +395,18 @@ def test_cuts_are_weighed_a_few_features_at_a_time_and_the_first_best_wins():
     sapling = Sapling(np.arange(2000), Settings())
     assert peak_bytes(lambda: sapling._best_split(sums)) < 2 * sums.nbytes
     assert sapling._best_split(sums) == (81 / 40 + 81 / 60, (700, 3, 1), -9 + 20j)
+
+
+def test_models_share_the_bins_of_a_feature_only_where_their_edges_agree(table, monkeypatch):
+    stump = (Tree.of([0], [1], [False], [-1.0, 1.0]),)
+    borders = {"a": 0.0, "b": 0.0, "c": 2.0}
+    models = {name: Model(("slope",), (np.array([at]),), 0, stump) for name, at in borders.items()}
+    binned = []
+    monkeypatch.setattr(type(table.frame), "mapInArrow", lambda frame, score, schema: score)
+    monkeypatch.setattr(
+        "creditloom.boosting.model.column_bins",
+        lambda column, edges: binned.extend(edges) or binning.column_bins(column, edges),
+    )
+    (scored,) = with_scores(table, models)([pa.record_batch({"id": [0], "vector": [[1.0]]})])
+    assert scored.to_pylist() == [{"id": 0, "a": sigmoid(1), "b": sigmoid(1), "c": sigmoid(-1)}]
+    assert binned == [0, 2]
