@@ -13,6 +13,7 @@ from pyspark import RDD, cloudpickle
 from creditloom.boosting import Fit, Model, Settings, binning, explain, rows, train, with_scores
 from creditloom.boosting.blocks import Block, Request, histograms, margin_counts, sigmoid
 from creditloom.boosting.bundles import Bundles
+from creditloom.boosting.explaining import _contributions
 from creditloom.boosting.growing import Sapling
 from creditloom.boosting.rounds import RowsInTask, Run, boost
 from creditloom.boosting.trees import NO_SPLIT, Tree
@@ -410,3 +411,13 @@ def test_models_share_the_bins_of_a_feature_only_where_their_edges_agree(table,
     (scored,) = with_scores(table, models)([pa.record_batch({"id": [0], "vector": [[1.0]]})])
     assert scored.to_pylist() == [{"id": 0, "a": sigmoid(1), "b": sigmoid(1), "c": sigmoid(-1)}]
     assert binned == [0, 2]
+
+
+def test_reasons_and_scores_come_from_one_walk_through_each_tree(monkeypatch):
+    tree = Tree.of([0, NO_SPLIT, 1], [1, 0, 1], [False] * 3, [-2.0, 0.0, 1.0, 3.0])
+    model, walks, leaf_of = Model(("a", "b"), (np.zeros(1),) * 2, 0.5, (tree,)), [], Tree.leaf_of
+    monkeypatch.setattr(Tree, "leaf_of", lambda *given: walks.append(given) or leaf_of(*given))
+    means = [[np.zeros(1), np.array([-2.0, 2.0]), tree.leaves]]
+    shares, margins = _contributions(model, means, np.array([[-1.0, 1], [1, -1], [1, 1]]))
+    assert (shares.tolist(), margins.tolist()) == ([[-2, 0], [2, -1], [2, 1]], [-1.5, 1.5, 3.5])
+    assert len(walks) == 1
